@@ -1,0 +1,85 @@
+"""Running counts and rankings of implants."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chipledger.defaults import AS_OF
+from chipledger.functions.text import plain
+from chipledger.plans.implants import is_reserved, join_implants
+from chipledger.plans.views.details import first_of_each_day, performed
+from chipledger.schema import BIGINT, CHIPS, DATE, INT, PETS, STRING
+from chipledger.sources.snapshots import Snapshot
+from chipledger.sources.tables import Table, columns, read_stream, read_table
+from chipledger.streaming.increments import KeyedTable, keep_current
+
+MONTHLY_IMPLANTS = KeyedTable(
+    Table(
+        "monthly_implants",
+        columns(
+            month_start=DATE,
+            plain_site=STRING,
+            plain_species=STRING,
+            site=STRING,
+            species=STRING,
+            implants=BIGINT,
+            reserved=BIGINT,
+        ),
+    ),
+    keys=["month_start", "plain_site", "plain_species"],
+)
+
+DAILY_FIRSTS = KeyedTable(
+    Table(
+        "daily_firsts",
+        columns(
+            implanted_on=DATE, day_rank=INT, chip_id=BIGINT, code=STRING, pet_id=BIGINT, pet_name=STRING
+        ),
+    ),
+    keys=["implanted_on", "day_rank"],
+)
+
+
+def stream_monthly_implants(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    as_of: date = AS_OF,
+    files_per_increment: int | None = None,
+) -> DataFrame:
+    """Keep counts of implants and reservations per month, site and species as pets arrive."""
+
+    def add_counts(state: Snapshot, pets: DataFrame) -> dict[Table, DataFrame]:
+        new = (
+            join_implants(pets, read_table(state.spark, data_dir, CHIPS))
+            .where(F.col("implanted_on").isNotNull())
+            .groupBy(F.trunc("implanted_on", "month").alias("month_start"), "site", "species")
+            .agg(F.count("*").alias("implants"), F.count_if(is_reserved(as_of)).alias("reserved"))
+            .withColumns({"plain_site": plain("site"), "plain_species": plain("species")})
+        )
+        totals = {"site": F.min, "species": F.min, "implants": F.sum, "reserved": F.sum}
+        return MONTHLY_IMPLANTS.merge(state, new, totals)
+
+    pets = read_stream(spark, data_dir, PETS, files_per_increment)
+    counts = keep_current(Snapshot.open(spark, target), MONTHLY_IMPLANTS, pets, add_counts)
+    return counts.drop("plain_site", "plain_species")
+
+
+def stream_first_five_per_day(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    as_of: date = AS_OF,
+    files_per_increment: int | None = None,
+) -> DataFrame:
+    """Keep each day's first five implants current. A late chip with a low id pushes others down."""
+
+    def rerank(state: Snapshot, chips: DataFrame) -> dict[Table, DataFrame]:
+        leaders = DAILY_FIRSTS.read(state).drop("day_rank")
+        implants = join_implants(read_table(state.spark, data_dir, PETS), chips)
+        challengers = performed(implants, as_of).select(leaders.columns)
+        return DAILY_FIRSTS.upsert(state, first_of_each_day(leaders.unionByName(challengers), 5))
+
+    chips = read_stream(spark, data_dir, CHIPS, files_per_increment)
+    return keep_current(Snapshot.open(spark, target), DAILY_FIRSTS, chips, rerank)
