@@ -15,19 +15,19 @@ from chipledger.sources.tables import Table, columns, read_verified
 REKEY_REQUESTS = Table(
     "rekey_requests", columns(change_id=BIGINT, old_id=BIGINT, new_id=BIGINT, refused_for=STRING)
 )
+_SEEN_REKEYS = Table("seen_rekeys", columns(change_id=BIGINT))
 _REKEYED_CHIPS = CHIPS.extended(was=BIGINT)
 _RELINKED_PETS = PETS.extended(was=BIGINT)
 
 
-def judge_rekeys(chips: DataFrame, changes: DataFrame) -> DataFrame:
+def judge_rekeys(chips: DataFrame, rekeys: DataFrame) -> DataFrame:
     """Each stored chip's first request for a new id, and what it is `refused_for`, if anything.
 
     All requests apply at once, so an id counts as in use even if its chip is moving away.
     """
     ids = chips.select("id")
     requests = (
-        changes.where(F.col("op") == REKEY_CHIP)
-        .groupBy(F.col("chip_id").alias("old_id"))
+        rekeys.groupBy(F.col("chip_id").alias("old_id"))
         .agg(
             F.min("change_id").alias("change_id"),
             F.min_by("new_chip_id", "change_id").alias("new_id"),
@@ -92,23 +92,24 @@ def _links_after(chips: DataFrame, pets: DataFrame, id_name: str, flag_name: str
     )
 
 
-def _keys_of(spark: SparkSession, data_dir: str, op: str, column: str) -> DataFrame:
-    return read_verified(spark, data_dir, REGISTRY_CHANGES).where(F.col("op") == op).select(column)
+def _changes_of(spark: SparkSession, data_dir: str, op: str) -> DataFrame:
+    return read_verified(spark, data_dir, REGISTRY_CHANGES).where(F.col("op") == op)
 
 
 def rekey_cascade(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Give chips new ids in bulk, and carry each change to the linked pets.
 
-    Every request is recorded in `REKEY_REQUESTS`, a refused one with its reason, and is never
-    judged again.
+    Every request is recorded in `REKEY_REQUESTS`, a refused one with its reason. A later run
+    looks only at feed rows that are new, so it moves no chip a second time.
     """
     state = Snapshot.open(spark, target).start_from(data_dir, CHIPS, PETS)
-    changes = read_verified(spark, data_dir, REGISTRY_CHANGES)
-    requests = stage(judge_rekeys(state.read(CHIPS), state.unrecorded(changes, REKEY_REQUESTS)))
+    rekeys = state.unrecorded(_changes_of(spark, data_dir, REKEY_CHIP), _SEEN_REKEYS)
+    requests = stage(judge_rekeys(state.read(CHIPS), rekeys))
     granted = requests.where(F.col("refused_for").isNull())
     chips, pets = rekey(state.read(CHIPS), state.read(PETS), "chip_id", granted)
     state = state.commit(
-        replace={_REKEYED_CHIPS: chips, _RELINKED_PETS: pets}, append={REKEY_REQUESTS: requests}
+        replace={_REKEYED_CHIPS: chips, _RELINKED_PETS: pets},
+        append={REKEY_REQUESTS: requests, _SEEN_REKEYS: rekeys},
     )
     return _links_after(state.read(_REKEYED_CHIPS), state.read(_RELINKED_PETS), "old_id", "rekeyed")
 
@@ -116,7 +117,7 @@ def rekey_cascade(spark: SparkSession, data_dir: str, target: str | None = None)
 def delete_set_null(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Delete chips in bulk, keeping their pets and clearing the links."""
     state = Snapshot.open(spark, target).start_from(data_dir, CHIPS, PETS)
-    keys = _keys_of(spark, data_dir, DELETE_CHIP, "chip_id")
+    keys = _changes_of(spark, data_dir, DELETE_CHIP).select("chip_id")
     chips, pets = delete_and_unlink(state.read(CHIPS), state.read(PETS), "chip_id", keys)
     state = state.commit({CHIPS: chips, _RELINKED_PETS: pets})
     kept_chips = state.read(CHIPS).withColumn("was", F.col("id"))
@@ -130,7 +131,7 @@ def delete_cascade(spark: SparkSession, data_dir: str, target: str | None = None
     """
     before = Snapshot.open(spark, target).start_from(data_dir, SPECIES, BREEDS, PETS)
     species, breeds = before.read(SPECIES), before.read(BREEDS)
-    keys = _keys_of(spark, data_dir, DELETE_SPECIES, "species_id")
+    keys = _changes_of(spark, data_dir, DELETE_SPECIES).select("species_id")
     kept_species, kept_breeds = delete_with_children(species, breeds, "species_id", keys)
     after = before.commit({SPECIES: kept_species, BREEDS: kept_breeds})
 

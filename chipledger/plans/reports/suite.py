@@ -48,9 +48,10 @@ def standard_reports(pets: DataFrame, chips: DataFrame, as_of: date) -> dict[str
     }
 
 
-def read_report(spark: SparkSession, target: str, as_of: date, name: str) -> DataFrame:
-    """One report as the latest run for that date wrote it."""
-    return spark.read.parquet(*Snapshot.open(spark, f"{target}/{as_of}").folders[name])
+def read_reports(spark: SparkSession, target: str, as_of: date) -> dict[str, DataFrame]:
+    """The reports, by name, as the latest run for that date wrote them."""
+    written = Snapshot.open(spark, f"{target}/{as_of}")
+    return {name: spark.read.parquet(*folders) for name, folders in written.folders.items()}
 
 
 def run_report_suite(

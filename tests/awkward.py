@@ -12,15 +12,15 @@ TODAY = date(2024, 8, 31)
 PINNED = datetime(2024, 8, 25)
 
 SITES = [
-    *("Clínica Brezal", "CLINICA BREZAL  ", "Clínica Brezal", " Clínica Brezal"),
+    *("Clínica Brezal", "CLINICA BREZAL  ", "Cli\u0301nica Brezal", " Clínica Brezal"),
     *("Clínica Tordén", "clinica torden", "Clínica Almizar", "Clínica Ñandubal", "Clinica Nandubal"),
     *("", " ", None, "ñ" * 120),
 ]
 SPECIES = ["Felinos", "FELINOS ", "Felinos", " Felinos", "Caninos", "cáninos", "Équidos", "", "墨"]
 BREEDS = ["Sin definir", "SIN DEFINIR ", "Isleño", "isleno", "Pardo", "", None]
 NAMES = [
-    *("Ámbrel", "Ámbrel", "AMBREL ", " Ambrel", "D'Orlo", "Brizko", "Brizko' OR '1'='1"),
-    *("çurro", "Ñoqui", "Жука", "жука", "%", "", "́a", "a, b", "🐾"),
+    *("Ámbrel", "A\u0301mbrel", "AMBREL ", " Ambrel", "D'Orlo", "Brizko", "Brizko' OR '1'='1"),
+    *("çurro", "Ñoqui", "Жука", "жука", "%", "", "\u0301a", "a, b", "🐾"),
 ]
 OWNERS = [
     *("Úrbiva Dolmeña", "urbiva dolmena ", "Urbiva Dolmen", "Urbiva Dolmeta", "Urbivva Dolmeta"),

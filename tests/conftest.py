@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from chipledger.session import start_session
+from chipledger.sources import files
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -28,7 +29,7 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def settings(spark):
+def with_settings(spark):
     """A context manager that changes session settings for a while."""
 
     @contextmanager
@@ -46,9 +47,9 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_on_a_cluster(settings):
+def as_on_a_cluster(with_settings):
     """Plan small data the way large data is planned: many partitions and no broadcasts."""
-    with settings(
+    with with_settings(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -77,6 +78,14 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
+def any_dir(request):
+    """Typical data, awkward data in many partitions, and empty tables in turn."""
+    if request.param == "awkward_dir":
+        request.getfixturevalue("as_on_a_cluster")
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def data_of(tmp_path_factory):
     """Makes a data folder from lists of rows; the tables not given are empty."""
@@ -86,3 +95,26 @@ def data_of(tmp_path_factory):
 @pytest.fixture
 def target(tmp_path):
     return str(tmp_path / "registry")
+
+
+@pytest.fixture
+def stopped_before(monkeypatch):
+    """A context in which a job dies with all its data written, just before it would commit.
+
+    The commit that fails is the first whose manifest contains the given text.
+    """
+
+    @contextmanager
+    def stopping(marker: str):
+        create_text = files.create_text
+
+        def create_or_stop(spark, path, text):
+            if marker in text:
+                raise OSError("stopped by the test")
+            create_text(spark, path, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(files, "create_text", create_or_stop)
+            yield
+
+    return stopping

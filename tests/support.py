@@ -8,11 +8,14 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from chipledger import schema
 from chipledger.jobs import Job, equivalent_sql
+from chipledger.sources.snapshots import Snapshot
+from chipledger.sources.tables import Table
 
 INPUT_TABLES = {
     table.name: table
@@ -58,10 +61,22 @@ def once_each(rows: list[dict], key: str) -> list[dict]:
     return sorted({row[key]: row for row in rows}.values(), key=lambda row: row[key])
 
 
+def frame_of(spark: SparkSession, ddl: str, rows: list[tuple]) -> DataFrame:
+    """A DataFrame of the given rows."""
+    columns = to_arrow_schema(StructType.fromDDL(ddl))
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns))
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def stored(spark: SparkSession, target: str, table: Table) -> list[dict]:
+    """A table as a new reader of the registry at `target` sees it."""
+    return rows_of(Snapshot.open(spark, target).read(table))
+
+
 def values_of(frame: DataFrame, key: str, value: str) -> dict:
     """One column of a result by another, which must be unique."""
     rows = rows_of(frame)
@@ -92,6 +107,14 @@ def query(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def load_implants(data_dir: str) -> list[dict]:
+    """Pets joined to their chips, with the `gap` in days, worked out without Spark."""
+    sql = """
+        SELECT p.id AS pet_id, species, breed, owner, site, implanted_on, implanted_on - born_on AS gap
+        FROM pets p JOIN chips c ON c.id = p.chip_id"""
+    return query(data_dir, sql).to_pylist()
+
+
 def assert_matches_sql(result: DataFrame, job: Job, data_dir: str) -> int:
     """Hold a result to the job's SQL in names, types and rows; return the number of rows."""
     found, expected = result.toArrow(), query(data_dir, equivalent_sql(job))
