@@ -1,70 +1,103 @@
-"""Pets and chips that transactions lock in opposite orders, the pattern behind deadlocks."""
+"""Pets and chips that transactions lock in opposite orders, the pattern behind deadlocks.
+
+A *touch* is a transaction's first change of a pet or chip, and a *sighting* is a pet and a chip
+in one transaction, with their order. A bulk transaction has far too many sightings to list, so
+only touches with few partners are paired up. What remains of bulk transactions is consulted
+just for the pairs that can be in the result, so nothing is missed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chipledger.operators.grouping import with_group_facts
+from chipledger.operators.grouping import union_all, with_group_facts
+from chipledger.operators.inequality import dominated_pairs
 from chipledger.schema import REGISTRY_CHANGES
 from chipledger.sources.scratch import pin
 from chipledger.sources.tables import read_table
 
+_FEW_PARTNERS = 64
+_PAIR = ["pet_id", "chip_id"]
+
+
+def _recurring_touches(changes: DataFrame) -> DataFrame:
+    """The touches of rows that several transactions touch, each marked as `in_bulk` or not.
 
-def _repeated_touches(changes: DataFrame) -> DataFrame:
+    Comparing transactions costs a row one step per transaction that it is in. A row that is in
+    more transactions than it has partners is cheaper to pair up, and doesn't count as bulk.
+    """
     touches = pin(
-        changes.unpivot(["txn_id", "change_id"], ["pet_id", "chip_id"], "kind", "row")
-        .where(F.col("row").isNotNull())
-        .groupBy("txn_id", "kind", "row")
+        changes.unpivot(["txn_id", "change_id"], _PAIR, "kind", "id")
+        .where(F.col("id").isNotNull())
+        .groupBy("txn_id", (F.col("kind") == "chip_id").alias("is_chip"), "id")
         .agg(F.min("change_id").alias("at"))
     )
-    mixed = with_group_facts(
+    recurring = with_group_facts(
         touches,
-        ["txn_id"],
-        {"size": F.count("*"), "pets": F.count_if(F.col("kind") == "pet_id")},
-        spread_by=["row"],
-        refine=lambda txns: txns.where(F.col("pets").between(1, F.col("size") - 1)),
-    )
-    return with_group_facts(
-        pin(mixed),
-        ["kind", "row"],
-        {"txns": F.count("*"), "largest": F.max(F.struct("size", "txn_id", "at"))},
+        ["is_chip", "id"],
+        {"txns": F.count("*")},
         spread_by=["txn_id"],
         refine=lambda rows: rows.where(F.col("txns") > 1),
     )
+    mixed = with_group_facts(
+        pin(recurring),
+        ["txn_id"],
+        {"pets": F.count_if(~F.col("is_chip")), "chips": F.count_if("is_chip")},
+        spread_by=["id"],
+        refine=lambda txns: txns.where(F.least("pets", "chips") > 0),
+    )
+    partners = F.when(F.col("is_chip"), F.col("pets")).otherwise(F.col("chips"))
+    is_wide = F.least("pets", "chips") > _FEW_PARTNERS
+    in_bulk = is_wide & (partners > F.col("txns"))
+    return mixed.select("txn_id", "is_chip", "id", "at", in_bulk.alias("in_bulk"))
 
 
-def opposite_orders(changes: DataFrame) -> DataFrame:
-    touches = pin(_repeated_touches(changes))
-    smaller = touches.where(F.col("txn_id") != F.col("largest.txn_id"))
-    pets, chips = (
-        smaller.where(F.col("kind") == f"{kind}_id").select(
-            "txn_id",
-            F.col("row").alias(f"{kind}_id"),
-            F.col("at").alias(f"{kind}_at"),
-            F.col("largest").alias(f"{kind}_largest"),
-        )
-        for kind in ("pet", "chip")
+def _by_kind(touches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    pets = touches.where(~F.col("is_chip")).selectExpr("txn_id", "id AS pet_id", "at AS pet_at")
+    chips = touches.where("is_chip").selectExpr("txn_id", "id AS chip_id", "at AS chip_at")
+    return pets, chips
+
+
+def _opposed_in_bulk(bulk: DataFrame) -> DataFrame:
+    """The pairs that one bulk transaction touches pet first and an `other` one chip first."""
+    # Flipping all bits reverses the order, so the pet has to be the lesser on both axes.
+    elsewhere = bulk.selectExpr("is_chip", "id", "txn_id AS other", "~at AS reversed_at")
+    shared = (
+        bulk.join(elsewhere, ["is_chip", "id"])
+        .where(F.col("txn_id") != F.col("other"))
+        .withColumnRenamed("is_chip", "is_high")
     )
-    pet_first, chip_first = F.col("pet_at") < F.col("chip_at"), F.col("chip_at") < F.col("pet_at")
-    pairs = (
-        pets.join(chips, "txn_id")
-        .where(pet_first | chip_first)
-        .groupBy("pet_id", "chip_id", F.least("pet_largest", "chip_largest").txn_id.alias("txn_id"))
+    pairs = dominated_pairs(shared, ["txn_id", "other"], ["at", "reversed_at"])
+    return pairs.select("low_id", "high_id").toDF(*_PAIR)
+
+
+def _sightings(touches: DataFrame) -> DataFrame:
+    """Every sighting of the pairs that are seen in both orders, among some others."""
+    bulk = touches.where("in_bulk")
+    all_pets, all_chips = _by_kind(touches)
+    if bulk.isEmpty():
+        return all_pets.join(all_chips, "txn_id")
+
+    few_pets, few_chips = _by_kind(touches.where(~F.col("in_bulk")))
+    bulk_pets, bulk_chips = _by_kind(bulk)
+    listed = pin(union_all([few_pets.join(all_chips, "txn_id"), bulk_pets.join(few_chips, "txn_id")]))
+    suspects = listed.select(_PAIR).unionByName(_opposed_in_bulk(bulk)).distinct()
+    looked_up = suspects.join(bulk_pets, "pet_id").join(bulk_chips, ["txn_id", "chip_id"])
+    return listed.unionByName(looked_up)
+
+
+def opposite_orders(changes: DataFrame) -> DataFrame:
+    """Per pair seen in both orders: the number of transactions of each, and the first of them."""
+    return (
+        _sightings(pin(_recurring_touches(changes)))
+        .where(F.col("pet_at") != F.col("chip_at"))
+        .groupBy(_PAIR)
         .agg(
-            F.count_if(pet_first).alias("pet_first"),
-            F.count_if(chip_first).alias("chip_first"),
+            F.count_if(F.col("pet_at") < F.col("chip_at")).alias("pet_first"),
+            F.count_if(F.col("chip_at") < F.col("pet_at")).alias("chip_first"),
             F.min("txn_id").alias("first_txn_id"),
         )
+        .where(F.least("pet_first", "chip_first") > 0)
     )
-    for kind in ("pet", "chip"):
-        side = touches.where(F.col("kind") == f"{kind}_id").select("txn_id", "row", "at")
-        pairs = pairs.join(side.toDF("txn_id", f"{kind}_id", f"{kind}_at"), ["txn_id", f"{kind}_id"], "left")
-    return pairs.select(
-        "pet_id",
-        "chip_id",
-        (F.col("pet_first") + F.when(pet_first, 1).otherwise(0)).alias("pet_first"),
-        (F.col("chip_first") + F.when(chip_first, 1).otherwise(0)).alias("chip_first"),
-        F.least("first_txn_id", F.when(pet_first | chip_first, F.col("txn_id"))).alias("first_txn_id"),
-    ).where((F.col("pet_first") > 0) & (F.col("chip_first") > 0))
 
 
 def opposite_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:

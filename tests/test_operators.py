@@ -1,6 +1,6 @@
 """The generic operators against plain windows and one-by-one versions, over many partitions."""
 
-from itertools import combinations, groupby
+from itertools import combinations, groupby, product
 from random import Random
 from statistics import median
 
@@ -13,6 +13,7 @@ from chipledger.operators.chains import follow_chains
 from chipledger.operators.claims import grant_in_order
 from chipledger.operators.components import connected_components
 from chipledger.operators.grouping import with_group_facts
+from chipledger.operators.inequality import dominated_pairs
 from chipledger.operators.medians import exact_median
 from chipledger.operators.ordering import SortedGroups, numbered
 from chipledger.operators.typos import one_edit_links
@@ -162,6 +163,21 @@ def test_one_edit_links_connect_what_all_pairs_connect(spark, alphabet, lengths)
     assert one_by_one.components(ids, found) == one_by_one.components(ids, all_links)
 
 
+def test_dominated_pairs_are_found_once_each(spark):
+    random = Random(4)
+    points = [
+        (id_ % 3, id_, random.random() < 0.5, random.randint(-9, 9), random.randint(-(2**40), 2**40))
+        for id_ in range(150)
+    ]
+    rows = frame_of(spark, "key long, id long, is_high boolean, x long, y long", points)
+    expected = [
+        {"key": low[0], "low_id": low[1], "high_id": high[1]}
+        for low, high in product(points, points)
+        if low[0] == high[0] and all(a < b for a, b in zip(low[2:], high[2:]))
+    ]
+    assert_same_rows(rows_of(dominated_pairs(rows, ["key"], ["x", "y"])), expected)
+
+
 def test_long_and_merging_chains(spark):
     long_chain = [(n, n + 1 if n < 300 else None, f"step {n}") for n in range(1, 301)]
     steps = [*long_chain, (1_000, 299, "joins"), (2_000, None, "alone")]
