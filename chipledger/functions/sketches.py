@@ -3,16 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 2**14 registers take 16 KB and give a standard error of about 0.8%.
+# 2**14 registers take 8 KB and give a standard error of about 0.8%.
 _LOG_REGISTERS = 14
 
 
-def distinct_sketch(value: Column) -> Column:
-    """Aggregate the non-null values of any type into a HyperLogLog sketch.
+def fingerprint(column: str) -> Column:
+    """A hash of each non-null value. Sketches take few types, and would skip empty text."""
+    return F.expr(f"CASE WHEN `{column}` IS NOT NULL THEN xxhash64(`{column}`) END")
 
-    Values are hashed first, as the sketch itself takes few types and skips empty text.
-    """
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _LOG_REGISTERS)
+
+def distinct_sketch(fingerprints: str) -> Column:
+    """Aggregate a column of fingerprints into a HyperLogLog sketch."""
+    return F.hll_sketch_agg(fingerprints, _LOG_REGISTERS)
 
 
 def distinct_estimate(sketch: Column) -> Column:

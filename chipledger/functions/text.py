@@ -19,48 +19,66 @@ _CASED_CATEGORIES = {"Lu", "Ll", "Lt"}
 
 
 @cache
-def _translation() -> tuple[str, str]:
-    """The two arguments of `translate`. Accents come last, with no counterpart, so they vanish."""
+def _plain_letters() -> tuple[str, str]:
+    """All letters that are capital or accented, and their plain letters in the same order."""
     letters = {}
     for letter in map(chr, _CASED_CODE_POINTS):
         if unicodedata.category(letter) in _CASED_CATEGORIES:
             bare = unicodedata.normalize("NFD", letter.lower()).rstrip(_ACCENTS).replace("ς", "σ")
             if len(bare) == 1 and bare != letter:
                 letters[letter] = bare
-    return "".join(letters) + _ACCENTS, "".join(letters.values())
+    return "".join(letters), "".join(letters.values())
 
 
-def _without_case_and_accents(text: Column | str) -> Column:
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, *_translation()))
+def _folded_value(value: str) -> str:
+    return value.translate(str.maketrans(*_plain_letters(), _ACCENTS))
 
 
-def plain(text: Column | str) -> Column:
-    """The text in lower case, without accents (composed or combining) and trailing spaces."""
-    return F.rtrim(_without_case_and_accents(text))
+def _folded_sql(text: str) -> str:
+    """ASCII takes a fast path. Accents have no counterpart in `translate`, so they vanish."""
+    letters, plain_letters = _plain_letters()
+    return (
+        f"CASE WHEN octet_length({text}) = length({text}) THEN lower({text})"
+        f" ELSE translate({text}, '{letters}{_ACCENTS}', '{plain_letters}') END"
+    )
+
+
+def plain_value(value: str) -> str:
+    """A Python string in lower case, without accents (composed or not) and trailing spaces."""
+    return _folded_value(value).rstrip(" ")
+
+
+def plain_sql(text: str) -> str:
+    """SQL for the plain form of the SQL expression `text`."""
+    return f"rtrim({_folded_sql(text)})"
+
+
+def plain(column: str) -> Column:
+    """The plain form of a column."""
+    return F.expr(plain_sql(f"`{column}`"))
 
 
 def matches(column: str, value: str) -> Column:
-    """Whether a column has the same plain form as `value`, which is only ever used as a literal."""
-    return (F.col(column) == F.lit(value)) | (plain(column) == plain(F.lit(value)))
+    """Whether a column has the plain form of `value`, which is only ever used as a literal."""
+    return (F.col(column) == value) | (plain(column) == plain_value(value))
 
 
 def starts_with(column: str, prefix: str) -> Column:
     """Whether a column starts with `prefix`, ignoring case and accents; there are no wildcards."""
-    return _without_case_and_accents(column).startswith(_without_case_and_accents(F.lit(prefix)))
+    return F.expr(_folded_sql(f"`{column}`")).startswith(_folded_value(prefix))
 
 
-def spelled_as(text: Column | str, choices: tuple[str, ...]) -> Column:
-    """The entry of `choices` that the text matches, or null if it matches none."""
-    lookup = F.create_map(*(part for c in choices for part in (plain(F.lit(c)), F.lit(c))))
-    return F.try_element_at(lookup, plain(text))
+def spelled_as(column: str, choices: tuple[str, ...]) -> Column:
+    """The entry of `choices` that a column matches, or null if it matches none."""
+    lookup = F.map_from_arrays(F.lit(list(map(plain_value, choices))), F.lit(list(choices)))
+    return F.try_element_at(lookup, plain(column))
 
 
-def initial(text: Column | str) -> Column:
+def initial(column: str) -> Column:
     """The first character as a capital without its accent; empty if the text starts blank."""
-    return F.upper(plain(F.substring(text, 1, 1)))
+    return F.upper(F.expr(plain_sql(f"left(`{column}`, 1)")))
 
 
-def masked(text: Column | str, keep: int) -> Column:
+def masked(column: str, keep: int) -> Column:
     """The first `keep` characters and four stars, so that the length stays hidden too."""
-    return F.concat(F.substring(text, 1, keep), F.lit("****"))
+    return F.concat(F.substring(column, 1, keep), F.lit("****"))

@@ -10,7 +10,6 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from chipledger import plans, streaming
-from chipledger.plans.implants import read_implants
 
 Job = Callable[..., DataFrame]
 
@@ -20,7 +19,6 @@ def _is_job(member: object) -> bool:
         inspect.isfunction(member)
         and not member.__name__.startswith("_")
         and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
-        and member is not read_implants
     )
 
 

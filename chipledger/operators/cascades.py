@@ -45,7 +45,7 @@ def rekey(
 def delete_and_unlink(
     parents: DataFrame, children: DataFrame, link: str, keys: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Delete the parents named in a one-column frame, and clear the links; `was` is the old link."""
+    """Delete the parents named in a one-column frame and clear the links, kept in `was`."""
     doomed = _existing(parents, keys)
     to_null = doomed.select(F.col("id").alias("old_id"), F.lit(None).cast("bigint").alias("new_id"))
     return parents.join(doomed, "id", "left_anti"), relinked(children, link, to_null)

@@ -11,6 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chipledger.functions.numbers import clamped, stable_sum
+
 # Each feature has at most 49 grid steps: a quarter of a deviation wide, open-ended beyond six.
 _STEPS_PER_DEVIATION = 4
 _OUTERMOST_STEP = 24
@@ -21,8 +23,7 @@ _MOST_ITERATIONS = 100
 
 
 def _mean(value: Column) -> Column:
-    """An average over a decimal sum, which is the same in whatever order its terms arrive."""
-    return F.try_divide(F.sum(value.cast("decimal(28,10)")).cast("double"), F.count("*"))
+    return F.try_divide(stable_sum(value), F.count("*"))
 
 
 def _standardized(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
@@ -65,8 +66,7 @@ def with_clusters(rows: DataFrame, features: Sequence[Column], count: int, name:
         raise ValueError(f"at most {_MOST_FEATURES} features keep the grid small")
     scaled = _standardized(rows, [feature.cast("double") for feature in features])
     steps = [
-        F.least(F.greatest(F.rint(z * _STEPS_PER_DEVIATION), F.lit(-_OUTERMOST_STEP)), F.lit(_OUTERMOST_STEP))
-        for z in scaled
+        clamped(F.rint(z * _STEPS_PER_DEVIATION), -_OUTERMOST_STEP, _OUTERMOST_STEP) for z in scaled
     ]
     cells = sorted(
         rows.groupBy(F.array(*steps).cast("array<int>"))
@@ -79,4 +79,5 @@ def with_clusters(rows: DataFrame, features: Sequence[Column], count: int, name:
     points, weights = (np.array(values, dtype=float) for values in zip(*cells))
     centres = sorted(_fit_centres(points, weights, count).tolist())
     distances = F.array(*(sum((z - c) ** 2 for z, c in zip(scaled, centre)) for centre in centres))
-    return rows.withColumn(name, (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return rows.withColumn(name, nearest.cast("int"))

@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame, rows_per_block: int = ROWS_PER_BLOCK)
     edges = stage(edges.select("a", "b"))
     renamings = []
     for pass_no in count():
-        blocks = max(block_count(edges, rows_per_block), 1)
+        blocks = block_count(edges, rows_per_block)
         renamings.append(stage(_renaming(edges, blocks, pass_no)))
         if blocks == 1:
             break

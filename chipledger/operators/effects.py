@@ -22,7 +22,9 @@ class AdditiveModel:
     base: float
     effects: tuple[tuple[Sequence[str], DataFrame], ...] = ()
 
-    def with_factor(self, training: DataFrame, factor: Sequence[str], effect: Column) -> AdditiveModel:
+    def with_factor(
+        self, training: DataFrame, factor: Sequence[str], effect: Column
+    ) -> AdditiveModel:
         """Add a factor that explains what the model so far does not.
 
         `effect` is an aggregate over the training rows of one level, which have the current

@@ -19,26 +19,30 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def labelled(frames: Mapping[str | int, DataFrame], label: str) -> DataFrame:
+    """All rows of all frames, with each frame's key in a first column named `label`."""
+    return union_all(rows.select(F.lit(key).alias(label), "*") for key, rows in frames.items())
+
+
 def row_counts(frames: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """One row per frame: its key in the column `label`, and its `row_count`, which may be 0."""
-    return union_all(
-        rows.agg(F.lit(key).alias(label), F.count("*").alias("row_count"))
-        for key, rows in frames.items()
-    )
+    row_count = F.count("*").alias("row_count")
+    return labelled({key: rows.agg(row_count) for key, rows in frames.items()}, label)
 
 
-def count_by_text(rows: DataFrame, text: str, name: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Count rows per `keys` and plain form of `text`, shown by its smallest spelling.
+def count_by_text(
+    rows: DataFrame, texts: Sequence[str], name: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Count rows per `keys` and `plain_<text>`; each of `texts` shows its smallest spelling.
 
     Meant for text with few spellings, such as sites and species: they are counted as they
     stand, and only those counts are brought to plain form and merged.
     """
     return (
-        rows.groupBy(*keys, text)
-        .agg(F.count("*").alias(name))
-        .groupBy(*keys, plain(text).alias("_plain"))
-        .agg(F.min(text).alias(text), F.sum(name).alias(name))
-        .drop("_plain")
+        rows.groupBy(*keys, *texts)
+        .count()
+        .groupBy(*keys, *(plain(text).alias(f"plain_{text}") for text in texts))
+        .agg(*(F.min(text).alias(text) for text in texts), F.sum("count").alias(name))
     )
 
 

@@ -9,26 +9,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chipledger.operators.ordering import numbered
+from chipledger.operators.ordering import SortedGroups
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group, the `count` of non-null values and their `median` as an exact decimal.
 
-    All rows are numbered in one distributed sort. A group's first and last numbers then give
-    the numbers of its one or two middle rows, which an evenly spread join fetches.
+    The one or two middle values are those with at most half of the group on either side.
     """
-    known = rows.where(F.col(value).isNotNull()).select(*keys, value)
-    lined_up = numbered(known, "line", [*keys, value])
-    first, last = F.min("line"), F.max("line")
-    half = F.shiftright(last - first, 1)
-    middles = (
-        lined_up.groupBy(*keys)
-        .agg(F.count("*").alias("count"), F.array(first + half, last - half).alias("lines"))
-        .withColumn("line", F.explode("lines"))
-    )
+    tallies = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("here"))
     return (
-        middles.join(lined_up.select("line", value), "line")
+        SortedGroups.of(tallies, keys, [value])
+        .with_sum_before("below", F.col("here"))
+        .with_sum_after("above", F.col("here"))
+        .rows()
+        .withColumn("count", F.expr("below + here + above"))
+        .where("2 * greatest(below, above) <= count")
         .groupBy(*keys, "count")
         .agg(F.avg(F.col(value).cast("decimal(20,0)")).alias("median"))
     )

@@ -3,6 +3,8 @@
 A plain window sends a whole group, or without keys the whole table, to one task. Here the rows
 are range-partitioned into *slices*, so a large group simply covers several of them. Each slice
 is worked on alone, and then corrected by a summary of the slices before it.
+
+Rows that tie in the order stay in one slice, so the order should tell nearly all rows apart.
 """
 
 from __future__ import annotations
@@ -20,6 +22,9 @@ _GROUP, _SLICE, _PLACE, _CARRY = "_group", "_slice", "_place", "_carry"
 # monotonically_increasing_id counts the rows of a partition in its lowest 33 bits.
 _PLACE_MASK = (1 << 33) - 1
 
+_Aggregate = Callable[[Column], Column]
+_Direction = Callable[[str], Column]
+
 
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Fix every row's slice and its place in it, counted from 0.
@@ -91,11 +96,15 @@ class SortedGroups:
 
     def with_number(self, name: str) -> SortedGroups:
         """Add each row's position in its group, from 1."""
+        return self._with_sum(name, F.lit(1), F.asc, start=1)
 
-        def position(here: Column, carried: Column) -> Column:
-            return F.coalesce(here, F.lit(0)) + F.coalesce(carried, F.lit(0)) + 1
+    def with_sum_before(self, name: str, value: Column) -> SortedGroups:
+        """Add the sum of `value` over the earlier rows of the group."""
+        return self._with_sum(name, value, F.asc, start=0)
 
-        return self._with_running(name, F.lit(1), F.sum, F.asc, position)
+    def with_sum_after(self, name: str, value: Column) -> SortedGroups:
+        """Add the sum of `value` over the later rows of the group."""
+        return self._with_sum(name, value, F.desc, start=0)
 
     def with_previous(self, name: str, value: Column) -> SortedGroups:
         """Add the nearest non-null `value` among the earlier rows of the group."""
@@ -105,30 +114,33 @@ class SortedGroups:
         """Add the nearest non-null `value` among the later rows of the group."""
         return self._with_nearest(name, value, F.min, F.desc)
 
+    def _with_sum(self, name: str, value: Column, way: _Direction, start: int) -> SortedGroups:
+        def add(here: Column, carried: Column) -> Column:
+            return F.zeroifnull(here) + F.zeroifnull(carried) + start
+
+        return self._with_running(name, value, F.sum, way, add)
+
     def _with_nearest(
-        self,
-        name: str,
-        value: Column,
-        nearest: Callable[[Column], Column],
-        direction: Callable[[str], Column],
+        self, name: str, value: Column, nearest: _Aggregate, way: _Direction
     ) -> SortedGroups:
+        def closer(here: Column, carried: Column) -> Column:
+            return F.coalesce(here, carried)["value"]
+
         placed = F.when(value.isNotNull(), F.struct(_SLICE, _PLACE, value.alias("value")))
-        return self._with_running(
-            name, placed, nearest, direction, lambda here, carried: F.coalesce(here, carried).value
-        )
+        return self._with_running(name, placed, nearest, way, closer)
 
     def _with_running(
         self,
         name: str,
         value: Column,
-        total: Callable[[Column], Column],
-        direction: Callable[[str], Column],
+        total: _Aggregate,
+        way: _Direction,
         combine: Callable[[Column, Column], Column],
     ) -> SortedGroups:
         """Combine the `total` of the rows passed in this slice with that of the slices passed."""
 
         def passed(keys: list[str], order: str) -> WindowSpec:
-            window = Window.partitionBy(*keys).orderBy(direction(order))
+            window = Window.partitionBy(*keys).orderBy(way(order))
             return window.rowsBetween(Window.unboundedPreceding, -1)
 
         carried = (

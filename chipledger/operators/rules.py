@@ -1,93 +1,88 @@
 """Rules on single values, checked for a whole table in one pass without a shuffle."""
 
-import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chipledger.functions.dates import today
-from chipledger.functions.text import spelled_as
+from chipledger.functions.text import plain_sql, plain_value
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A named demand on one column. `fails` takes the value and today's date."""
+    """A named demand on one column.
+
+    `fails` is a SQL condition that may use `{value}` and `{today}`. As in a check constraint, a
+    value passes when the condition is unknown.
+    """
 
     name: str
     column: str
-    fails: Callable[[Column, date | None], Column]
+    fails: str
     on_update: bool = True
 
-    def broken(self, as_of: date | None = None, value: Column | None = None) -> Column:
-        """Whether the column, or a value proposed for it, breaks the rule. Unknown passes."""
-        checked = F.col(self.column) if value is None else value
-        return F.coalesce(self.fails(checked, as_of), F.lit(False))
+    def broken_sql(self, as_of: date | None) -> str:
+        """The condition for a given day, or for the session's current date without one."""
+        today = f"DATE '{as_of.isoformat()}'" if as_of else "current_date()"
+        return f"({self.fails.format(value=f'`{self.column}`', today=today)})"
+
+    def breach_sql(self) -> str:
+        """How a violation is recorded: the `rule`, `column_name` and `bad_value` as text."""
+        return (
+            f"struct('{self.name}' AS rule, '{self.column}' AS column_name,"
+            f" CAST(`{self.column}` AS string) AS bad_value)"
+        )
 
 
 def not_null(column: str) -> Rule:
     """The value is required; empty text counts as a value."""
-    return Rule("not_null", column, lambda value, _: value.isNull())
+    return Rule("not_null", column, "{value} IS NULL")
 
 
 def max_length(column: str, limit: int) -> Rule:
     """The text has at most `limit` code points, spaces included."""
-    return Rule("max_length", column, lambda value, _: F.length(value) > limit)
+    return Rule("max_length", column, f"length({{value}}) > {limit}")
 
 
 def flag(column: str) -> Rule:
     """The number is 0 or 1."""
-    return Rule("flag", column, lambda value, _: ~value.isin(0, 1))
+    return Rule("flag", column, "{value} NOT IN (0, 1)")
 
 
 def unsigned(column: str) -> Rule:
     """The number is not negative."""
-    return Rule("unsigned", column, lambda value, _: value < 0)
+    return Rule("unsigned", column, "{value} < 0")
 
 
-def one_of(column: str, choices: tuple[str, ...]) -> Rule:
-    """The text matches one of `choices`, ignoring case, accents and trailing spaces."""
-    return Rule(
-        "enum", column, lambda value, _: value.isNotNull() & spelled_as(value, choices).isNull()
-    )
+def one_of(column: str, words: Sequence[str]) -> Rule:
+    """The text is one of the words, ignoring case, accents and trailing spaces."""
+    allowed = ", ".join(repr(plain_value(word)) for word in words)
+    return Rule("enum", column, f"{plain_sql('{value}')} NOT IN ({allowed})")
 
 
 def not_future(column: str, on_update: bool = True) -> Rule:
     """The date is not after today."""
-    return Rule("not_future", column, lambda value, as_of: value > today(as_of), on_update)
-
+    return Rule("not_future", column, "{value} > {today}", on_update)
 
-def any_broken(
-    rules: Sequence[Rule], as_of: date | None = None, value: Column | None = None
-) -> Column:
-    """Whether a row, or a proposed value, breaks at least one of the rules."""
-    return reduce(operator.or_, (rule.broken(as_of, value) for rule in rules), F.lit(False))
 
+def any_broken(rules: Sequence[Rule], as_of: date | None = None) -> Column:
+    """Whether a row breaks at least one of the rules; never null."""
+    conditions = [rule.broken_sql(as_of) for rule in rules]
+    return F.expr(f"({' OR '.join([*conditions, 'false'])}) IS TRUE")
 
-def first_broken(
-    rules: Sequence[Rule], as_of: date | None = None, value: Column | None = None
-) -> Column:
-    """The name of the first rule broken, or null if all of them hold."""
-    names = [F.when(rule.broken(as_of, value), rule.name) for rule in rules]
-    return F.coalesce(*names, F.lit(None).cast("string"))
 
-
-def breach(rule_name: str, column: str, value: Column | None = None) -> Column:
-    """How a violation is recorded: a struct of `rule`, `column_name` and `bad_value` as text."""
-    return F.struct(
-        F.lit(rule_name).alias("rule"),
-        F.lit(column).alias("column_name"),
-        (F.col(column) if value is None else value).cast("string").alias("bad_value"),
-    )
+def first_broken(rules: Sequence[Rule], as_of: date | None = None) -> Column:
+    """The name of the first rule that a row breaks, or null if all of them hold."""
+    cases = " ".join(f"WHEN {rule.broken_sql(as_of)} THEN '{rule.name}'" for rule in rules)
+    return F.expr(f"CASE {cases} END" if rules else "CAST(NULL AS string)")
 
 
 def breaches(rules: Sequence[Rule], as_of: date | None = None) -> Column:
-    """An array with one `breach` for every rule that a row breaks."""
-    found = [F.when(rule.broken(as_of), breach(rule.name, rule.column)) for rule in rules]
-    return F.array_compact(F.array(*found))
+    """An array with a breach for every rule that a row breaks."""
+    found = (f"CASE WHEN {rule.broken_sql(as_of)} THEN {rule.breach_sql()} END" for rule in rules)
+    return F.expr(f"array_compact(array({', '.join(found)}))")
 
 
 def violations(
@@ -95,3 +90,8 @@ def violations(
 ) -> DataFrame:
     """One row of `keys`, `rule`, `column_name` and `bad_value` per row and rule broken."""
     return rows.where(any_broken(rules, as_of)).select(*keys, F.inline(breaches(rules, as_of)))
+
+
+def blamed(rows: DataFrame, rule: str, column: str, keys: Sequence[str]) -> DataFrame:
+    """`violations` for rows that are already known to break a rule, such as one across rows."""
+    return violations(rows, [Rule(rule, column, "true")], keys)

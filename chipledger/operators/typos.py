@@ -2,13 +2,13 @@
 
 Two texts differ by a replacement exactly when dropping the same position from both leaves the
 same rest, and by an insertion exactly when dropping a position from one leaves the other. All
-texts that share such a rest are connected, so each is linked to just one of them.
+texts that share such a rest are connected, so each is linked to just one of them, the *hub*.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chipledger.operators.grouping import with_group_facts
+from chipledger.sources.scratch import stage
 
 _SEGMENTS = 4
 
@@ -18,64 +18,53 @@ def one_edit_links(texts: DataFrame, min_length: int) -> DataFrame:
 
     `texts` has a unique bigint `id` and a unique `text`. Texts under `min_length` have no links.
     """
-    rests = _suspect_segments(texts, min_length).select("id", F.inline(_rests()))
-    # A rest is shared by at most one text per character and position, however many rows there are.
-    hub = F.min(F.when(F.col("is_hub"), F.col("id"))).over(Window.partitionBy("rest", "dropped"))
-    links = rests.select(hub.alias("a"), F.col("id").alias("b"))
-    return links.where(F.col("a") != F.col("b"))
+    # A rest is shared by at most one text per character and position, however many rows there
+    # are. The hash in front only makes the sort faster.
+    sharing = Window.partitionBy(F.xxhash64("rest"), "rest", "replaced_at")
+    hub = F.min(F.when(F.col("may_be_hub"), F.col("id"))).over(sharing)
+    rests = _rests(_suspect_segments(texts, min_length))
+    return rests.select(hub, "id").toDF("a", "b").where("a != b")
 
 
 def _suspect_segments(texts: DataFrame, min_length: int) -> DataFrame:
     """The segments of each text outside which it agrees with some other text.
 
-    One edit falls within one segment, so only these need a look at every position. Segments are
-    laid out for the `size` of the shorter text; `start` and `stop` count characters before them
-    and up to their end. A hash collision merely keeps a segment that has no link.
+    One edit falls within one segment, so only these need a look at every position. A text is
+    cut up twice: for partners of its own length, and as the one that `is_longer` by a character.
+    `start` and `stop` count the characters before a segment and up to its end, in a text of the
+    shorter `size`. A hash collision merely keeps a segment that has no link.
     """
-    length = F.length("text")
-
-    def boundary(segment: Column) -> Column:
-        return (F.col("size") * segment / _SEGMENTS).cast("int")
-
-    segments = (
-        texts.withColumn("size", F.explode(F.array(length, length - 1)))
+    outlines = (
+        texts.withColumn("is_longer", F.explode(F.lit([False, True])))
+        .withColumn("size", F.expr("length(text) - int(is_longer)"))
         .where(F.col("size") >= min_length)
-        .withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(_SEGMENTS - 1))))
-        .withColumns({"start": boundary(F.col("segment")), "stop": boundary(F.col("segment") + 1)})
-    )
-    head, tail = F.left("text", "start"), F.right("text", F.col("size") - F.col("stop"))
-    outlines = segments.select(
-        "id", "size", "start", "stop", F.xxhash64("size", "segment", head, tail).alias("outline")
-    )
-    shared = with_group_facts(
-        outlines,
-        ["outline"],
-        {"texts": F.count("*")},
-        spread_by=["id"],
-        refine=lambda groups: groups.where(F.col("texts") > 1),
+        .withColumn("segment", F.explode(F.lit(list(range(_SEGMENTS)))))
+        .withColumns(
+            {
+                "start": F.expr(f"int(size * segment DIV {_SEGMENTS})"),
+                "stop": F.expr(f"int(size * (segment + 1) DIV {_SEGMENTS})"),
+            }
+        )
+        .withColumn(
+            "outline",
+            F.expr("xxhash64(size, segment, left(text, start), right(text, size - stop))"),
+        )
     )
-    return shared.join(texts, "id")
+    shared = outlines.groupBy("outline").count().where("count > 1").select("outline")
+    return outlines.join(stage(shared), "outline", "left_semi")
 
 
-def _rests() -> Column:
-    """The keys under which a text looks for partners within one segment.
+def _rests(segments: DataFrame) -> DataFrame:
+    """What is left of a text without each position of a segment, and the whole text once.
 
-    `dropped` is the position of a replacement, or 0 for an insertion. Longer texts that share a
-    rest are connected only through the text that equals it, so they can't be the hub.
+    Insertions meet under `replaced_at` 0. Longer texts that share a rest there are connected
+    only through the text that equals it, so none of them may be the hub.
     """
-
-    def key(rest: Column, dropped: Column, is_hub: bool) -> Column:
-        return F.struct(rest.alias("rest"), dropped.alias("dropped"), F.lit(is_hub).alias("is_hub"))
-
-    def without(position: Column) -> Column:
-        return F.overlay("text", F.lit(""), position, F.lit(1))
-
-    def positions(last: Column) -> Column:
-        return F.slice(F.sequence(F.col("start"), last), 2, last - F.col("start"))
-
-    as_longer = F.transform(positions(F.col("stop") + 1), lambda p: key(without(p), F.lit(0), False))
-    as_equal = F.transform(positions(F.col("stop")), lambda p: key(without(p), p, True))
-    as_shorter = F.array(key(F.col("text"), F.lit(0), True))
-    return F.when(F.length("text") > F.col("size"), as_longer).otherwise(
-        F.concat(as_equal, as_shorter)
+    positions = F.explode(F.expr("sequence(start + int(is_longer), stop + int(is_longer))"))
+    # Position `start` lies before the segment, and stands for dropping nothing.
+    return segments.withColumn("at", positions).selectExpr(
+        "id",
+        "if(at = start, text, overlay(text, '', at, 1)) AS rest",
+        "if(at = start OR is_longer, 0, at) AS replaced_at",
+        "NOT is_longer AS may_be_hub",
     )

@@ -6,8 +6,8 @@ a key that gets most of the changes make no difference.
 """
 
 import operator
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
@@ -51,48 +51,44 @@ class KeyedUpdate:
         """The columns that can be set."""
         return list(dict.fromkeys(assignment.column for assignment in self.assignments))
 
-    def proposals(self, changes: DataFrame) -> DataFrame:
-        """The feed rows that make an assignment, with its `column_name` and any `rule` broken."""
-        columns, rules = [], []
-        for op, column, source in self.assignments:
-            checked = [rule for rule in self.rules if rule.column == column and rule.on_update]
-            columns.append(F.when(F.col("op") == op, column))
-            rules.append(F.when(F.col("op") == op, first_broken(checked, self.as_of, F.col(source))))
+    def _by_op(self, value: Callable[[Assignment], Column], column: str | None = None) -> Column:
+        """The `value` of the assignment that a feed row makes, to any column or to one."""
+        op = F.col("op")
+        chosen = [made for made in self.assignments if column in (None, made.column)]
+        return F.coalesce(*(F.when(op == made.op, value(made)) for made in chosen))
+
+    def _first_broken(self, made: Assignment) -> Column:
+        rules = [rule for rule in self.rules if rule.column == made.column and rule.on_update]
+        return first_broken([replace(rule, column=made.source) for rule in rules], self.as_of)
+
+    def _proposals(self, changes: DataFrame) -> DataFrame:
+        """The feed rows that make an assignment, with any `rule` that it breaks."""
         ops = [assignment.op for assignment in self.assignments]
-        return changes.where(F.col("op").isin(ops) & F.col(self.key).isNotNull()).withColumns(
-            {"column_name": F.coalesce(*columns), "rule": F.coalesce(*rules)}
-        )
+        proposals = changes.where(F.col("op").isin(ops) & F.isnotnull(self.key))
+        return proposals.withColumn("rule", self._by_op(self._first_broken))
 
     def accepted(self, changes: DataFrame) -> DataFrame:
         """The feed rows that make an assignment which the rules allow."""
-        return self.proposals(changes).where(F.col("rule").isNull()).select(changes.columns)
+        return self._proposals(changes).where("rule IS NULL").drop("rule")
 
     def verdicts(self, changes: DataFrame) -> DataFrame:
-        """Each proposal's `id`, `column_name` and `change_id`; if refused, `rule` and `bad_value`."""
-        text = F.coalesce(
-            *(F.when(F.col("op") == a.op, F.col(a.source).cast("string")) for a in self.assignments)
-        )
-        return self.proposals(changes).select(
+        """Each proposal's `id`, `column_name` and `change_id`, and any `rule` and `bad_value`."""
+        text = self._by_op(lambda made: F.col(made.source).cast("string"))
+        return self._proposals(changes).select(
             F.col(self.key).alias("id"),
-            "column_name",
+            self._by_op(lambda made: F.lit(made.column)).alias("column_name"),
             "change_id",
             "rule",
-            F.when(F.col("rule").isNotNull(), text).alias("bad_value"),
+            F.when(F.isnotnull("rule"), text).alias("bad_value"),
         )
 
     def refused(self, changes: DataFrame) -> DataFrame:
         """The `verdicts` of the proposals that break a rule, each once."""
-        return self.verdicts(changes).where(F.col("rule").isNotNull()).distinct()
+        return self.verdicts(changes).where("rule IS NOT NULL").distinct()
 
     def change_to(self, column: str) -> Column:
         """A feed row's `(change_id, value)` if it sets `column`. The greatest of these wins."""
-        return F.coalesce(
-            *(
-                F.when(F.col("op") == op, F.struct("change_id", F.col(source).alias("value")))
-                for op, target, source in self.assignments
-                if target == column
-            )
-        )
+        return self._by_op(lambda made: F.expr(f"(change_id, `{made.source}` AS value)"), column)
 
     def patches(self, changes: DataFrame) -> DataFrame:
         """One row per `id` with the last accepted change of each column."""

@@ -70,7 +70,7 @@ def log_additions(state: Snapshot, attempts: DataFrame) -> dict[Table, DataFrame
 
 
 def audit_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Append start and outcome rows for the tagging attempts to the log, and return the new rows."""
+    """Append start and outcome rows for the tagging attempts to the log, and return those rows."""
     state = Snapshot.open(spark, target).start_from(data_dir, AUDIT_LOG)
     state = state.commit(append=log_additions(state, read_verified(spark, data_dir, TAG_ATTEMPTS)))
     return state.read(AUDIT_LOG, writes=slice(-1, None))

@@ -52,7 +52,8 @@ def apply_tags(chips: DataFrame, attempts: DataFrame) -> DataFrame:
     notes = F.when(F.col("tags").isNull(), F.col("notes")).otherwise(
         F.aggregate("tags", "notes", _prepend)
     )
-    return chips.join(_tags_that_may_fit(attempts), "id", "left").withColumn("notes", notes).drop("tags")
+    tagged = chips.join(_tags_that_may_fit(attempts), "id", "left")
+    return tagged.withColumn("notes", notes).drop("tags")
 
 
 def tag_notes_with_audit(

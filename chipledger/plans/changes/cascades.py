@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chipledger.functions.text import plain
 from chipledger.operators.cascades import delete_and_unlink, delete_with_children, rekey
-from chipledger.operators.grouping import union_all, with_group_facts
+from chipledger.operators.grouping import count_by_text, labelled, with_group_facts
 from chipledger.plans.changes.feed import DELETE_CHIP, DELETE_SPECIES, REKEY_CHIP
 from chipledger.schema import BIGINT, BREEDS, CHIPS, PETS, REGISTRY_CHANGES, SPECIES, STRING
 from chipledger.sources.scratch import stage
@@ -54,42 +54,26 @@ def judge_rekeys(chips: DataFrame, rekeys: DataFrame) -> DataFrame:
 
 def pets_per_catalog_row(species: DataFrame, breeds: DataFrame, pets: DataFrame) -> DataFrame:
     """For every row of both catalogs, the number of `pets` whose free text it describes."""
-    per_breed = (
-        pets.groupBy("species", "breed")
-        .count()
-        .groupBy(plain("species").alias("plain_species"), plain("breed").alias("plain_breed"))
-        .agg(F.sum("count").alias("pets"))
-    )
+    per_breed = count_by_text(pets, ["species", "breed"], "pets")
     per_species = per_breed.groupBy("plain_species").agg(F.sum("pets").alias("pets"))
     species = species.withColumn("plain_species", plain("name"))
     parents = species.select(F.col("id").alias("species_id"), "plain_species")
+    breeds = breeds.withColumn("plain_breed", plain("name")).join(parents, "species_id", "left")
     counted = {
-        SPECIES: species.join(per_species, "plain_species", "left"),
-        BREEDS: breeds.withColumn("plain_breed", plain("name"))
-        .join(parents, "species_id", "left")
-        .join(per_breed, ["plain_species", "plain_breed"], "left"),
+        SPECIES.name: species.join(per_species, "plain_species", "left"),
+        BREEDS.name: breeds.join(per_breed, ["plain_species", "plain_breed"], "left"),
     }
-    pet_count = F.coalesce("pets", F.lit(0)).alias("pets")
-    return _labelled({table: rows.select("id", "name", pet_count) for table, rows in counted.items()})
-
-
-def _labelled(frames: dict[Table, DataFrame]) -> DataFrame:
-    return union_all(
-        rows.select(F.lit(table.name).alias("table_name"), "*") for table, rows in frames.items()
-    )
+    shown = ("id", "name", "coalesce(pets, 0) AS pets")
+    return labelled({name: rows.selectExpr(*shown) for name, rows in counted.items()}, "table_name")
 
 
-def _links_after(chips: DataFrame, pets: DataFrame, id_name: str, flag_name: str) -> DataFrame:
-    """Both tables in one listing: each row's former id, its chip id now, and whether that is new."""
-    moved = (~F.col("chip_id").eqNullSafe(F.col("was"))).alias(flag_name)
-    return _labelled(
-        {
-            CHIPS: chips.withColumn("chip_id", F.col("id")).select(
-                F.col("was").alias(id_name), "chip_id", moved
-            ),
-            PETS: pets.select(F.col("id").alias(id_name), "chip_id", moved),
-        }
-    )
+def _links_after(chips: DataFrame, pets: DataFrame) -> DataFrame:
+    """Both tables in one listing: each row's former id, its chip id now, and if that is new."""
+    listings = {
+        CHIPS.name: chips.selectExpr("was AS old_id", "id AS chip_id", "id != was AS is_new"),
+        PETS.name: pets.selectExpr("id AS old_id", "chip_id", "NOT chip_id <=> was AS is_new"),
+    }
+    return labelled(listings, "table_name")
 
 
 def _changes_of(spark: SparkSession, data_dir: str, op: str) -> DataFrame:
@@ -111,7 +95,8 @@ def rekey_cascade(spark: SparkSession, data_dir: str, target: str | None = None)
         replace={_REKEYED_CHIPS: chips, _RELINKED_PETS: pets},
         append={REKEY_REQUESTS: requests, _SEEN_REKEYS: rekeys},
     )
-    return _links_after(state.read(_REKEYED_CHIPS), state.read(_RELINKED_PETS), "old_id", "rekeyed")
+    links = _links_after(state.read(_REKEYED_CHIPS), state.read(_RELINKED_PETS))
+    return links.withColumnRenamed("is_new", "rekeyed")
 
 
 def delete_set_null(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -121,7 +106,8 @@ def delete_set_null(spark: SparkSession, data_dir: str, target: str | None = Non
     chips, pets = delete_and_unlink(state.read(CHIPS), state.read(PETS), "chip_id", keys)
     state = state.commit({CHIPS: chips, _RELINKED_PETS: pets})
     kept_chips = state.read(CHIPS).withColumn("was", F.col("id"))
-    return _links_after(kept_chips, state.read(_RELINKED_PETS), "id", "unlinked")
+    links = _links_after(kept_chips, state.read(_RELINKED_PETS))
+    return links.withColumnsRenamed({"old_id": "id", "is_new": "unlinked"})
 
 
 def delete_cascade(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -135,7 +121,7 @@ def delete_cascade(spark: SparkSession, data_dir: str, target: str | None = None
     kept_species, kept_breeds = delete_with_children(species, breeds, "species_id", keys)
     after = before.commit({SPECIES: kept_species, BREEDS: kept_breeds})
 
-    kept = _labelled({table: after.read(table).select("id") for table in (SPECIES, BREEDS)})
+    kept = labelled({t.name: after.read(t).select("id") for t in (SPECIES, BREEDS)}, "table_name")
     return (
         pets_per_catalog_row(species, breeds, before.read(PETS))
         .join(kept.withColumn("kept", F.lit(True)), ["table_name", "id"], "left")

@@ -9,7 +9,7 @@ from chipledger.operators.ordering import SortedGroups
 from chipledger.plans.changes.feed import possible_rekeys
 from chipledger.schema import CHIPS, REGISTRY_CHANGES
 from chipledger.sources.scratch import pin
-from chipledger.sources.tables import read_table
+from chipledger.sources.tables import read_tables
 
 
 def _linked_steps(rekeys: DataFrame) -> DataFrame:
@@ -21,12 +21,10 @@ def _linked_steps(rekeys: DataFrame) -> DataFrame:
         .with_next("next_step", F.when(leaves, F.col("change_id")))
         .where(~leaves)
         .rows()
-        .select(
-            F.col("change_id").alias("step"),
+        .selectExpr(
+            "change_id AS step",
             "next_step",
-            F.struct(F.col("id").alias("final_id"), F.col("change_id").alias("last_change_id")).alias(
-                "value"
-            ),
+            "(id AS final_id, change_id AS last_change_id) AS value",
         )
     )
 
@@ -57,4 +55,4 @@ def chain_ends(chips: DataFrame, changes: DataFrame) -> DataFrame:
 
 def resolve_rekey_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each chip through any number of requested id changes to the end of its chain."""
-    return chain_ends(*(read_table(spark, data_dir, table) for table in (CHIPS, REGISTRY_CHANGES)))
+    return chain_ends(*read_tables(spark, data_dir, CHIPS, REGISTRY_CHANGES))

@@ -12,9 +12,9 @@ from chipledger.operators.grouping import union_all
 from chipledger.operators.ordering import SortedGroups
 from chipledger.operators.updates import KeyedUpdate
 from chipledger.plans.changes import feed
-from chipledger.schema import CHIPS, REGISTRY_CHANGES, TAG_ATTEMPTS, TIMESTAMP
-from chipledger.sources.scratch import pin
-from chipledger.sources.tables import read_table
+from chipledger.schema import CHIPS, REGISTRY_CHANGES, TAG_ATTEMPTS
+from chipledger.sources.scratch import stage
+from chipledger.sources.tables import read_tables
 
 
 def then_and_now(
@@ -41,10 +41,8 @@ def then_and_now(
     def unchanged(column: str) -> Column:
         return F.struct(F.lit(None).cast("bigint").alias("change_id"), F.col(column).alias("value"))
 
-    return stored.join(winners, "id", how).select(
-        "id",
-        *(F.coalesce(name, unchanged(column)).alias(name) for (column, _), name in versions.items()),
-    )
+    both = {name: F.coalesce(name, unchanged(column)) for (column, _), name in versions.items()}
+    return stored.join(winners, "id", how).withColumns(both).select("id", *both)
 
 
 def site_periods(chips: DataFrame, changes: DataFrame) -> DataFrame:
@@ -53,15 +51,16 @@ def site_periods(chips: DataFrame, changes: DataFrame) -> DataFrame:
     moves = (
         feed.chip_update(feed.SET_SITE)
         .accepted(changes)
+        .selectExpr("chip_id", "change_id", "changed_at", "new_text AS site")
+        .distinct()
         .join(stored.withColumnRenamed("site", "stored_site"), "chip_id")
-        .select("chip_id", "change_id", "changed_at", "stored_site", F.col("new_text").alias("site"))
     )
 
     def place(site: str) -> Column:
         """Never null, so that "no site" can be compared and carried like any other."""
         return F.struct(plain(site).alias("name"))
 
-    later = pin(
+    later = stage(
         SortedGroups.of(moves, ["chip_id"], ["change_id"])
         .with_previous("came_from", place("site"))
         .where(place("site") != F.coalesce("came_from", place("stored_site")))
@@ -85,36 +84,36 @@ def site_periods(chips: DataFrame, changes: DataFrame) -> DataFrame:
 
 def timeline(chips: DataFrame, changes: DataFrame, attempts: DataFrame) -> DataFrame:
     """Every event of every chip id, numbered per id in `seq`. Ids are taken as written."""
-    tag_outcome = F.when(F.col("error_code").isNull(), "tag").otherwise("tag_failed")
-    # Simultaneous events sort by the name of their origin, which gives this order.
     origins = {
-        CHIPS.name: chips.where(F.col("implanted_on").isNotNull()).select(
-            "id", "id", F.col("implanted_on").cast(TIMESTAMP), F.lit("implant")
+        CHIPS.name: chips.selectExpr("id", "id", "to_timestamp_ntz(implanted_on)", "'implant'"),
+        REGISTRY_CHANGES.name: changes.select("chip_id", "change_id", "changed_at", "op"),
+        TAG_ATTEMPTS.name: attempts.selectExpr(
+            "chip_id", "attempt_id", "started_at", "if(error_code IS NULL, 'tag', 'tag_failed')"
         ),
-        REGISTRY_CHANGES.name: changes.select("chip_id", "change_id", "changed_at", "op").distinct(),
-        TAG_ATTEMPTS.name: attempts.select(
-            "chip_id", "attempt_id", "started_at", tag_outcome
-        ).distinct(),
     }
-    events = union_all(
-        rows.toDF("chip_id", "origin_id", "happened_at", "event").withColumn("origin", F.lit(origin))
+    implants, *feeds = (
+        rows.toDF("chip_id", "origin_id", "happened_at", "event")
+        .where("chip_id IS NOT NULL AND happened_at IS NOT NULL")
+        .withColumn("origin", F.lit(origin))
         for origin, rows in origins.items()
-    ).where(F.col("chip_id").isNotNull())
+    )
+    # Most chips have no event but their implant, which then needs no sorting.
+    busy = stage(union_all(feeds).select("chip_id").distinct())
+    lone = implants.join(busy, "chip_id", "left_anti").withColumn("seq", F.lit(1))
+    events = union_all(feeds).distinct().union(implants.join(busy, "chip_id", "left_semi"))
+    # By name, simultaneous events come in the order of `origins`.
+    histories = SortedGroups.of(events, ["chip_id"], ["happened_at", "origin", "origin_id"])
     return (
-        SortedGroups.of(events, ["chip_id"], ["happened_at", "origin", "origin_id"])
-        .with_number("seq")
+        histories.with_number("seq")
         .rows()
+        .unionByName(lone)
         .select("chip_id", "seq", "origin", "origin_id", "happened_at", "event")
     )
 
 
-def _chips_and_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, CHIPS), read_table(spark, data_dir, REGISTRY_CHANGES)
-
-
 def read_as_of(spark: SparkSession, data_dir: str, at: datetime = PINNED_AT) -> DataFrame:
     """Show every chip's site as a reader pinned to a past moment sees it, and as it is now."""
-    chips, changes = _chips_and_changes(spark, data_dir)
+    chips, changes = read_tables(spark, data_dir, CHIPS, REGISTRY_CHANGES)
     return then_and_now(chips, feed.chip_update(feed.SET_SITE), changes, at, "left").select(
         "id",
         F.col("site_then.value").alias("site_pinned"),
@@ -126,7 +125,7 @@ def read_as_of(spark: SparkSession, data_dir: str, at: datetime = PINNED_AT) ->
 
 def diff_snapshots(spark: SparkSession, data_dir: str, at: datetime = PINNED_AT) -> DataFrame:
     """List every chip value that differs, compared exactly, between a past moment and now."""
-    chips, changes = _chips_and_changes(spark, data_dir)
+    chips, changes = read_tables(spark, data_dir, CHIPS, REGISTRY_CHANGES)
     update = feed.chip_update(*feed.CHIP_ASSIGNMENTS)
     comparisons = [
         F.struct(
@@ -145,9 +144,9 @@ def diff_snapshots(spark: SparkSession, data_dir: str, at: datetime = PINNED_AT)
 
 def chip_site_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each chip's history of sites as validity periods, the last of them open."""
-    return site_periods(*_chips_and_changes(spark, data_dir))
+    return site_periods(*read_tables(spark, data_dir, CHIPS, REGISTRY_CHANGES))
 
 
 def chip_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge implants, changes and tagging attempts into one numbered history per chip."""
-    return timeline(*_chips_and_changes(spark, data_dir), read_table(spark, data_dir, TAG_ATTEMPTS))
+    return timeline(*read_tables(spark, data_dir, CHIPS, REGISTRY_CHANGES, TAG_ATTEMPTS))

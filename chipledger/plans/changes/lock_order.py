@@ -9,7 +9,7 @@ just for the pairs that can be in the result, so nothing is missed.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chipledger.operators.grouping import union_all, with_group_facts
+from chipledger.operators.grouping import with_group_facts
 from chipledger.operators.inequality import dominated_pairs
 from chipledger.schema import REGISTRY_CHANGES
 from chipledger.sources.scratch import pin
@@ -79,7 +79,7 @@ def _sightings(touches: DataFrame) -> DataFrame:
 
     few_pets, few_chips = _by_kind(touches.where(~F.col("in_bulk")))
     bulk_pets, bulk_chips = _by_kind(bulk)
-    listed = pin(union_all([few_pets.join(all_chips, "txn_id"), bulk_pets.join(few_chips, "txn_id")]))
+    listed = pin(few_pets.join(all_chips, "txn_id").union(bulk_pets.join(few_chips, "txn_id")))
     suspects = listed.select(_PAIR).unionByName(_opposed_in_bulk(bulk)).distinct()
     looked_up = suspects.join(bulk_pets, "pet_id").join(bulk_chips, ["txn_id", "chip_id"])
     return listed.unionByName(looked_up)

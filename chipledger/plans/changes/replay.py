@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from chipledger.defaults import AS_OF
 from chipledger.operators.cascades import redirected, relinked
-from chipledger.operators.claims import grant_in_order
+from chipledger.operators.claims import decide_in_order
+from chipledger.operators.grouping import with_group_facts
 from chipledger.operators.ordering import SortedGroups
 from chipledger.plans.changes import feed
 from chipledger.schema import BIGINT, CHIPS, PETS, REGISTRY_CHANGES
@@ -24,23 +25,19 @@ REPLAYED_CHANGES = Table("replayed_changes", columns(change_id=BIGINT))
 
 
 def id_handovers(chips: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each time a `chip` `arrives` at a `chip_id` or leaves it. A chip is known by its stored id."""
+    """Each time a `chip`, known by its stored id, `arrives` at a `chip_id` or leaves it."""
     deletes = changes.where((F.col("op") == feed.DELETE_CHIP) & F.col("chip_id").isNotNull())
     moves = feed.possible_rekeys(changes).unionByName(
         deletes.select("change_id", "chip_id").distinct(), allowMissingColumns=True
     )
-    ends = [
-        F.struct(F.col(column).alias("resource"), F.lit(release).alias("release"))
-        for column, release in (("chip_id", True), ("new_chip_id", False))
-    ]
-    claims = moves.select(F.col("change_id").alias("request"), F.inline(F.array(*ends)))
-    claims = claims.where(F.col("resource").isNotNull())
-    granted = grant_in_order(claims, chips.select("id", "id").toDF("resource", "holder"))
-    return claims.join(granted, "request").select(
-        F.col("request").alias("change_id"),
-        F.col("resource").alias("chip_id"),
-        F.col("holder").alias("chip"),
-        (~F.col("release")).alias("arrives"),
+    claims = (
+        moves.unpivot("change_id", ["chip_id", "new_chip_id"], "side", "resource")
+        .where("resource IS NOT NULL")
+        .selectExpr("change_id AS request", "resource", "side = 'chip_id' AS release")
+    )
+    verdicts = decide_in_order(claims, chips.selectExpr("id AS resource", "id AS holder"))
+    return claims.join(verdicts.where("granted"), "request").selectExpr(
+        "request AS change_id", "resource AS chip_id", "holder AS chip", "NOT release AS arrives"
     )
 
 
@@ -48,7 +45,8 @@ def _addressed_to_stored_ids(updates: DataFrame, handovers: DataFrame) -> DataFr
     """Replace each update's `chip_id` with the stored id of the chip that holds it just then."""
     handed_over = handovers.select("chip_id")
     occupant = F.struct(F.when(F.col("arrives"), F.col("chip")).alias("chip"))
-    events = updates.join(handed_over, "chip_id", "left_semi").unionByName(
+    affected = updates.join(handed_over, "chip_id", "left_semi").distinct()
+    events = affected.unionByName(
         handovers.select("chip_id", "change_id", occupant.alias("new_occupant")),
         allowMissingColumns=True,
     )
@@ -64,21 +62,26 @@ def _addressed_to_stored_ids(updates: DataFrame, handovers: DataFrame) -> DataFr
     return direct.unionByName(readdressed.select(updates.columns))
 
 
+def _destinations(handovers: DataFrame) -> DataFrame:
+    """Map each `old_id` to the `new_id`, null if deleted, of the first chip to leave or reach it.
+
+    That chip takes along the pets that link to the id. For the id of a stored chip it is the
+    chip itself, so the one mapping serves both tables.
+    """
+    last_place = F.expr("max_by(if(arrives, chip_id, NULL), (change_id, arrives))")
+    return (
+        with_group_facts(handovers, ["chip"], {"new_id": last_place}, spread_by=["change_id"])
+        .groupBy(F.col("chip_id").alias("old_id"))
+        .agg(F.min_by("new_id", "change_id").alias("new_id"))
+    )
+
+
 def replay(
     chips: DataFrame, pets: DataFrame, changes: DataFrame, as_of: date
 ) -> tuple[DataFrame, DataFrame]:
     """Chips and pets after every change that the rules allow, applied once in `change_id` order."""
     handovers = stage(id_handovers(chips, changes))
-
-    # Pets follow the first chip to leave or reach the id that they link to. For an id of a
-    # stored chip that is the chip itself, so one mapping moves both tables.
-    last_place = F.max_by(F.when(F.col("arrives"), F.col("chip_id")), F.struct("change_id", "arrives"))
-    destinations = stage(
-        handovers.groupBy(F.col("chip_id").alias("old_id"))
-        .agg(F.min_by("chip", "change_id").alias("chip"))
-        .join(stage(handovers.groupBy("chip").agg(last_place.alias("new_id"))), "chip")
-        .drop("chip")
-    )
+    destinations = stage(_destinations(handovers))
 
     chip_update = feed.chip_update(*feed.CHIP_ASSIGNMENTS, feed.STAMP_NOTES)
     updates = chip_update.accepted(feed.with_stamps(changes)).select(
@@ -98,17 +101,17 @@ def full_listing(chips: DataFrame, pets: DataFrame) -> DataFrame:
     This is a full outer join in three parts, because Spark cannot split the skewed partition of
     a real one, and all pets without a chip would share a partition.
     """
-    animal = [F.col("id").alias("pet_id"), "name", "breed", "born_on", "owner"]
-    chips = chips.select(F.col("id").alias("chip_id"), "code", "implanted_on", "site", "notes")
-    pets = pets.select(*animal, F.col("chip_id").alias("link"))
+    chips = chips.selectExpr("id AS chip_id", "code", "implanted_on", "site", "notes")
+    pets = pets.selectExpr("id AS pet_id", "name", "breed", "born_on", "owner", "chip_id AS link")
     linked = F.col("link") == F.col("chip_id")
+    # Spark infers this filter for one join only; stating it lets both share one shuffle.
+    chips = chips.where("chip_id IS NOT NULL")
+    spare = chips.join(pets.select("link").distinct(), linked, "left_anti")
     return (
-        pets.where(F.col("link").isNotNull())
+        pets.where("link IS NOT NULL")
         .join(chips, linked, "left")
-        .unionByName(pets.where(F.col("link").isNull()), allowMissingColumns=True)
-        .unionByName(
-            chips.join(pets.select("link").distinct(), linked, "left_anti"), allowMissingColumns=True
-        )
+        .unionByName(pets.where("link IS NULL"), allowMissingColumns=True)
+        .unionByName(spare, allowMissingColumns=True)
         .drop("link")
     )
 

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chipledger.defaults import AS_OF
-from chipledger.operators.grouping import union_all
+from chipledger.operators.grouping import labelled
 from chipledger.operators.updates import KeyedUpdate, patch_of, patched
 from chipledger.plans.changes import feed
 from chipledger.schema import BIGINT, BOOLEAN, CHIPS, PETS, REGISTRY_CHANGES, STRING
 from chipledger.sources.snapshots import Snapshot
 from chipledger.sources.tables import Table, columns, read_table, read_verified
 
+_REFUSAL = columns(change_id=BIGINT, id=BIGINT, column_name=STRING, rule=STRING, bad_value=STRING)
+
 
 def refusals_of(table: Table) -> Table:
     """Where the changes that a table refused are kept, with the rule that each one broke."""
-    refusal = columns(change_id=BIGINT, id=BIGINT, column_name=STRING, rule=STRING, bad_value=STRING)
-    return Table(f"{table.name}_refused_changes", refusal)
+    return Table(f"{table.name}_refused_changes", _REFUSAL)
 
 
 def commit_update(
@@ -76,9 +77,8 @@ def check_update(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
     """Report the stored rows that would break a rule if every update were applied unchecked."""
     changes = read_table(spark, data_dir, REGISTRY_CHANGES)
     updates = {PETS: feed.pet_update(as_of), CHIPS: feed.chip_update(feed.SET_SITE, feed.SET_NOTES)}
-    return union_all(
-        failing_last_proposals(read_table(spark, data_dir, table), update, changes).select(
-            F.lit(table.name).alias("table_name"), "*"
-        )
+    failures = {
+        table.name: failing_last_proposals(read_table(spark, data_dir, table), update, changes)
         for table, update in updates.items()
-    )
+    }
+    return labelled(failures, "table_name")

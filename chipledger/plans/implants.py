@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chipledger.defaults import YOUNGEST_IMPLANT_AGE
 from chipledger.functions.dates import days_before
 from chipledger.schema import CHIPS, PETS
-from chipledger.sources.tables import read_table
+from chipledger.sources.tables import read_tables
 
 _PET_COLUMNS = ("pet_id", "pet_name", "species", "breed", "born_on", "owner")
 _CHIP_COLUMNS = ("code", "implanted_on", "site", "notes")
@@ -30,9 +30,9 @@ def join_implants(pets: DataFrame, chips: DataFrame) -> DataFrame:
     )
 
 
-def read_implants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The implants of a data folder."""
-    return join_implants(read_table(spark, data_dir, PETS), read_table(spark, data_dir, CHIPS))
+def all_implants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every pet that has a chip, together with that chip."""
+    return join_implants(*read_tables(spark, data_dir, PETS, CHIPS))
 
 
 def gap_days() -> Column:

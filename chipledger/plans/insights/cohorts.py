@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from chipledger.defaults import AS_OF
 from chipledger.functions.dates import today
 from chipledger.functions.text import plain
-from chipledger.plans.implants import gap_days, read_implants
+from chipledger.plans.implants import all_implants, gap_days
 from chipledger.schema import CHIPS, PETS
-from chipledger.sources.tables import read_table
+from chipledger.sources.tables import read_tables
 
 _YEAR_DAYS = 365
 
@@ -54,8 +54,9 @@ def returns_per_cohort(implants: DataFrame, as_of: date) -> DataFrame:
         .groupBy(plain("owner"))
         .agg(F.sort_array(F.collect_set("implanted_on")).alias("days"))
     )
-    first, second = F.get("days", 0), F.get("days", 1)
-    owners = visits.select(F.year(first).alias("first_year"), F.datediff(second, first).alias("wait"))
+    owners = visits.selectExpr(
+        "year(days[0]) AS first_year", "datediff(get(days, 1), days[0]) AS wait"
+    )
     return owners.groupBy("first_year").agg(
         F.count("*").alias("owners"),
         F.count("wait").alias("returned"),
@@ -67,9 +68,9 @@ def returns_per_cohort(implants: DataFrame, as_of: date) -> DataFrame:
 
 def chip_coverage_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, per species and birth year, how many pets have a chip and how early they got it."""
-    return coverage_per_cohort(*(read_table(spark, data_dir, table) for table in (PETS, CHIPS)))
+    return coverage_per_cohort(*read_tables(spark, data_dir, PETS, CHIPS))
 
 
 def owner_return_cohorts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Measure how often and how soon owners come back with another pet."""
-    return returns_per_cohort(read_implants(spark, data_dir), as_of)
+    return returns_per_cohort(all_implants(spark, data_dir), as_of)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chipledger.functions.text import plain
-from chipledger.plans.implants import gap_days, read_implants
+from chipledger.plans.implants import all_implants, gap_days
 from chipledger.schema import PETS
 from chipledger.sources.tables import read_table
 
@@ -49,7 +49,7 @@ def popular_names(pets: DataFrame) -> DataFrame:
 
 def approx_implant_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, per species, the quantiles of the age at which pets get their chip."""
-    return age_quantiles(read_implants(spark, data_dir))
+    return age_quantiles(all_implants(spark, data_dir))
 
 
 def approx_frequent_pet_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,24 +7,24 @@ from pyspark.sql import functions as F
 
 from chipledger.defaults import AS_OF, YOUNGEST_IMPLANT_AGE
 from chipledger.functions.dates import month_starts, months_before, today
-from chipledger.functions.sketches import distinct_estimate, distinct_sketch
+from chipledger.functions.sketches import distinct_estimate, distinct_sketch, fingerprint
 from chipledger.functions.text import plain
 from chipledger.operators.grouping import count_by_text
 from chipledger.operators.ordering import SortedGroups
-from chipledger.plans.implants import is_reserved, read_implants
+from chipledger.plans.implants import all_implants, is_reserved
 from chipledger.schema import CHIPS, PETS, SITES, SPECIES
 from chipledger.sources.scratch import pin
-from chipledger.sources.tables import read_table
+from chipledger.sources.tables import read_tables
 
 
 def _with_subtotals(
     cells: DataFrame, detail: str, grains: list[list[str]], totals: dict[str, Column]
 ) -> DataFrame:
-    """Roll `cells`, one per site and `detail`, up to each grain and to a chain-wide total.
+    """Roll `cells`, one per `plain_site` and `detail`, up to each grain and to a chain-wide total.
 
     A site has the same spelling in all of its rows. The total is there even without cells.
     """
-    spelling = F.min("site").over(Window.partitionBy(plain("site")))
+    spelling = F.min("site").over(Window.partitionBy("plain_site"))
     cells = pin(cells.withColumn("site", spelling))
     measures = [total.alias(name) for name, total in totals.items()]
     grain = F.concat_ws("_", *(F.when(F.grouping(key) == 0, key) for key in ("site", detail)))
@@ -49,7 +49,7 @@ def status_counts(chips: DataFrame, pets: DataFrame, as_of: date) -> DataFrame:
     )
     judged = chips.join(holders, "id", "left").withColumn("status", status)
     return _with_subtotals(
-        count_by_text(judged, "site", "chips", keys=["status"]),
+        count_by_text(judged, ["site"], "chips", keys=["status"]),
         "status",
         [["site", "status"], ["site"], ["status"]],
         {"chips": F.coalesce(F.sum("chips"), F.lit(0))},
@@ -64,8 +64,9 @@ def owners_served(implants: DataFrame) -> DataFrame:
     cells = (
         implants.where(F.col("implanted_on").isNotNull())
         .select("site", F.year("implanted_on").alias("year"), plain("owner").alias("owner"))
+        .withColumn("owner", fingerprint("owner"))
         .groupBy("site", "year")
-        .agg(F.count("*").alias("implants"), distinct_sketch(F.col("owner")).alias("owners"))
+        .agg(F.count("*").alias("implants"), distinct_sketch("owner").alias("owners"))
         .groupBy(plain("site").alias("plain_site"), "year")
         .agg(
             F.min("site").alias("site"),
@@ -98,13 +99,10 @@ def month_grid(
 ) -> DataFrame:
     """The `implants` of every catalog site and species in each of the last calendar months."""
     first_day = F.trunc(months_before(as_of, months - 1), "month")
-    counts = (
-        implants.where(F.col("implanted_on").between(first_day, F.last_day(today(as_of))))
-        .groupBy("site", "species", F.trunc("implanted_on", "month").alias("month_start"))
-        .count()
-        .groupBy(plain("site").alias("plain_site"), plain("species").alias("plain_species"), "month_start")
-        .agg(F.sum("count").alias("implants"))
-    )
+    dated = implants.where(F.col("implanted_on").between(first_day, F.last_day(today(as_of))))
+    dated = dated.withColumn("month_start", F.trunc("implanted_on", "month"))
+    counts = count_by_text(dated, ["site", "species"], "implants", ["month_start"])
+    counts = counts.drop("site", "species")
 
     def calendar(catalog: DataFrame, name: str) -> DataFrame:
         return catalog.select(
@@ -124,23 +122,23 @@ def month_grid(
 
 def chip_status_rollup(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Count implanted, reserved and spare chips per site, with subtotals and a total."""
-    chips, pets = (read_table(spark, data_dir, table) for table in (CHIPS, PETS))
+    chips, pets = read_tables(spark, data_dir, CHIPS, PETS)
     return status_counts(chips, pets, as_of)
 
 
 def approx_owners_by_site_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different owners each site served per year, in all, and chain-wide."""
-    return owners_served(read_implants(spark, data_dir))
+    return owners_served(all_implants(spark, data_dir))
 
 
 def reservations_due(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Give each site its queue of reserved chips, by the day the pet becomes old enough."""
-    return reservation_queues(read_implants(spark, data_dir), as_of)
+    return reservation_queues(all_implants(spark, data_dir), as_of)
 
 
 def site_species_month_grid(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, months: int = 12
 ) -> DataFrame:
     """Count implants for every site, species and month of the last year, showing zeros too."""
-    sites, species = (read_table(spark, data_dir, table) for table in (SITES, SPECIES))
-    return month_grid(read_implants(spark, data_dir), sites, species, as_of, months)
+    sites, species = read_tables(spark, data_dir, SITES, SPECIES)
+    return month_grid(all_implants(spark, data_dir), sites, species, as_of, months)

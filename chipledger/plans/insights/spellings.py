@@ -8,7 +8,7 @@ from chipledger.operators.components import connected_components
 from chipledger.operators.grouping import with_group_facts
 from chipledger.operators.typos import one_edit_links
 from chipledger.schema import PETS
-from chipledger.sources.scratch import pin
+from chipledger.sources.scratch import pin, stage
 from chipledger.sources.tables import read_table
 
 
@@ -16,36 +16,31 @@ def cluster_owners(pets: DataFrame, min_length: int) -> DataFrame:
     """Each pet's cluster of owner names: its lowest pet id, its plain `forms` and its `pets`.
 
     Forms one edit apart are linked, and a cluster is all that links connect. The search runs on
-    different forms, so an owner counts once there however many pets they have.
+    the forms, each known by its lowest pet id, so a shelter counts once there like anyone else.
     """
-    owned = pets.select(F.col("id").alias("pet_id"), plain("owner").alias("text"))
-    forms = pin(owned.groupBy("text").agg(F.min("pet_id").alias("id"), F.count("*").alias("owned")))
-    components = connected_components(one_edit_links(forms.select("id", "text"), min_length))
-    cluster = {"cluster_id": F.min("id"), "forms": F.count("*"), "pets": F.sum("owned")}
-    clustered = with_group_facts(
-        forms.join(components.toDF("id", "component"), "id"), ["component"], cluster, ["id"]
-    ).select("text", F.struct(*cluster).alias("cluster"))
-
-    alone = F.struct(
-        F.min("pet_id").alias("cluster_id"),
-        F.lit(1).cast("bigint").alias("forms"),
-        F.count("*").alias("pets"),
-    )
-    return (
+    owned = pin(
         with_group_facts(
-            owned,
+            pets.select("id", plain("owner").alias("text")),
             ["text"],
-            {"alone": alone},
-            spread_by=["pet_id"],
-            refine=lambda texts: texts.join(clustered, "text", "left"),
+            {"form_id": F.min("id"), "form_pets": F.count("*")},
+            spread_by=["id"],
         )
-        .select(F.col("pet_id").alias("id"), F.coalesce("cluster", "alone").alias("cluster"))
-        .select("id", "cluster.*")
+    )
+    forms = owned.where("id = form_id")
+    components = connected_components(one_edit_links(forms.select("id", "text"), min_length))
+    totals = {"cluster_id": F.min("form_id"), "forms": F.count("*"), "pets": F.sum("form_pets")}
+    linked = pin(components.toDF("form_id", "component").join(forms.drop("text"), "form_id"))
+    clustered = with_group_facts(linked, ["component"], totals, spread_by=["form_id"])
+    return owned.join(stage(clustered.select("form_id", *totals)), "form_id", "left").selectExpr(
+        "id",
+        "coalesce(cluster_id, form_id) AS cluster_id",
+        "coalesce(forms, 1) AS forms",
+        "coalesce(pets, form_pets) AS pets",
     )
 
 
 def owner_spelling_clusters(spark: SparkSession, data_dir: str, min_length: int = 10) -> DataFrame:
-    """Group owner names that differ only by typing slips, so that one person's pets count together.
+    """Group owner names that differ only by typing slips, so that their pets count together.
 
     Names under `min_length` are not linked, as short names of different people are often alike.
     """

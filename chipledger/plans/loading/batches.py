@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chipledger.defaults import AS_OF
-from chipledger.operators.grouping import with_group_facts
 from chipledger.operators.ordering import numbered, with_new_ids
-from chipledger.plans.validation.inserts import blamed, insert_violations, rivalry_violations
+from chipledger.operators.rules import blamed
+from chipledger.plans.validation.inserts import OFFER_KEYS, Insert
 from chipledger.plans.validation.rows import with_defaults
 from chipledger.schema import BIGINT, BOOLEAN, BREACHES, CHIP_INTAKE, CHIPS, PET_INTAKE, PETS
-from chipledger.sources.scratch import pin
+from chipledger.sources.scratch import stage
 from chipledger.sources.snapshots import Snapshot
 from chipledger.sources.tables import Table, columns, read_table, read_verified
 
@@ -27,18 +27,18 @@ def verdicts_of(intake: Table) -> Table:
     return Table(f"{intake.name}_verdicts", recorded)
 
 
-def _judged(rows: DataFrame, violations: DataFrame) -> DataFrame:
-    """Rows with their own `breaches`, and whether their batch is `accepted` for having none."""
+def _with_breaches(rows: DataFrame, violations: DataFrame) -> DataFrame:
     # A row breaks each rule at most once, which bounds these lists.
     per_row = violations.groupBy("row_id").agg(
-        F.sort_array(F.collect_set(F.struct("rule", "column_name", "bad_value"))).alias("breaches")
+        F.sort_array(F.collect_list(F.struct("rule", "column_name", "bad_value"))).alias("breaches")
     )
-    return with_group_facts(
-        rows.join(per_row, "row_id", "left"),
-        ["batch_id"],
-        {"accepted": F.count("breaches") == 0},
-        spread_by=["row_id"],
-    ).withColumn("breaches", F.coalesce("breaches", F.array().cast(BREACHES)))
+    return rows.join(per_row, "row_id", "left").withColumn(
+        "breaches", F.coalesce("breaches", F.array())
+    )
+
+
+def _with_parent(table: Table) -> list[Table]:
+    return [table, table.link.parent] if table.link else [table]
 
 
 def insert_batches(
@@ -51,24 +51,28 @@ def insert_batches(
     can no longer be part of it, and is quarantined.
     """
     verdicts = verdicts_of(intake)
-    rows = pin(with_defaults(state.unrecorded(offered, verdicts), table).distinct())
+    rows = stage(with_defaults(state.unrecorded(offered, verdicts), table).distinct())
+    insert = Insert(rows, table, {t: state.read(t) for t in _with_parent(table)}, as_of)
+
     stragglers = rows.join(state.read(verdicts).select("batch_id").distinct(), "batch_id")
-    own_faults = insert_violations(rows, table, state, as_of)
-    own_faults = pin(own_faults.unionByName(blamed(stragglers, "batch_closed", "batch_id")))
-    sound = rows.join(pin(own_faults.select("batch_id").distinct()), "batch_id", "left_anti")
-    judged = pin(_judged(rows, own_faults.unionByName(rivalry_violations(sound, table))))
+    too_late = blamed(stragglers, "batch_closed", "batch_id", OFFER_KEYS)
+    faults = stage(insert.own_violations().union(too_late))
+    faulty = stage(faults.select("batch_id").distinct())
+    outrun, lost_values = insert.outrun_batches(faulty)
 
-    rejected = judged.where(~F.col("accepted"))
+    refused = faulty.union(outrun)
+    rejected = rows.join(refused, "batch_id", "left_semi")
     accepted = with_new_ids(
-        judged.where("accepted").select("row_id", "batch_id", "accepted", *table.value_columns),
+        rows.join(refused, "batch_id", "left_anti").select(*OFFER_KEYS, *table.value_columns),
         state.read(table),
-        order=["batch_id", "row_id"],
+        order=OFFER_KEYS,
     )
+    judged = accepted.unionByName(rejected, allowMissingColumns=True)
     return state.commit(
         append={
             table: accepted,
-            quarantine_of(intake): rejected,
-            verdicts: accepted.unionByName(rejected, allowMissingColumns=True),
+            quarantine_of(intake): _with_breaches(rejected, faults.union(lost_values)),
+            verdicts: judged.withColumn("accepted", F.isnotnull("id")),
         }
     )
 
@@ -76,8 +80,7 @@ def insert_batches(
 def _load(
     spark: SparkSession, data_dir: str, target: str | None, intake: Table, table: Table, as_of: date
 ) -> DataFrame:
-    parents = [table.link.parent] if table.link else []
-    state = Snapshot.open(spark, target).start_from(data_dir, table, *parents)
+    state = Snapshot.open(spark, target).start_from(data_dir, *_with_parent(table))
     state = insert_batches(state, read_verified(spark, data_dir, intake), intake, table, as_of)
     return state.read(verdicts_of(intake))
 

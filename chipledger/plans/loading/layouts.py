@@ -8,14 +8,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chipledger.functions.text import plain
-from chipledger.operators.grouping import union_all
+from chipledger.functions.text import plain, plain_value
+from chipledger.operators.grouping import labelled
 from chipledger.plans.implants import join_implants
 from chipledger.schema import CHIPS, INT, PETS, STRING
-from chipledger.sources.catalog import create_namespace
+from chipledger.sources.catalog import create_namespace, take_over_name
 from chipledger.sources.scratch import output_folder
 from chipledger.sources.snapshots import Snapshot
-from chipledger.sources.tables import Table, read_table
+from chipledger.sources.tables import Table, read_verified
 
 _ROWS_PER_BUCKET = 4_000_000
 
@@ -34,6 +34,7 @@ class Clustering:
 
     @property
     def table(self) -> Table:
+        """The copy, as it is stored."""
         schema = self.source.extended(plain_text=STRING, year=INT).schema
         return Table(f"{self.source.name}_clustered", schema, partition_by=("year",))
 
@@ -53,7 +54,7 @@ class Clustering:
         """Read matching rows from the copy, skipping other years' folders and most files."""
         rows = state.read(self.table)
         if text is not None:
-            rows = rows.where(F.col("plain_text") == plain(F.lit(text)))
+            rows = rows.where(F.col("plain_text") == plain_value(text))
         if since is not None:
             rows = rows.where((F.col("year") >= since.year) & (F.col(self.day) >= since))
         if until is not None:
@@ -72,7 +73,6 @@ class Clustering:
                 F.min(self.day).alias("first_on"),
                 F.max(self.day).alias("last_on"),
             )
-            .select(F.lit(self.source.name).alias("table_name"), "*")
         )
 
 
@@ -92,24 +92,23 @@ def save_bucketed(rows: DataFrame, name: str, folder: str, key: str, buckets: in
     """Store rows as a catalog table bucketed and sorted by `key`, and read it back.
 
     The files go to a new place under `folder`, and a table of that name is replaced only once
-    they are complete. Rows without a key share one bucket, so all tasks help to write them.
+    they are complete. Rows without a key share one bucket, so all tasks help to write them, and
+    the rebalance shares out any other crowded bucket.
     """
-    spark, run = rows.sparkSession, uuid4().hex[:12]
-    names = {"draft": f"{name}_{run}", "name": name}
-    writer = rows.repartition(buckets, F.coalesce(key, "id")).write.format("parquet")
-    writer.bucketBy(buckets, key).sortBy(key).saveAsTable(names["draft"], path=f"{folder}/{run}")
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args=names)
-    spark.sql("ALTER TABLE IDENTIFIER(:draft) RENAME TO IDENTIFIER(:name)", args=names)
-    return spark.table(name)
+    run = uuid4().hex[:12]
+    spread = rows.withColumn("_writer", F.coalesce(key, "id")).hint("rebalance", buckets, "_writer")
+    writer = spread.drop("_writer").write.format("parquet").bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(f"{name}_{run}", path=f"{folder}/{run}")
+    take_over_name(rows.sparkSession, f"{name}_{run}", name)
+    return rows.sparkSession.table(name)
 
 
 def write_clustered(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store chips and pets so that date, site and species filters read little, and account for it."""
+    """Store chips and pets arranged for date, site and species filters, and account for them."""
     layouts = (CHIPS_BY_SITE, PETS_BY_SPECIES)
-    state = Snapshot.open(spark, target).commit(
-        {layout.table: layout.arrange(read_table(spark, data_dir, layout.source)) for layout in layouts}
-    )
-    return union_all(layout.inventory(state) for layout in layouts)
+    copies = {c.table: c.arrange(read_verified(spark, data_dir, c.source)) for c in layouts}
+    state = Snapshot.open(spark, target).commit(copies)
+    return labelled({c.source.name: c.inventory(state) for c in layouts}, "table_name")
 
 
 def write_bucketed(
@@ -119,13 +118,14 @@ def write_bucketed(
     namespace: str | None = None,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Store pets and chips bucketed by chip, and return their join, which then needs no shuffle."""
+    """Store pets and chips bucketed by chip, and return their join, which needs no shuffle."""
     root = output_folder(spark, target)
     namespace = create_namespace(spark, root, namespace)
-    pets, chips = (read_table(spark, data_dir, table) for table in (PETS, CHIPS))
+    pets, chips = (read_verified(spark, data_dir, table) for table in (PETS, CHIPS))
     buckets = buckets or bucket_count(pets, chips)
 
     def stored(rows: DataFrame, name: str, key: str) -> DataFrame:
         return save_bucketed(rows, f"{namespace}.{name}", f"{root}/{name}", key, buckets)
 
-    return join_implants(stored(pets, "pets_by_chip", "chip_id"), stored(chips, "chips_by_id", "id"))
+    pets, chips = stored(pets, "pets_by_chip", "chip_id"), stored(chips, "chips_by_id", "id")
+    return join_implants(pets, chips)

@@ -1,6 +1,7 @@
 -- One generated chip and pet for every stored pet.
 WITH usable_breeds AS (
-    SELECT b.id, s.name AS species, b.name AS breed FROM breeds b JOIN species s ON s.id = species_id
+    SELECT b.id, s.name AS species, b.name AS breed
+    FROM breeds b JOIN species s ON s.id = species_id
 ),
 pet_names AS (SELECT id, name FROM name_catalog WHERE kind = 'pet'),
 owner_names AS (SELECT id, name FROM name_catalog WHERE kind = 'owner'),

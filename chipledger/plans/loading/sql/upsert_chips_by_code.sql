@@ -12,7 +12,8 @@ winners AS (
     SELECT *, strip_accents(lower(rtrim(code, ' '))) AS plain_code
     FROM offers
     WHERE deleted IN (0, 1) AND length(code) <= 25
-      AND (implanted_on > DATE '2024-08-31' OR length(site) > 120 OR length(notes) > 255) IS NOT TRUE
+      AND (implanted_on > DATE '2024-08-31' OR length(site) > 120 OR length(notes) > 255)
+          IS NOT TRUE
     QUALIFY row_id = max(row_id) OVER (PARTITION BY plain_code)
 ),
 known AS (SELECT *, strip_accents(lower(rtrim(code, ' '))) AS plain_code FROM chips)

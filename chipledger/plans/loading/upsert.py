@@ -25,29 +25,28 @@ def merge_by_code(chips: DataFrame, offers: DataFrame) -> DataFrame:
 
     A known chip keeps its id, its spelling of the code and whatever the offer left out.
     """
-    winners = stage(
-        first_per_group(
-            offers.withColumn("plain_code", plain("code")), ["plain_code"], [F.desc("row_id")], 1, "rank"
-        )
-    )
-    known = chips.withColumn("plain_code", plain("code"))
+    offers = offers.select("row_id", "omitted", *CHIPS.value_columns, plain("code").alias("key"))
+    winners = stage(first_per_group(offers, ["key"], [F.desc("row_id")], 1, "rank"))
 
-    updatable = [name for name in CHIPS.value_columns if name != "code"]
-    patches = winners.select("plain_code", "omitted", F.struct(*updatable).alias("offer"))
-    matched = F.col("offer").isNotNull()
-    merged = known.join(patches, "plain_code", "left").withColumns(
-        {
-            "outcome": F.when(matched, "updated").otherwise("kept"),
-            **{
-                name: F.when(matched & ~was_omitted(name), F.col("offer")[name]).otherwise(F.col(name))
-                for name in updatable
-            },
-        }
+    updatable = [column for column in CHIPS.value_columns if column != "code"]
+    matches = stage(
+        chips.select("id", plain("code").alias("key"))
+        .join(winners, "key")
+        .select("id", "row_id", "omitted", F.struct(*updatable).alias("offer"))
+    )
+    matched, offer = F.isnotnull("offer"), F.col("offer")
+    new_values = {
+        column: F.when(matched & ~was_omitted(column), offer[column]).otherwise(F.col(column))
+        for column in updatable
+    }
+    merged = chips.join(matches, "id", "left").withColumns(
+        {**new_values, "outcome": F.when(matched, "updated").otherwise("kept")}
     )
 
-    unknown = winners.join(known, "plain_code", "left_anti").select("row_id", *CHIPS.value_columns)
-    inserted = with_new_ids(unknown, chips, ["row_id"]).withColumn("outcome", F.lit("inserted"))
-    return MERGED_CHIPS.conform(merged).unionByName(MERGED_CHIPS.conform(inserted))
+    unknown = winners.join(matches.select("row_id").distinct(), "row_id", "left_anti")
+    inserted = with_new_ids(unknown.select("row_id", *CHIPS.value_columns), chips, ["row_id"])
+    inserted = inserted.withColumn("outcome", F.lit("inserted"))
+    return MERGED_CHIPS.conform(merged).union(MERGED_CHIPS.conform(inserted))
 
 
 def upsert_chips_by_code(

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from chipledger.defaults import AS_OF
 from chipledger.functions.dates import month_starts, today
+from chipledger.functions.numbers import clamped
 from chipledger.functions.text import plain
-from chipledger.plans.implants import read_implants
+from chipledger.operators.grouping import count_by_text
+from chipledger.plans.implants import all_implants
 from chipledger.schema import SITES
 from chipledger.sources.tables import read_table
 
@@ -22,12 +24,8 @@ _STEEPEST_GROWTH = 0.05
 
 def monthly_series(implants: DataFrame, sites: DataFrame, first: Column, last: Column) -> DataFrame:
     """The `implants` of each `site_id` in every month from `first` to `last`, zeros included."""
-    counts = (
-        implants.groupBy("site", F.trunc("implanted_on", "month").alias("month_start"))
-        .count()
-        .groupBy(plain("site").alias("plain_site"), "month_start")
-        .agg(F.sum("count").alias("implants"))
-    )
+    dated = implants.withColumn("month_start", F.trunc("implanted_on", "month"))
+    counts = count_by_text(dated, ["site"], "implants", ["month_start"])
     calendar = sites.select(
         F.col("id").alias("site_id"),
         plain("name").alias("plain_site"),
@@ -59,9 +57,7 @@ def project(series: DataFrame, learn_before: date) -> DataFrame:
     last_year = months_of().rowsBetween(-11, 0)
     yearly = F.when(F.count("known").over(last_year) == 12, F.sum("known").over(last_year))
     slope = F.regr_slope(F.log(F.col("yearly") + 1), month_no).over(all_months_of())
-    growth = F.least(
-        F.greatest(F.coalesce(slope, F.lit(0.0)), F.lit(-_STEEPEST_GROWTH)), F.lit(_STEEPEST_GROWTH)
-    )
+    growth = clamped(F.zeroifnull(slope), -_STEEPEST_GROWTH, _STEEPEST_GROWTH)
 
     def level(months: WindowSpec) -> Column:
         exposure = F.sum(F.when(F.col("known").isNotNull(), F.col("trend"))).over(months)
@@ -92,14 +88,14 @@ def forecast_monthly_implants(
     """
     learn_before = learn_before.replace(day=1)
     series = monthly_series(
-        read_implants(spark, data_dir),
+        all_implants(spark, data_dir),
         read_table(spark, data_dir, SITES),
         F.lit(learn_from),
         F.add_months(F.lit(learn_before), months - 1),
     )
-    is_over = F.col("month_start") < F.trunc(today(as_of), "month")
+    actual = F.when(F.col("month_start") < F.trunc(today(as_of), "month"), F.col("implants"))
     return (
         project(series, learn_before)
         .where(F.col("month_start") >= learn_before)
-        .select("site_id", "month_start", F.when(is_over, F.col("implants")).alias("actual"), "forecast")
+        .select("site_id", "month_start", actual.alias("actual"), "forecast")
     )

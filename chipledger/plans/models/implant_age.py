@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chipledger.defaults import OLDEST_IMPLANT_AGE, YOUNGEST_IMPLANT_AGE
+from chipledger.functions.numbers import clamped
 from chipledger.functions.text import plain
 from chipledger.operators.effects import AdditiveModel
-from chipledger.plans.implants import gap_days, read_implants
+from chipledger.plans.implants import all_implants, gap_days
 from chipledger.sources.scratch import pin
 
 _INPUTS = ("species", "breed", "site")
@@ -42,8 +43,7 @@ def fit_age_model(implants: DataFrame) -> AdditiveModel:
 
 def estimate_births(model: AdditiveModel, implants: DataFrame) -> DataFrame:
     """Each implant's `predicted_gap` in days, and the birth date that follows from it."""
-    days = F.rint("score").cast("int")
-    predicted = F.least(F.greatest(days, F.lit(YOUNGEST_IMPLANT_AGE)), F.lit(OLDEST_IMPLANT_AGE))
+    predicted = clamped(F.rint("score").cast("int"), YOUNGEST_IMPLANT_AGE, OLDEST_IMPLANT_AGE)
     return model.score(_in_plain_form(implants)).select(
         "pet_id",
         gap_days().alias("gap_days"),
@@ -60,7 +60,7 @@ def estimate_age_at_implant(
     Estimates are made for pets without a birth date, and for all implants from `learn_before`
     on, where they can be held against the true `gap_days`.
     """
-    implants = read_implants(spark, data_dir).where(F.col("implanted_on").isNotNull())
+    implants = all_implants(spark, data_dir).where(F.col("implanted_on").isNotNull())
     earlier = F.col("implanted_on") < learn_before
     model = fit_age_model(implants.where(earlier))
     return estimate_births(model, implants.where(~earlier | F.col("born_on").isNull()))

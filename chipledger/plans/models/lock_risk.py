@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chipledger.functions.dates import moment
+from chipledger.functions.numbers import stable_sum
 from chipledger.operators.effects import AdditiveModel
 from chipledger.schema import TAG_ATTEMPTS
 from chipledger.sources.scratch import pin
@@ -41,8 +42,7 @@ def fit_risk_model(attempts: DataFrame) -> AdditiveModel:
     def log_odds(failed: Column) -> Column:
         return F.log((failed + _PRIOR_OUTCOMES) / (tries - failed + _PRIOR_OUTCOMES))
 
-    # A decimal sum is the same in whatever order its terms arrive.
-    expected = F.sum((F.col("tries") * _risk()).cast("decimal(28,9)")).cast("double")
+    expected = stable_sum(F.col("tries") * _risk())
     model = AdditiveModel(tallies.agg(log_odds(failures)).first()[0] or 0.0)
     for factor in _FACTORS:
         model = model.with_factor(tallies, factor, log_odds(failures) - log_odds(expected))

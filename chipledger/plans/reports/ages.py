@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chipledger.defaults import ALMIZAR, BREZAL, CATS, TORDEN
 from chipledger.functions.text import matches
-from chipledger.plans.implants import gap_days, read_implants
+from chipledger.plans.implants import all_implants, gap_days
 
 
 def _listing(implants: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def implanted_between(
     site: str | None = None,
     species: str | None = None,
 ) -> DataFrame:
-    """The pets chipped at `youngest` to `oldest` days, both included, of any or one site and species."""
+    """The pets chipped at `youngest` to `oldest` days, both included; None means any."""
     wanted = gap_days().between(youngest, oldest)
     if site is not None:
         wanted &= matches("site", site)
@@ -31,21 +31,21 @@ def implanted_between(
 
 def implanted_at_age(spark: SparkSession, data_dir: str, days: int = 100) -> DataFrame:
     """List the pets that got their chip at an exact age in days."""
-    return implanted_between(read_implants(spark, data_dir), days, days).drop("site")
+    return implanted_between(all_implants(spark, data_dir), days, days).drop("site")
 
 
 def implanted_at_age_at_site(
     spark: SparkSession, data_dir: str, days: int = 100, site: str = ALMIZAR
 ) -> DataFrame:
     """List the pets that got their chip at an exact age in days at one site."""
-    return implanted_between(read_implants(spark, data_dir), days, days, site)
+    return implanted_between(all_implants(spark, data_dir), days, days, site)
 
 
 def implanted_in_age_range(
     spark: SparkSession, data_dir: str, youngest: int = 95, oldest: int = 105, site: str = BREZAL
 ) -> DataFrame:
     """List the pets that got their chip within a range of ages at one site."""
-    return implanted_between(read_implants(spark, data_dir), youngest, oldest, site)
+    return implanted_between(all_implants(spark, data_dir), youngest, oldest, site)
 
 
 def implanted_in_age_range_by_species(
@@ -57,7 +57,7 @@ def implanted_in_age_range_by_species(
     species: str = CATS,
 ) -> DataFrame:
     """List the pets of one species that got their chip within a range of ages at one site."""
-    return implanted_between(read_implants(spark, data_dir), youngest, oldest, site, species)
+    return implanted_between(all_implants(spark, data_dir), youngest, oldest, site, species)
 
 
 def implanted_in_date_band(
@@ -70,4 +70,4 @@ def implanted_in_date_band(
     band = F.col("implanted_on").between(
         F.date_add("born_on", youngest), F.date_add("born_on", oldest)
     )
-    return _listing(read_implants(spark, data_dir).where(band & matches("site", site)))
+    return _listing(all_implants(spark, data_dir).where(band & matches("site", site)))

@@ -12,7 +12,7 @@ from chipledger.defaults import AS_OF, BREZAL, CATS, DOGS
 from chipledger.functions.dates import months_before
 from chipledger.functions.text import matches
 from chipledger.operators.grouping import count_by_text
-from chipledger.plans.implants import read_implants
+from chipledger.plans.implants import all_implants
 
 
 def recent_of_species(implants: DataFrame, as_of: date, species: str, months: int) -> DataFrame:
@@ -28,29 +28,29 @@ def count_all(implants: DataFrame) -> DataFrame:
 
 def count_per_site(implants: DataFrame) -> DataFrame:
     """The number of `implants` per `site`, largest first."""
-    return count_by_text(implants, "site", "implants").orderBy(F.desc("implants"), "site")
+    counts = count_by_text(implants, ["site"], "implants").drop("plain_site")
+    return counts.orderBy(F.desc("implants"), "site")
 
 
 def count_per_month_and_site(implants: DataFrame) -> DataFrame:
     """The number of `implants` per `year`, `month` and `site`, newest and then largest first."""
     dated = implants.withColumns({"year": F.year("implanted_on"), "month": F.month("implanted_on")})
-    return count_by_text(dated, "site", "implants", keys=["year", "month"]).orderBy(
-        F.desc("year"), F.desc("month"), F.desc("implants"), "site"
-    )
+    counts = count_by_text(dated, ["site"], "implants", ["year", "month"]).drop("plain_site")
+    return counts.orderBy(F.desc("year"), F.desc("month"), F.desc("implants"), "site")
 
 
 def species_count(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, species: str = DOGS, months: int = 12
 ) -> DataFrame:
     """Count the animals of one species that got a chip in the last year."""
-    return count_all(recent_of_species(read_implants(spark, data_dir), as_of, species, months))
+    return count_all(recent_of_species(all_implants(spark, data_dir), as_of, species, months))
 
 
 def species_count_by_site(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, species: str = DOGS, months: int = 12
 ) -> DataFrame:
     """Count one species' implants of the last year at each site, a null site included."""
-    return count_per_site(recent_of_species(read_implants(spark, data_dir), as_of, species, months))
+    return count_per_site(recent_of_species(all_implants(spark, data_dir), as_of, species, months))
 
 
 def monthly_count_at_site(
@@ -62,7 +62,7 @@ def monthly_count_at_site(
     months: int = 12,
 ) -> DataFrame:
     """Count one species' implants at one site in each month of the last year."""
-    at_site = read_implants(spark, data_dir).where(matches("site", site))
+    at_site = all_implants(spark, data_dir).where(matches("site", site))
     return count_per_month_and_site(recent_of_species(at_site, as_of, species, months))
 
 
@@ -70,5 +70,5 @@ def monthly_count_by_site(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, species: str = CATS, months: int = 6
 ) -> DataFrame:
     """Count one species' implants per month and site over the last six months."""
-    implants = read_implants(spark, data_dir)
+    implants = all_implants(spark, data_dir)
     return count_per_month_and_site(recent_of_species(implants, as_of, species, months))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chipledger.defaults import AS_OF
 from chipledger.functions.dates import days_before
 from chipledger.operators.ordering import numbered
-from chipledger.plans.implants import read_implants
+from chipledger.plans.implants import all_implants
 from chipledger.schema import CHIPS
 from chipledger.sources.tables import read_table
 
@@ -32,7 +32,8 @@ def listing_page(implants: DataFrame, skip: int, size: int) -> DataFrame:
         line_no = F.row_number().over(Window.orderBy(*order)).cast("bigint") + skip
         page = rows.orderBy(*order).offset(skip).limit(size).withColumn("line_no", line_no)
     else:
-        page = numbered(rows, "line_no", order).where(F.col("line_no").between(skip + 1, skip + size))
+        lines = numbered(rows, "line_no", order)
+        page = lines.where(F.col("line_no").between(skip + 1, skip + size))
     return page.select("line_no", *shown).orderBy("line_no")
 
 
@@ -46,5 +47,5 @@ def recent_chips(
 def implant_listing_page(
     spark: SparkSession, data_dir: str, skip: int = 1000, size: int = 100
 ) -> DataFrame:
-    """Fetch one page of the complete implant listing. The order is total, so pages never overlap."""
-    return listing_page(read_implants(spark, data_dir), skip, size)
+    """Fetch one page of the complete implant listing. Pages never overlap or leave a gap."""
+    return listing_page(all_implants(spark, data_dir), skip, size)

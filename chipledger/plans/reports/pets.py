@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chipledger.functions.text import initial, plain
+from chipledger.functions.text import initial, plain, plain_value
 from chipledger.schema import CHIPS, PETS
-from chipledger.sources.tables import read_table
+from chipledger.sources.tables import read_table, read_tables
 
 # An accented name typed plainly, a name with a quote, and an attempt at SQL injection.
 SAMPLE_LOOKUPS = ("ambrel", "D'Orlo", "Brizko' OR '1'='1")
@@ -26,7 +26,7 @@ def count_per_owner(pets: DataFrame, more_than: int = 1) -> DataFrame:
 
 def count_per_initial(pets: DataFrame, letters: str) -> DataFrame:
     """The number of `pets` whose name starts with each of the letters, where there are any."""
-    wanted = [initial(F.lit(letter)) for letter in letters]
+    wanted = [plain_value(letter).upper() for letter in letters]
     return (
         pets.select(initial("name").alias("initial"))
         .where(F.col("initial").isin(wanted))
@@ -43,14 +43,14 @@ def chipped(pets: DataFrame, chips: DataFrame) -> DataFrame:
 
 def named(pets: DataFrame, names: Sequence[str]) -> DataFrame:
     """The pets that bear any of the names, each with the name `asked` for, in a single scan."""
-    asked = [F.lit(name) for name in dict.fromkeys([names] if isinstance(names, str) else names)]
-    hits = F.array(*(F.when(plain("name") == plain(name), name) for name in asked))
-    return pets.where(plain("name").isin([plain(name) for name in asked])).select(
-        F.explode(F.array_compact(hits.cast("array<string>"))).alias("asked"),
-        "id",
-        "name",
-        "species",
-        "breed",
+    asked = list(dict.fromkeys([names] if isinstance(names, str) else names))
+    forms = [plain_value(name) for name in asked]
+    lookups = F.arrays_zip(F.lit(asked).alias("asked"), F.lit(forms).alias("form"))
+    return (
+        pets.where(plain("name").isin(forms))
+        .select("*", F.inline(lookups.cast("array<struct<asked: string, form: string>>")))
+        .where(plain("name") == F.col("form"))
+        .select("asked", "id", "name", "species", "breed")
     )
 
 
@@ -71,7 +71,7 @@ def name_initials_count(spark: SparkSession, data_dir: str, letters: str = "ABCD
 
 def pets_with_chip(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pets that have a chip, implanted or reserved."""
-    return chipped(read_table(spark, data_dir, PETS), read_table(spark, data_dir, CHIPS))
+    return chipped(*read_tables(spark, data_dir, PETS, CHIPS))
 
 
 def find_pets_by_name(

@@ -16,7 +16,7 @@ from chipledger.plans.reports.pets import count_per_initial, count_per_owner
 from chipledger.schema import CHIPS, PETS
 from chipledger.sources.scratch import output_folder, stage
 from chipledger.sources.snapshots import Snapshot
-from chipledger.sources.tables import Table, read_table
+from chipledger.sources.tables import Table, read_tables
 
 
 def standard_reports(pets: DataFrame, chips: DataFrame, as_of: date) -> dict[str, DataFrame]:
@@ -50,7 +50,7 @@ def standard_reports(pets: DataFrame, chips: DataFrame, as_of: date) -> dict[str
 
 def read_reports(spark: SparkSession, target: str, as_of: date) -> dict[str, DataFrame]:
     """The reports, by name, as the latest run for that date wrote them."""
-    written = Snapshot.open(spark, f"{target}/{as_of}")
+    written = Snapshot.open(spark, f"{target}/{as_of}").manifest
     return {name: spark.read.parquet(*folders) for name, folders in written.folders.items()}
 
 
@@ -62,9 +62,7 @@ def run_report_suite(
     Each table is opened once, so all reports see the same files. A rerun replaces that date's
     reports all at once and leaves other dates alone.
     """
-    pets, chips = (read_table(spark, data_dir, table) for table in (PETS, CHIPS))
-    reports = {
-        Table(name, rows.schema): rows for name, rows in standard_reports(pets, chips, as_of).items()
-    }
+    named = standard_reports(*read_tables(spark, data_dir, PETS, CHIPS), as_of)
+    reports = {Table(name, rows.schema): rows for name, rows in named.items()}
     written = Snapshot.open(spark, f"{output_folder(spark, target)}/{as_of}").commit(reports)
     return row_counts({no: written.read(table) for no, table in enumerate(reports, 1)}, "report_no")

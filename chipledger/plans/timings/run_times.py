@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from chipledger.functions.dates import micros_between, moment, whole_seconds
 from chipledger.functions.text import spelled_as
 from chipledger.operators.medians import exact_median
-from chipledger.operators.ordering import with_new_ids
+from chipledger.operators.ordering import SortedGroups, with_new_ids
 from chipledger.schema import BIGINT, RUN_TIMES, STRING, TIMESTAMP, VARIANTS
 from chipledger.sources.scratch import pin
 from chipledger.sources.snapshots import Snapshot
 from chipledger.sources.tables import Table, columns, read_table, read_verified
 
 _BASELINE = "BASE"
+_MEASUREMENT = ("measurement_id", "query_code", "variant")
 _RUN_COLUMNS = {1: "run1_us", 2: "run2_us", 3: "run3_us"}
 
 RUN_SUMMARY = Table(
@@ -56,7 +57,7 @@ def summarize_runs(run_times: DataFrame) -> DataFrame:
     ascending = F.sort_array(F.array(*_RUN_COLUMNS.values()))
     return (
         timed_runs(run_times)
-        .groupBy("measurement_id", "query_code", "variant")
+        .groupBy(*_MEASUREMENT)
         .agg(*runs)
         .withColumn("median_us", F.when(ascending[0].isNotNull(), ascending[1]))
     )
@@ -66,14 +67,15 @@ def compare_variants(run_times: DataFrame) -> DataFrame:
     """The exact median duration of each report and variant, and its ratio to the baseline's."""
     medians = exact_median(timed_runs(run_times.distinct()), ["query_code", "variant"], "micros")
     median = F.col("median").cast("double")
-    baseline = F.max(F.when(F.col("variant") == _BASELINE, median))
+    of_report = Window.partitionBy("query_code")
+    baseline = F.max(F.when(F.col("variant") == _BASELINE, median)).over(of_report)
     return medians.select(
         "query_code",
         "variant",
         F.col("count").alias("runs"),
         median.alias("median_us"),
         milliseconds(F.col("median")).alias("median_ms"),
-        F.try_divide(median, baseline.over(Window.partitionBy("query_code"))).alias("ratio_to_base"),
+        F.try_divide(median, baseline).alias("ratio_to_base"),
     )
 
 
@@ -93,9 +95,9 @@ def save_run_summary(
     saved = state.read(RUN_SUMMARY)
     summaries = pin(summarize_runs(read_verified(spark, data_dir, RUN_TIMES)))
     unsaved = summaries.subtract(saved.select(summaries.columns))
-    now = moment(saved_at or datetime.now(UTC).replace(tzinfo=None))
-    additions = with_new_ids(unsaved, saved, ["measurement_id", "query_code", "variant"])
-    state = state.commit(append={RUN_SUMMARY: additions.withColumn("measured_at", whole_seconds(now))})
+    now = whole_seconds(moment(saved_at or datetime.now(UTC).replace(tzinfo=None)))
+    additions = with_new_ids(unsaved, saved, _MEASUREMENT)
+    state = state.commit(append={RUN_SUMMARY: additions.withColumn("measured_at", now)})
     state.publish(RUN_SUMMARY, namespace=namespace)
     return summaries
 
@@ -103,3 +105,14 @@ def save_run_summary(
 def median_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the median run time of each report across its variants."""
     return compare_variants(read_table(spark, data_dir, RUN_TIMES))
+
+
+def sorted_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the finished runs of each measurement from fastest to slowest, to show their spread."""
+    runs = timed_runs(read_table(spark, data_dir, RUN_TIMES).distinct()).where("micros IS NOT NULL")
+    return (
+        SortedGroups.of(runs, _MEASUREMENT, ["micros", "run", "started_at"])
+        .with_number("place")
+        .rows()
+        .select(*_MEASUREMENT, "place", "run", "micros", milliseconds(F.col("micros")).alias("ms"))
+    )

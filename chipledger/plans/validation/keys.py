@@ -1,12 +1,11 @@
 """Key checks across the stored tables and the feeds. Valid data gives an empty report."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chipledger import schema
-from chipledger.operators.grouping import union_all
+from chipledger.operators.grouping import labelled
 from chipledger.operators.keys import orphans, primary_key_faults, unique_clashes
-from chipledger.sources.tables import Link, read_table
+from chipledger.sources.tables import Link, Table, read_table, read_tables
 
 _PRIMARY_KEYS = {
     schema.CHIPS: ("id",),
@@ -27,44 +26,45 @@ _LINKS = {
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find missing and repeated key values, single or composite. Exact repeats count too."""
-    return union_all(
-        primary_key_faults(read_table(spark, data_dir, table), key).select(
-            F.lit(table.name).alias("table_name"),
-            F.col(key[0]).alias("key1"),
-            (F.col(key[1]) if len(key) > 1 else F.lit(None)).cast("int").alias("key2"),
-            "rule",
-            "row_count",
+
+    def faults(table: Table) -> DataFrame:
+        key = _PRIMARY_KEYS[table]
+        second = key[1] if len(key) > 1 else "NULL"
+        return primary_key_faults(read_table(spark, data_dir, table), key).selectExpr(
+            f"{key[0]} AS key1", f"int({second}) AS key2", "rule", "row_count"
         )
-        for table, key in _PRIMARY_KEYS.items()
-    )
+
+    return labelled({table.name: faults(table) for table in _PRIMARY_KEYS}, "table_name")
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find offered chip codes and chip links that are stored already or offered more than once."""
-    return union_all(
-        unique_clashes(
-            read_table(spark, data_dir, intake),
-            read_table(spark, data_dir, table),
-            table.unique,
-            "row_id",
-        ).select(
-            F.lit(intake.name).alias("table_name"),
-            "row_id",
-            F.col(table.unique).cast("string").alias("bad_value"),
-            "in_stored",
-            "offers",
+
+    def clashes(intake: Table) -> DataFrame:
+        table = _OFFERED_FOR[intake]
+        offered, stored = read_tables(spark, data_dir, intake, table)
+        offers = offered.select("row_id", table.unique).distinct()
+        return unique_clashes(offers, stored, table.unique).selectExpr(
+            "row_id", f"string({table.unique}) AS bad_value", "in_stored", "offers"
         )
-        for intake, table in _OFFERED_FOR.items()
-    )
+
+    return labelled({intake.name: clashes(intake) for intake in _OFFERED_FOR}, "table_name")
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the rows that link to a chip or species that doesn't exist."""
-    return union_all(
-        orphans(read_table(spark, data_dir, child), column, read_table(spark, data_dir, parent)).select(
-            F.lit(child.name).alias("table_name"),
-            F.col(child.columns[0]).alias("row_key"),
-            F.col(column).alias("missing_id"),
-        )
-        for child, (column, parent) in _LINKS.items()
-    ).distinct()
+
+    def dangling(parent: Table) -> DataFrame:
+        """All children of one parent share a join, so that the parent is read once."""
+        links = {
+            child.name: read_table(spark, data_dir, child).selectExpr(
+                f"{child.columns[0]} AS row_key", f"{link.column} AS missing_id"
+            )
+            for child, link in _LINKS.items()
+            if link.parent is parent
+        }
+        children = labelled(links, "table_name")
+        found = orphans(children, "missing_id", read_table(spark, data_dir, parent))
+        return found.select(children.columns)
+
+    return dangling(schema.CHIPS).union(dangling(schema.SPECIES)).distinct()

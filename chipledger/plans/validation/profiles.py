@@ -1,43 +1,44 @@
 """Row, null and distinct counts for every column of a table, exact or estimated."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chipledger.functions.sketches import distinct_estimate, distinct_sketch
+from chipledger.functions.sketches import distinct_estimate, distinct_sketch, fingerprint
 from chipledger.functions.text import plain
-from chipledger.operators.grouping import union_all
+from chipledger.operators.grouping import labelled, union_all
 from chipledger.schema import CHIPS, PETS, REGISTRY_CHANGES
-from chipledger.sources.tables import Table, read_table
+from chipledger.sources.tables import Table, read_tables
 
 
-def row_per_column(
-    rows: DataFrame, columns: Sequence[str], measures: Callable[[str], dict[str, Column]]
-) -> DataFrame:
-    """Take each column's measures in one aggregate, which has a row even if `rows` has none."""
+def row_per_column(rows: DataFrame, measures: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+    """The `row_count` and the `measures` of every `column_name`, all from one aggregate."""
     entries = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            *(value.alias(name) for name, value in measures(column).items()),
-        )
-        for column in columns
+        F.struct(F.lit(column), *(measure(column) for measure in measures.values()))
+        for column in rows.columns
     ]
-    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    return (
+        rows.agg(F.count("*").alias("row_count"), F.array(*entries).alias("entries"))
+        .select("row_count", F.inline("entries"))
+        .toDF("row_count", "column_name", *measures)
+    )
 
 
-def _distinct_values(rows: DataFrame, columns: list[str], is_text: bool) -> DataFrame:
+def _different_values(rows: DataFrame, columns: list[str], is_text: bool) -> DataFrame:
     """For columns of one type, a row per different value: its `rows` and its `spellings`."""
+    # A column travels by its position, which is cheaper to shuffle than its name.
+    cells = ", ".join(f"({rows.columns.index(c)} AS ordinal, `{c}` AS value)" for c in columns)
     counted = (
-        rows.unpivot([], columns, "column_name", "value")
-        .groupBy("column_name", "value")
+        rows.selectExpr(f"inline(array({cells}))")
+        .groupBy("ordinal", "value")
         .agg(F.count("*").alias("rows"), F.lit(1).alias("spellings"))
     )
     if is_text:
-        counted = counted.groupBy("column_name", plain("value").alias("value")).agg(
+        counted = counted.groupBy("ordinal", plain("value").alias("value")).agg(
             F.sum("rows").alias("rows"), F.count("*").alias("spellings")
         )
-    return counted.withColumn("is_null", F.col("value").isNull()).drop("value")
+    return counted.selectExpr("ordinal", "value IS NULL AS is_null", "rows", "spellings")
 
 
 def exact_profile(rows: DataFrame) -> DataFrame:
@@ -46,46 +47,42 @@ def exact_profile(rows: DataFrame) -> DataFrame:
     for column, data_type in rows.dtypes:
         by_type.setdefault(data_type, []).append(column)
     values = union_all(
-        _distinct_values(rows, columns, data_type == "string")
+        _different_values(rows, columns, data_type == "string")
         for data_type, columns in by_type.items()
     )
-
-    def measures(column: str) -> dict[str, Column]:
-        def total(amount: Column, condition: Column) -> Column:
-            counted = F.when((F.col("column_name") == column) & condition, amount)
-            return F.coalesce(F.sum(counted), F.lit(0))
-
-        is_null = F.col("is_null")
-        return {
-            "row_count": total(F.col("rows"), F.lit(True)),
-            "null_count": total(F.col("rows"), is_null),
-            "distinct_count": total(F.lit(1), ~is_null),
-            "spellings": total(F.col("spellings"), ~is_null),
-        }
-
-    return row_per_column(values, rows.columns, measures)
+    # Zero nulls per column change no figure, and give an empty table its rows.
+    zeros = rows.sparkSession.range(len(rows.columns)).selectExpr("int(id)", "true", "0", "0")
+    return (
+        values.union(zeros)
+        .groupBy("ordinal")
+        .agg(
+            F.get(F.lit(rows.columns), "ordinal").alias("column_name"),
+            F.expr("sum(rows) AS row_count"),
+            F.expr("sum(if(is_null, rows, 0)) AS null_count"),
+            F.expr("count_if(NOT is_null) AS distinct_count"),
+            F.expr("sum(if(is_null, 0, spellings)) AS spellings"),
+        )
+        .drop("ordinal")
+    )
 
 
 def estimated_profile(rows: DataFrame) -> DataFrame:
     """Per column: exact `row_count` and `null_count`, and a `distinct_estimate` of exact values."""
-    return row_per_column(
-        rows,
-        rows.columns,
-        lambda column: {
-            "row_count": F.count("*"),
-            "null_count": F.count("*") - F.count(column),
-            "distinct_estimate": distinct_estimate(distinct_sketch(F.col(column))),
-        },
+    hashed = rows.withColumns({column: fingerprint(column) for column in rows.columns})
+    measures = {
+        "filled": F.count,
+        "distinct_estimate": lambda column: distinct_estimate(distinct_sketch(column)),
+    }
+    return row_per_column(hashed, measures).selectExpr(
+        "column_name", "row_count", "row_count - filled AS null_count", "distinct_estimate"
     )
 
 
 def _profile_tables(
     spark: SparkSession, data_dir: str, profile: Callable[[DataFrame], DataFrame], *tables: Table
 ) -> DataFrame:
-    return union_all(
-        profile(read_table(spark, data_dir, table)).select(F.lit(table.name).alias("table_name"), "*")
-        for table in tables
-    )
+    contents = zip(tables, read_tables(spark, data_dir, *tables))
+    return labelled({table.name: profile(rows) for table, rows in contents}, "table_name")
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:

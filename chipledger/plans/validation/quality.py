@@ -9,10 +9,11 @@ from chipledger.defaults import AS_OF, OLDEST_IMPLANT_AGE, YOUNGEST_IMPLANT_AGE
 from chipledger.functions.dates import today
 from chipledger.functions.text import plain
 from chipledger.operators.grouping import union_all, with_group_facts
-from chipledger.plans.implants import gap_days, is_reserved, read_implants
+from chipledger.plans.implants import all_implants, gap_days, is_reserved
 from chipledger.plans.views.breeds import pair_breeds
 from chipledger.schema import BREEDS, CHIPS, PETS, SITES, SPECIES
-from chipledger.sources.tables import read_table
+from chipledger.sources.scratch import pin, stage
+from chipledger.sources.tables import read_table, read_tables
 
 
 def _spellings(rows: DataFrame, *texts: str) -> DataFrame:
@@ -78,31 +79,32 @@ def date_anomalies(implants: DataFrame, as_of: date) -> DataFrame:
 
 def duplicates(pets: DataFrame) -> DataFrame:
     """Every pet that shares owner, name, species and birth date with another, and its group."""
-    animal = F.struct(*(plain(text).alias(text) for text in ("owner", "name", "species")), "born_on")
-    dated = pets.where(F.col("born_on").isNotNull()).select("id", "chip_id", animal.alias("animal"))
+    animal = ["owner", "name", "species", "born_on"]
+    dated = (
+        pets.where("born_on IS NOT NULL")
+        .withColumns({text: plain(text) for text in ("owner", "name", "species")})
+        .select("id", "chip_id", *animal, F.xxhash64(*animal).alias("hash"))
+    )
+    # Nearly all pets are ruled out by their hash alone; the exact values decide the rest.
+    repeated = stage(dated.groupBy("hash").count().where("count > 1").select("hash"))
     facts = {
         "first_id": F.min("id"),
         "registrations": F.count("*"),
         "chips": F.count_distinct("chip_id"),
     }
-    return with_group_facts(
-        dated,
-        ["animal"],
-        facts,
-        spread_by=["id"],
-        refine=lambda groups: groups.where(F.col("registrations") > 1),
-    ).select("id", *facts)
+    suspects = pin(dated.join(repeated, "hash", "left_semi"))
+    grouped = with_group_facts(suspects, animal, facts, spread_by=["id"])
+    return grouped.where("registrations > 1").select("id", *facts)
 
 
 def catalog_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the free-text sites, species and breeds that the catalogs don't know."""
-    tables = (CHIPS, PETS, SITES, SPECIES, BREEDS)
-    return mismatches(*(read_table(spark, data_dir, table) for table in tables))
+    return mismatches(*read_tables(spark, data_dir, CHIPS, PETS, SITES, SPECIES, BREEDS))
 
 
 def implant_date_anomalies(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """List the implants whose dates are missing, impossible or outside the usual ages."""
-    return date_anomalies(read_implants(spark, data_dir), as_of)
+    return date_anomalies(all_implants(spark, data_dir), as_of)
 
 
 def duplicate_pet_registrations(spark: SparkSession, data_dir: str) -> DataFrame:

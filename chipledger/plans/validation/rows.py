@@ -13,17 +13,15 @@ from chipledger.sources.tables import Table, read_table
 
 def was_omitted(column: str) -> Column:
     """Whether the insert left the column out, as opposed to sending null for it."""
-    return F.coalesce(F.array_contains("omitted", column), F.lit(False))
+    return F.expr(f"array_contains(omitted, '{column}') IS TRUE")
 
 
 def with_defaults(intake: DataFrame, table: Table) -> DataFrame:
     """Offered rows as `table` would take them: omitted columns get their default, or null."""
     return intake.withColumns(
         {
-            name: F.when(
-                was_omitted(name), F.lit(table.defaults.get(name)).cast(table.schema[name].dataType)
-            ).otherwise(F.col(name))
-            for name in table.value_columns
+            column: F.when(was_omitted(column), table.default(column)).otherwise(intake[column])
+            for column in table.value_columns
         }
     )
 

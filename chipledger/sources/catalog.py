@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from chipledger.sources import files
-from chipledger.sources.tables import Table
 
 
 def create_namespace(spark: SparkSession, root: str, namespace: str | None = None) -> str:
@@ -35,18 +35,33 @@ def _covering_path(folders: Sequence[str]) -> str:
     return f"{folders[0][:cut]}{{{','.join(folder[cut:] for folder in folders)}}}"
 
 
-def publish_table(
-    spark: SparkSession, namespace: str, table: Table, folders: Sequence[str]
-) -> None:
-    """Create a typed external table if it is absent, and point it at `folders`."""
-    name, location = f"{namespace}.{table.name}", _covering_path(folders)
+def repoint_table(spark: SparkSession, name: str, folders: Sequence[str]) -> None:
+    """Point a published table at `folders`. A table that isn't published stays so."""
     if spark.catalog.tableExists(name):
         spark.sql(
             "ALTER TABLE IDENTIFIER(:name) SET LOCATION :location",
-            args={"name": name, "location": location},
+            args={"name": name, "location": _covering_path(folders)},
         )
+
+
+def publish_table(
+    spark: SparkSession, name: str, schema: StructType, folders: Sequence[str]
+) -> None:
+    """Create a typed external table over `folders`, or point the existing one at them."""
+    if spark.catalog.tableExists(name):
+        repoint_table(spark, name, folders)
     else:
-        spark.catalog.createTable(name, path=location, source="parquet", schema=table.schema)
+        spark.catalog.createTable(name, _covering_path(folders), "parquet", schema)
+
+
+def take_over_name(spark: SparkSession, table: str, name: str) -> None:
+    """Rename a table, replacing an external table of that name, whose files stay."""
+    names = {"table": table, "name": name}
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table; dropping it could delete data")
+        spark.sql("DROP TABLE IDENTIFIER(:name)", args=names)
+    spark.sql("ALTER TABLE IDENTIFIER(:table) RENAME TO IDENTIFIER(:name)", args=names)
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:

@@ -1,114 +1,88 @@
 """All-or-nothing changes to a folder of Parquet tables.
 
 Parquet files cannot be changed in place, and overwriting a folder destroys it before its
-successor is ready. So every write goes to a new folder, and a job finishes by creating one
-small numbered manifest that lists the folders of every table. A job that stops earlier has
-changed nothing that a reader can see, and older versions stay readable.
+successor is ready. So every write goes to a new folder, and a job finishes by saving one
+manifest that lists the folders of every table. A job that stops earlier has changed nothing
+that a reader can see, and older versions stay readable.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import json
 import logging
-from bisect import bisect_left
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from typing import Any
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from chipledger.sources import catalog, files
+from chipledger.sources import catalog, files, manifests
 from chipledger.sources.scratch import output_folder
-from chipledger.sources.tables import Table, read_verified, table_path
+from chipledger.sources.tables import Table, locate, read_verified
 
 log = logging.getLogger(__name__)
 
-_PARALLEL_WRITES = 8
-
-
-class ConcurrentChange(RuntimeError):
-    """Another job committed first; run again to work from its result."""
-
-
-def _manifest_path(root: str, version: int) -> str:
-    return f"{root}/_versions/{version:010d}.json"
-
-
-def _latest_version(spark: SparkSession, root: str) -> int:
-    """Versions count from 1 without gaps, so a few probes find the last without a listing."""
-
-    def is_missing(version: int) -> bool:
-        return not files.exists(spark, _manifest_path(root, version))
-
-    beyond = 1
-    while not is_missing(beyond):
-        beyond *= 2
-    return bisect_left(range(1, beyond), True, key=is_missing)
-
 
 @dataclasses.dataclass(frozen=True)
 class Snapshot:
-    """One version of all the tables under `root`; later commits never change what it reads.
-
-    `progress` holds what jobs note about finished steps. It is saved with the tables, so a
-    restarted job knows exactly what has taken effect.
-    """
+    """One version of all the tables under `root`; later commits never change what it reads."""
 
     spark: SparkSession
     root: str
-    version: int = 0
-    folders: Mapping[str, list[str]] = dataclasses.field(default_factory=dict)
-    progress: Mapping[str, Any] = dataclasses.field(default_factory=dict)
+    manifest: manifests.Manifest
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None, version: int | None = None) -> Snapshot:
         """The latest version under `root`, or a pinned one. No root starts a trial folder."""
         root = output_folder(spark, root)
-        if version is None:
-            version = _latest_version(spark, root)
-        if version == 0:
-            return cls(spark, root)
-        manifest = json.loads(files.read_text(spark, _manifest_path(root, version)))
-        return cls(spark, root, version, manifest["folders"], manifest["progress"])
+        return cls(spark, root, manifests.load(spark, root, version))
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self.manifest.version
+
+    @property
+    def progress(self) -> Mapping[str, Any]:
+        """Notes committed with the tables, from which a restarted job knows what took effect."""
+        return self.manifest.progress
 
     def folders_of(self, table: Table) -> list[str]:
         """The folders that hold a table, one per write, oldest first."""
-        return self.folders.get(table.name, [])
+        return self.manifest.folders.get(table.name, [])
 
     def read(self, table: Table, writes: slice = slice(None)) -> DataFrame:
         """A table's rows, or those of some of its writes. A table never written has none."""
-        folders = self.folders_of(table)[writes]
-        if not folders:
-            return table.empty(self.spark)
-        return self.spark.read.schema(table.schema).parquet(*folders)
+        return table.read(self.spark, self.folders_of(table)[writes])
 
     def unrecorded(self, rows: DataFrame, ledger: Table) -> DataFrame:
         """The rows whose key, the first column of `ledger`, is not in that table yet."""
+        if not self.folders_of(ledger):
+            return rows
         return rows.join(self.read(ledger), ledger.columns[0], "left_anti")
 
     def start_from(self, data_dir: str, *tables: Table) -> Snapshot:
         """Let each absent table start as its namesake in `data_dir`."""
-        return reduce(lambda state, table: state.start_as_copy(table, data_dir, table), tables, self)
+        return self.start_as_copies(data_dir, {table: table for table in tables})
 
-    def start_as_copy(self, table: Table, data_dir: str, original: Table) -> Snapshot:
-        """Let an absent table start with the rows of `original` in `data_dir`.
+    def start_as_copies(self, data_dir: str, originals: Mapping[Table, Table]) -> Snapshot:
+        """Let each absent table start with the rows of its original in `data_dir`.
 
         The files are listed, not copied, and never changed. Columns that they lack read as null.
         """
-        if self.folders_of(table):
-            return self
-        read_verified(self.spark, data_dir, original)
-        folder = files.qualified(self.spark, table_path(data_dir, original))
-        return self._next_version({table.name: [folder]}, {})
+        folders = {}
+        for table, original in originals.items():
+            if not self.folders_of(table):
+                read_verified(self.spark, data_dir, original)
+                [paths] = locate(self.spark, data_dir, original)
+                folders[table.name] = [files.qualified(self.spark, path) for path in paths]
+        return self._next_version(folders) if folders else self
 
     def create(self, *tables: Table) -> Snapshot:
         """Create each absent table, typed and empty."""
-        absent = {t: t.empty(self.spark) for t in tables if t.name not in self.folders}
-        return self.commit(replace=absent)
+        return self.commit({t: t.empty(self.spark) for t in tables if not self.folders_of(t)})
 
     def commit(
         self,
@@ -117,10 +91,10 @@ class Snapshot:
         progress: Mapping[str, Any] | None = None,
     ) -> Snapshot:
         """Write the given tables side by side, then make all of them visible at once."""
-        replace, append = replace or {}, append or {}
+        replace, append, progress = replace or {}, append or {}, progress or {}
         if not (replace or append or progress):
             return self
-        with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
+        with ThreadPoolExecutor(len(replace) + len(append) or 1) as pool:
             writes = {
                 table: pool.submit(inheritable_thread_target(self.spark)(self._write), table, rows)
                 for table, rows in {**replace, **append}.items()
@@ -129,33 +103,32 @@ class Snapshot:
             table.name: [*(self.folders_of(table) if table in append else []), write.result()]
             for table, write in writes.items()
         }
-        return self._next_version(folders, progress or {})
+        return self._next_version(folders, progress={**self.progress, **progress})
 
-    def publish(self, *tables: Table, namespace: str | None = None) -> str:
-        """Show this version of the tables in a catalog namespace, and return its name."""
+    def publish(self, *tables: Table, namespace: str | None = None) -> Snapshot:
+        """Give tables names in a catalog namespace, which later commits keep up to date."""
+        namespace = namespace or self.manifest.namespace
         namespace = catalog.create_namespace(self.spark, self.root, namespace)
         for table in tables:
-            catalog.publish_table(self.spark, namespace, table, self.folders_of(table))
-        return namespace
+            name = f"{namespace}.{table.name}"
+            catalog.publish_table(self.spark, name, table.schema, self.folders_of(table))
+        if namespace == self.manifest.namespace:
+            return self
+        return self._next_version({}, namespace=namespace)
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{self.root}/{table.name}/v{self.version + 1}-{uuid4().hex[:12]}"
         table.conform(rows).write.parquet(folder, partitionBy=list(table.partition_by) or None)
         return folder
 
-    def _next_version(
-        self, folders: Mapping[str, list[str]], progress: Mapping[str, Any]
-    ) -> Snapshot:
-        version = self.version + 1
-        manifest = {
-            "folders": {**self.folders, **folders},
-            "progress": {**self.progress, **progress},
-        }
-        try:
-            files.create_text(
-                self.spark, _manifest_path(self.root, version), json.dumps(manifest, indent=1)
-            )
-        except FileExistsError as clash:
-            raise ConcurrentChange(f"{self.root} already has a version {version}") from clash
-        log.info("%s is at version %d after writing %s", self.root, version, sorted(folders))
-        return dataclasses.replace(self, version=version, **manifest)
+    def _next_version(self, folders: dict[str, list[str]], **changes: Any) -> Snapshot:
+        all_folders = self.manifest.folders | folders
+        manifest = dataclasses.replace(
+            self.manifest, version=self.version + 1, folders=all_folders, **changes
+        )
+        manifests.save(self.spark, self.root, manifest)
+        log.info("%s is at version %d; changed: %s", self.root, manifest.version, sorted(folders))
+        if manifest.namespace:
+            for name, paths in folders.items():
+                catalog.repoint_table(self.spark, f"{manifest.namespace}.{name}", paths)
+        return dataclasses.replace(self, manifest=manifest)

@@ -1,16 +1,17 @@
-"""Table declarations, and reading a declared table from a folder of Parquet data."""
+"""Table declarations, and reading declared tables from a data folder or a registry."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from chipledger.operators.rules import Rule
+from chipledger.sources import manifests
 
 
 class SchemaMismatch(ValueError):
@@ -43,6 +44,7 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
+        """The column names in their declared order."""
         return self.schema.fieldNames()
 
     @property
@@ -50,6 +52,10 @@ class Table:
         """The columns that an insert supplies: all but the generated `id`."""
         return [name for name in self.columns if name != "id"]
 
+    def default(self, column: str) -> Column:
+        """What a column holds if an insert leaves it out: its declared default, or null."""
+        return F.lit(self.defaults.get(column)).cast(self.schema[column].dataType.simpleString())
+
     def extended(self, **types: DataType) -> Table:
         """The same table with further columns, which readers of the original don't see."""
         return replace(self, schema=StructType([*self.schema, *columns(**types)]))
@@ -68,24 +74,36 @@ class Table:
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows of this table, in a form that lets Spark plan away joins and unions with it."""
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-        return spark.range(1).select(nulls).where(F.lit(False))
+        nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in self.schema]
+        return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+    def read(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """The rows at the given Parquet paths, read with the declared schema."""
+        return spark.read.schema(self.schema).parquet(*paths) if paths else self.empty(spark)
+
+
+def locate(spark: SparkSession, data_dir: str, *tables: Table) -> list[list[str]]:
+    """The paths of each table: `NAME.parquet`, a file or a folder, unless a manifest lists it."""
+    listed = manifests.load(spark, data_dir).folders
+    return [listed.get(table.name, [f"{data_dir}/{table.name}.parquet"]) for table in tables]
 
 
-def table_path(data_dir: str, table: Table) -> str:
-    """Where a data folder keeps a table, either as one file or as a folder of files."""
-    return f"{data_dir}/{table.name}.parquet"
+def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """Read several tables. If the folder is a registry, all are of the same, latest version."""
+    located = zip(tables, locate(spark, data_dir, *tables))
+    return [table.read(spark, paths) for table, paths in located]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a table with its declared schema, opening no file until the query runs."""
-    return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+    """Read one table with its declared schema."""
+    return read_tables(spark, data_dir, table)[0]
 
 
 def read_verified(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Like `read_table`, but first fail if the data lacks or mistypes a declared column."""
-    table.conform(spark.read.parquet(table_path(data_dir, table)))
-    return read_table(spark, data_dir, table)
+    """Read a table for a job that stores it: a missing column must fail, not read as null."""
+    [paths] = locate(spark, data_dir, table)
+    table.conform(spark.read.parquet(*paths))
+    return table.read(spark, paths)
 
 
 def read_stream(

@@ -21,7 +21,9 @@ _GAP_MICROS = 60_000_000
 
 LOCK_FAILURES = Table(
     "lock_failures",
-    columns(attempt_id=BIGINT, call_id=BIGINT, chip_id=BIGINT, started_at=TIMESTAMP, error_code=INT),
+    columns(
+        attempt_id=BIGINT, call_id=BIGINT, chip_id=BIGINT, started_at=TIMESTAMP, error_code=INT
+    ),
 )
 # A burst that was swallowed by an earlier one keeps its key, and has nulls for the rest.
 BURSTS = KeyedTable(

@@ -7,13 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chipledger.defaults import AS_OF
-from chipledger.functions.text import plain
+from chipledger.operators.keys import clashing_values, with_unique_value
 from chipledger.operators.rules import Rule, breaches
 from chipledger.operators.updates import patch_of
 from chipledger.plans.changes import feed
 from chipledger.plans.validation.rows import with_defaults
-from chipledger.schema import BIGINT, BOOLEAN, BREACHES, CHIP_INTAKE, CHIPS, REGISTRY_CHANGES, STRING
-from chipledger.sources.scratch import pin
+from chipledger.schema import (
+    BIGINT,
+    BOOLEAN,
+    BREACHES,
+    CHIP_INTAKE,
+    CHIPS,
+    REGISTRY_CHANGES,
+    STRING,
+)
+from chipledger.sources.scratch import pin, stage
 from chipledger.sources.snapshots import Snapshot
 from chipledger.sources.tables import Table, columns, read_stream, read_table
 from chipledger.streaming.increments import KeyedTable, keep_current
@@ -38,12 +46,14 @@ CURRENT_CHIPS = KeyedTable(
 
 
 def judge_offers(offers: DataFrame, chips: DataFrame, as_of: date) -> DataFrame:
-    """Offered rows with their defaults, and the `breaches` of each, a stored code being one."""
-    stored = chips.select(plain("code").alias("plain_code"), F.lit(True).alias("is_stored"))
-    unique = Rule("unique", "code", lambda *_: F.col("is_stored"))
-    rows = with_defaults(offers, CHIPS).withColumn("plain_code", plain("code"))
-    return rows.join(pin(stored.distinct()), "plain_code", "left").withColumn(
-        "breaches", breaches([*CHIPS.rules, unique], as_of)
+    """Each offered row once, with its defaults and its `breaches`, a stored code being one."""
+    rows = with_defaults(offers, CHIPS)
+    rules = [*CHIPS.rules, Rule("unique", "code", "in_stored")]
+    return (
+        with_unique_value(rows.distinct(), "code")
+        .join(clashing_values(rows, chips, "code").where("in_stored"), "value", "left")
+        .select(*rows.columns, F.col("value").alias("plain_code"), "in_stored")
+        .withColumn("breaches", breaches(rules, as_of))
     )
 
 
@@ -61,7 +71,9 @@ def changed_chips(current: DataFrame, changes: DataFrame) -> DataFrame:
         wins = patch.isNotNull() & (F.col(set_by).isNull() | (patch["change_id"] > F.col(set_by)))
         merged[column] = F.when(wins, patch["value"]).otherwise(F.col(column))
         merged[set_by] = F.greatest(patch["change_id"], set_by)
-    return current.join(update.patches(changes).join(deletes, "id", "full"), "id").withColumns(merged)
+    # Once its size is known, a small increment is joined without moving the table.
+    patches = stage(update.patches(changes).join(deletes, "id", "full"))
+    return current.join(patches, "id").withColumns(merged)
 
 
 def stream_chip_intake(
@@ -77,7 +89,7 @@ def stream_chip_intake(
     """
 
     def take_offers(state: Snapshot, offers: DataFrame) -> dict[Table, DataFrame]:
-        unseen = state.unrecorded(offers, _SEEN_OFFERS).distinct()
+        unseen = state.unrecorded(offers, _SEEN_OFFERS)
         judged = pin(judge_offers(unseen, read_table(state.spark, data_dir, CHIPS), as_of))
         is_valid = F.size("breaches") == 0
         valid = judged.where(is_valid).select(
@@ -108,10 +120,10 @@ def stream_chip_changes(
     def merge_changes(state: Snapshot, changes: DataFrame) -> dict[Table, DataFrame]:
         return CURRENT_CHIPS.upsert(state, changed_chips(CURRENT_CHIPS.read(state), changes))
 
-    state = Snapshot.open(spark, target).start_as_copy(CURRENT_CHIPS.table, data_dir, CHIPS)
+    state = Snapshot.open(spark, target).start_as_copies(data_dir, {CURRENT_CHIPS.table: CHIPS})
     changes = read_stream(spark, data_dir, REGISTRY_CHANGES, files_per_increment)
     return (
-        keep_current(state, CURRENT_CHIPS, changes.where(F.col("chip_id").isNotNull()), merge_changes)
+        keep_current(state, CURRENT_CHIPS, changes, merge_changes)
         .where(F.col("removed").isNull())
         .select(*CHIPS.columns, F.greatest(*_SET_BY.values()).alias("last_change_id"))
     )

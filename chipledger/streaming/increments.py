@@ -27,23 +27,26 @@ class KeyedTable:
     keys: Sequence[str]
 
     @property
-    def stored(self) -> Table:
+    def _stored(self) -> Table:
         return self.table.extended(written_in=BIGINT)
 
+    def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join on the keys, in which null equals null."""
+        key = F.struct(*self.keys)
+        return rows.join(others.select(key.alias("key")), key == F.col("key"), how)
+
     def read(self, state: Snapshot) -> DataFrame:
         """The current row of every key."""
-        key = F.struct(*self.keys)
         base = state.read(self.table, writes=slice(1))
         if len(state.folders_of(self.table)) <= 1:
             return base
-        later = state.read(self.stored, writes=slice(1, None))
+        later = state.read(self._stored, writes=slice(1, None))
         newest = first_per_group(later, self.keys, [F.desc("written_in")], 1, "recency")
-        untouched = base.join(later.select(key.alias("key")), key == F.col("key"), "left_anti")
-        return untouched.unionByName(newest.select(self.table.columns))
+        return self._by_key(base, later, "left_anti").union(newest.select(self.table.columns))
 
     def upsert(self, state: Snapshot, rows: DataFrame) -> dict[Table, DataFrame]:
         """What to append so that `rows`, at most one per key, become the current ones."""
-        return {self.stored: rows.withColumn("written_in", F.lit(state.version + 1).cast(BIGINT))}
+        return {self._stored: rows.withColumn("written_in", F.lit(state.version + 1).cast(BIGINT))}
 
     def merge(
         self, state: Snapshot, rows: DataFrame, totals: Mapping[str, Callable[[str], Column]]
@@ -60,8 +63,8 @@ class KeyedTable:
         new = folded(rows)
         if not state.folders_of(self.table):
             return self.upsert(state, new)
-        new, key = stage(new), F.struct(*self.keys)
-        touched = self.read(state).join(new.select(key.alias("key")), key == F.col("key"), "left_semi")
+        new = stage(new)
+        touched = self._by_key(self.read(state), new, "left_semi")
         return self.upsert(state, folded(touched.unionByName(new)))
 
     def compact_if_due(self, state: Snapshot) -> Snapshot:

@@ -34,7 +34,12 @@ DAILY_FIRSTS = KeyedTable(
     Table(
         "daily_firsts",
         columns(
-            implanted_on=DATE, day_rank=INT, chip_id=BIGINT, code=STRING, pet_id=BIGINT, pet_name=STRING
+            implanted_on=DATE,
+            day_rank=INT,
+            chip_id=BIGINT,
+            code=STRING,
+            pet_id=BIGINT,
+            pet_name=STRING,
         ),
     ),
     keys=["implanted_on", "day_rank"],

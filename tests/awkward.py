@@ -13,8 +13,8 @@ PINNED = datetime(2024, 8, 25)
 
 SITES = [
     *("Clínica Brezal", "CLINICA BREZAL  ", "Cli\u0301nica Brezal", " Clínica Brezal"),
-    *("Clínica Tordén", "clinica torden", "Clínica Almizar", "Clínica Ñandubal", "Clinica Nandubal"),
-    *("", " ", None, "ñ" * 120),
+    *("Clínica Tordén", "clinica torden", "Clínica Almizar"),
+    *("Clínica Ñandubal", "Clinica Nandubal", "", " ", None, "ñ" * 120),
 ]
 SPECIES = ["Felinos", "FELINOS ", "Felinos", " Felinos", "Caninos", "cáninos", "Équidos", "", "墨"]
 BREEDS = ["Sin definir", "SIN DEFINIR ", "Isleño", "isleno", "Pardo", "", None]
@@ -87,9 +87,7 @@ class _Maker(Random):
         }
 
     def intake(self, sound: dict, faults: dict, row_id: int) -> dict:
-        row = {
-            name: self.maybe(value, 0.96, self.choice(faults[name])) for name, value in sound.items()
-        }
+        row = {name: self.maybe(sound[name], 0.96, self.choice(faults[name])) for name in sound}
         omitted = [self.choice([*sound, "deleted", "deleted", "CODE", None]) for _ in range(2)]
         return row | {
             "row_id": row_id,
@@ -132,11 +130,12 @@ class _Maker(Random):
         return self.intake(sound, faults, row_id)
 
     def change(self, change_id: int) -> dict:
+        delete = self.maybe("delete_chip", 0.9, "delete_species")
         return {
             "change_id": change_id,
             "txn_id": self.maybe(1, 0.33, self.maybe(2, 0.3, self.randrange(120))),
             "changed_at": self.some_time(),
-            "op": self.maybe(self.choice(OPS), 0.96, self.maybe("delete_chip", 0.9, "delete_species")),
+            "op": self.maybe(self.choice(OPS), 0.96, delete),
             "chip_id": self.maybe(self.some_chip(), 0.6, self.randrange(325, 345)),
             "pet_id": self.maybe(self.maybe(self.choice(self.pet_ids[:80]), 0.95, -5), 0.7),
             "species_id": self.choice([None, 2, 2, 99]),
@@ -173,14 +172,14 @@ class _Maker(Random):
 
     def run(self) -> dict:
         started_at = self.some_time()
-        duration = timedelta(microseconds=self.choice([-15, -5, 0, 0, 5, 10, 1_005, 86_400_000_001]))
+        micros = self.choice([-15, -5, 0, 0, 5, 10, 1_005, 86_400_000_001])
         return {
             "measurement_id": self.randrange(4),
             "query_code": self.maybe(self.choice(["Q1", "q1"]), 0.8, f"Q{self.randrange(2, 12)}"),
             "variant": self.choice(["BASE", "báse ", "FORCE", "ignore", " BASE", "HINT", "", None]),
             "run": self.choice([1, 2, 3, 1, 2, 3, 4, None]),
             "started_at": started_at,
-            "ended_at": self.maybe(started_at + duration),
+            "ended_at": self.maybe(started_at + timedelta(microseconds=micros)),
         }
 
 

@@ -1,13 +1,12 @@
 """The order-dependent jobs done the slow and obvious way, one row at a time, to compare with."""
 
 from collections import defaultdict
-from datetime import date
 from itertools import combinations
 
+from tests.rows import TODAY
 from tests.support import load_rows, once_each, plain_form
 
-TODAY = date(2024, 8, 31)
-LONGEST = {"code": 25, "site": 120, "notes": 255, "name": 60, "species": 30, "breed": 60, "owner": 120}
+LONGEST = dict(code=25, site=120, notes=255, name=60, species=30, breed=60, owner=120)
 REQUIRED = {"deleted", "code", "name", "species", "owner"}
 
 
@@ -34,13 +33,13 @@ def batch_verdicts(data_dir: str, kind: str) -> list[dict]:
     batches = defaultdict(list)
     for row in once_each(load_rows(data_dir, f"{kind}_intake"), "row_id"):
         defaults = {column: 0 if column == "deleted" else None for column in row["omitted"]}
-        batches[row["batch_id"]].append({column: defaults.get(column, row[column]) for column in row})
+        batches[row["batch_id"]].append({name: defaults.get(name, row[name]) for name in row})
 
     taken, last_id = set(map(key, stored)), max((row["id"] for row in stored), default=0)
     verdicts = []
     for batch_id, rows in sorted(batches.items()):
         keys = [key(row) for row in rows if key(row) is not None]
-        accepted = taken.isdisjoint(keys) and len(set(keys)) == len(keys) and all(map(is_sound, rows))
+        accepted = len(set(keys) - taken) == len(keys) and all(map(is_sound, rows))
         if accepted:
             taken.update(keys)
         for row in rows:
@@ -69,8 +68,9 @@ def replayed(data_dir: str) -> list[dict]:
                 pets[change["pet_id"]][column] = value
         elif old not in chips:
             continue
-        elif op == "set_implanted_on" or op in ("set_site", "set_notes") and _allowed(column, value):
-            chips[old][column] = value
+        elif op in ("set_site", "set_notes", "set_implanted_on"):
+            if column == "implanted_on" or _allowed(column, value):
+                chips[old][column] = value
         elif op == "stamp_notes":
             stamp = None if value is None else f"{value} {change['changed_at']:%Y-%m-%d %H:%M:%S}"
             if _allowed("notes", stamp):

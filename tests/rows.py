@@ -15,8 +15,8 @@ def chip(id_: int, **values) -> dict:
 
 
 def pet(id_: int, **values) -> dict:
-    animal = {"name": "Zuv", "species": "Felinos", "born_on": days_ago(400), "owner": f"Owner {id_}"}
-    return {"id": id_, "deleted": 0, **animal, "chip_id": id_} | values
+    animal = {"name": "Zuv", "species": "Felinos", "born_on": days_ago(400)}
+    return {"id": id_, "deleted": 0, **animal, "owner": f"Owner {id_}", "chip_id": id_} | values
 
 
 def _offered(row_id: int, batch_id: int) -> dict:
@@ -56,7 +56,8 @@ def catalogs(sites: int = 4, breeds: tuple[int, ...] = (7, 7, 5, 4, 5, 7, 6)) ->
         "sites": listed("site", sites),
         "species": listed("species", len(breeds)),
         "breeds": [
-            breed | {"species_id": id_} for breed, id_ in zip(listed("breed", sum(breeds)), species_ids)
+            breed | {"species_id": id_}
+            for breed, id_ in zip(listed("breed", sum(breeds)), species_ids)
         ],
         "name_catalog": listed("pet", 130, kind="pet") + listed("owner", 100, kind="owner"),
     }

@@ -1,5 +1,6 @@
 """Helpers for building tables and comparing results."""
 
+import re
 import unicodedata
 from collections import Counter
 from pathlib import Path
@@ -103,14 +104,16 @@ def query(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in INPUT_TABLES:
             path = Path(data_dir) / f"{name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 
 def load_implants(data_dir: str) -> list[dict]:
     """Pets joined to their chips, with the `gap` in days, worked out without Spark."""
     sql = """
-        SELECT p.id AS pet_id, species, breed, owner, site, implanted_on, implanted_on - born_on AS gap
+        SELECT p.id AS pet_id, species, breed, owner, site, implanted_on,
+               implanted_on - born_on AS gap
         FROM pets p JOIN chips c ON c.id = p.chip_id"""
     return query(data_dir, sql).to_pylist()
 
@@ -122,3 +125,15 @@ def assert_matches_sql(result: DataFrame, job: Job, data_dir: str) -> int:
     assert found.schema.types == expected.schema.types
     assert_same_rows(found.to_pylist(), expected.to_pylist())
     return found.num_rows
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; once the rows have been fetched, the plan that really ran."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    """No join without keys, no row-at-a-time Python, and no window over all rows but a top-k."""
+    plan = plan_of(rows)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)

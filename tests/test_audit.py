@@ -17,15 +17,20 @@ def test_new_log_rows_follow_the_old_ones_once(spark, small_dir, target):
 
 
 def test_a_short_tag_still_fits_after_many_that_did_not(spark, data_of):
-    too_long = [attempt(no, label="l" * 40) for no in range(500)]
-    data_dir = data_of(chips=[chip(1, notes="n" * 249)], tag_attempts=[*too_long, attempt(500, label="")])
-    assert values_of(tag_notes_with_audit(spark, data_dir), "id", "notes") == {1: "[ T1] " + "n" * 249}
+    old = "n" * 249
+    attempts = [*(attempt(no, label="l" * 40) for no in range(500)), attempt(500, label="")]
+    tagged = tag_notes_with_audit(spark, data_of(chips=[chip(1, notes=old)], tag_attempts=attempts))
+    assert values_of(tagged, "id", "notes") == {1: f"[ T1] {old}"}
 
 
 def test_a_null_label_wipes_the_notes(spark, data_of):
-    attempts = [attempt(1), attempt(2, label=None), attempt(3, attempt=2), attempt(4, chip_id=2, label=None)]
-    data_dir = data_of(chips=[chip(1, notes="n" * 255), chip(2, notes="old")], tag_attempts=attempts)
-    assert values_of(tag_notes_with_audit(spark, data_dir), "id", "notes") == {1: "[demo T2] ", 2: None}
+    chips = [chip(1, notes="n" * 255), chip(2, notes="old")]
+    attempts = [
+        *(attempt(1), attempt(2, label=None), attempt(3, attempt=2)),
+        attempt(4, chip_id=2, label=None),
+    ]
+    tagged = tag_notes_with_audit(spark, data_of(chips=chips, tag_attempts=attempts))
+    assert values_of(tagged, "id", "notes") == {1: "[demo T2] ", 2: None}
 
 
 def test_no_attempt_is_tagged_or_logged_twice(spark, data_of, target, stopped_before):

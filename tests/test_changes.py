@@ -33,7 +33,7 @@ WRITERS = {
 
 
 @pytest.mark.parametrize("job", WRITERS, ids=lambda job: job.__name__)
-def test_a_stop_changes_nothing_and_neither_does_a_rerun(spark, small_dir, target, stopped_before, job):
+def test_neither_a_stop_nor_a_rerun_changes_a_table(spark, small_dir, target, stopped_before, job):
     tables = WRITERS[job]
     with stopped_before(f"/{tables[0].name}/v"):
         job(spark, small_dir, target)
@@ -133,13 +133,14 @@ def test_opposite_orders_among_transactions_of_all_sizes(spark, as_on_a_cluster,
     rows = [(kind, id_) for kind in ("pet_id", "chip_id") for id_ in range(300)]
     sizes = [600, 500, 400, 300, 120, 50, *[6] * 100, *[2] * 100]
     data_dir = data_of(registry_changes=transactions(*(random.sample(rows, n) for n in sizes)))
-    assert assert_matches_sql(opposite_order_updates(spark, data_dir), opposite_order_updates, data_dir)
+    found = opposite_order_updates(spark, data_dir)
+    assert assert_matches_sql(found, opposite_order_updates, data_dir)
 
 
 def test_two_huge_transactions_are_compared_without_listing_their_pairs(spark, data_of):
     in_order = [(kind, id_) for id_ in range(30_000) for kind in ("pet_id", "chip_id")]
     one_swap = [*in_order[:20], in_order[21], in_order[20], *in_order[22:]]
-    found = opposite_order_updates(spark, data_of(registry_changes=transactions(in_order, one_swap)))
-    assert rows_of(found) == [
+    data_dir = data_of(registry_changes=transactions(in_order, one_swap))
+    assert rows_of(opposite_order_updates(spark, data_dir)) == [
         {"pet_id": 10, "chip_id": 10, "pet_first": 1, "chip_first": 1, "first_txn_id": 0}
     ]

@@ -9,7 +9,7 @@ JOBS = [pytest.param(job, id=name) for name, job in all_jobs().items() if equiva
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_on_typical_data(spark, medium_dir, job):
+def test_on_typical_data(spark, only_scalable_plans, medium_dir, job):
     assert assert_matches_sql(job(spark, medium_dir), job, medium_dir) > 0
 
 

@@ -11,8 +11,9 @@ from chipledger.functions import dates, text
 from tests.support import frame_of, plain_form, rows_of
 
 
-def evaluate(spark, expression):
-    return rows_of(spark.range(1).select(expression.alias("value")))[0]["value"]
+def evaluate(spark, expression, given: str | None = None):
+    rows = frame_of(spark, "given string", [(given,)])
+    return rows_of(rows.select(expression.alias("value")))[0]["value"]
 
 
 @pytest.mark.parametrize(
@@ -30,7 +31,7 @@ def evaluate(spark, expression):
     ],
 )
 def test_plain_form(spark, spelling, expected):
-    assert evaluate(spark, text.plain(F.lit(spelling).cast("string"))) == expected
+    assert evaluate(spark, text.plain("given"), spelling) == expected
 
 
 @settings(max_examples=10, deadline=None, database=None)
@@ -38,7 +39,7 @@ def test_plain_form(spark, spelling, expected):
 def test_plain_form_agrees_with_unicode_decomposition(spark, spellings):
     rows = frame_of(spark, "spelling string", [(spelling,) for spelling in spellings])
     for row in rows_of(rows.withColumn("plain", text.plain("spelling"))):
-        assert row["plain"] == plain_form(row["spelling"])
+        assert row["plain"] == plain_form(row["spelling"]) == text.plain_value(row["spelling"])
 
 
 def test_prefixes_have_no_wildcards(spark):
@@ -46,14 +47,16 @@ def test_prefixes_have_no_wildcards(spark):
     assert rows_of(codes.where(text.starts_with("code", "CHÍP-A_%-"))) == [{"code": "chip-a_%-1"}]
 
 
-@pytest.mark.parametrize(("name", "expected"), [("ámbar", "A"), ("Ñoqui", "N"), (" a", ""), ("", "")])
+@pytest.mark.parametrize(
+    ("name", "expected"), [("ámbar", "A"), ("Ñoqui", "N"), (" a", ""), ("", "")]
+)
 def test_initial(spark, name, expected):
-    assert evaluate(spark, text.initial(F.lit(name))) == expected
+    assert evaluate(spark, text.initial("given"), name) == expected
 
 
 @pytest.mark.parametrize(("code", "expected"), [("AB", "AB****"), ("🐾 cdefg", "🐾 cde****")])
 def test_masking_hides_the_length(spark, code, expected):
-    assert evaluate(spark, text.masked(F.lit(code), 5)) == expected
+    assert evaluate(spark, text.masked("given", 5), code) == expected
 
 
 def test_months_back_are_held_to_the_end_of_the_month(spark):
@@ -66,12 +69,12 @@ def test_today_falls_back_to_the_clock(spark):
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
 def test_clock_arithmetic_ignores_the_session_zone(spark, with_settings, zone):
-    in_a_daylight_saving_gap = dates.moment(datetime(2024, 3, 10, 2, 30, 7, 999_999))
+    in_skipped_hour = dates.moment(datetime(2024, 3, 10, 2, 30, 7, 999_999))
     later = dates.moment(datetime(2024, 3, 10, 4, 30, 8))
     with with_settings({"spark.sql.session.timeZone": zone}):
-        assert evaluate(spark, dates.clock_text(in_a_daylight_saving_gap)) == "2024-03-10 02:30:07"
-        assert evaluate(spark, dates.micros_between(later, in_a_daylight_saving_gap)) == -7_200_000_001
-        whole = evaluate(spark, dates.whole_seconds(in_a_daylight_saving_gap))
+        assert evaluate(spark, dates.clock_text(in_skipped_hour)) == "2024-03-10 02:30:07"
+        assert evaluate(spark, dates.micros_between(later, in_skipped_hour)) == -7_200_000_001
+        whole = evaluate(spark, dates.whole_seconds(in_skipped_hour))
         assert whole == datetime(2024, 3, 10, 2, 30, 7)
 
 

@@ -18,7 +18,7 @@ from chipledger.schema import CHIP_INTAKE, CHIPS, PET_INTAKE, PETS
 from chipledger.sources.snapshots import Snapshot
 from chipledger.sources.tables import SchemaMismatch
 from tests import one_by_one
-from tests.rows import TODAY, catalogs, chip, days_ago, offered_chip, offered_pet, pet
+from tests.rows import TODAY, catalogs, chip, offered_chip, offered_pet, pet
 from tests.support import add_rows, assert_same_rows, load_rows, rows_of, stored, values_of
 
 LOADS = {"chip": batches.load_chip_batches, "pet": batches.load_pet_batches}
@@ -50,12 +50,14 @@ def test_installing_fails_on_a_missing_column(spark, small_dir, tmp_path, target
 def test_seeding_stores_what_is_not_refused_and_only_once(spark, awkward_dir, target):
     verdicts = rows_of(seed_catalogs(spark, awkward_dir, target))
     assert_same_rows(rows_of(seed_catalogs(spark, awkward_dir, target)), verdicts)
-    kept = [(table.name, row["id"]) for table in CATALOG_TABLES for row in stored(spark, target, table)]
-    assert sorted(kept) == sorted((v["catalog_name"], v["id"]) for v in verdicts if not v["refused_for"])
+    kept = [(t.name, row["id"]) for t in CATALOG_TABLES for row in stored(spark, target, t)]
+    accepted = [(row["catalog_name"], row["id"]) for row in verdicts if not row["refused_for"]]
+    assert sorted(kept) == sorted(accepted)
 
 
 def test_seeding_protects_the_stored_catalog(spark, data_of, target):
-    seed_catalogs(spark, data_of(sites=[{"id": 2, "name": "North"}, {"id": 3, "name": "East"}]), target)
+    first = [{"id": 2, "name": "North"}, {"id": 3, "name": "East"}]
+    seed_catalogs(spark, data_of(sites=first), target)
     later = [{"id": 1, "name": "NORTH"}, {"id": 3, "name": "South"}, {"id": 4, "name": "West"}]
     verdicts = seed_catalogs(spark, data_of(sites=later), target)
     assert values_of(verdicts, "id", "refused_for") == {1: "unique", 3: "primary_key", 4: None}
@@ -140,7 +142,8 @@ def test_a_rejected_batch_blocks_no_later_one(spark, data_of, target):
         offered_chip(4, 3, "B"),
         offered_chip(5, 4, "chip-old-9", deleted=2),
     ]
-    verdicts = batches.load_chip_batches(spark, data_of(chips=[chip(9)], chip_intake=offers), target)
+    data_dir = data_of(chips=[chip(9)], chip_intake=offers)
+    verdicts = batches.load_chip_batches(spark, data_dir, target)
     assert values_of(verdicts, "row_id", "id") == {1: 10, 2: None, 3: None, 4: 11, 5: None}
     assert {(c["code"], c["deleted"]) for c in stored(spark, target, CHIPS)} >= {("A", 0), ("B", 0)}
     assert quarantined(spark, target, CHIP_INTAKE) == {2: ["unique"], 3: [], 5: ["flag", "unique"]}
@@ -193,7 +196,7 @@ def test_every_offered_row_gets_its_own_number(spark, any_dir):
     assert_same_rows(rows, [{"row_id": row["row_id"], "code": row["code"]} for row in offered])
 
 
-def test_clustered_copies_hold_exactly_the_input_after_a_rerun(spark, small_dir, awkward_dir, target):
+def test_clustered_copies_hold_exactly_the_last_input(spark, small_dir, awkward_dir, target):
     for data_dir in (small_dir, awkward_dir):
         layouts.write_clustered(spark, data_dir, target)
     state = Snapshot.open(spark, target)

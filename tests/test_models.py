@@ -25,7 +25,12 @@ from tests.support import (
     values_of,
 )
 
-MODELS = [forecast_monthly_implants, estimate_age_at_implant, predict_lock_failures, segment_repeat_owners]
+MODELS = [
+    forecast_monthly_implants,
+    estimate_age_at_implant,
+    predict_lock_failures,
+    segment_repeat_owners,
+]
 FORECAST_FROM, AGES_FROM, RISKS_FROM = date(2024, 2, 1), date(2024, 1, 1), datetime(2024, 8, 28)
 
 
@@ -40,21 +45,24 @@ def test_the_forecast_halves_the_error_of_the_mean(spark, medium_dir):
     names = {site["id"]: plain_form(site["name"]) for site in load_rows(medium_dir, "sites")}
     dated = [row for row in load_implants(medium_dir) if row["implanted_on"]]
     counts = Counter((plain_form(row["site"]), row["implanted_on"].replace(day=1)) for row in dated)
-    learned = Counter(plain_form(row["site"]) for row in dated if row["implanted_on"] < FORECAST_FROM)
+    learned = Counter(site for site, month in counts.elements() if month < FORECAST_FROM)
 
     rows = rows_of(forecast_monthly_implants(spark, medium_dir))
     held_back = [row for row in rows if row["actual"] is not None]
     assert (len(rows), len(held_back)) == (4 * 12, 4 * 6)
-    assert all(row["actual"] == counts[names[row["site_id"]], row["month_start"]] for row in held_back)
+    for row in held_back:
+        assert row["actual"] == counts[names[row["site_id"]], row["month_start"]]
     error = sum(abs(row["forecast"] - row["actual"]) for row in held_back)
     baseline = sum(abs(learned[names[row["site_id"]]] / 113 - row["actual"]) for row in held_back)
     assert error <= baseline / 2
 
 
 def test_later_implants_do_not_influence_the_forecast(spark, small_dir, data_of):
-    chips = [c for c in load_rows(small_dir, "chips") if (c["implanted_on"] or date.max) < FORECAST_FROM]
-    cut = data_of(chips=chips, **{name: load_rows(small_dir, name) for name in ("pets", "sites")})
-    assert_same_rows(*(rows_of(forecast_monthly_implants(spark, d).drop("actual")) for d in (cut, small_dir)))
+    chips, pets, sites = (load_rows(small_dir, name) for name in ("chips", "pets", "sites"))
+    earlier = [row for row in chips if (row["implanted_on"] or date.max) < FORECAST_FROM]
+    folders = (small_dir, data_of(chips=earlier, pets=pets, sites=sites))
+    forecasts = [forecast_monthly_implants(spark, folder).drop("actual") for folder in folders]
+    assert_same_rows(*map(rows_of, forecasts))
 
 
 def test_forecasts_are_finite_and_not_negative(spark, any_dir):
@@ -67,7 +75,7 @@ def test_predicted_ages_beat_the_overall_median(spark, medium_dir):
     usual = range(60, 260)
     implants = [row for row in load_implants(medium_dir) if row["gap"] in usual]
     overall = median(row["gap"] for row in implants if row["implanted_on"] < AGES_FROM)
-    rows = [r for r in rows_of(estimate_age_at_implant(spark, medium_dir)) if r["gap_days"] in usual]
+    rows = rows_of(estimate_age_at_implant(spark, medium_dir).where("gap_days BETWEEN 60 AND 259"))
     error = mean(abs(row["predicted_gap"] - row["gap_days"]) for row in rows)
     assert error <= 0.7 * mean(abs(overall - row["gap_days"]) for row in rows)
 
@@ -99,7 +107,8 @@ def test_failed_attempts_get_higher_risks(spark, medium_dir):
 def test_every_later_attempt_gets_a_risk(spark, any_dir):
     attempts = once_each(load_rows(any_dir, "tag_attempts"), "attempt_id")
     risks = values_of(predict_lock_failures(spark, any_dir), "attempt_id", "risk")
-    assert risks.keys() == {row["attempt_id"] for row in attempts if row["started_at"] >= RISKS_FROM}
+    later = {row["attempt_id"] for row in attempts if row["started_at"] >= RISKS_FROM}
+    assert risks.keys() == later
     assert all(0 <= risk <= 1 for risk in risks.values())
 
 
@@ -121,14 +130,17 @@ def test_segments_explain_much_of_the_spread(spark, any_dir):
         FROM pets GROUP BY strip_accents(lower(rtrim(owner, ' '))) HAVING count(*) > 1"""
     assert_same_rows(rows, query(any_dir, profiles).to_pylist())
     if rows:
-        features = np.array([[math.log(r["pets"]), r["species_count"], r["chipped_share"]] for r in rows])
+        features = np.array(
+            [[math.log(row["pets"]), row["species_count"], row["chipped_share"]] for row in rows]
+        )
         scaled = (features - features.mean(axis=0)) / features.std(axis=0)
         assert set(labels) == {0, 1, 2, 3}
         within = sum(scaled[labels == n].var(axis=0).sum() * sum(labels == n) for n in range(4))
         assert within <= 0.6 * (scaled**2).sum()
-        assert len({(*point, n) for point, n in zip(features, labels)}) == len(set(map(tuple, features)))
+        points = list(map(tuple, features))
+        assert len(set(zip(points, labels))) == len(set(points))
 
 
 def test_owners_who_are_all_alike_share_a_segment(spark, data_of):
     data_dir = data_of(pets=[pet(id_, owner=f"Owner {id_ // 2}") for id_ in range(10)])
-    assert set(values_of(segment_repeat_owners(spark, data_dir), "owner", "segment").values()) == {0}
+    assert {row["segment"] for row in rows_of(segment_repeat_owners(spark, data_dir))} == {0}

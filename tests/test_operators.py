@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chipledger.operators import cascades
 from chipledger.operators.chains import follow_chains
-from chipledger.operators.claims import grant_in_order
+from chipledger.operators.claims import decide_in_order
 from chipledger.operators.components import connected_components
 from chipledger.operators.grouping import with_group_facts
 from chipledger.operators.inequality import dominated_pairs
@@ -85,9 +85,11 @@ def test_one_group_is_spread_over_many_tasks(spark, with_settings):
             assert largest_partition(rows.where(F.col("n") > 0)) < 5_000
 
 
-def test_exact_median(skewed):
-    found = values_of(exact_median(skewed, ["key"], "id"), "key", "median")
-    rows = sorted(rows_of(skewed), key=lambda row: str(row["key"]))
+@pytest.mark.parametrize("different_values", [2, 7, 2_000])
+def test_exact_median(skewed, different_values):
+    numbers = skewed.withColumn("id", F.col("id") % different_values)
+    found = values_of(exact_median(numbers, ["key"], "id"), "key", "median")
+    rows = sorted(rows_of(numbers), key=lambda row: str(row["key"]))
     groups = groupby(rows, key=lambda row: row["key"])
     assert found == {key: median(row["id"] for row in group) for key, group in groups}
 
@@ -124,12 +126,15 @@ CLAIMS = {
 @pytest.mark.parametrize("case", CLAIMS)
 def test_requests_are_granted_as_if_one_by_one(spark, case, rows_per_block):
     holdings = {resource: 1_000 + resource for resource in range(40)}
-    granted = grant_in_order(
+    verdicts = decide_in_order(
         frame_of(spark, "request long, resource long, release boolean", CLAIMS[case]),
         frame_of(spark, "resource long, holder long", list(holdings.items())),
         rows_per_block,
     )
-    assert values_of(granted, "request", "holder") == granted_one_by_one(CLAIMS[case], holdings)
+    expected = granted_one_by_one(CLAIMS[case], holdings)
+    assert values_of(verdicts.where("granted"), "request", "holder") == expected
+    requests = {request for request, _, _ in CLAIMS[case]}
+    assert values_of(verdicts, "request", "granted") == {r: r in expected for r in requests}
 
 
 def groups_of(labels: dict) -> set[frozenset]:
@@ -151,8 +156,10 @@ def test_connected_components(spark, rows_per_block):
 @pytest.mark.parametrize(("alphabet", "lengths"), [("ab", (9, 13)), ("abcdefgh🐾", (1, 5))])
 def test_one_edit_links_connect_what_all_pairs_connect(spark, alphabet, lengths):
     random, min_length = Random(2), lengths[0] + 1
-    texts = sorted({"".join(random.choices(alphabet, k=random.randint(*lengths))) for _ in range(600)})
-    links = one_edit_links(frame_of(spark, "id long, text string", list(enumerate(texts))), min_length)
+    sizes = [random.randint(*lengths) for _ in range(600)]
+    texts = sorted({"".join(random.choices(alphabet, k=size)) for size in sizes})
+    rows = frame_of(spark, "id long, text string", list(enumerate(texts)))
+    links = one_edit_links(rows, min_length)
     ids = range(len(texts))
     all_links = [
         (a, b)
@@ -164,9 +171,9 @@ def test_one_edit_links_connect_what_all_pairs_connect(spark, alphabet, lengths)
 
 
 def test_dominated_pairs_are_found_once_each(spark):
-    random = Random(4)
+    random, wide = Random(4), 2**40
     points = [
-        (id_ % 3, id_, random.random() < 0.5, random.randint(-9, 9), random.randint(-(2**40), 2**40))
+        (id_ % 3, id_, random.random() < 0.5, random.randint(-9, 9), random.randint(-wide, wide))
         for id_ in range(150)
     ]
     rows = frame_of(spark, "key long, id long, is_high boolean, x long, y long", points)

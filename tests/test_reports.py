@@ -47,8 +47,9 @@ def test_counts_per_site_add_up_for_any_date_and_species(spark, medium_dir):
 @pytest.mark.parametrize(("youngest", "oldest"), [(95, 105), (-1, 0), (260, 260)])
 def test_an_age_range_equals_its_band_of_dates(spark, awkward_dir, youngest, oldest):
     by_age = rows_of(ages.implanted_in_age_range(spark, awkward_dir, youngest, oldest))
+    by_date = rows_of(ages.implanted_in_date_band(spark, awkward_dir, youngest, oldest))
     assert by_age
-    assert_same_rows(rows_of(ages.implanted_in_date_band(spark, awkward_dir, youngest, oldest)), by_age)
+    assert_same_rows(by_date, by_age)
 
 
 def test_young_pets_are_left_out_before_the_ranking(spark, data_of):
@@ -61,7 +62,9 @@ def test_young_pets_are_left_out_before_the_ranking(spark, data_of):
 
 
 # The injection attempts are made up for the test.
-@pytest.mark.parametrize("name", ["x' OR '1'='1", "%", "Z_v", "'; DROP TABLE pets; --", "\\", "${a}"])
+@pytest.mark.parametrize(
+    "name", ["x' OR '1'='1", "%", "Z_v", "'; DROP TABLE pets; --", "\\", "${a}"]
+)
 def test_a_name_is_only_ever_a_value(spark, data_of, name):
     data_dir = data_of(pets=[pet(1, name="Zuv"), pet(2, name=name)])
     assert values_of(pets.find_pets_by_name(spark, data_dir, name), "id", "asked") == {2: name}
@@ -75,7 +78,7 @@ def test_each_lookup_gets_its_own_rows(spark, data_of):
 
 
 def test_shallow_and_deep_pages_cover_the_listing_once(spark, as_on_a_cluster, medium_dir):
-    pages = [listings.implant_listing_page(spark, medium_dir, skip, 7_000) for skip in (0, 7_000, 14_000)]
+    pages = [listings.implant_listing_page(spark, medium_dir, n * 7_000, 7_000) for n in range(3)]
     lines = [row for page in pages for row in rows_of(page)]
     assert [row["line_no"] for row in lines] == list(range(1, len(lines) + 1))
     assert len({row["pet_id"] for row in lines}) == pets.pets_with_chip(spark, medium_dir).count()
@@ -84,13 +87,13 @@ def test_shallow_and_deep_pages_cover_the_listing_once(spark, as_on_a_cluster, m
 
 
 def test_an_owners_pages_make_up_the_whole_list(spark, awkward_dir):
-    pages = sorted(rows_of(owners.owner_pet_pages(spark, awkward_dir, 7)), key=lambda row: row["page"])
+    pages = rows_of(owners.owner_pet_pages(spark, awkward_dir, 7).orderBy("page"))
     whole = values_of(owners.owners_with_several_pets(spark, awkward_dir), "owner", "pet_names")
     for owner, names in whole.items():
         assert ", ".join(page["pet_names"] for page in pages if page["owner"] == owner) == names
 
 
-def test_publishing_replaces_the_views_with_those_of_the_same_named_jobs(spark, small_dir, empty_dir):
+def test_republished_views_equal_the_jobs_of_the_same_name(spark, small_dir, empty_dir):
     publish_views(spark, empty_dir)
     for name, size in values_of(publish_views(spark, small_dir), "view_name", "row_count").items():
         published = rows_of(spark.sql(f"SELECT * FROM {name}"))

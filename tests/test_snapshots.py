@@ -5,9 +5,10 @@ from types import SimpleNamespace
 import pytest
 
 from chipledger.schema import BIGINT
+from chipledger.sources.manifests import ConcurrentChange
 from chipledger.sources.scratch import shared_folder
-from chipledger.sources.snapshots import ConcurrentChange, Snapshot
-from chipledger.sources.tables import SchemaMismatch, Table, columns
+from chipledger.sources.snapshots import Snapshot
+from chipledger.sources.tables import SchemaMismatch, Table, columns, read_tables
 from tests.support import rows_of
 
 LEFT, RIGHT = (Table(name, columns(id=BIGINT)) for name in ("left", "right"))
@@ -55,16 +56,21 @@ def test_rows_must_have_the_declared_columns(spark, target, column):
         Snapshot.open(spark, target).commit({LEFT: spark.range(1).selectExpr(column)})
 
 
-def test_published_tables_can_be_queried_by_name(spark, target):
-    state = Snapshot.open(spark, target).create(LEFT)
-    namespace = state.publish(LEFT)
-    assert ids(spark.table(f"{namespace}.left")) == []
-    state.commit(append={LEFT: spark.range(2)}).commit(append={LEFT: spark.range(1)}).publish(LEFT)
-    assert ids(spark.table(f"{namespace}.left")) == [0, 0, 1]
+def test_published_tables_follow_later_commits(spark, target):
+    state = Snapshot.open(spark, target).create(LEFT).publish(LEFT, namespace="following")
+    assert ids(spark.table("following.left")) == []
+    state.commit(append={LEFT: spark.range(2)}).commit(append={LEFT: spark.range(1)})
+    assert ids(spark.table("following.left")) == [0, 0, 1]
+
+
+def test_a_registry_can_be_read_like_a_data_folder(spark, target):
+    Snapshot.open(spark, target).commit({LEFT: spark.range(2)}).commit({LEFT: spark.range(3)})
+    spark.range(1).write.parquet(f"{target}/right.parquet")
+    assert [ids(rows) for rows in read_tables(spark, target, LEFT, RIGHT)] == [[0, 1, 2], [0]]
 
 
 def test_a_namespace_of_another_folder_is_refused(spark, target):
-    namespace = Snapshot.open(spark, target).create(LEFT).publish(LEFT)
+    namespace = Snapshot.open(spark, target).create(LEFT).publish(LEFT).manifest.namespace
     with pytest.raises(ValueError, match="belongs to"):
         Snapshot.open(spark, f"{target}-2").create(LEFT).publish(LEFT, namespace=namespace)
 

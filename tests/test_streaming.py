@@ -48,11 +48,11 @@ def test_shuffled_increments_with_stops(spark, data_of, target, stopped_before,
 
 def test_a_late_failure_joins_two_bursts(spark, data_of, target):
     def failures(*seconds):
-        return [attempt(round(s * 10), s, error_code=1213, call_id=1) for s in seconds]
+        return [attempt(int(s * 10), s, error_code=1213, call_id=1) for s in seconds]
 
     def sizes():
-        found = rows_of(bursts.stream_contention_bursts(spark, data_dir, target))
-        return [(row["failures"], row["calls"]) for row in sorted(found, key=lambda r: r["first_at"])]
+        found = bursts.stream_contention_bursts(spark, data_dir, target).orderBy("first_at")
+        return [(row["failures"], row["calls"]) for row in rows_of(found)]
 
     data_dir = data_of(tag_attempts=failures(0, 60, 180, 240.1))
     assert sizes() == [(2, 1), (1, 1), (1, 1)]
@@ -71,14 +71,18 @@ def test_late_changes_neither_overwrite_nor_revive(spark, data_of, target):
 
 
 def test_invalid_offers_are_quarantined_once(spark, data_of, target):
-    offers = [offered_chip(1, 1, "chip-old-1"), offered_chip(2, 1, None, deleted=3), offered_chip(3, 1, "A")]
+    offers = [
+        offered_chip(1, 1, "chip-old-1"),
+        offered_chip(2, 1, None, deleted=3),
+        offered_chip(3, 1, "A"),
+    ]
     data_dir = data_of(chips=[chip(1)], chip_intake=offers)
     add_rows(data_dir, "chip_intake", offers)
     new = chips.stream_chip_intake(spark, data_dir, target, files_per_increment=1)
     assert values_of(new, "code", "offers") == {"A": 1}
     invalid = stored(spark, target, chips.INVALID_OFFERS)
-    rules = sorted((row["row_id"], [breach["rule"] for breach in row["breaches"]]) for row in invalid)
-    assert rules == [(1, ["unique"]), (2, ["not_null", "flag"])]
+    rules = [(row["row_id"], [breach["rule"] for breach in row["breaches"]]) for row in invalid]
+    assert sorted(rules) == [(1, ["unique"]), (2, ["not_null", "flag"])]
 
 
 def test_many_increments_are_compacted(spark, data_of, target):
