@@ -30,22 +30,30 @@ def row_counts(frames: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     return labelled({key: rows.agg(row_count) for key, rows in frames.items()}, label)
 
 
-def count_by_text(
-    rows: DataFrame, texts: Sequence[str], name: str, keys: Sequence[str] = ()
+def sum_by_text(
+    rows: DataFrame, texts: Sequence[str], amount: str, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Count rows per `keys` and `plain_<text>`; each of `texts` shows its smallest spelling.
+    """Sum `amount` per `keys` and `plain_<text>`; each of `texts` shows its smallest spelling.
 
-    Meant for text with few spellings, such as sites and species: they are counted as they
-    stand, and only those counts are brought to plain form and merged.
+    Meant for text with few spellings, such as sites and species: they are summed as they stand,
+    and only those sums are brought to plain form and merged.
     """
+    total = F.sum(amount).alias(amount)
     return (
         rows.groupBy(*keys, *texts)
-        .count()
+        .agg(total)
         .groupBy(*keys, *(plain(text).alias(f"plain_{text}") for text in texts))
-        .agg(*(F.min(text).alias(text) for text in texts), F.sum("count").alias(name))
+        .agg(*(F.min(text).alias(text) for text in texts), total)
     )
 
 
+def count_by_text(
+    rows: DataFrame, texts: Sequence[str], name: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Like `sum_by_text`, with the number of rows in the column `name`."""
+    return sum_by_text(rows.withColumn(name, F.lit(1)), texts, name, keys)
+
+
 def with_group_facts(
     rows: DataFrame,
     keys: Sequence[str],

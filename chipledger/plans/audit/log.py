@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from chipledger.functions.dates import whole_seconds
 from chipledger.operators.ordering import with_new_ids
-from chipledger.schema import AUDIT_LOG, BIGINT, INT, TAG_ATTEMPTS
+from chipledger.schema import AUDIT_LOG, INT, TAG_ATTEMPTS
 from chipledger.sources.snapshots import Snapshot
-from chipledger.sources.tables import Table, columns, read_table, read_verified
+from chipledger.sources.tables import Table, ledger, read_table, read_verified
 
 # The two errors that a call retries, and the number of attempts after which it gives up.
 DEADLOCK = 1213
@@ -21,7 +21,7 @@ CHIP_PREFIX = "chip="
 _COMMIT_DETAIL = "commit"
 _ERROR_DETAILS = {DEADLOCK: "deadlock", LOCK_TIMEOUT: "lock_wait_timeout"}
 
-LOGGED_ATTEMPTS = Table("logged_attempts", columns(attempt_id=BIGINT))
+LOGGED_ATTEMPTS = ledger("logged_attempts", "attempt_id")
 
 
 def is_lock_error(error_code: Column) -> Column:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from chipledger.operators.grouping import first_per_group, with_group_facts
 from chipledger.plans.audit.log import log_additions
-from chipledger.schema import AUDIT_LOG, BIGINT, CHIPS, NOTES_LENGTH, TAG_ATTEMPTS
+from chipledger.schema import AUDIT_LOG, CHIPS, NOTES_LENGTH, TAG_ATTEMPTS
 from chipledger.sources.snapshots import Snapshot
-from chipledger.sources.tables import Table, columns, read_verified
+from chipledger.sources.tables import ledger, read_verified
 
-APPLIED_ATTEMPTS = Table("applied_attempts", columns(attempt_id=BIGINT))
+APPLIED_ATTEMPTS = ledger("applied_attempts", "attempt_id")
 
 # The shortest tag has an empty label, which limits how many tags any notes can hold.
 _MOST_TAGS = NOTES_LENGTH // len("[ T1] ")

@@ -10,12 +10,12 @@ from chipledger.plans.changes.feed import DELETE_CHIP, DELETE_SPECIES, REKEY_CHI
 from chipledger.schema import BIGINT, BREEDS, CHIPS, PETS, REGISTRY_CHANGES, SPECIES, STRING
 from chipledger.sources.scratch import stage
 from chipledger.sources.snapshots import Snapshot
-from chipledger.sources.tables import Table, columns, read_verified
+from chipledger.sources.tables import Table, columns, ledger, read_verified
 
 REKEY_REQUESTS = Table(
     "rekey_requests", columns(change_id=BIGINT, old_id=BIGINT, new_id=BIGINT, refused_for=STRING)
 )
-_SEEN_REKEYS = Table("seen_rekeys", columns(change_id=BIGINT))
+_SEEN_REKEYS = ledger("seen_rekeys", "change_id")
 _REKEYED_CHIPS = CHIPS.extended(was=BIGINT)
 _RELINKED_PETS = PETS.extended(was=BIGINT)
 

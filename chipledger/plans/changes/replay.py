@@ -16,12 +16,12 @@ from chipledger.operators.claims import decide_in_order
 from chipledger.operators.grouping import with_group_facts
 from chipledger.operators.ordering import SortedGroups
 from chipledger.plans.changes import feed
-from chipledger.schema import BIGINT, CHIPS, PETS, REGISTRY_CHANGES
+from chipledger.schema import CHIPS, PETS, REGISTRY_CHANGES
 from chipledger.sources.scratch import stage
 from chipledger.sources.snapshots import Snapshot
-from chipledger.sources.tables import Table, columns, read_verified
+from chipledger.sources.tables import ledger, read_verified
 
-REPLAYED_CHANGES = Table("replayed_changes", columns(change_id=BIGINT))
+REPLAYED_CHANGES = ledger("replayed_changes", "change_id")
 
 
 def id_handovers(chips: DataFrame, changes: DataFrame) -> DataFrame:
@@ -41,9 +41,11 @@ def id_handovers(chips: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _addressed_to_stored_ids(updates: DataFrame, handovers: DataFrame) -> DataFrame:
-    """Replace each update's `chip_id` with the stored id of the chip that holds it just then."""
-    handed_over = handovers.select("chip_id")
+def _to_stored_ids(updates: DataFrame, handovers: DataFrame, handed_over: DataFrame) -> DataFrame:
+    """Replace each update's `chip_id` with the stored id of the chip that holds it just then.
+
+    Only updates of the ids in `handed_over`, which lists each `chip_id` once, need sorting.
+    """
     occupant = F.struct(F.when(F.col("arrives"), F.col("chip")).alias("chip"))
     affected = updates.join(handed_over, "chip_id", "left_semi").distinct()
     events = affected.unionByName(
@@ -87,7 +89,8 @@ def replay(
     updates = chip_update.accepted(feed.with_stamps(changes)).select(
         "chip_id", "change_id", "op", "new_text", "new_date", "stamp"
     )
-    chips = chip_update.apply(chips, _addressed_to_stored_ids(updates, handovers))
+    handed_over = destinations.selectExpr("old_id AS chip_id")
+    chips = chip_update.apply(chips, _to_stored_ids(updates, handovers, handed_over))
     pets = feed.pet_update(as_of).apply(pets, changes)
     return (
         CHIPS.conform(redirected(chips, "id", destinations).where(F.col("id").isNotNull())),

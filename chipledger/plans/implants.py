@@ -21,7 +21,8 @@ def join_implants(pets: DataFrame, chips: DataFrame) -> DataFrame:
     """One row per pet whose `chip_id` is a chip's id.
 
     Both tables grow, so the join has no hint. Filters and column choices made on the result are
-    pushed below it, and Spark picks the strategy from what is left of each side.
+    pushed below it, and Spark picks the strategy from what is left of each side. Should many
+    pets claim one chip, adaptive execution splits their partition.
     """
     return (
         pets.withColumnsRenamed({"id": "pet_id", "name": "pet_name"})
@@ -30,6 +31,16 @@ def join_implants(pets: DataFrame, chips: DataFrame) -> DataFrame:
     )
 
 
+def implants_per_chip(pets: DataFrame, chips: DataFrame) -> DataFrame:
+    """The chips that pets link to, each with its number of `implants`; for jobs that only count.
+
+    Such a job would shuffle nothing of a pet but its link. Equal links compress so well that
+    adaptive execution, which goes by bytes, overlooks them, so they are counted beforehand.
+    """
+    links = pets.groupBy(F.col("chip_id").alias("id")).agg(F.count("*").alias("implants"))
+    return chips.join(links, "id")
+
+
 def all_implants(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every pet that has a chip, together with that chip."""
     return join_implants(*read_tables(spark, data_dir, PETS, CHIPS))

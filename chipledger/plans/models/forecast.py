@@ -13,10 +13,10 @@ from chipledger.defaults import AS_OF
 from chipledger.functions.dates import month_starts, today
 from chipledger.functions.numbers import clamped
 from chipledger.functions.text import plain
-from chipledger.operators.grouping import count_by_text
-from chipledger.plans.implants import all_implants
-from chipledger.schema import SITES
-from chipledger.sources.tables import read_table
+from chipledger.operators.grouping import sum_by_text
+from chipledger.plans.implants import implants_per_chip
+from chipledger.schema import CHIPS, PETS, SITES
+from chipledger.sources.tables import read_tables
 
 # A trend is held to about 5% a month either way, so that a short history cannot run away.
 _STEEPEST_GROWTH = 0.05
@@ -25,7 +25,7 @@ _STEEPEST_GROWTH = 0.05
 def monthly_series(implants: DataFrame, sites: DataFrame, first: Column, last: Column) -> DataFrame:
     """The `implants` of each `site_id` in every month from `first` to `last`, zeros included."""
     dated = implants.withColumn("month_start", F.trunc("implanted_on", "month"))
-    counts = count_by_text(dated, ["site"], "implants", ["month_start"])
+    counts = sum_by_text(dated, ["site"], "implants", ["month_start"])
     calendar = sites.select(
         F.col("id").alias("site_id"),
         plain("name").alias("plain_site"),
@@ -87,12 +87,9 @@ def forecast_monthly_implants(
     itself is left out, as all open reservations are dated in it.
     """
     learn_before = learn_before.replace(day=1)
-    series = monthly_series(
-        all_implants(spark, data_dir),
-        read_table(spark, data_dir, SITES),
-        F.lit(learn_from),
-        F.add_months(F.lit(learn_before), months - 1),
-    )
+    pets, chips, sites = read_tables(spark, data_dir, PETS, CHIPS, SITES)
+    last_month = F.add_months(F.lit(learn_before), months - 1)
+    series = monthly_series(implants_per_chip(pets, chips), sites, F.lit(learn_from), last_month)
     actual = F.when(F.col("month_start") < F.trunc(today(as_of), "month"), F.col("implants"))
     return (
         project(series, learn_before)

@@ -1,6 +1,7 @@
 """How many animals of a species got a chip lately: in all, per site and per month.
 
-The periods have no upper bound, so a chip dated in the future counts.
+The periods have no upper bound, so a chip dated in the future counts. The functions on DataFrames
+take rows with `implanted_on`, `site` and the number of `implants` that each row stands for.
 """
 
 from datetime import date
@@ -11,46 +12,55 @@ from pyspark.sql import functions as F
 from chipledger.defaults import AS_OF, BREZAL, CATS, DOGS
 from chipledger.functions.dates import months_before
 from chipledger.functions.text import matches
-from chipledger.operators.grouping import count_by_text
-from chipledger.plans.implants import all_implants
+from chipledger.operators.grouping import sum_by_text
+from chipledger.plans.implants import implants_per_chip
+from chipledger.schema import CHIPS, PETS
+from chipledger.sources.tables import read_tables
 
 
-def recent_of_species(implants: DataFrame, as_of: date, species: str, months: int) -> DataFrame:
-    """The implants of one species that are dated `months` months back or later."""
-    recent = F.col("implanted_on") >= months_before(as_of, months)
-    return implants.where(recent & matches("species", species))
+def of_last_months(implants: DataFrame, as_of: date, months: int) -> DataFrame:
+    """The implants that are dated `months` months back or later."""
+    return implants.where(F.col("implanted_on") >= months_before(as_of, months))
 
 
 def count_all(implants: DataFrame) -> DataFrame:
     """A single row with the number of `implants`, which may be 0."""
-    return implants.agg(F.count("*").alias("implants"))
+    return implants.agg(F.coalesce(F.sum("implants"), F.lit(0)).alias("implants"))
 
 
 def count_per_site(implants: DataFrame) -> DataFrame:
     """The number of `implants` per `site`, largest first."""
-    counts = count_by_text(implants, ["site"], "implants").drop("plain_site")
+    counts = sum_by_text(implants, ["site"], "implants").drop("plain_site")
     return counts.orderBy(F.desc("implants"), "site")
 
 
 def count_per_month_and_site(implants: DataFrame) -> DataFrame:
     """The number of `implants` per `year`, `month` and `site`, newest and then largest first."""
     dated = implants.withColumns({"year": F.year("implanted_on"), "month": F.month("implanted_on")})
-    counts = count_by_text(dated, ["site"], "implants", ["year", "month"]).drop("plain_site")
+    counts = sum_by_text(dated, ["site"], "implants", ["year", "month"]).drop("plain_site")
     return counts.orderBy(F.desc("year"), F.desc("month"), F.desc("implants"), "site")
 
 
+def _recent_of_species(
+    spark: SparkSession, data_dir: str, as_of: date, species: str, months: int
+) -> DataFrame:
+    pets, chips = read_tables(spark, data_dir, PETS, CHIPS)
+    implants = implants_per_chip(pets.where(matches("species", species)), chips)
+    return of_last_months(implants, as_of, months)
+
+
 def species_count(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, species: str = DOGS, months: int = 12
 ) -> DataFrame:
     """Count the animals of one species that got a chip in the last year."""
-    return count_all(recent_of_species(all_implants(spark, data_dir), as_of, species, months))
+    return count_all(_recent_of_species(spark, data_dir, as_of, species, months))
 
 
 def species_count_by_site(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, species: str = DOGS, months: int = 12
 ) -> DataFrame:
     """Count one species' implants of the last year at each site, a null site included."""
-    return count_per_site(recent_of_species(all_implants(spark, data_dir), as_of, species, months))
+    return count_per_site(_recent_of_species(spark, data_dir, as_of, species, months))
 
 
 def monthly_count_at_site(
@@ -62,13 +72,12 @@ def monthly_count_at_site(
     months: int = 12,
 ) -> DataFrame:
     """Count one species' implants at one site in each month of the last year."""
-    at_site = all_implants(spark, data_dir).where(matches("site", site))
-    return count_per_month_and_site(recent_of_species(at_site, as_of, species, months))
+    implants = _recent_of_species(spark, data_dir, as_of, species, months)
+    return count_per_month_and_site(implants.where(matches("site", site)))
 
 
 def monthly_count_by_site(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, species: str = CATS, months: int = 6
 ) -> DataFrame:
     """Count one species' implants per month and site over the last six months."""
-    implants = all_implants(spark, data_dir)
-    return count_per_month_and_site(recent_of_species(implants, as_of, species, months))
+    return count_per_month_and_site(_recent_of_species(spark, data_dir, as_of, species, months))

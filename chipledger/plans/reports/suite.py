@@ -26,9 +26,13 @@ def standard_reports(pets: DataFrame, chips: DataFrame, as_of: date) -> dict[str
             "pet_name", "species", "breed", "born_on", "implanted_on", "site"
         )
     )
-    dogs_of_year = counts.recent_of_species(implants, as_of, DOGS, 12)
-    cats_of_year = counts.recent_of_species(implants, as_of, CATS, 12)
-    cats_of_half_year = counts.recent_of_species(implants, as_of, CATS, 6)
+    dogs, cats = (
+        implants.where(matches("species", species)).withColumn("implants", F.lit(1))
+        for species in (DOGS, CATS)
+    )
+    dogs_of_year = counts.of_last_months(dogs, as_of, 12)
+    cats_of_year = counts.of_last_months(cats, as_of, 12)
+    cats_of_half_year = counts.of_last_months(cats, as_of, 6)
     return {
         "species_count": counts.count_all(dogs_of_year),
         "species_count_by_site": counts.count_per_site(dogs_of_year),

@@ -118,7 +118,8 @@ class Snapshot:
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{self.root}/{table.name}/v{self.version + 1}-{uuid4().hex[:12]}"
-        table.conform(rows).write.parquet(folder, partitionBy=list(table.partition_by) or None)
+        rows = table.conform(rows).distinct() if table.is_set else table.conform(rows)
+        rows.write.parquet(folder, partitionBy=list(table.partition_by) or None)
         return folder
 
     def _next_version(self, folders: dict[str, list[str]], **changes: Any) -> Snapshot:

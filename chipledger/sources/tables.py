@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, StructField, StructType
 
 from chipledger.operators.rules import Rule
 from chipledger.sources import manifests
@@ -32,7 +32,10 @@ class Link(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name and typed columns, and what its rows have to satisfy."""
+    """A table's name and typed columns, what its rows have to satisfy, and how it is written.
+
+    `unique` names a column whose values must differ. Repeated rows of a set are written once.
+    """
 
     name: str
     schema: StructType
@@ -41,6 +44,7 @@ class Table:
     unique: str | None = None
     link: Link | None = None
     partition_by: tuple[str, ...] = ()
+    is_set: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -82,6 +86,11 @@ class Table:
         return spark.read.schema(self.schema).parquet(*paths) if paths else self.empty(spark)
 
 
+def ledger(name: str, key: str) -> Table:
+    """A table of the keys of the feed rows that a job has dealt with, for a rerun to skip."""
+    return Table(name, columns(**{key: LongType()}), is_set=True)
+
+
 def locate(spark: SparkSession, data_dir: str, *tables: Table) -> list[list[str]]:
     """The paths of each table: `NAME.parquet`, a file or a folder, unless a manifest lists it."""
     listed = manifests.load(spark, data_dir).folders

@@ -23,7 +23,7 @@ from chipledger.schema import (
 )
 from chipledger.sources.scratch import pin, stage
 from chipledger.sources.snapshots import Snapshot
-from chipledger.sources.tables import Table, columns, read_stream, read_table
+from chipledger.sources.tables import Table, columns, ledger, read_stream, read_table
 from chipledger.streaming.increments import KeyedTable, keep_current
 
 _OFFER = StructType([CHIP_INTAKE.schema[name] for name in ("row_id", *CHIPS.value_columns)])
@@ -33,7 +33,7 @@ NEW_CHIPS = KeyedTable(
     keys=["plain_code"],
 )
 INVALID_OFFERS = Table("new_chips_quarantine", CHIP_INTAKE.schema).extended(breaches=BREACHES)
-_SEEN_OFFERS = Table("new_chips_seen_rows", columns(row_id=BIGINT))
+_SEEN_OFFERS = ledger("new_chips_seen_rows", "row_id")
 
 # Beside each value is the change that set it, so that an older one arriving late cannot win.
 _SET_BY = {a.column: f"{a.column}_set_by" for a in feed.CHIP_ASSIGNMENTS}

@@ -7,7 +7,7 @@ from chipledger.functions.dates import micros_between
 from chipledger.plans.audit import log
 from chipledger.schema import AUDIT_LOG, BIGINT, INT, TAG_ATTEMPTS, TIMESTAMP
 from chipledger.sources.snapshots import Snapshot
-from chipledger.sources.tables import Table, columns, read_stream
+from chipledger.sources.tables import Table, columns, ledger, read_stream
 from chipledger.streaming.increments import KeyedTable, keep_current
 
 LOCK_WINDOWS = KeyedTable(
@@ -36,7 +36,7 @@ CALLS = KeyedTable(
     ),
     keys=["call_id"],
 )
-_SEEN_ATTEMPTS = Table("calls_seen_attempts", columns(attempt_id=BIGINT))
+_SEEN_ATTEMPTS = ledger("calls_seen_attempts", "attempt_id")
 
 
 def stream_lock_error_windows(
