@@ -15,7 +15,12 @@ _EPOCH = datetime(1970, 1, 1)
 
 def today(as_of: date | None = None) -> Column:
     """The given day as a literal, or the session's current date without one."""
-    return F.current_date() if as_of is None else F.lit(as_of)
+    return F.expr(today_sql(as_of))
+
+
+def today_sql(as_of: date | None) -> str:
+    """SQL for `today`."""
+    return "current_date()" if as_of is None else f"DATE '{as_of.isoformat()}'"
 
 
 def days_before(as_of: date | None, days: int) -> Column:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # 2**14 registers take 8 KB and give a standard error of about 0.8%.
 _LOG_REGISTERS = 14
+# One task merges the sketches of all others, so a whole table is read in at most this many.
+MOST_SKETCHING_TASKS = 10_000
 
 
 def fingerprint(column: str) -> Column:

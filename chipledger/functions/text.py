@@ -77,8 +77,3 @@ def spelled_as(column: str, choices: tuple[str, ...]) -> Column:
 def initial(column: str) -> Column:
     """The first character as a capital without its accent; empty if the text starts blank."""
     return F.upper(F.expr(plain_sql(f"left(`{column}`, 1)")))
-
-
-def masked(column: str, keep: int) -> Column:
-    """The first `keep` characters and four stars, so that the length stays hidden too."""
-    return F.concat(F.substring(column, 1, keep), F.lit("****"))

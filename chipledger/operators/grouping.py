@@ -1,4 +1,4 @@
-"""Per-group counts, facts, rankings and lists that never gather a whole group in one task."""
+"""Per-group counts, facts and rankings that never gather a whole group in one task."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
@@ -10,8 +10,6 @@ from chipledger.functions.text import plain
 
 # One salt per bit of a bigint, so that a group can note the salts it uses in a single number.
 _SALTS = 64
-# A piece of a list covers 2**16 consecutive ids, and so at most that many rows.
-_PIECE_BITS = 16
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -98,46 +96,3 @@ def first_per_group(
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
-
-
-def list_pieces(
-    rows: DataFrame, text: str, row_id: str, lists: Mapping[str, str], separator: str
-) -> DataFrame:
-    """Join values in `row_id` order, per plain form of `text` and bounded range of ids.
-
-    `lists` maps each result column to the column that it lists. A piece also has `plain_form`,
-    `text` in its smallest spelling, `first_id` and the number of `entries`.
-    """
-    entry = F.struct(row_id, *lists.values())
-    return (
-        rows.groupBy(plain(text).alias("plain_form"), F.shiftright(row_id, _PIECE_BITS))
-        .agg(F.min(text).alias(text), F.sort_array(F.collect_list(entry)).alias("_entries"))
-        .select(
-            "plain_form",
-            text,
-            F.col("_entries")[0][row_id].alias("first_id"),
-            F.size("_entries").cast("bigint").alias("entries"),
-            *(F.array_join(f"_entries.{src}", separator).alias(out) for out, src in lists.items()),
-        )
-    )
-
-
-def join_pieces(pieces: DataFrame, text: str, lists: Sequence[str], separator: str) -> DataFrame:
-    """Put the `list_pieces` of each group end to end.
-
-    The sorting and joining of rows is already done, in parallel. A task here holds no more than
-    the text of the result row that it makes.
-    """
-    return (
-        pieces.groupBy("plain_form")
-        .agg(
-            F.min(text).alias(text),
-            F.sum("entries").alias("entries"),
-            F.sort_array(F.collect_list(F.struct("first_id", *lists))).alias("_pieces"),
-        )
-        .select(
-            text,
-            "entries",
-            *(F.array_join(f"_pieces.{name}", separator).alias(name) for name in lists),
-        )
-    )

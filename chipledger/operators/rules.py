@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chipledger.functions.dates import today_sql
 from chipledger.functions.text import plain_sql, plain_value
 
 
@@ -25,8 +26,7 @@ class Rule:
 
     def broken_sql(self, as_of: date | None) -> str:
         """The condition for a given day, or for the session's current date without one."""
-        today = f"DATE '{as_of.isoformat()}'" if as_of else "current_date()"
-        return f"({self.fails.format(value=f'`{self.column}`', today=today)})"
+        return f"({self.fails.format(value=f'`{self.column}`', today=today_sql(as_of))})"
 
     def breach_sql(self) -> str:
         """How a violation is recorded: the `rule`, `column_name` and `bad_value` as text."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chipledger.functions.sketches import MOST_SKETCHING_TASKS
 from chipledger.functions.text import plain
 from chipledger.plans.implants import all_implants, gap_days
 from chipledger.schema import PETS
@@ -40,7 +41,8 @@ def popular_names(pets: DataFrame) -> DataFrame:
         "approx_top_k", plain("name"), F.lit(most_that_can_pass), F.lit(_TRACKED_NAMES)
     )
     return (
-        pets.agg(leaders.alias("leaders"), F.count("*").alias("pets"))
+        pets.coalesce(MOST_SKETCHING_TASKS)
+        .agg(leaders.alias("leaders"), F.count("*").alias("pets"))
         .select(F.inline("leaders"), "pets")
         .where(F.col("count") >= F.col("pets") * _POPULAR_SHARE)
         .select(F.col("item").alias("plain_name"), F.col("count").alias("pets_estimate"))

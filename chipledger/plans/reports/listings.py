@@ -14,7 +14,7 @@ from chipledger.sources.tables import read_table
 
 # Up to this line a page is the tail of a top-k, for which every task keeps that many rows.
 # Deeper pages number the whole listing in a distributed sort instead.
-_TOP_K_LINES = 10_000
+_TOP_K_LINES = 2_000
 
 
 def dated_lately(chips: DataFrame, as_of: date, days: int = 10) -> DataFrame:

@@ -5,7 +5,12 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chipledger.functions.sketches import distinct_estimate, distinct_sketch, fingerprint
+from chipledger.functions.sketches import (
+    MOST_SKETCHING_TASKS,
+    distinct_estimate,
+    distinct_sketch,
+    fingerprint,
+)
 from chipledger.functions.text import plain
 from chipledger.operators.grouping import labelled, union_all
 from chipledger.schema import CHIPS, PETS, REGISTRY_CHANGES
@@ -73,7 +78,7 @@ def estimated_profile(rows: DataFrame) -> DataFrame:
         "filled": F.count,
         "distinct_estimate": lambda column: distinct_estimate(distinct_sketch(column)),
     }
-    return row_per_column(hashed, measures).selectExpr(
+    return row_per_column(hashed.coalesce(MOST_SKETCHING_TASKS), measures).selectExpr(
         "column_name", "row_count", "row_count - filled AS null_count", "distinct_estimate"
     )
 

@@ -10,7 +10,7 @@ from chipledger.functions.dates import today
 from chipledger.functions.text import plain
 from chipledger.operators.grouping import union_all, with_group_facts
 from chipledger.plans.implants import all_implants, gap_days, is_reserved
-from chipledger.plans.views.breeds import pair_breeds
+from chipledger.plans.views.breeds import PAIRED_BREEDS
 from chipledger.schema import BREEDS, CHIPS, PETS, SITES, SPECIES
 from chipledger.sources.scratch import pin, stage
 from chipledger.sources.tables import read_table, read_tables
@@ -31,7 +31,7 @@ def mismatches(
     """The sites, species, and breeds of known species that match no catalog name."""
     known_sites = sites.select(plain("name").alias("plain_site"))
     known_species = species.select(plain("name").alias("plain_species"))
-    known_breeds = pair_breeds(breeds, species).select(
+    known_breeds = PAIRED_BREEDS.over(breeds, species).select(
         plain("species").alias("plain_species"), plain("breed").alias("plain_breed")
     )
     animals = _spellings(pets, "species", "breed")

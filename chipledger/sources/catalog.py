@@ -1,10 +1,10 @@
-"""Names in Spark's catalog, so that stored tables and views can be queried with SQL."""
+"""Names in Spark's catalog, so that stored tables can be queried with SQL."""
 
 import hashlib
 from collections.abc import Sequence
 from os.path import commonprefix
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from chipledger.sources import files
@@ -62,9 +62,3 @@ def take_over_name(spark: SparkSession, table: str, name: str) -> None:
             raise ValueError(f"{name} is not an external table; dropping it could delete data")
         spark.sql("DROP TABLE IDENTIFIER(:name)", args=names)
     spark.sql("ALTER TABLE IDENTIFIER(:table) RENAME TO IDENTIFIER(:name)", args=names)
-
-
-def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Publish a query as a session view, replacing one of that name, and read it back."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)

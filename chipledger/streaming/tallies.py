@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from chipledger.defaults import AS_OF
 from chipledger.functions.text import plain
+from chipledger.operators.grouping import first_per_group
 from chipledger.plans.implants import is_reserved, join_implants
-from chipledger.plans.views.details import first_of_each_day, performed
 from chipledger.schema import BIGINT, CHIPS, DATE, INT, PETS, STRING
 from chipledger.sources.snapshots import Snapshot
 from chipledger.sources.tables import Table, columns, read_stream, read_table
@@ -83,8 +83,10 @@ def stream_first_five_per_day(
     def rerank(state: Snapshot, chips: DataFrame) -> dict[Table, DataFrame]:
         leaders = DAILY_FIRSTS.read(state).drop("day_rank")
         implants = join_implants(read_table(state.spark, data_dir, PETS), chips)
-        challengers = performed(implants, as_of).select(leaders.columns)
-        return DAILY_FIRSTS.upsert(state, first_of_each_day(leaders.unionByName(challengers), 5))
+        performed = implants.where((F.col("implanted_on") <= as_of) & ~is_reserved(as_of))
+        field = leaders.union(performed.select(leaders.columns))
+        ranked = first_per_group(field, ["implanted_on"], ["chip_id", "pet_id"], 5, "day_rank")
+        return DAILY_FIRSTS.upsert(state, ranked)
 
     chips = read_stream(spark, data_dir, CHIPS, files_per_increment)
     return keep_current(Snapshot.open(spark, target), DAILY_FIRSTS, chips, rerank)

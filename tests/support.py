@@ -111,11 +111,14 @@ def query(data_dir: str, sql: str) -> pa.Table:
 
 def load_implants(data_dir: str) -> list[dict]:
     """Pets joined to their chips, with the `gap` in days, worked out without Spark."""
-    sql = """
-        SELECT p.id AS pet_id, species, breed, owner, site, implanted_on,
-               implanted_on - born_on AS gap
-        FROM pets p JOIN chips c ON c.id = p.chip_id"""
-    return query(data_dir, sql).to_pylist()
+    chips = {chip["id"]: chip for chip in load_rows(data_dir, "chips")}
+    implants = []
+    for pet in load_rows(data_dir, "pets"):
+        if chip := chips.get(pet["chip_id"]):
+            dated = chip["implanted_on"] and pet["born_on"]
+            gap = (chip["implanted_on"] - pet["born_on"]).days if dated else None
+            implants.append(chip | pet | {"pet_id": pet["id"], "gap": gap})
+    return implants
 
 
 def assert_matches_sql(result: DataFrame, job: Job, data_dir: str) -> int:

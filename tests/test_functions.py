@@ -54,11 +54,6 @@ def test_initial(spark, name, expected):
     assert evaluate(spark, text.initial("given"), name) == expected
 
 
-@pytest.mark.parametrize(("code", "expected"), [("AB", "AB****"), ("🐾 cdefg", "🐾 cde****")])
-def test_masking_hides_the_length(spark, code, expected):
-    assert evaluate(spark, text.masked("given", 5), code) == expected
-
-
 def test_months_back_are_held_to_the_end_of_the_month(spark):
     assert evaluate(spark, dates.months_before(date(2024, 8, 31), 6)) == date(2024, 2, 29)
 

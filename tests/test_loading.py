@@ -79,9 +79,10 @@ def test_a_standard_registry_has_the_figures_that_its_formulas_imply(spark, data
     implants = join_implants(state.read(PETS), state.read(CHIPS))
     at_100_days = rows_of(implanted_between(implants, 100, 100))
     assert Counter(row["site"] for row in at_100_days) == {"site4": 985, "site2": 27}
-    assert implants.count() == spark.table("pets_redacted").count() == 200_000
-    assert spark.table("recent_top_per_day").count() == 30
-    assert spark.table("owners_with_several_pets").count() == 0
+    namespace = state.manifest.namespace
+    assert implants.count() == spark.table(f"{namespace}.pets_redacted").count() == 200_000
+    assert spark.table(f"{namespace}.recent_top_per_day").count() == 30
+    assert spark.table(f"{namespace}.owners_with_several_pets").count() == 0
 
 
 def test_codes_widen_past_six_digits(spark, data_of):

@@ -20,7 +20,6 @@ from tests.support import (
     load_rows,
     once_each,
     plain_form,
-    query,
     rows_of,
     values_of,
 )
@@ -121,14 +120,26 @@ def test_a_risk_does_not_depend_on_the_outcome(spark, small_dir, data_of):
     assert_same_rows(*(rows_of(predict_lock_failures(spark, d).drop("failed")) for d in folders))
 
 
+def owner_profiles(data_dir: str) -> list[dict]:
+    owned = defaultdict(list)
+    for row in load_rows(data_dir, "pets"):
+        owned[plain_form(row["owner"])].append(row)
+    return [
+        {
+            "owner": min(row["owner"] for row in pets),
+            "pets": len(pets),
+            "species_count": len({plain_form(row["species"]) for row in pets}),
+            "chipped_share": sum(row["chip_id"] is not None for row in pets) / len(pets),
+        }
+        for pets in owned.values()
+        if len(pets) > 1
+    ]
+
+
 def test_segments_explain_much_of_the_spread(spark, any_dir):
     rows = rows_of(segment_repeat_owners(spark, any_dir))
     labels = np.array([row.pop("segment") for row in rows])
-    profiles = """
-        SELECT min(owner) AS owner, count(*) AS pets, count(chip_id) / count(*) AS chipped_share,
-               count(DISTINCT strip_accents(lower(rtrim(species, ' ')))) AS species_count
-        FROM pets GROUP BY strip_accents(lower(rtrim(owner, ' '))) HAVING count(*) > 1"""
-    assert_same_rows(rows, query(any_dir, profiles).to_pylist())
+    assert_same_rows(rows, owner_profiles(any_dir))
     if rows:
         features = np.array(
             [[math.log(row["pets"]), row["species_count"], row["chipped_share"]] for row in rows]

@@ -5,10 +5,13 @@ from datetime import date
 import pytest
 
 from chipledger.jobs import all_jobs
+from chipledger.plans.changes.updates import update_chips_by_key
+from chipledger.plans.loading.install import install_registry
 from chipledger.plans.reports import ages, counts, listings, pets, suite
 from chipledger.plans.views import details, owners
+from chipledger.plans.views.privacy import chips_masked
 from chipledger.plans.views.publishing import publish_views
-from tests.rows import TODAY, chip, days_ago, pet
+from tests.rows import TODAY, change, chip, days_ago, pet
 from tests.support import assert_same_rows, rows_of, values_of
 
 
@@ -78,7 +81,8 @@ def test_each_lookup_gets_its_own_rows(spark, data_of):
 
 
 def test_shallow_and_deep_pages_cover_the_listing_once(spark, as_on_a_cluster, medium_dir):
-    pages = [listings.implant_listing_page(spark, medium_dir, n * 7_000, 7_000) for n in range(3)]
+    cuts = [(0, 700), (700, 700), (1_400, 9_000), (10_400, 9_000)]
+    pages = [listings.implant_listing_page(spark, medium_dir, skip, size) for skip, size in cuts]
     lines = [row for page in pages for row in rows_of(page)]
     assert [row["line_no"] for row in lines] == list(range(1, len(lines) + 1))
     assert len({row["pet_id"] for row in lines}) == pets.pets_with_chip(spark, medium_dir).count()
@@ -101,6 +105,22 @@ def test_republished_views_equal_the_jobs_of_the_same_name(spark, small_dir, emp
         assert_same_rows(published, rows_of(all_jobs()[name](spark, small_dir)))
 
 
+def test_the_views_of_a_registry_are_shared_and_follow_its_changes(spark, data_of, target):
+    feed = [change(1, "set_site", chip_id=1, new_text="North")]
+    data_dir = data_of(chips=[chip(1, code="AB")], registry_changes=feed)
+    install_registry(spark, data_dir, target, "viewed")
+    chips_masked(spark, target)
+    update_chips_by_key(spark, data_dir, target)
+    seen_elsewhere = spark.newSession().table("viewed.chips_masked")
+    assert values_of(seen_elsewhere, "masked_code", "site") == {"AB****": "North"}
+
+
+def test_a_view_without_a_date_follows_the_clock(spark, data_of):
+    chips = [chip(1, implanted_on=date.today()), chip(2, implanted_on=date(2020, 1, 1))]
+    recent = details.recent_and_reserved(spark, data_of(chips=chips, pets=[pet(1), pet(2)]), None)
+    assert [row["code"] for row in rows_of(recent)] == [chips[0]["code"]]
+
+
 @pytest.mark.parametrize(
     ("view", "hidden"),
     [("pets_redacted", "owner"), ("pets_redacted", "chip_id"), ("chips_masked", "code")],
