@@ -8,8 +8,11 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from types import NoneType
 
+from pyspark.errors import AnalysisException
+
 from chipledger.jobs import all_jobs, summary
 from chipledger.session import start_session
+from chipledger.sources.manifests import ConcurrentChange
 
 
 def _day(text: str) -> date:
@@ -37,7 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
         command = commands.add_parser(name, help=summary(job), description=inspect.getdoc(job))
-        command.add_argument("data_dir", help="the folder that holds each table as NAME.parquet")
+        command.add_argument("data_dir", help="a registry, or a folder of NAME.parquet tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
         command.add_argument("--output", help="write the result to this new Parquet folder")
@@ -52,8 +55,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chipledger").setLevel(logging.INFO)
 
-    result = all_jobs()[name](start_session(name), **arguments)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(shown, truncate=60)
+    try:
+        result = all_jobs()[name](start_session(name), **arguments)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(shown, truncate=60)
+    except (AnalysisException, ConcurrentChange, ValueError) as problem:
+        raise SystemExit(f"{name}: {problem}") from problem

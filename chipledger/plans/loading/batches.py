@@ -37,10 +37,6 @@ def _with_breaches(rows: DataFrame, violations: DataFrame) -> DataFrame:
     )
 
 
-def _with_parent(table: Table) -> list[Table]:
-    return [table, table.link.parent] if table.link else [table]
-
-
 def insert_batches(
     state: Snapshot, offered: DataFrame, intake: Table, table: Table, as_of: date
 ) -> Snapshot:
@@ -52,7 +48,7 @@ def insert_batches(
     """
     verdicts = verdicts_of(intake)
     rows = stage(with_defaults(state.unrecorded(offered, verdicts), table).distinct())
-    insert = Insert(rows, table, {t: state.read(t) for t in _with_parent(table)}, as_of)
+    insert = Insert(rows, table, {t: state.read(t) for t in table.with_parent}, as_of)
 
     stragglers = rows.join(state.read(verdicts).select("batch_id").distinct(), "batch_id")
     too_late = blamed(stragglers, "batch_closed", "batch_id", OFFER_KEYS)
@@ -80,7 +76,7 @@ def insert_batches(
 def _load(
     spark: SparkSession, data_dir: str, target: str | None, intake: Table, table: Table, as_of: date
 ) -> DataFrame:
-    state = Snapshot.open(spark, target).start_from(data_dir, *_with_parent(table))
+    state = Snapshot.open(spark, target).start_from(data_dir, *table.with_parent)
     state = insert_batches(state, read_verified(spark, data_dir, intake), intake, table, as_of)
     return state.read(verdicts_of(intake))
 

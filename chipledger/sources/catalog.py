@@ -3,6 +3,7 @@
 import hashlib
 from collections.abc import Sequence
 from os.path import commonprefix
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -10,6 +11,14 @@ from pyspark.sql.types import StructType
 from chipledger.sources import files
 
 
+def belongs_to(spark: SparkSession, namespace: str | None, root: str) -> bool:
+    """Whether a namespace exists and is this folder's. A copy of the folder doesn't own it."""
+    if not (namespace and spark.catalog.databaseExists(namespace)):
+        return False
+    location = unquote(spark.catalog.getDatabase(namespace).locationUri)
+    return files.qualified(spark, location) == files.qualified(spark, root)
+
+
 def create_namespace(spark: SparkSession, root: str, namespace: str | None = None) -> str:
     """Create the namespace for a folder if it is absent, and return its name.
 
@@ -21,9 +30,8 @@ def create_namespace(spark: SparkSession, root: str, namespace: str | None = Non
         "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION :root",
         args={"name": name, "root": root},
     )
-    location = files.qualified(spark, spark.catalog.getDatabase(name).locationUri)
-    if location != root:
-        raise ValueError(f"namespace {name} belongs to {location}, not to {root}")
+    if not belongs_to(spark, name, root):
+        raise ValueError(f"namespace {name} belongs to another folder than {root}")
     return name
 
 

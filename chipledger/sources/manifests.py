@@ -2,13 +2,16 @@
 
 import json
 from bisect import bisect_left
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from chipledger.sources import files
 
+# Folders under the root are saved relative to it, so that a registry can be moved or copied.
+_HERE = "./"
+
 
 class ConcurrentChange(RuntimeError):
     """Another job committed first; run again to work from its result."""
@@ -44,18 +47,28 @@ def _latest_version(spark: SparkSession, root: str) -> int:
     return bisect_left(range(1, beyond), True, key=is_missing)
 
 
+def _rebased(manifest: Manifest, old: str, new: str) -> Manifest:
+    """The manifest with `new` in place of `old` wherever a folder starts with that."""
+    folders = {
+        name: [new + path.removeprefix(old) if path.startswith(old) else path for path in paths]
+        for name, paths in manifest.folders.items()
+    }
+    return replace(manifest, folders=folders)
+
+
 def load(spark: SparkSession, root: str, version: int | None = None) -> Manifest:
     """The manifest of one version under `root`, by default the latest."""
     if version is None:
         version = _latest_version(spark, root)
     if version == 0:
         return Manifest()
-    return Manifest(**json.loads(files.read_text(spark, _path(root, version))))
+    saved = Manifest(**json.loads(files.read_text(spark, _path(root, version))))
+    return _rebased(saved, _HERE, f"{root}/")
 
 
 def save(spark: SparkSession, root: str, manifest: Manifest) -> None:
     """Make a version visible, unless another job has taken its number."""
-    text = json.dumps(asdict(manifest), indent=1)
+    text = json.dumps(asdict(_rebased(manifest, f"{root}/", _HERE)), indent=1)
     try:
         files.create_text(spark, _path(root, manifest.version), text)
     except FileExistsError as clash:

@@ -129,7 +129,7 @@ class Snapshot:
         )
         manifests.save(self.spark, self.root, manifest)
         log.info("%s is at version %d; changed: %s", self.root, manifest.version, sorted(folders))
-        if manifest.namespace:
+        if folders and catalog.belongs_to(self.spark, manifest.namespace, self.root):
             for name, paths in folders.items():
                 catalog.repoint_table(self.spark, f"{manifest.namespace}.{name}", paths)
         return dataclasses.replace(self, manifest=manifest)

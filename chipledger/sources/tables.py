@@ -56,6 +56,11 @@ class Table:
         """The columns that an insert supplies: all but the generated `id`."""
         return [name for name in self.columns if name != "id"]
 
+    @property
+    def with_parent(self) -> list[Table]:
+        """The tables that an insert is checked against: this one, and any that it links to."""
+        return [self, self.link.parent] if self.link else [self]
+
     def default(self, column: str) -> Column:
         """What a column holds if an insert leaves it out: its declared default, or null."""
         return F.lit(self.defaults.get(column)).cast(self.schema[column].dataType.simpleString())

@@ -5,7 +5,7 @@ from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chipledger.sources import manifests
+from chipledger.sources import catalog, manifests
 from chipledger.sources.tables import Table, read_tables
 
 
@@ -32,7 +32,8 @@ class View:
         self.over(*read_tables(spark, data_dir, *self.tables)).createOrReplaceTempView(self.name)
         namespace = manifests.load(spark, data_dir).namespace
         published = {table.name: f"{namespace}.{table.name}" for table in self.tables}
-        if namespace and all(map(spark.catalog.tableExists, published.values())):
+        is_own = catalog.belongs_to(spark, namespace, data_dir)
+        if is_own and all(map(spark.catalog.tableExists, published.values())):
             text = Template(self.query).substitute(published)
             spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{self.name} AS {text}")
         return spark.table(self.name)

@@ -4,12 +4,11 @@ import os
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql.classic.dataframe import DataFrame
 
 from chipledger.session import start_session
 from chipledger.sources import files
 from tests.awkward import awkward_tables
-from tests.support import assert_scalable, write_tables
+from tests.support import AS_ON_A_CLUSTER, only_scalable_plans, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -49,32 +48,10 @@ def with_settings(spark):
 
 @pytest.fixture
 def as_on_a_cluster(with_settings):
-    """Plan small data the way large data is planned: many partitions and no broadcasts."""
-    with with_settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    ):
+    with with_settings(AS_ON_A_CLUSTER):
         yield
 
 
-@pytest.fixture
-def only_scalable_plans(monkeypatch):
-    """Check the plan of everything that is checkpointed, written or fetched during the test."""
-
-    def checked(action):
-        def run(rows):
-            assert_scalable(rows)
-            return action(rows)
-
-        return run
-
-    monkeypatch.setattr(DataFrame, "checkpoint", checked(DataFrame.checkpoint))
-    monkeypatch.setattr(DataFrame, "toArrow", checked(DataFrame.toArrow))
-    monkeypatch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
-
-
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -96,11 +73,12 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
-def any_dir(request, only_scalable_plans):
+def any_dir(request):
     """Typical data, awkward data in many partitions, and empty tables in turn."""
     if request.param == "awkward_dir":
         request.getfixturevalue("as_on_a_cluster")
-    return request.getfixturevalue(request.param)
+    with only_scalable_plans():
+        yield request.getfixturevalue(request.param)
 
 
 @pytest.fixture

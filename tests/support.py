@@ -3,13 +3,16 @@
 import re
 import unicodedata
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +21,11 @@ from chipledger.jobs import Job, equivalent_sql
 from chipledger.sources.snapshots import Snapshot
 from chipledger.sources.tables import Table
 
+# Plans small data the way large data is planned: many partitions and no broadcasts.
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 INPUT_TABLES = {
     table.name: table
     for table in (
@@ -140,3 +148,21 @@ def assert_scalable(rows: DataFrame) -> None:
     plan = plan_of(rows)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
+
+
+@contextmanager
+def only_scalable_plans():
+    """Check the plan of everything that is checkpointed, written or fetched in this context."""
+
+    def checked(action):
+        def run(rows):
+            assert_scalable(rows)
+            return action(rows)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", checked(DataFrame.checkpoint))
+        patch.setattr(DataFrame, "toArrow", checked(DataFrame.toArrow))
+        patch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+        yield

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
+import pytest
 
 from chipledger.cli import build_parser, main
 from chipledger.jobs import all_jobs
@@ -28,3 +29,8 @@ def test_building_a_registry_and_reporting_on_it(spark, data_of, target, tmp_pat
     assert "implants" in capsys.readouterr().out
     main(["pets_with_chip", target, "--output", output])
     assert pq.read_table(output).num_rows == 12
+
+
+def test_a_missing_table_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="recent_chips: .*chips.parquet"):
+        main(["recent_chips", str(tmp_path)])

@@ -1,23 +1,36 @@
 """Every job whose result SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chipledger.jobs import all_jobs, equivalent_sql
-from tests.support import assert_matches_sql
+from tests.support import AS_ON_A_CLUSTER, assert_matches_sql, only_scalable_plans
+
+JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
+SETTINGS = {"medium_dir": {}, "awkward_dir": AS_ON_A_CLUSTER, "empty_dir": {}}
+
 
-JOBS = [pytest.param(job, id=name) for name, job in all_jobs().items() if equivalent_sql(job)]
+@pytest.fixture(scope="module", params=SETTINGS)
+def folder(request):
+    return request.param
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_on_typical_data(spark, only_scalable_plans, medium_dir, job):
-    assert assert_matches_sql(job(spark, medium_dir), job, medium_dir) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, with_settings, folder):
+    """The selected jobs' comparisons, run side by side, as one small job leaves most cores idle."""
+    data_dir = request.getfixturevalue(folder)
+    selected = [t.callspec.params for t in request.session.items if t.module is request.module]
+    names = [params["name"] for params in selected if params["folder"] == folder]
 
+    def compare(name: str) -> int:
+        return assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir)
 
-@pytest.mark.parametrize("job", JOBS)
-def test_on_awkward_data_in_many_partitions(spark, as_on_a_cluster, awkward_dir, job):
-    assert assert_matches_sql(job(spark, awkward_dir), job, awkward_dir) > 0
+    with with_settings(SETTINGS[folder]), only_scalable_plans(), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), job, empty_dir)
+@pytest.mark.parametrize("name", JOBS)
+def test_result_equals_its_sql(comparisons, folder, name):
+    row_count = comparisons[name].result()
+    assert row_count > 0 or folder == "empty_dir"

@@ -6,7 +6,6 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from chipledger import schema
 from chipledger.plans.implants import join_implants
 from chipledger.plans.loading import batches, bulk, layouts
 from chipledger.plans.loading.catalogs import CATALOG_TABLES, read_catalogs, seed_catalogs
@@ -14,12 +13,20 @@ from chipledger.plans.loading.generator import generate_pairs
 from chipledger.plans.loading.install import install_registry
 from chipledger.plans.loading.upsert import upsert_chips_by_code
 from chipledger.plans.reports.ages import implanted_between
-from chipledger.schema import CHIP_INTAKE, CHIPS, PET_INTAKE, PETS
+from chipledger.schema import BREEDS, CHIP_INTAKE, CHIPS, PET_INTAKE, PETS, SITES
 from chipledger.sources.snapshots import Snapshot
 from chipledger.sources.tables import SchemaMismatch
 from tests import one_by_one
 from tests.rows import TODAY, catalogs, chip, offered_chip, offered_pet, pet
-from tests.support import add_rows, assert_same_rows, load_rows, rows_of, stored, values_of
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    frame_of,
+    load_rows,
+    rows_of,
+    stored,
+    values_of,
+)
 
 LOADS = {"chip": batches.load_chip_batches, "pet": batches.load_pet_batches}
 
@@ -61,7 +68,7 @@ def test_seeding_protects_the_stored_catalog(spark, data_of, target):
     later = [{"id": 1, "name": "NORTH"}, {"id": 3, "name": "South"}, {"id": 4, "name": "West"}]
     verdicts = seed_catalogs(spark, data_of(sites=later), target)
     assert values_of(verdicts, "id", "refused_for") == {1: "unique", 3: "primary_key", 4: None}
-    assert {row["name"] for row in stored(spark, target, schema.SITES)} == {"North", "East", "West"}
+    assert {row["name"] for row in stored(spark, target, SITES)} == {"North", "East", "West"}
 
 
 def test_a_standard_registry_has_the_figures_that_its_formulas_imply(spark, data_of, target):
@@ -114,6 +121,17 @@ def test_a_load_with_a_stored_code_stores_nothing(spark, data_of, target):
     assert (reason["rule"], reason["bad_value"]) == ("unique", "CHIP-NUEVO1-000002")
 
 
+def test_one_breed_of_an_unknown_species_fails_the_whole_insert(spark, data_of, target):
+    state = Snapshot.open(spark, target).start_from(data_of(**catalogs()), *BREEDS.with_parent)
+    rows = [(1, 1, "a"), (2, 99, "b")]
+    offered = frame_of(spark, "row_id long, species_id long, name string", rows)
+    state, _ = bulk.insert_whole(state, "both", BREEDS, offered, TODAY)
+    assert state.read(BREEDS).count() == 41
+    assert values_of(state.read(bulk.LOAD_VIOLATIONS), "bad_value", "rule") == {"99": "foreign_key"}
+    state, _ = bulk.insert_whole(state, "one", BREEDS, offered.where("row_id = 1"), TODAY)
+    assert values_of(state.read(BREEDS), "id", "name")[42] == "a"
+
+
 def test_pets_without_names_are_refused_as_a_whole(spark, data_of, target):
     bulk.bulk_load_registry(spark, data_of(**catalogs() | {"name_catalog": []}), target, size=3)
     assert stored(spark, target, PETS) == []

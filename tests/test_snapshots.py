@@ -1,5 +1,6 @@
 """Versions of a registry folder, and the shared folder for intermediate results."""
 
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -69,6 +70,15 @@ def test_a_registry_can_be_read_like_a_data_folder(spark, target):
     assert [ids(rows) for rows in read_tables(spark, target, LEFT, RIGHT)] == [[0, 1, 2], [0]]
 
 
+def test_a_copied_registry_is_independent_of_the_original(spark, target):
+    Snapshot.open(spark, target).commit({LEFT: spark.range(2)}).publish(LEFT, namespace="original")
+    copy = Snapshot.open(spark, shutil.copytree(target, f"{target} copy"))
+    copy = copy.commit(append={LEFT: spark.range(1)}).publish(LEFT, namespace="copied")
+    assert all("registry copy/" in folder for folder in copy.folders_of(LEFT))
+    assert ids(spark.table("copied.left")) == [0, 0, 1]
+    assert ids(spark.table("original.left")) == [0, 1]
+
+
 def test_a_namespace_of_another_folder_is_refused(spark, target):
     namespace = Snapshot.open(spark, target).create(LEFT).publish(LEFT).manifest.namespace
     with pytest.raises(ValueError, match="belongs to"):
