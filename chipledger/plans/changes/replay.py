@@ -17,7 +17,7 @@ from chipledger.operators.grouping import with_group_facts
 from chipledger.operators.ordering import SortedGroups
 from chipledger.plans.changes import feed
 from chipledger.schema import CHIPS, PETS, REGISTRY_CHANGES
-from chipledger.sources.scratch import stage
+from chipledger.sources.scratch import pin, stage
 from chipledger.sources.snapshots import Snapshot
 from chipledger.sources.tables import ledger, read_verified
 
@@ -47,8 +47,7 @@ def _to_stored_ids(updates: DataFrame, handovers: DataFrame, handed_over: DataFr
     Only updates of the ids in `handed_over`, which lists each `chip_id` once, need sorting.
     """
     occupant = F.struct(F.when(F.col("arrives"), F.col("chip")).alias("chip"))
-    affected = updates.join(handed_over, "chip_id", "left_semi").distinct()
-    events = affected.unionByName(
+    events = updates.join(handed_over, "chip_id", "left_semi").unionByName(
         handovers.select("chip_id", "change_id", occupant.alias("new_occupant")),
         allowMissingColumns=True,
     )
@@ -86,9 +85,9 @@ def replay(
     destinations = stage(_destinations(handovers))
 
     chip_update = feed.chip_update(*feed.CHIP_ASSIGNMENTS, feed.STAMP_NOTES)
-    updates = chip_update.accepted(feed.with_stamps(changes)).select(
-        "chip_id", "change_id", "op", "new_text", "new_date", "stamp"
-    )
+    accepted = chip_update.accepted(feed.with_stamps(changes))
+    needed = ("chip_id", "change_id", "op", "new_text", "new_date", "stamp")
+    updates = pin(accepted.select(*needed).distinct())
     handed_over = destinations.selectExpr("old_id AS chip_id")
     chips = chip_update.apply(chips, _to_stored_ids(updates, handovers, handed_over))
     pets = feed.pet_update(as_of).apply(pets, changes)

@@ -54,17 +54,16 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the rows that link to a chip or species that doesn't exist."""
 
+    def links_of(child: Table) -> DataFrame:
+        links = read_table(spark, data_dir, child).select(child.columns[0], _LINKS[child].column)
+        is_feed = "id" not in child.columns
+        return (links.distinct() if is_feed else links).toDF("row_key", "missing_id")
+
     def dangling(parent: Table) -> DataFrame:
         """All children of one parent share a join, so that the parent is read once."""
-        links = {
-            child.name: read_table(spark, data_dir, child).selectExpr(
-                f"{child.columns[0]} AS row_key", f"{link.column} AS missing_id"
-            )
-            for child, link in _LINKS.items()
-            if link.parent is parent
-        }
-        children = labelled(links, "table_name")
-        found = orphans(children, "missing_id", read_table(spark, data_dir, parent))
-        return found.select(children.columns)
-
-    return dangling(schema.CHIPS).union(dangling(schema.SPECIES)).distinct()
+        children = [child for child, link in _LINKS.items() if link.parent is parent]
+        links = labelled({child.name: links_of(child) for child in children}, "table_name")
+        found = orphans(links, "missing_id", read_table(spark, data_dir, parent))
+        return found.select(links.columns)
+
+    return dangling(schema.CHIPS).union(dangling(schema.SPECIES))

@@ -19,7 +19,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from chipledger.sources import catalog, files, manifests
-from chipledger.sources.scratch import output_folder
+from chipledger.sources.scratch import output_folder, stage
 from chipledger.sources.tables import Table, locate, read_verified
 
 log = logging.getLogger(__name__)
@@ -58,10 +58,14 @@ class Snapshot:
         return table.read(self.spark, self.folders_of(table)[writes])
 
     def unrecorded(self, rows: DataFrame, ledger: Table) -> DataFrame:
-        """The rows whose key, the first column of `ledger`, is not in that table yet."""
+        """The feed rows whose key, the first column of `ledger`, is not in that table yet.
+
+        Copies of a row may remain. They are dropped only where they could crowd the join.
+        """
         if not self.folders_of(ledger):
             return rows
-        return rows.join(self.read(ledger), ledger.columns[0], "left_anti")
+        key = ledger.columns[0]
+        return stage(rows.dropDuplicates([key]).join(self.read(ledger), key, "left_anti"))
 
     def start_from(self, data_dir: str, *tables: Table) -> Snapshot:
         """Let each absent table start as its namesake in `data_dir`."""

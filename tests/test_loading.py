@@ -9,7 +9,7 @@ import pytest
 from chipledger.plans.implants import join_implants
 from chipledger.plans.loading import batches, bulk, layouts
 from chipledger.plans.loading.catalogs import CATALOG_TABLES, read_catalogs, seed_catalogs
-from chipledger.plans.loading.generator import generate_pairs
+from chipledger.plans.loading.generator import generate_chips, serial_numbers
 from chipledger.plans.loading.install import install_registry
 from chipledger.plans.loading.upsert import upsert_chips_by_code
 from chipledger.plans.reports.ages import implanted_between
@@ -93,8 +93,9 @@ def test_a_standard_registry_has_the_figures_that_its_formulas_imply(spark, data
 
 
 def test_codes_widen_past_six_digits(spark, data_of):
-    pairs = generate_pairs(read_catalogs(spark, data_of(**catalogs())), 1_000_001, "T", TODAY)
-    codes = values_of(pairs.where("n IN (1, 100000, 1000001)"), "n", "code")
+    lists = read_catalogs(spark, data_of(**catalogs()))
+    chips = generate_chips(serial_numbers(spark, 1_000_001), lists, "T", TODAY)
+    codes = values_of(chips.where("n IN (1, 100000, 1000001)"), "n", "code")
     assert codes == {1: "CHIP-T-000001", 100_000: "CHIP-T-100000", 1_000_001: "CHIP-T-1000001"}
 
 
