@@ -1,4 +1,4 @@
-"""Mergeable sketches for counting different values without shuffling them."""
+"""Mergeable sketches for counting values without shuffling them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,3 +22,12 @@ def distinct_sketch(fingerprints: str) -> Column:
 def distinct_estimate(sketch: Column) -> Column:
     """The estimated number of different values in a sketch; 0 if it has seen none."""
     return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0))
+
+
+def most_frequent(value: Column, count: int, tracked: int) -> Column:
+    """Aggregate into an array of up to `count` commonest non-null values, as `(item, count)`.
+
+    A count is off by at most four parts in `tracked` of all rows.
+    """
+    leaders = F.call_function("approx_top_k", value, F.lit(count), F.lit(tracked))
+    return F.filter(leaders, lambda leader: leader["item"].isNotNull())

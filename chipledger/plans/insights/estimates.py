@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chipledger.functions.sketches import MOST_SKETCHING_TASKS
+from chipledger.functions.sketches import MOST_SKETCHING_TASKS, most_frequent
 from chipledger.functions.text import plain
 from chipledger.plans.implants import all_implants, gap_days
 from chipledger.schema import PETS
@@ -37,9 +37,7 @@ def age_quantiles(implants: DataFrame) -> DataFrame:
 def popular_names(pets: DataFrame) -> DataFrame:
     """The plain forms of the names that about one pet in a hundred has, or more."""
     most_that_can_pass = int(1 / _POPULAR_SHARE) * 2
-    leaders = F.call_function(
-        "approx_top_k", plain("name"), F.lit(most_that_can_pass), F.lit(_TRACKED_NAMES)
-    )
+    leaders = most_frequent(plain("name"), most_that_can_pass, _TRACKED_NAMES)
     return (
         pets.coalesce(MOST_SKETCHING_TASKS)
         .agg(leaders.alias("leaders"), F.count("*").alias("pets"))

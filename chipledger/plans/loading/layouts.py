@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chipledger.functions.sketches import MOST_SKETCHING_TASKS, most_frequent
 from chipledger.functions.text import plain, plain_value
 from chipledger.operators.grouping import labelled
 from chipledger.plans.implants import join_implants
@@ -18,6 +19,7 @@ from chipledger.sources.snapshots import Snapshot
 from chipledger.sources.tables import Table, read_verified
 
 _ROWS_PER_BUCKET = 4_000_000
+_MOST_CROWDED_CHIPS = 1_000
 
 
 @dataclass(frozen=True)
@@ -103,6 +105,22 @@ def save_bucketed(rows: DataFrame, name: str, folder: str, key: str, buckets: in
     return rows.sparkSession.table(name)
 
 
+def join_bucketed(pets: DataFrame, chips: DataFrame, buckets: int) -> DataFrame:
+    """The implants of two bucketed tables, joined without a shuffle.
+
+    One task joins a whole bucket. So the few chips, if any, whose pets alone would fill one are
+    broadcast to their pets instead.
+    """
+    leaders = most_frequent(F.col("chip_id"), _MOST_CROWDED_CHIPS, tracked=_MOST_CROWDED_CHIPS)
+    tallies, rows = pets.coalesce(MOST_SKETCHING_TASKS).agg(leaders, F.count("*")).first()
+    crowded = [chip_id for chip_id, claims in tallies if claims > max(rows / buckets, 1)]
+    if not crowded:
+        return join_implants(pets, chips)
+    in_a_crowd = F.col("chip_id").isin(crowded)
+    crowds = join_implants(pets.where(in_a_crowd), F.broadcast(chips.where(chips.id.isin(crowded))))
+    return join_implants(pets.where(~in_a_crowd), chips).union(crowds)
+
+
 def write_clustered(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store chips and pets arranged for date, site and species filters, and account for them."""
     layouts = (CHIPS_BY_SITE, PETS_BY_SPECIES)
@@ -128,4 +146,4 @@ def write_bucketed(
         return save_bucketed(rows, f"{namespace}.{name}", f"{root}/{name}", key, buckets)
 
     pets, chips = stored(pets, "pets_by_chip", "chip_id"), stored(chips, "chips_by_id", "id")
-    return join_implants(pets, chips)
+    return join_bucketed(pets, chips, buckets)
