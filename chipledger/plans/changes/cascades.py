@@ -8,7 +8,7 @@ from chipledger.operators.cascades import delete_and_unlink, delete_with_childre
 from chipledger.operators.grouping import count_by_text, labelled, with_group_facts
 from chipledger.plans.changes.feed import DELETE_CHIP, DELETE_SPECIES, REKEY_CHIP
 from chipledger.schema import BIGINT, BREEDS, CHIPS, PETS, REGISTRY_CHANGES, SPECIES, STRING
-from chipledger.sources.scratch import stage
+from chipledger.sources.scratch import pin, stage
 from chipledger.sources.snapshots import Snapshot
 from chipledger.sources.tables import Table, columns, ledger, read_verified
 
@@ -54,7 +54,7 @@ def judge_rekeys(chips: DataFrame, rekeys: DataFrame) -> DataFrame:
 
 def pets_per_catalog_row(species: DataFrame, breeds: DataFrame, pets: DataFrame) -> DataFrame:
     """For every row of both catalogs, the number of `pets` whose free text it describes."""
-    per_breed = count_by_text(pets, ["species", "breed"], "pets")
+    per_breed = pin(count_by_text(pets, ["species", "breed"], "pets"))
     per_species = per_breed.groupBy("plain_species").agg(F.sum("pets").alias("pets"))
     species = species.withColumn("plain_species", plain("name"))
     parents = species.select(F.col("id").alias("species_id"), "plain_species")
