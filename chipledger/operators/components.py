@@ -1,78 +1,84 @@
 """Connected components by repeated contraction.
 
-In each pass every node is renamed to a node that it is connected to, chosen by a fresh
-pseudo-random priority, and edges within one name disappear. That removes a constant share of
-the nodes whatever the graph's shape, so passes grow with the logarithm of its size (Bögeholz,
-Brand and Todor, "In-database connected component analysis", 2020). Merging each block of edges
-first lets a node see far beyond its direct neighbours.
+In a pass, every block of edges is merged on its own, and each piece of it is named after its
+*root*, the node of lowest pseudo-random priority. A node that lies in several blocks ties their
+roots together, and those ties are the much smaller graph of the next pass. Blocks are ranges of
+edges and not of nodes, so a node with any number of edges is spread over many of them.
 """
 
 from collections.abc import Iterator
-from itertools import count
+from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chipledger.operators.blocks import ROWS_PER_BLOCK, Block, block_count, map_blocks
-from chipledger.sources.scratch import stage
+from chipledger.operators.grouping import join_spread
+from chipledger.operators.tasks import portable
+from chipledger.sources.scratch import stage, workspace
 
 
-def connected_components(edges: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """For bigint edges `(a, b)`: every `node` on an edge, and one node of its `component`."""
-    edges = stage(edges.select("a", "b"))
-    renamings = []
-    for pass_no in count():
-        blocks = block_count(edges, rows_per_block)
-        renamings.append(stage(_renaming(edges, blocks, pass_no)))
-        if blocks == 1:
-            break
-        edges = stage(_contracted(edges, renamings[-1]))
+def connected_components(edges: DataFrame, rows_per_block: int = 1_000_000) -> DataFrame:
+    """For bigint edges `(a, b)`: every `node` on an edge, and one node of its `component`.
 
-    names = renamings.pop()
-    for earlier in reversed(renamings):
-        later = names.toDF("component", "final")
-        names = stage(
-            earlier.join(later, "component", "left").select(
+    A task holds `rows_per_block` edges at a time. The result doesn't depend on that number.
+    """
+    with workspace(edges.sparkSession) as keep:
+        edges = keep(edges.select("a", "b"))
+        renamings = []
+        while not renamings or not edges.isEmpty():
+            roots = keep(_roots(edges, rows_per_block))
+            renamings.append(roots.where("root = component").select("node", "component"))
+            edges = roots.where("root != component").selectExpr("component AS a", "root AS b")
+
+        names = renamings.pop()
+        for earlier in reversed(renamings):
+            later = names.toDF("component", "final")
+            names = join_spread(earlier, later, ["component"], ["node"], "left").select(
                 "node", F.coalesce("final", "component").alias("component")
             )
-        )
-    return names
+        return stage(names)
 
 
-def _renaming(edges: DataFrame, blocks: int, pass_no: int) -> DataFrame:
-    """Map each node to the node of lowest priority that any block connects it to."""
-    priorities = [F.xxhash64(end, F.lit(pass_no)).alias(f"{end}_priority") for end in "ab"]
-    ranked = edges.select("a", "b", *priorities)
-    return (
-        map_blocks(ranked, ["a", "b"], blocks, _merge, ["node", "priority", "root"])
-        .groupBy("node")
-        .agg(F.min_by("root", "priority").alias("component"))
+def _roots(edges: DataFrame, rows_per_block: int) -> DataFrame:
+    """Each `root` that some block gives to a `node`, and the lowest of them as its `component`."""
+    ranked = (
+        edges.distinct()
+        .repartitionByRange("a", "b")
+        .sortWithinPartitions("a", "b")
+        .select("a", "b", F.xxhash64("a").alias("a_priority"), F.xxhash64("b").alias("b_priority"))
     )
+    merge = portable(partial(_merge_blocks, rows_per_block=rows_per_block))
+    # A node has one row per block here. The hash of a bigint is one-to-one, so nothing ties.
+    lowest = F.min_by("root", F.xxhash64("root")).over(Window.partitionBy("node"))
+    roots = ranked.mapInArrow(merge, "node bigint, root bigint").repartition("node").distinct()
+    return roots.withColumn("component", lowest)
 
 
-def _merge(block: Block) -> Iterator[tuple[int, int, int]]:
-    """Union-find over one block; yield each node with the priority and id of its root."""
-    parents: dict[tuple[int, int], tuple[int, int]] = {}
-
-    def root(node: tuple[int, int]) -> tuple[int, int]:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
+def _merge_blocks(
+    batches: Iterator[pa.RecordBatch], rows_per_block: int
+) -> Iterator[pa.RecordBatch]:
+    held = None
+    for batch in batches:
+        held = pa.Table.from_batches([*held.to_batches(), batch] if held else [batch])
+        while len(held) >= rows_per_block:
+            yield _merge(held[:rows_per_block])
+            held = held[rows_per_block:]
+    if held:
+        yield _merge(held)
 
-    for a, b, a_priority, b_priority in block.rows:
-        low, high = sorted((root((a_priority, a)), root((b_priority, b))))
-        parents[high] = low
-    for node in parents:
-        yield node[1], *root(node)
 
-
-def _contracted(edges: DataFrame, renaming: DataFrame) -> DataFrame:
-    """The edges between different names, each once."""
-    return (
-        edges.join(renaming.toDF("a", "new_a"), "a")
-        .join(renaming.toDF("b", "new_b"), "b")
-        .where(F.col("new_a") != F.col("new_b"))
-        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        .distinct()
-    )
+def _merge(block: pa.Table) -> pa.RecordBatch:
+    """The root of every node of one block: hook roots to lower ones until no edge joins two."""
+    a, b, a_priority, b_priority = (column.to_numpy() for column in block.columns)
+    priorities = np.concatenate([a_priority, b_priority])
+    _, first_seen, ends = np.unique(priorities, return_index=True, return_inverse=True)
+    nodes = np.concatenate([a, b])[first_seen]
+    parents, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+        while (parents != (grandparents := parents[parents])).any():
+            parents = grandparents
+        ends = parents[ends]
+    return pa.record_batch({"node": nodes, "root": nodes[parents]})

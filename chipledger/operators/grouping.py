@@ -69,6 +69,32 @@ def with_group_facts(
     `refine` may extend or filter the one-row-per-group frame before the join. Rows of groups
     that it drops are dropped with them, as are rows with a null key.
     """
+    return _join_by_salt(rows, keys, facts, spread_by, refine, "inner")
+
+
+def join_spread(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join `rows` to a `table` with few rows per key, spreading a crowded key over many tasks.
+
+    `how` is inner, left, left_semi or left_anti. As in `with_group_facts`, a row of `table` is
+    copied only to the salts that `spread_by` gives to the rows of its key.
+    """
+    return _join_by_salt(rows, keys, {}, spread_by, lambda used: used.join(table, [*keys]), how)
+
+
+def _join_by_salt(
+    rows: DataFrame,
+    keys: Sequence[str],
+    facts: Mapping[str, Column],
+    spread_by: Sequence[str],
+    refine: Callable[[DataFrame], DataFrame],
+    how: str,
+) -> DataFrame:
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)).cast("int"))
     groups = salted.groupBy(*keys).agg(
         F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_salts"),
@@ -79,7 +105,7 @@ def with_group_facts(
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         .where(F.bit_get("_salts", "_salt") == 1)
     )
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt", "_salts")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt", "_salts")
 
 
 def first_per_group(

@@ -1,5 +1,7 @@
 """Small metadata files on whatever file system Spark is configured to reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -52,3 +54,14 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(located)
     file_system.deleteOnExit(located)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a uniquely named folder under `parent` that goes away when the block ends."""
+    path = create_temporary_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        file_system, located = _locate(spark, path)
+        file_system.delete(located, True)

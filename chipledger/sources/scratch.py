@@ -1,6 +1,8 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from chipledger.sources import files
 
 _SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Stage = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +47,27 @@ def stage(rows: DataFrame) -> DataFrame:
     them from the table's real size. Loops rely on that: an estimate would compound every pass.
     """
     spark = rows.sparkSession
-    path = f"{files.create_temporary_folder(spark, shared_folder(spark))}/rows"
-    rows.write.parquet(path)
+    return _written(rows, files.create_temporary_folder(spark, shared_folder(spark)))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Stage]:
+    """Offer a `stage` whose tables are removed when the block ends, and not with the application.
+
+    Whatever is read after the block must have been written or staged elsewhere by then.
+    """
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        yield lambda rows: _written(rows, folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    """Write a new table in `folder`, and free the shuffle files that led to it at once."""
+    spark = rows.sparkSession
+    path = f"{folder}/rows-{uuid4().hex}"
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)
