@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from chipledger.functions.literals import literal
 from chipledger.sources.scratch import pin
 
 _GROUP, _SLICE, _PLACE, _CARRY = "_group", "_slice", "_place", "_carry"
@@ -44,15 +45,9 @@ def numbered(
     sliced = _sliced(rows, order)
     # One count per partition, whatever the number of rows.
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
-    starts = []
-    for slice_no in sorted(sizes):
-        starts.append({_SLICE: slice_no, _CARRY: after + 1})
-        after += sizes[slice_no]
-    schema = pa.schema({_SLICE: pa.int32(), _CARRY: pa.int64()})
-    offsets = rows.sparkSession.createDataFrame(pa.Table.from_pylist(starts, schema))
-    return sliced.join(F.broadcast(offsets), _SLICE).select(
-        *rows.columns, (F.col(_CARRY) + F.col(_PLACE)).alias(name)
-    )
+    counts = (sizes.get(slice_no, 0) for slice_no in range(max(sizes, default=0)))
+    starts = literal(list(accumulate(counts, initial=after + 1)), "array<bigint>")
+    return sliced.select(*rows.columns, (F.get(starts, _SLICE) + F.col(_PLACE)).alias(name))
 
 
 def highest_id(stored: DataFrame) -> int:
@@ -82,7 +77,9 @@ class SortedGroups:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     ) -> SortedGroups:
         """Group by `keys`, null equal to null, and sort every group by `order`."""
-        sliced = _sliced(rows, [*keys, *order]).withColumn(_GROUP, F.struct(*keys))
+        # Without keys all rows are one group. As a constant it would leave a join without keys.
+        group = F.struct(*keys) if keys else F.col(_SLICE) >= 0
+        sliced = _sliced(rows, [*keys, *order]).withColumn(_GROUP, group)
         openers = sliced.where((F.col(_SLICE) > 0) & (F.col(_PLACE) == 0))
         return cls(sliced, openers.select(_GROUP))
 

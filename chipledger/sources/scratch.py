@@ -67,7 +67,7 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.parquet(path)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)
