@@ -1,25 +1,21 @@
-"""Repeatable k-means for a few features, in two passes over the rows.
+"""Repeatable k-means as Spark aggregates; only the centres ever leave the executors.
 
-Spark standardizes the features and condenses the rows into the cells of a fixed grid. The
-centres are fitted to those weighted cells, which allows many restarts at no further cost, and
-Spark then assigns every row to the centre nearest to its own features.
+Rows with equal features are one weighted point. Several restarts run side by side in the same
+passes over those points, and sums that don't depend on the order of rows keep the result fixed.
 """
 
+import math
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chipledger.functions.numbers import clamped, stable_sum
+from chipledger.functions.literals import literal
+from chipledger.functions.numbers import stable_sum
+from chipledger.sources.scratch import pin
 
-# Each feature has at most 49 grid steps: a quarter of a deviation wide, open-ended beyond six.
-_STEPS_PER_DEVIATION = 4
-_OUTERMOST_STEP = 24
-# With three features that makes at most 117,649 cells, whatever the number of rows.
-_MOST_FEATURES = 3
-_RESTARTS = 20
-_MOST_ITERATIONS = 100
+# The centres of each restart.
+_Attempts = dict[int, list[list[float]]]
 
 
 def _mean(value: Column) -> Column:
@@ -37,47 +33,67 @@ def _standardized(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
     ]
 
 
-def _fit_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """Weighted k-means++ from a fixed seed; the restart with the least squared error wins."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    def fit() -> np.ndarray:
-        centres, pull = points[:0], weights
-        while len(centres) < count and pull.any():
-            centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
-            pull = weights * distances(centres).min(axis=1)
-        for _ in range(_MOST_ITERATIONS):
-            nearest, previous = distances(centres).argmin(axis=1), centres
-            members = [nearest == label for label in np.unique(nearest)]
-            centres = np.array([np.average(points[m], axis=0, weights=weights[m]) for m in members])
-            if np.array_equal(centres, previous):
-                break
-        return centres
-
-    return min((fit() for _ in range(_RESTARTS)), key=lambda c: weights @ distances(c).min(axis=1))
+def _with_nearest(points: DataFrame, attempts: _Attempts) -> DataFrame:
+    """Each row once per `_restart`, with the `_nearest` centre and its squared `_distance`."""
+    listed = [{"_restart": number, "_centres": centres} for number, centres in attempts.items()]
+    schema = "array<struct<_restart: int, _centres: array<array<double>>>>"
+    squared = "aggregate(zip_with(_point, c, (a, b) -> (a - b) * (a - b)), 0D, (s, x) -> s + x)"
+    best = f"array_min(transform(_centres, (c, i) -> struct({squared} AS d, i AS i)))"
+    return (
+        points.select("*", F.inline(literal(listed, schema)))
+        .withColumn("_best", F.expr(best))
+        .selectExpr("*", "_best.i AS _nearest", "_best.d AS _distance")
+    )
 
 
-def with_clusters(rows: DataFrame, features: Sequence[Column], count: int, name: str) -> DataFrame:
-    """Add each row's cluster, from 0 to `count` - 1 in ascending order of the centres."""
-    if len(features) > _MOST_FEATURES:
-        raise ValueError(f"at most {_MOST_FEATURES} features keep the grid small")
+def _seeds(points: DataFrame, count: int, restarts: int) -> _Attempts:
+    """k-means++: draw each centre by weight times squared distance, with hashes for dice."""
+    attempts: _Attempts = {number: [] for number in range(restarts)}
+    pull = F.col("weight") * F.coalesce("_distance", F.lit(1.0))
+    dice = F.shiftrightunsigned(F.xxhash64("_point", "_restart", F.size("_centres")), 11)
+    waiting_time = -F.log((dice + 1) / 2**53) / pull
+    for _ in range(count):
+        candidates = _with_nearest(points, attempts).where(pull > 0).groupBy("_restart")
+        for number, centre in candidates.agg(F.min_by("_point", waiting_time)).collect():
+            attempts[number].append(centre)
+    return attempts
+
+
+def _refined(points: DataFrame, attempts: _Attempts, tolerance: float) -> list[list[float]]:
+    """Move centres to their points' means until that gains too little; return the best set."""
+    weight = F.col("weight")
+    axes = range(len(attempts[0][0]))
+    mean = F.array(*(stable_sum(weight * F.col("_point")[axis]) / F.sum(weight) for axis in axes))
+    error = stable_sum(weight * F.col("_distance"))
+    reached = {number: (math.inf, centres) for number, centres in attempts.items()}
+    while attempts:
+        clusters = _with_nearest(points, attempts).groupBy("_restart", "_nearest")
+        found = sorted(clusters.agg(mean.alias("mean"), error.alias("error")).collect())
+        for number in list(attempts):
+            own = [cluster for cluster in found if cluster["_restart"] == number]
+            before, after = reached[number][0], sum(cluster["error"] for cluster in own)
+            attempts[number] = [cluster["mean"] for cluster in own]
+            reached[number] = (after, attempts[number])
+            if after >= before * (1 - tolerance):
+                del attempts[number]
+    return min(reached.values())[1]
+
+
+def with_clusters(
+    rows: DataFrame,
+    features: Sequence[Column],
+    count: int,
+    name: str,
+    restarts: int = 8,
+    tolerance: float = 1e-3,
+) -> DataFrame:
+    """Add each row's cluster, from 0 to `count` - 1 in ascending order of the centres.
+
+    A restart ends when a pass lowers its squared error by less than the share `tolerance`.
+    """
     scaled = _standardized(rows, [feature.cast("double") for feature in features])
-    steps = [
-        clamped(F.rint(z * _STEPS_PER_DEVIATION), -_OUTERMOST_STEP, _OUTERMOST_STEP) for z in scaled
-    ]
-    cells = sorted(
-        rows.groupBy(F.array(*steps).cast("array<int>"))
-        .agg(F.array(*map(_mean, scaled)).alias("point"), F.count("*").alias("weight"))
-        .select("point", "weight")
-        .collect()
-    )
-    if not cells:
-        return rows.withColumn(name, F.lit(0))
-    points, weights = (np.array(values, dtype=float) for values in zip(*cells))
-    centres = sorted(_fit_centres(points, weights, count).tolist())
-    distances = F.array(*(sum((z - c) ** 2 for z, c in zip(scaled, centre)) for centre in centres))
-    nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return rows.withColumn(name, nearest.cast("int"))
+    placed = rows.withColumn("_point", F.array(*scaled))
+    points = pin(placed.groupBy("_point").agg(F.count("*").alias("weight")))
+    attempts = _seeds(points, count, restarts)
+    centres = sorted(_refined(points, attempts, tolerance)) if attempts[0] else []
+    return _with_nearest(placed, {0: centres}).select(*rows.columns, F.col("_nearest").alias(name))

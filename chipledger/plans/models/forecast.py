@@ -11,16 +11,12 @@ from pyspark.sql import functions as F
 
 from chipledger.defaults import AS_OF
 from chipledger.functions.dates import month_starts, today
-from chipledger.functions.numbers import clamped
 from chipledger.functions.text import plain
 from chipledger.operators.grouping import sum_by_text
 from chipledger.plans.implants import implants_per_chip
 from chipledger.schema import CHIPS, PETS, SITES
 from chipledger.sources.tables import read_tables
 
-# A trend is held to about 5% a month either way, so that a short history cannot run away.
-_STEEPEST_GROWTH = 0.05
-
 
 def monthly_series(implants: DataFrame, sites: DataFrame, first: Column, last: Column) -> DataFrame:
     """The `implants` of each `site_id` in every month from `first` to `last`, zeros included."""
@@ -57,7 +53,6 @@ def project(series: DataFrame, learn_before: date) -> DataFrame:
     last_year = months_of().rowsBetween(-11, 0)
     yearly = F.when(F.count("known").over(last_year) == 12, F.sum("known").over(last_year))
     slope = F.regr_slope(F.log(F.col("yearly") + 1), month_no).over(all_months_of())
-    growth = clamped(F.zeroifnull(slope), -_STEEPEST_GROWTH, _STEEPEST_GROWTH)
 
     def level(months: WindowSpec) -> Column:
         exposure = F.sum(F.when(F.col("known").isNotNull(), F.col("trend"))).over(months)
@@ -68,7 +63,7 @@ def project(series: DataFrame, learn_before: date) -> DataFrame:
     return (
         series.withColumn("known", known)
         .withColumn("yearly", yearly)
-        .withColumn("trend", F.exp(growth * month_no))
+        .withColumn("trend", F.exp(F.zeroifnull(slope) * month_no))
         .select(*series.columns, forecast.alias("forecast"))
     )
 

@@ -13,7 +13,7 @@ from chipledger.plans.models.forecast import forecast_monthly_implants
 from chipledger.plans.models.implant_age import estimate_age_at_implant
 from chipledger.plans.models.lock_risk import predict_lock_failures
 from chipledger.plans.models.segments import segment_repeat_owners
-from tests.rows import pet
+from tests.rows import chip, pet
 from tests.support import (
     assert_same_rows,
     load_implants,
@@ -155,3 +155,21 @@ def test_segments_explain_much_of_the_spread(spark, any_dir):
 def test_owners_who_are_all_alike_share_a_segment(spark, data_of):
     data_dir = data_of(pets=[pet(id_, owner=f"Owner {id_ // 2}") for id_ in range(10)])
     assert {row["segment"] for row in rows_of(segment_repeat_owners(spark, data_dir))} == {0}
+
+
+def test_a_shelter_is_told_from_the_other_outliers(spark, data_of):
+    sizes = {"Shelter": 12_000, **{f"Owner {n}": 2 + (n < 100) for n in range(50_100)}}
+    pets = [pet(id_, owner=owner) for id_, owner in enumerate(Counter(sizes).elements())]
+    rows = rows_of(segment_repeat_owners(spark, data_of(pets=pets)))
+    assert {(row["pets"], row["segment"]) for row in rows} == {(2, 0), (3, 1), (12_000, 2)}
+
+
+def test_the_forecast_follows_a_site_that_grows_fast(spark, data_of):
+    months = {date(2021 + n // 12, n % 12 + 1, 1): round(20 * 1.1**n) for n in range(43)}
+    days = Counter(months).elements()
+    chips = [chip(id_, implanted_on=day, site="North") for id_, day in enumerate(days)]
+    pets, sites = [pet(row["id"]) for row in chips], [{"id": 1, "name": "North"}]
+    found = forecast_monthly_implants(spark, data_of(chips=chips, pets=pets, sites=sites))
+    held_back = rows_of(found.where("actual IS NOT NULL"))
+    assert len(held_back) == 6
+    assert all(row["forecast"] == pytest.approx(row["actual"], rel=0.02) for row in held_back)
