@@ -1,6 +1,6 @@
 """The order-dependent jobs done the slow and obvious way, one row at a time, to compare with."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 from tests.rows import TODAY
@@ -18,10 +18,18 @@ def _allowed(column: str, value) -> bool:
     return column not in ("born_on", "implanted_on") or value <= TODAY
 
 
+def _by_id(data_dir: str, name: str) -> dict[int, dict]:
+    return {row["id"]: row for row in load_rows(data_dir, name)}
+
+
 def batch_verdicts(data_dir: str, kind: str) -> list[dict]:
     """Insert the batches of `kind`, "chip" or "pet", in order."""
-    stored = load_rows(data_dir, f"{kind}s")
-    links = {None} | {chip["id"] for chip in load_rows(data_dir, "chips")}
+    stored = _by_id(data_dir, f"{kind}s")
+    return _insert(data_dir, kind, stored, _by_id(data_dir, "chips"), max(stored, default=0))
+
+
+def _insert(data_dir: str, kind: str, stored: dict, chips: dict, last_id: int) -> list[dict]:
+    links = {None, *chips}
 
     def key(row: dict):
         return plain_form(row["code"]) if kind == "chip" else row["chip_id"]
@@ -35,15 +43,16 @@ def batch_verdicts(data_dir: str, kind: str) -> list[dict]:
         defaults = {column: 0 if column == "deleted" else None for column in row["omitted"]}
         batches[row["batch_id"]].append({name: defaults.get(name, row[name]) for name in row})
 
-    taken, last_id = set(map(key, stored)), max((row["id"] for row in stored), default=0)
-    verdicts = []
+    taken, verdicts = set(map(key, stored.values())), []
     for batch_id, rows in sorted(batches.items()):
         keys = [key(row) for row in rows if key(row) is not None]
         accepted = len(set(keys) - taken) == len(keys) and all(map(is_sound, rows))
         if accepted:
             taken.update(keys)
         for row in rows:
-            last_id += accepted
+            if accepted:
+                last_id += 1
+                stored[last_id] = row | {"id": last_id}
             verdict = {"accepted": accepted, "id": last_id if accepted else None}
             verdicts.append({"row_id": row["row_id"], "batch_id": batch_id, **verdict})
     return verdicts
@@ -51,8 +60,15 @@ def batch_verdicts(data_dir: str, kind: str) -> list[dict]:
 
 def replayed(data_dir: str) -> list[dict]:
     """Apply every change of the feed in order, and list pets and chips afterwards."""
-    chips = {row["id"]: row for row in load_rows(data_dir, "chips")}
-    pets = {row["id"]: row for row in load_rows(data_dir, "pets")}
+    chips, pets = _by_id(data_dir, "chips"), _by_id(data_dir, "pets")
+    _replay(data_dir, chips, pets)
+    hidden = ("pet_deleted", "species", "chip_deleted")
+    return [{k: v for k, v in row.items() if k not in hidden} for row in _listing(chips, pets)]
+
+
+def _replay(data_dir: str, chips: dict, pets: dict) -> int:
+    """Returns the highest id that a chip has had."""
+    highest = max(chips, default=0)
 
     def relink(old: int, new: int | None) -> None:
         for pet in pets.values():
@@ -81,13 +97,17 @@ def replayed(data_dir: str) -> list[dict]:
         elif op == "rekey_chip" and new is not None and new >= 0 and new not in chips:
             chips[new] = chips.pop(old) | {"id": new}
             relink(old, new)
+            highest = max(highest, new)
+    return highest
+
 
+def _listing(chips: dict, pets: dict) -> list[dict]:
     def line(pet: dict, chip: dict) -> dict:
         return {
-            "pet_id": pet.get("id"),
-            **{column: pet.get(column) for column in ("name", "breed", "born_on", "owner")},
-            "chip_id": chip.get("id"),
-            **{column: chip.get(column) for column in ("code", "implanted_on", "site", "notes")},
+            **{f"pet_{name}": pet.get(name) for name in ("id", "deleted")},
+            **{name: pet.get(name) for name in ("name", "species", "breed", "born_on", "owner")},
+            **{f"chip_{name}": chip.get(name) for name in ("id", "deleted")},
+            **{name: chip.get(name) for name in ("code", "implanted_on", "site", "notes")},
         }
 
     spare = chips.keys() - {pet["chip_id"] for pet in pets.values()}
@@ -95,6 +115,69 @@ def replayed(data_dir: str) -> list[dict]:
     return with_pets + [line({}, chips[id_]) for id_ in spare]
 
 
+def granted_links(requests: list[tuple], links: dict, parents) -> dict[int, bool]:
+    """Apply the `(request, child, parent)` for known children to `links`, in order."""
+    children, verdicts = Counter(links.values()), {}
+    for request, child, parent in sorted(requests):
+        if child in links:
+            is_free = parent in parents and not children[parent]
+            verdicts[request] = is_free or parent in (None, links[child])
+            if verdicts[request]:
+                children[links[child]] -= 1
+                children[parent] += 1
+                links[child] = parent
+    return verdicts
+
+
+def relinked(data_dir: str) -> list[dict]:
+    """Apply every link change in order, and tell what befell each pet."""
+    return _relink(data_dir, _by_id(data_dir, "chips"), _by_id(data_dir, "pets"))
+
+
+def _relink(data_dir: str, chips: dict, pets: dict) -> list[dict]:
+    feed = once_each(load_rows(data_dir, "link_changes"), "request_id")
+    requests = [(row["request_id"], row["pet_id"], row["new_chip_id"]) for row in feed]
+    links = {id_: pet["chip_id"] for id_, pet in pets.items()}
+    verdicts = granted_links(requests, links, chips)
+    counts = Counter((pet_id, verdicts.get(request)) for request, pet_id, _ in requests)
+    rows = []
+    for id_, pet in pets.items():
+        old, pet["chip_id"] = pet["chip_id"], links[id_]
+        row = {"id": id_, "old_chip_id": old, "chip_id": links[id_], "changed": old != links[id_]}
+        rows.append(row | {"accepted": counts[id_, True], "refused": counts[id_, False]})
+    return rows
+
+
+def after_all_feeds(data_dir: str) -> list[dict]:
+    """Replay the changes, insert chips and pets, change the links, tag the notes, and list all."""
+    chips, pets = _by_id(data_dir, "chips"), _by_id(data_dir, "pets")
+    _insert(data_dir, "chip", chips, chips, _replay(data_dir, chips, pets))
+    _insert(data_dir, "pet", pets, chips, max(pets, default=0))
+    _relink(data_dir, chips, pets)
+    for attempt in once_each(load_rows(data_dir, "tag_attempts"), "attempt_id"):
+        if attempt["error_code"] is None and (chip := chips.get(attempt["chip_id"])):
+            tagged = f"[{attempt['label']} T{attempt['attempt']}] {chip['notes'] or ''}"
+            if _allowed("notes", notes := None if attempt["label"] is None else tagged):
+                chip["notes"] = notes
+    return _listing(chips, pets)
+
+
+def rekeyed_species(data_dir: str) -> list[dict]:
+    """Give species their new ids in order, and list both catalogs afterwards."""
+    rows = [
+        {"table_name": name, "old_id": row["id"], "name": row["name"], "species_id": row[column]}
+        for name, column in (("species", "id"), ("breeds", "species_id"))
+        for row in load_rows(data_dir, name)
+    ]
+    before = [row["species_id"] for row in rows]
+    for request in once_each(load_rows(data_dir, "species_rekeys"), "request_id"):
+        old, new = request["species_id"], request["new_species_id"]
+        held = {row["species_id"] for row in rows if row["table_name"] == "species"}
+        if old in held and new is not None and 0 <= new < 2**32 and new not in held:
+            rows = [row | {"species_id": new} if row["species_id"] == old else row for row in rows]
+    return [row | {"rekeyed": row["species_id"] != was} for row, was in zip(rows, before)]
+
+
 def one_edit_apart(a: str, b: str) -> bool:
     """Whether one inserted, deleted or replaced character turns one text into the other."""
     short, long = sorted((a, b), key=len)

@@ -12,8 +12,10 @@ from chipledger.operators import cascades
 from chipledger.operators.chains import follow_chains
 from chipledger.operators.claims import decide_in_order
 from chipledger.operators.components import connected_components
+from chipledger.operators.contests import Contest
 from chipledger.operators.grouping import with_group_facts
 from chipledger.operators.inequality import dominated_pairs
+from chipledger.operators.links import decide_links
 from chipledger.operators.medians import exact_median
 from chipledger.operators.ordering import SortedGroups, numbered
 from chipledger.operators.typos import one_edit_links
@@ -137,6 +139,37 @@ def test_requests_are_granted_as_if_one_by_one(spark, case, rows_per_block):
     assert values_of(verdicts, "request", "granted") == {r: r in expected for r in requests}
 
 
+def test_the_work_on_one_long_chain_grows_in_proportion(spark, monkeypatch):
+    def rows_decided(requests: int) -> int:
+        sizes.clear()
+        chain = [(n, n + step, False) for n in range(requests) for step in (0, 1)]
+        claims = frame_of(spark, "request long, resource long, release boolean", chain)
+        granted = values_of(decide_in_order(claims, rows_per_block=200), "request", "granted")
+        assert granted == {n: n % 2 == 0 for n in range(requests)}
+        return sum(sizes)
+
+    sizes, one_pass = [], Contest._verdicts
+    monkeypatch.setattr(Contest, "_verdicts", lambda *a: sizes.append(a[-1]) or one_pass(*a))
+    assert rows_decided(800) <= 2.4 * rows_decided(400)
+
+
+@pytest.mark.parametrize("rows_per_block", [90, 10_000])
+@pytest.mark.parametrize("children", [6, 60])
+def test_links_are_granted_as_if_one_by_one(spark, children, rows_per_block):
+    random, parents = Random(children), range(children)
+    choices = [None, -1, *parents]
+    links = {child: random.choice(choices) for child in range(children)}
+    requests = [(n, random.randrange(children - 1), random.choice(choices)) for n in range(250)]
+    columns = "request long, child long, parent long, exists boolean"
+    verdicts = decide_links(
+        frame_of(spark, columns, [(*request, request[2] in parents) for request in requests]),
+        frame_of(spark, "child long, parent long", list(links.items())),
+        rows_per_block,
+    )
+    expected = one_by_one.granted_links(requests, links, parents)
+    assert values_of(verdicts, "request", "granted") == expected
+
+
 def groups_of(labels: dict) -> set[frozenset]:
     return {frozenset(n for n in labels if labels[n] == label) for label in set(labels.values())}
 
