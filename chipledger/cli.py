@@ -4,13 +4,13 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType
 
 from pyspark.errors import AnalysisException
 
-from chipledger.jobs import all_jobs, summary
+from chipledger.jobs import Job, all_commands, summary
 from chipledger.session import start_session
 from chipledger.sources.manifests import ConcurrentChange
 
@@ -19,7 +19,8 @@ def _day(text: str) -> date:
     return date.today() if text == "today" else date.fromisoformat(text)
 
 
-_CONVERTERS = {str: str, int: int, date: _day, datetime: datetime.fromisoformat}
+_CONVERTERS = {str: str, int: int, float: float, date: _day, datetime: datetime.fromisoformat}
+_FOLDERS = {"data_dir": "a registry, or a folder of NAME.parquet tables", "registry": "a registry"}
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -34,29 +35,31 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="chipledger", description="Run a registry job on Spark.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser for the given jobs, by default those of the registry."""
+    parser = argparse.ArgumentParser(prog="chipledger", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_commands()).items():
         command = commands.add_parser(name, help=summary(job), description=inspect.getdoc(job))
-        command.add_argument("data_dir", help="a registry, or a folder of NAME.parquet tables")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        _, folder, *options = inspect.signature(job).parameters.values()
+        command.add_argument(folder.name, help=_FOLDERS[folder.name])
+        for parameter in options:
             _add_option(command, parameter)
         command.add_argument("--output", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="rows to print without --output")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, and print the start of its result or write all of it."""
-    arguments = vars(build_parser().parse_args(argv))
+    jobs = jobs or all_commands()
+    arguments = vars(build_parser(jobs).parse_args(argv))
     name, output, shown = (arguments.pop(option) for option in ("job", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chipledger").setLevel(logging.INFO)
 
     try:
-        result = all_jobs()[name](start_session(name), **arguments)
+        result = jobs[name](start_session(name), **arguments)
         if output:
             result.write.parquet(output)
         else:

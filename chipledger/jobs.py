@@ -6,6 +6,7 @@ import pkgutil
 from collections.abc import Callable
 from functools import cache
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,25 +15,30 @@ from chipledger import plans, streaming
 Job = Callable[..., DataFrame]
 
 
-def _is_job(member: object) -> bool:
-    return (
-        inspect.isfunction(member)
-        and not member.__name__.startswith("_")
-        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
-    )
+def find_jobs(*packages: ModuleType, folder_argument: str = "data_dir") -> dict[str, Job]:
+    """The public functions of the packages whose first arguments are `spark` and a folder."""
+    functions = {}
+    for package in packages:
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            module = importlib.import_module(found.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                is_public = function.__module__ == found.name and not name.startswith("_")
+                arguments = list(inspect.signature(function).parameters)[:2]
+                if is_public and arguments == ["spark", folder_argument]:
+                    functions[name] = function
+    return functions
 
 
 @cache
 def all_jobs() -> dict[str, Job]:
     """Every job by its name, in the order of the modules."""
-    jobs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, job in inspect.getmembers(module, _is_job):
-                if job.__module__ == found.name:
-                    jobs[name] = job
-    return jobs
+    return find_jobs(plans, streaming)
+
+
+@cache
+def all_commands() -> dict[str, Job]:
+    """The jobs, and the functions of `(spark, registry, ...)` that need an existing registry."""
+    return all_jobs() | find_jobs(plans, streaming, folder_argument="registry")
 
 
 def summary(job: Job) -> str:

@@ -90,19 +90,33 @@ class KeyedUpdate:
         """A feed row's `(change_id, value)` if it sets `column`. The greatest of these wins."""
         return self._by_op(lambda made: F.expr(f"(change_id, `{made.source}` AS value)"), column)
 
-    def patches(self, changes: DataFrame) -> DataFrame:
-        """One row per `id` with the last accepted change of each column."""
-        return (
-            self.accepted(changes)
-            .groupBy(F.col(self.key).alias("id"))
-            .agg(*(F.max(self.change_to(name)).alias(patch_of(name)) for name in self.columns))
-        )
-
-    def apply(self, table: DataFrame, changes: DataFrame) -> DataFrame:
+    def marks(self, changes: DataFrame) -> DataFrame:
+        """The `id`, `column_name` and `change_id` of each accepted change."""
+        return self.verdicts(changes).where("rule IS NULL").select("id", "column_name", "change_id")
+
+    def patches(self, changes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+        """One row per `id` with the last accepted change of each column.
+
+        `earlier` has the `marks` of changes already applied. A change counts only if it is newer
+        than all of those for its column, so neither a rerun nor a late row undoes anything.
+        """
+        rows = self.accepted(changes).withColumn("id", F.col(self.key))
+        winners = {name: F.max(self.change_to(name)) for name in self.columns}
+        if earlier is not None:
+            marks = earlier.selectExpr("id", "column_name", "change_id AS applied")
+            rows = rows.unionByName(marks, allowMissingColumns=True)
+            for name, winner in winners.items():
+                applied = F.max(F.when(F.col("column_name") == name, F.col("applied")))
+                winners[name] = F.when(applied.isNull() | (winner["change_id"] > applied), winner)
+        return rows.groupBy("id").agg(*(w.alias(patch_of(name)) for name, w in winners.items()))
+
+    def apply(
+        self, table: DataFrame, changes: DataFrame, earlier: DataFrame | None = None
+    ) -> DataFrame:
         """The table after the accepted changes, with `changed` true where a value differs."""
         differs = [~patched(name).eqNullSafe(F.col(name)) for name in self.columns]
         return (
-            table.join(self.patches(changes), "id", "left")
+            table.join(self.patches(changes, earlier), "id", "left")
             .withColumn("changed", reduce(operator.or_, differs))
             .withColumns({name: patched(name) for name in self.columns})
             .select(*table.columns, "changed")

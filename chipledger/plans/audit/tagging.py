@@ -56,6 +56,15 @@ def apply_tags(chips: DataFrame, attempts: DataFrame) -> DataFrame:
     return tagged.withColumn("notes", notes).drop("tags")
 
 
+def commit_tags(state: Snapshot, attempts: DataFrame) -> Snapshot:
+    """Apply and log the attempts that are new."""
+    attempts = state.unrecorded(attempts, APPLIED_ATTEMPTS)
+    return state.commit(
+        replace={CHIPS: apply_tags(state.read(CHIPS), attempts)},
+        append={APPLIED_ATTEMPTS: attempts, **log_additions(state, attempts)},
+    )
+
+
 def tag_notes_with_audit(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -65,9 +74,5 @@ def tag_notes_with_audit(
     together, and a later run skips those attempts.
     """
     state = Snapshot.open(spark, target).start_from(data_dir, CHIPS, AUDIT_LOG)
-    attempts = state.unrecorded(read_verified(spark, data_dir, TAG_ATTEMPTS), APPLIED_ATTEMPTS)
-    state = state.commit(
-        replace={CHIPS: apply_tags(state.read(CHIPS), attempts)},
-        append={APPLIED_ATTEMPTS: attempts, **log_additions(state, attempts)},
-    )
+    state = commit_tags(state, read_verified(spark, data_dir, TAG_ATTEMPTS))
     return state.read(CHIPS).select("id", "notes")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from chipledger.functions.text import plain
 from chipledger.operators.cascades import delete_and_unlink, delete_with_children, rekey
 from chipledger.operators.grouping import count_by_text, labelled, with_group_facts
-from chipledger.plans.changes.feed import DELETE_CHIP, DELETE_SPECIES, REKEY_CHIP
+from chipledger.plans.changes.feed import DELETE_CHIP, DELETE_SPECIES, REKEY_CHIP, REPLAYED_CHANGES
+from chipledger.plans.ids import id_note
 from chipledger.schema import BIGINT, BREEDS, CHIPS, PETS, REGISTRY_CHANGES, SPECIES, STRING
 from chipledger.sources.scratch import pin, stage
 from chipledger.sources.snapshots import Snapshot
@@ -16,6 +17,8 @@ REKEY_REQUESTS = Table(
     "rekey_requests", columns(change_id=BIGINT, old_id=BIGINT, new_id=BIGINT, refused_for=STRING)
 )
 _SEEN_REKEYS = ledger("seen_rekeys", "change_id")
+_SEEN_CHIP_DELETES = ledger("seen_chip_deletes", "change_id")
+_SEEN_SPECIES_DELETES = ledger("seen_species_deletes", "change_id")
 _REKEYED_CHIPS = CHIPS.extended(was=BIGINT)
 _RELINKED_PETS = PETS.extended(was=BIGINT)
 
@@ -76,8 +79,21 @@ def _links_after(chips: DataFrame, pets: DataFrame) -> DataFrame:
     return labelled(listings, "table_name")
 
 
-def _changes_of(spark: SparkSession, data_dir: str, op: str) -> DataFrame:
-    return read_verified(spark, data_dir, REGISTRY_CHANGES).where(F.col("op") == op)
+def _new_chip_changes(state: Snapshot, data_dir: str, op: str, seen: Table) -> DataFrame:
+    """The feed rows of one operation that neither its own job nor a replay has dealt with."""
+    changes = read_verified(state.spark, data_dir, REGISTRY_CHANGES).where(F.col("op") == op)
+    return state.unrecorded(state.unrecorded(changes, seen), REPLAYED_CHANGES)
+
+
+def commit_species_deletes(state: Snapshot, changes: DataFrame) -> Snapshot:
+    """Delete the species that new rows of the feed name, together with their breeds."""
+    deletes = state.unrecorded(changes.where(F.col("op") == DELETE_SPECIES), _SEEN_SPECIES_DELETES)
+    if deletes.isEmpty():
+        return state
+    species, breeds = delete_with_children(
+        state.read(SPECIES), state.read(BREEDS), "species_id", deletes.select("species_id")
+    )
+    return state.commit({SPECIES: species, BREEDS: breeds}, append={_SEEN_SPECIES_DELETES: deletes})
 
 
 def rekey_cascade(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -87,24 +103,33 @@ def rekey_cascade(spark: SparkSession, data_dir: str, target: str | None = None)
     looks only at feed rows that are new, so it moves no chip a second time.
     """
     state = Snapshot.open(spark, target).start_from(data_dir, CHIPS, PETS)
-    rekeys = state.unrecorded(_changes_of(spark, data_dir, REKEY_CHIP), _SEEN_REKEYS)
+    rekeys = _new_chip_changes(state, data_dir, REKEY_CHIP, _SEEN_REKEYS)
     requests = stage(judge_rekeys(state.read(CHIPS), rekeys))
     granted = requests.where(F.col("refused_for").isNull())
     chips, pets = rekey(state.read(CHIPS), state.read(PETS), "chip_id", granted)
     state = state.commit(
         replace={_REKEYED_CHIPS: chips, _RELINKED_PETS: pets},
         append={REKEY_REQUESTS: requests, _SEEN_REKEYS: rekeys},
+        progress=id_note(state, CHIPS),
     )
     links = _links_after(state.read(_REKEYED_CHIPS), state.read(_RELINKED_PETS))
     return links.withColumnRenamed("is_new", "rekeyed")
 
 
 def delete_set_null(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Delete chips in bulk, keeping their pets and clearing the links."""
+    """Delete chips in bulk, keeping their pets and clearing the links.
+
+    A later run looks only at feed rows that are new, so it spares a chip that got a freed id.
+    """
     state = Snapshot.open(spark, target).start_from(data_dir, CHIPS, PETS)
-    keys = _changes_of(spark, data_dir, DELETE_CHIP).select("chip_id")
+    deletes = _new_chip_changes(state, data_dir, DELETE_CHIP, _SEEN_CHIP_DELETES)
+    keys = deletes.select("chip_id")
     chips, pets = delete_and_unlink(state.read(CHIPS), state.read(PETS), "chip_id", keys)
-    state = state.commit({CHIPS: chips, _RELINKED_PETS: pets})
+    state = state.commit(
+        replace={CHIPS: chips, _RELINKED_PETS: pets},
+        append={_SEEN_CHIP_DELETES: deletes},
+        progress=id_note(state, CHIPS),
+    )
     kept_chips = state.read(CHIPS).withColumn("was", F.col("id"))
     links = _links_after(kept_chips, state.read(_RELINKED_PETS))
     return links.withColumnsRenamed({"old_id": "id", "is_new": "unlinked"})
@@ -116,14 +141,11 @@ def delete_cascade(spark: SparkSession, data_dir: str, target: str | None = None
     Pets hold their species and breed as text, and so stay as they are.
     """
     before = Snapshot.open(spark, target).start_from(data_dir, SPECIES, BREEDS, PETS)
-    species, breeds = before.read(SPECIES), before.read(BREEDS)
-    keys = _changes_of(spark, data_dir, DELETE_SPECIES).select("species_id")
-    kept_species, kept_breeds = delete_with_children(species, breeds, "species_id", keys)
-    after = before.commit({SPECIES: kept_species, BREEDS: kept_breeds})
+    after = commit_species_deletes(before, read_verified(spark, data_dir, REGISTRY_CHANGES))
 
     kept = labelled({t.name: after.read(t).select("id") for t in (SPECIES, BREEDS)}, "table_name")
     return (
-        pets_per_catalog_row(species, breeds, before.read(PETS))
+        pets_per_catalog_row(*map(before.read, (SPECIES, BREEDS, PETS)))
         .join(kept.withColumn("kept", F.lit(True)), ["table_name", "id"], "left")
         .select("table_name", "id", "name", F.col("kept").isNull().alias("removed"), "pets")
     )

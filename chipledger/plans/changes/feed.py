@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from chipledger.functions.dates import clock_text
 from chipledger.operators.updates import Assignment, KeyedUpdate
-from chipledger.schema import CHIPS, PETS
+from chipledger.schema import CHIPS, PETS, REGISTRY_CHANGES
+from chipledger.sources.tables import Table
 
 SET_SITE = Assignment("set_site", "site", "new_text")
 SET_NOTES = Assignment("set_notes", "notes", "new_text")
@@ -26,12 +27,20 @@ REKEY_CHIP = "rekey_chip"
 DELETE_CHIP = "delete_chip"
 DELETE_SPECIES = "delete_species"
 
+# Every change that a replay has dealt with. No job applies one of these again.
+REPLAYED_CHANGES = Table("replayed_changes", REGISTRY_CHANGES.schema, is_set=True)
+
 
 def chip_update(*assignments: Assignment) -> KeyedUpdate:
     """The given assignments to chips, under the table's rules for updates."""
     return KeyedUpdate("chip_id", assignments, CHIPS.rules)
 
 
+def any_chip_update() -> KeyedUpdate:
+    """All assignments to chips. The feed must have come through `with_stamps`."""
+    return chip_update(*CHIP_ASSIGNMENTS, STAMP_NOTES)
+
+
 def pet_update(as_of: date) -> KeyedUpdate:
     """All assignments to pets, under the table's rules for updates."""
     return KeyedUpdate("pet_id", PET_ASSIGNMENTS, PETS.rules, as_of)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chipledger.defaults import PINNED_AT
 from chipledger.functions.dates import moment
 from chipledger.functions.text import plain
-from chipledger.operators.grouping import union_all
+from chipledger.operators.grouping import join_spread, union_all
 from chipledger.operators.ordering import SortedGroups
 from chipledger.operators.updates import KeyedUpdate
 from chipledger.plans.changes import feed
@@ -48,13 +48,13 @@ def then_and_now(
 def site_periods(chips: DataFrame, changes: DataFrame) -> DataFrame:
     """Each chip's numbered periods at a site. A move to the site it is at opens none."""
     stored = chips.select(F.col("id").alias("chip_id"), "site")
-    moves = (
+    asked = (
         feed.chip_update(feed.SET_SITE)
         .accepted(changes)
         .selectExpr("chip_id", "change_id", "changed_at", "new_text AS site")
         .distinct()
-        .join(stored.withColumnRenamed("site", "stored_site"), "chip_id")
     )
+    moves = join_spread(asked, stored.toDF("chip_id", "stored_site"), ["chip_id"], ["change_id"])
 
     def place(site: str) -> Column:
         """Never null, so that "no site" can be compared and carried like any other."""

@@ -1,36 +1,78 @@
 """Pets and chips that transactions lock in opposite orders, the pattern behind deadlocks.
 
 A *touch* is a transaction's first change of a pet or chip, and a *sighting* is a pet and a chip
-in one transaction, with their order. A bulk transaction has far too many sightings to list, so
-only touches with few partners are paired up. What remains of bulk transactions is consulted
-just for the pairs that can be in the result, so nothing is missed.
+in one transaction, with their order. Rows that are never on both sides of the other kind are
+dropped first, and transactions of equal order become one. A bulk transaction may still have far
+too many sightings to list, so only touches with few partners are paired up. What remains of bulk
+transactions is consulted just for the pairs that can be in the result, so nothing is missed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chipledger.operators.grouping import with_group_facts
+from chipledger.operators.grouping import join_spread, with_group_facts
 from chipledger.operators.inequality import dominated_pairs
+from chipledger.operators.ordering import SortedGroups
 from chipledger.schema import REGISTRY_CHANGES
-from chipledger.sources.scratch import pin
+from chipledger.sources.scratch import pin, stage
 from chipledger.sources.tables import read_table
 
 _FEW_PARTNERS = 64
 _PAIR = ["pet_id", "chip_id"]
 
 
-def _recurring_touches(changes: DataFrame) -> DataFrame:
-    """The touches of rows that several transactions touch, each marked as `in_bulk` or not.
-
-    Comparing transactions costs a row one step per transaction that it is in. A row that is in
-    more transactions than it has partners is cheaper to pair up, and doesn't count as bulk.
-    """
+def _two_sided_touches(changes: DataFrame) -> DataFrame:
+    """The touches of rows that come before the other kind somewhere, and after it somewhere."""
     touches = pin(
         changes.unpivot(["txn_id", "change_id"], _PAIR, "kind", "id")
         .where(F.col("id").isNotNull())
         .groupBy("txn_id", (F.col("kind") == "chip_id").alias("is_chip"), "id")
         .agg(F.min("change_id").alias("at"))
     )
+    ends = {
+        f"{end}_{kind}": F.expr(f"{end}(at) FILTER (WHERE is_chip = {kind == 'chip'})")
+        for end in ("min", "max")
+        for kind in ("pet", "chip")
+    }
+    sided = with_group_facts(touches, ["txn_id"], ends, spread_by=["id"]).selectExpr(
+        *touches.columns,
+        "at < if(is_chip, max_pet, max_chip) AS leads",
+        "at > if(is_chip, min_pet, min_chip) AS trails",
+    )
+    return with_group_facts(
+        stage(sided.where("leads OR trails")),
+        ["is_chip", "id"],
+        {"two_sided": F.bool_or("leads") & F.bool_or("trails") & (F.count("*") > 1)},
+        spread_by=["txn_id"],
+        refine=lambda rows: rows.where("two_sided"),
+    ).select(touches.columns)
+
+
+def _distinct_orders(touches: DataFrame) -> DataFrame:
+    """The touches of the first transaction of each order, with its `weight` in transactions.
+
+    An order is known by a 128-bit digest of which touch follows which, and whether they tie.
+    """
+    chained = SortedGroups.of(touches, ["txn_id"], ["at", "is_chip"])
+    step = F.expr("(is_chip, id, before.is_chip AS a, before.id AS b, before.at = at AS tied)")
+    halves = [F.bit_xor(F.xxhash64(F.lit(name), step)).alias(name) for name in ("high", "low")]
+    firsts = (
+        chained.with_previous("before", F.struct("is_chip", "id", "at"))
+        .rows()
+        .groupBy("txn_id")
+        .agg(*halves)
+        .groupBy("high", "low")
+        .agg(F.min("txn_id").alias("txn_id"), F.count("*").alias("weight"))
+    )
+    return join_spread(touches, firsts.select("txn_id", "weight"), ["txn_id"], ["id"])
+
+
+def _recurring_touches(touches: DataFrame) -> DataFrame:
+    """The touches of rows that several transactions touch, each marked as `in_bulk` or not.
+
+    Comparing transactions costs a row one step per transaction that it is in. A row that is in
+    more transactions than it has partners is cheaper to pair up, and doesn't count as bulk.
+    """
     recurring = with_group_facts(
         touches,
         ["is_chip", "id"],
@@ -48,13 +90,13 @@ def _recurring_touches(changes: DataFrame) -> DataFrame:
     partners = F.when(F.col("is_chip"), F.col("pets")).otherwise(F.col("chips"))
     is_wide = F.least("pets", "chips") > _FEW_PARTNERS
     in_bulk = is_wide & (partners > F.col("txns"))
-    return mixed.select("txn_id", "is_chip", "id", "at", in_bulk.alias("in_bulk"))
+    return mixed.select(*touches.columns, in_bulk.alias("in_bulk"))
 
 
 def _by_kind(touches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    pets = touches.where(~F.col("is_chip")).selectExpr("txn_id", "id AS pet_id", "at AS pet_at")
-    chips = touches.where("is_chip").selectExpr("txn_id", "id AS chip_id", "at AS chip_at")
-    return pets, chips
+    pets = touches.where("NOT is_chip").selectExpr("txn_id", "id AS pet_id", "at AS pet_at")
+    chips = touches.where("is_chip")
+    return pets, chips.selectExpr("txn_id", "id AS chip_id", "at AS chip_at", "weight")
 
 
 def _opposed_in_bulk(bulk: DataFrame) -> DataFrame:
@@ -87,13 +129,14 @@ def _sightings(touches: DataFrame) -> DataFrame:
 
 def opposite_orders(changes: DataFrame) -> DataFrame:
     """Per pair seen in both orders: the number of transactions of each, and the first of them."""
+    touches = stage(_distinct_orders(stage(_two_sided_touches(changes))))
     return (
-        _sightings(pin(_recurring_touches(changes)))
+        _sightings(pin(_recurring_touches(touches)))
         .where(F.col("pet_at") != F.col("chip_at"))
         .groupBy(_PAIR)
         .agg(
-            F.count_if(F.col("pet_at") < F.col("chip_at")).alias("pet_first"),
-            F.count_if(F.col("chip_at") < F.col("pet_at")).alias("chip_first"),
+            F.expr("sum(if(pet_at < chip_at, weight, 0)) AS pet_first"),
+            F.expr("sum(if(chip_at < pet_at, weight, 0)) AS chip_first"),
             F.min("txn_id").alias("first_txn_id"),
         )
         .where(F.least("pet_first", "chip_first") > 0)

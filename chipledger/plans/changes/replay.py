@@ -12,109 +12,81 @@ from pyspark.sql import functions as F
 
 from chipledger.defaults import AS_OF
 from chipledger.operators.cascades import redirected, relinked
-from chipledger.operators.claims import decide_in_order
-from chipledger.operators.grouping import with_group_facts
-from chipledger.operators.ordering import SortedGroups
+from chipledger.operators.handovers import Handovers
 from chipledger.plans.changes import feed
+from chipledger.plans.changes.feed import REPLAYED_CHANGES
+from chipledger.plans.ids import id_note
+from chipledger.plans.implants import full_listing
 from chipledger.schema import CHIPS, PETS, REGISTRY_CHANGES
-from chipledger.sources.scratch import pin, stage
 from chipledger.sources.snapshots import Snapshot
-from chipledger.sources.tables import ledger, read_verified
+from chipledger.sources.tables import Table, fingerprint, read_verified
 
-REPLAYED_CHANGES = ledger("replayed_changes", "change_id")
+# For each replay: the version that it started from, the one it made, and its highest change.
+_REPLAYS = "replays"
 
 
-def id_handovers(chips: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each time a `chip`, known by its stored id, `arrives` at a `chip_id` or leaves it."""
+def chip_handovers(chips: DataFrame, changes: DataFrame) -> Handovers:
+    """What the rekeys and deletes of the feed do to the chips' ids."""
     deletes = changes.where((F.col("op") == feed.DELETE_CHIP) & F.col("chip_id").isNotNull())
     moves = feed.possible_rekeys(changes).unionByName(
         deletes.select("change_id", "chip_id").distinct(), allowMissingColumns=True
     )
-    claims = (
-        moves.unpivot("change_id", ["chip_id", "new_chip_id"], "side", "resource")
-        .where("resource IS NOT NULL")
-        .selectExpr("change_id AS request", "resource", "side = 'chip_id' AS release")
-    )
-    verdicts = decide_in_order(claims, chips.selectExpr("id AS resource", "id AS holder"))
-    return claims.join(verdicts.where("granted"), "request").selectExpr(
-        "request AS change_id", "resource AS chip_id", "holder AS chip", "NOT release AS arrives"
-    )
-
-
-def _to_stored_ids(updates: DataFrame, handovers: DataFrame, handed_over: DataFrame) -> DataFrame:
-    """Replace each update's `chip_id` with the stored id of the chip that holds it just then.
-
-    Only updates of the ids in `handed_over`, which lists each `chip_id` once, need sorting.
-    """
-    occupant = F.struct(F.when(F.col("arrives"), F.col("chip")).alias("chip"))
-    events = updates.join(handed_over, "chip_id", "left_semi").unionByName(
-        handovers.select("chip_id", "change_id", occupant.alias("new_occupant")),
-        allowMissingColumns=True,
-    )
-    meant = F.when(F.col("occupant").isNull(), F.col("chip_id")).otherwise(F.col("occupant.chip"))
-    readdressed = (
-        SortedGroups.of(events, ["chip_id"], ["change_id"])
-        .with_previous("occupant", F.col("new_occupant"))
-        .where(F.col("new_occupant").isNull())
-        .rows()
-        .withColumn("chip_id", meant)
-    )
-    direct = updates.join(handed_over, "chip_id", "left_anti")
-    return direct.unionByName(readdressed.select(updates.columns))
+    return Handovers.decide(chips, moves.toDF("request", "old_id", "new_id"))
 
 
-def _destinations(handovers: DataFrame) -> DataFrame:
-    """Map each `old_id` to the `new_id`, null if deleted, of the first chip to leave or reach it.
-
-    That chip takes along the pets that link to the id. For the id of a stored chip it is the
-    chip itself, so the one mapping serves both tables.
-    """
-    last_place = F.expr("max_by(if(arrives, chip_id, NULL), (change_id, arrives))")
-    return (
-        with_group_facts(handovers, ["chip"], {"new_id": last_place}, spread_by=["change_id"])
-        .groupBy(F.col("chip_id").alias("old_id"))
-        .agg(F.min_by("new_id", "change_id").alias("new_id"))
-    )
-
-
-def replay(
-    chips: DataFrame, pets: DataFrame, changes: DataFrame, as_of: date
-) -> tuple[DataFrame, DataFrame]:
-    """Chips and pets after every change that the rules allow, applied once in `change_id` order."""
-    handovers = stage(id_handovers(chips, changes))
-    destinations = stage(_destinations(handovers))
-
-    chip_update = feed.chip_update(*feed.CHIP_ASSIGNMENTS, feed.STAMP_NOTES)
-    accepted = chip_update.accepted(feed.with_stamps(changes))
+def _replayed(
+    base: Snapshot, changes: DataFrame, handovers: Handovers, as_of: date
+) -> dict[Table, DataFrame]:
+    """Chips and pets after the changes, of which none overwrites a newer one that `base` has."""
+    chip_update, pet_update = feed.any_chip_update(), feed.pet_update(as_of)
     needed = ("chip_id", "change_id", "op", "new_text", "new_date", "stamp")
-    updates = pin(accepted.select(*needed).distinct())
-    handed_over = destinations.selectExpr("old_id AS chip_id")
-    chips = chip_update.apply(chips, _to_stored_ids(updates, handovers, handed_over))
-    pets = feed.pet_update(as_of).apply(pets, changes)
-    return (
-        CHIPS.conform(redirected(chips, "id", destinations).where(F.col("id").isNotNull())),
-        PETS.conform(relinked(pets, "chip_id", destinations)),
-    )
+    updates = chip_update.accepted(feed.with_stamps(changes)).select(*needed).distinct()
+    updates = handovers.to_stored_ids(updates, "chip_id", "change_id")
+    earlier = feed.with_stamps(base.read(REPLAYED_CHANGES))
+    chips = chip_update.apply(base.read(CHIPS), updates, chip_update.marks(earlier))
+    pets = pet_update.apply(base.read(PETS), changes, pet_update.marks(earlier))
+    return {
+        CHIPS: redirected(chips, "id", handovers.destinations).where(F.col("id").isNotNull()),
+        PETS: relinked(pets, "chip_id", handovers.destinations),
+    }
 
 
-def full_listing(chips: DataFrame, pets: DataFrame) -> DataFrame:
-    """One row per pet, with its chip or nulls, and one per chip that has no pet.
+def _rewound(state: Snapshot, change_id: int) -> tuple[Snapshot, list[list[int]]]:
+    """The version before the replays that went past a change, and the replays that it has.
 
-    This is a full outer join in three parts, because Spark cannot split the skewed partition of
-    a real one, and all pets without a chip would share a partition.
+    Going back stops short where it would undo another job's work on the chips or pets.
     """
-    chips = chips.selectExpr("id AS chip_id", "code", "implanted_on", "site", "notes")
-    pets = pets.selectExpr("id AS pet_id", "name", "breed", "born_on", "owner", "chip_id AS link")
-    linked = F.col("link") == F.col("chip_id")
-    # Spark infers this filter for one join only; stating it lets both share one shuffle.
-    chips = chips.where("chip_id IS NOT NULL")
-    spare = chips.join(pets.select("link").distinct(), linked, "left_anti")
-    return (
-        pets.where("link IS NOT NULL")
-        .join(chips, linked, "left")
-        .unionByName(pets.where("link IS NULL"), allowMissingColumns=True)
-        .unionByName(spare, allowMissingColumns=True)
-        .drop("link")
+
+    def contents(version: Snapshot) -> list[str]:
+        return fingerprint(version.folders_of(CHIPS), version.folders_of(PETS))
+
+    base, replays = state, list(state.progress.get(_REPLAYS, []))
+    while replays and replays[-1][2] > change_id:
+        before, after = (Snapshot.open(state.spark, state.root, v) for v in replays[-1][:2])
+        if contents(after) != contents(base):
+            break
+        base, replays = before, replays[:-1]
+    return base, replays
+
+
+def commit_replay(state: Snapshot, changes: DataFrame, as_of: date) -> Snapshot:
+    """Apply the changes that are new, and again any that they should have come before."""
+    new = state.unrecorded(changes, REPLAYED_CHANGES)
+    lowest, highest = new.agg(F.min("change_id"), F.max("change_id")).first()
+    if lowest is None:
+        return state
+    base, replays = _rewound(state, lowest)
+    undone = state.read(REPLAYED_CHANGES, slice(len(base.folders_of(REPLAYED_CHANGES)), None))
+    pending = undone.unionByName(new)
+    handovers = chip_handovers(base.read(CHIPS), pending)
+    highest = max([highest, *(replay[2] for replay in state.progress.get(_REPLAYS, []))])
+    return state.commit(
+        replace=_replayed(base, pending, handovers, as_of),
+        append={REPLAYED_CHANGES: new},
+        progress={
+            _REPLAYS: [*replays, [base.version, state.version + 1, highest]],
+            **id_note(state, CHIPS, handovers.events),
+        },
     )
 
 
@@ -123,10 +95,11 @@ def replay_change_feed(
 ) -> DataFrame:
     """Bring chips and pets up to date from the whole feed, rekeys and deletes included.
 
-    The ids of the changes are committed with the tables, so a later run takes only new ones.
+    The changes are committed with the tables, so a later run takes only new ones. For one that
+    arrives late, the replay goes back to the version before its place. If another job has changed
+    the tables since, it applies from there instead, and overwrites no value that a newer one set.
     """
     state = Snapshot.open(spark, target).start_from(data_dir, CHIPS, PETS)
-    changes = state.unrecorded(read_verified(spark, data_dir, REGISTRY_CHANGES), REPLAYED_CHANGES)
-    chips, pets = replay(state.read(CHIPS), state.read(PETS), changes, as_of)
-    state = state.commit(replace={CHIPS: chips, PETS: pets}, append={REPLAYED_CHANGES: changes})
-    return full_listing(state.read(CHIPS), state.read(PETS))
+    state = commit_replay(state, read_verified(spark, data_dir, REGISTRY_CHANGES), as_of)
+    listing = full_listing(state.read(PETS), state.read(CHIPS))
+    return listing.drop("pet_deleted", "species", "chip_deleted")

@@ -41,6 +41,27 @@ def implants_per_chip(pets: DataFrame, chips: DataFrame) -> DataFrame:
     return chips.join(links, "id")
 
 
+def full_listing(pets: DataFrame, chips: DataFrame) -> DataFrame:
+    """One row per pet, with its chip or nulls, and one per chip that has no pet.
+
+    This is a full outer join in three parts, because Spark cannot split the skewed partition of
+    a real one, and all pets without a chip would share a partition.
+    """
+    pets = pets.withColumnsRenamed({"id": "pet_id", "deleted": "pet_deleted", "chip_id": "link"})
+    chips = chips.withColumnsRenamed({"id": "chip_id", "deleted": "chip_deleted"})
+    linked = F.col("link") == F.col("chip_id")
+    # Spark infers this filter for one join only; stating it lets both share one shuffle.
+    chips = chips.where("chip_id IS NOT NULL")
+    spare = chips.join(pets.select("link").distinct(), linked, "left_anti")
+    return (
+        pets.where("link IS NOT NULL")
+        .join(chips, linked, "left")
+        .unionByName(pets.where("link IS NULL"), allowMissingColumns=True)
+        .unionByName(spare, allowMissingColumns=True)
+        .drop("link")
+    )
+
+
 def all_implants(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every pet that has a chip, together with that chip."""
     return join_implants(*read_tables(spark, data_dir, PETS, CHIPS))

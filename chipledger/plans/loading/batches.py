@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chipledger.defaults import AS_OF
-from chipledger.operators.ordering import numbered, with_new_ids
+from chipledger.operators.grouping import join_spread
+from chipledger.operators.ordering import highest_id, numbered
 from chipledger.operators.rules import blamed
+from chipledger.plans.ids import id_before
 from chipledger.plans.validation.inserts import OFFER_KEYS, Insert
 from chipledger.plans.validation.rows import with_defaults
 from chipledger.schema import BIGINT, BOOLEAN, BREACHES, CHIP_INTAKE, CHIPS, PET_INTAKE, PETS
@@ -37,62 +39,84 @@ def _with_breaches(rows: DataFrame, violations: DataFrame) -> DataFrame:
     )
 
 
+def _new_and_late(
+    state: Snapshot, offered: DataFrame, intake: Table
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of new batches, and rows not seen before whose batch has been judged; each once."""
+    verdicts = verdicts_of(intake)
+    if not state.folders_of(verdicts):
+        return stage(offered.distinct()), offered.limit(0)
+    closed = state.read(verdicts).selectExpr("batch_id", "true AS closed").distinct()
+    unjudged = state.unrecorded(offered, verdicts)
+    rows = stage(join_spread(unjudged, closed, ["batch_id"], ["row_id"], "left"))
+    late = state.unrecorded(rows.where("closed"), quarantine_of(intake))
+    return rows.where("closed IS NULL"), late
+
+
 def insert_batches(
-    state: Snapshot, offered: DataFrame, intake: Table, table: Table, as_of: date
+    state: Snapshot, offered: DataFrame, intake: Table, table: Table, as_of: date, last_id: int
 ) -> Snapshot:
-    """Append the acceptable batches of `offered` to `table`, and quarantine the others.
+    """Append the acceptable batches of `offered`, with ids after `last_id`; quarantine the others.
 
     Rows, quarantine and verdicts are committed together, and rows that have a verdict are
     skipped, so a restart stores nothing twice. A row that turns up after its batch was judged
-    can no longer be part of it, and is quarantined.
+    can no longer be part of it. It goes to the quarantine and gets no verdict.
     """
-    verdicts = verdicts_of(intake)
-    rows = stage(with_defaults(state.unrecorded(offered, verdicts), table).distinct())
+    rows, late = _new_and_late(state, with_defaults(offered, table), intake)
     insert = Insert(rows, table, {t: state.read(t) for t in table.with_parent}, as_of)
+    faults = stage(insert.own_violations())
+    outrun, lost_values = insert.outrun_batches(faults.select("batch_id").distinct())
 
-    stragglers = rows.join(state.read(verdicts).select("batch_id").distinct(), "batch_id")
-    too_late = blamed(stragglers, "batch_closed", "batch_id", OFFER_KEYS)
-    faults = stage(insert.own_violations().union(too_late))
-    faulty = stage(faults.select("batch_id").distinct())
-    outrun, lost_values = insert.outrun_batches(faulty)
-
-    refused = faulty.union(outrun)
+    refused = stage(faults.select("batch_id").union(outrun).distinct())
     rejected = rows.join(refused, "batch_id", "left_semi")
-    accepted = with_new_ids(
-        rows.join(refused, "batch_id", "left_anti").select(*OFFER_KEYS, *table.value_columns),
-        state.read(table),
-        order=OFFER_KEYS,
-    )
+    sound = rows.join(refused, "batch_id", "left_anti").select(*OFFER_KEYS, *table.value_columns)
+    accepted = numbered(sound, "id", OFFER_KEYS, after=last_id)
     judged = accepted.unionByName(rejected, allowMissingColumns=True)
+    reasons = faults.union(lost_values).union(blamed(late, "batch_closed", "batch_id", OFFER_KEYS))
     return state.commit(
         append={
             table: accepted,
-            quarantine_of(intake): _with_breaches(rejected, faults.union(lost_values)),
-            verdicts: judged.withColumn("accepted", F.isnotnull("id")),
+            quarantine_of(intake): _with_breaches(rejected.unionByName(late), reasons),
+            verdicts_of(intake): judged.withColumn("accepted", F.isnotnull("id")),
         }
     )
 
 
 def _load(
-    spark: SparkSession, data_dir: str, target: str | None, intake: Table, table: Table, as_of: date
+    state: Snapshot, data_dir: str, intake: Table, table: Table, as_of: date, first_id: int | None
 ) -> DataFrame:
-    state = Snapshot.open(spark, target).start_from(data_dir, *table.with_parent)
-    state = insert_batches(state, read_verified(spark, data_dir, intake), intake, table, as_of)
-    return state.read(verdicts_of(intake))
+    offered = read_verified(state.spark, data_dir, intake)
+    state = state.start_from(data_dir, *table.with_parent)
+    last_id = id_before(first_id, highest_id(state.read(table)))
+    return insert_batches(state, offered, intake, table, as_of, last_id).read(verdicts_of(intake))
 
 
 def load_chip_batches(
-    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    as_of: date = AS_OF,
+    first_id: int | None = None,
 ) -> DataFrame:
-    """Insert batches of new chips under the table's rules, and list each row's verdict and id."""
-    return _load(spark, data_dir, target, CHIP_INTAKE, CHIPS, as_of)
+    """Insert batches of new chips under the table's rules, and list each row's verdict and id.
+
+    Ids count on from the highest stored one, and start no lower than `first_id`.
+    """
+    return _load(Snapshot.open(spark, target), data_dir, CHIP_INTAKE, CHIPS, as_of, first_id)
 
 
 def load_pet_batches(
-    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    as_of: date = AS_OF,
+    first_id: int | None = None,
 ) -> DataFrame:
-    """Insert batches of new pets, keeping their links to chips valid and one-to-one."""
-    return _load(spark, data_dir, target, PET_INTAKE, PETS, as_of)
+    """Insert batches of new pets, keeping their links to chips valid and one-to-one.
+
+    Ids count on from the highest stored one, and start no lower than `first_id`.
+    """
+    return _load(Snapshot.open(spark, target), data_dir, PET_INTAKE, PETS, as_of, first_id)
 
 
 def number_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,32 @@
-"""Copies of the two large tables that are arranged to do what indexes do in a database."""
+"""Copies of the two large tables that are arranged to do what indexes do in a database.
+
+Each copy is committed with the fingerprint of the rows that it was made from, by which
+`refreshed` tells whether it is still that of the registry's tables.
+"""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chipledger.functions.sketches import MOST_SKETCHING_TASKS, most_frequent
 from chipledger.functions.text import plain, plain_value
 from chipledger.operators.grouping import labelled
 from chipledger.plans.implants import join_implants
 from chipledger.schema import CHIPS, INT, PETS, STRING
-from chipledger.sources.catalog import create_namespace, take_over_name
-from chipledger.sources.scratch import output_folder
+from chipledger.sources.catalog import publish_buckets
 from chipledger.sources.snapshots import Snapshot
-from chipledger.sources.tables import Table, read_verified
+from chipledger.sources.tables import Table, fingerprint, locate, read_verified
 
 _ROWS_PER_BUCKET = 4_000_000
-_MOST_CROWDED_CHIPS = 1_000
+
+_BUCKETED_PETS = Table("pets_bucketed", PETS.schema)
+_BUCKETED_CHIPS = Table("chips_bucketed", CHIPS.schema)
+# The pets that would overfill a bucket: those without a chip, and those of a crowded one.
+UNBUCKETED_PETS = Table("pets_unbucketed", PETS.schema)
+_BUCKETING = "bucketing"
 
 
 @dataclass(frozen=True)
@@ -50,17 +57,17 @@ class Clustering:
         self,
         state: Snapshot,
         text: str | None = None,
-        since: date | None = None,
-        until: date | None = None,
+        since: date | Column | None = None,
+        until: date | Column | None = None,
     ) -> DataFrame:
         """Read matching rows from the copy, skipping other years' folders and most files."""
         rows = state.read(self.table)
         if text is not None:
             rows = rows.where(F.col("plain_text") == plain_value(text))
         if since is not None:
-            rows = rows.where((F.col("year") >= since.year) & (F.col(self.day) >= since))
+            rows = rows.where((F.col("year") >= F.year(F.lit(since))) & (F.col(self.day) >= since))
         if until is not None:
-            rows = rows.where((F.col("year") <= until.year) & (F.col(self.day) <= until))
+            rows = rows.where((F.col("year") <= F.year(F.lit(until))) & (F.col(self.day) <= until))
         return rows.select(self.source.columns)
 
     def inventory(self, state: Snapshot) -> DataFrame:
@@ -80,6 +87,7 @@ class Clustering:
 
 CHIPS_BY_SITE = Clustering(CHIPS, "site", "implanted_on")
 PETS_BY_SPECIES = Clustering(PETS, "species", "born_on")
+CLUSTERINGS = (CHIPS_BY_SITE, PETS_BY_SPECIES)
 
 
 def bucket_count(*tables: DataFrame) -> int:
@@ -90,43 +98,77 @@ def bucket_count(*tables: DataFrame) -> int:
     return min(max(needed, spark.sparkContext.defaultParallelism), most)
 
 
-def save_bucketed(rows: DataFrame, name: str, folder: str, key: str, buckets: int) -> DataFrame:
-    """Store rows as a catalog table bucketed and sorted by `key`, and read it back.
+def _origin(state: Snapshot, folder: str, *tables: Table) -> list[str]:
+    return fingerprint(*locate(state.spark, folder, *tables))
 
-    The files go to a new place under `folder`, and a table of that name is replaced only once
-    they are complete. Rows without a key share one bucket, so all tasks help to write them, and
-    the rebalance shares out any other crowded bucket.
-    """
-    run = uuid4().hex[:12]
-    spread = rows.withColumn("_writer", F.coalesce(key, "id")).hint("rebalance", buckets, "_writer")
-    writer = spread.drop("_writer").write.format("parquet").bucketBy(buckets, key).sortBy(key)
-    writer.saveAsTable(f"{name}_{run}", path=f"{folder}/{run}")
-    take_over_name(rows.sparkSession, f"{name}_{run}", name)
-    return rows.sparkSession.table(name)
 
+def _commit_clustered(state: Snapshot, folder: str, layouts: Sequence[Clustering]) -> Snapshot:
+    origins = {c.table.name: _origin(state, folder, c.source) for c in layouts}
+    copies = {c.table: c.arrange(read_verified(state.spark, folder, c.source)) for c in layouts}
+    return state.commit(copies, progress=origins)
 
-def join_bucketed(pets: DataFrame, chips: DataFrame, buckets: int) -> DataFrame:
-    """The implants of two bucketed tables, joined without a shuffle.
 
-    One task joins a whole bucket. So the few chips, if any, whose pets alone would fill one are
-    broadcast to their pets instead.
+def _commit_bucketed(
+    state: Snapshot, folder: str, namespace: str | None = None, buckets: int | None = None
+) -> Snapshot:
+    origin = _origin(state, folder, PETS, CHIPS)
+    pets, chips = (read_verified(state.spark, folder, table) for table in (PETS, CHIPS))
+    buckets = buckets or bucket_count(pets, chips)
+    # A chip is crowded if its pets alone fill a bucket, so there are fewer such than buckets.
+    claims = pets.where("chip_id IS NOT NULL").groupBy("chip_id").count()
+    overfull = claims.where(F.col("count") > max(pets.count() / buckets, 1))
+    crowded = sorted(chip_id for chip_id, _ in overfull.collect())
+    stays_out = F.col("chip_id").isNull() | F.col("chip_id").isin(crowded)
+    copies = {
+        replace(_BUCKETED_PETS, buckets=("chip_id", buckets)): pets.where(~stays_out),
+        replace(_BUCKETED_CHIPS, buckets=("id", buckets)): chips,
+        UNBUCKETED_PETS: pets.where(stays_out),
+    }
+    notes = {_BUCKETING: {"origin": origin, "buckets": buckets, "crowded": crowded}}
+    return state.publish(namespace=namespace).commit(copies, progress=notes)
+
+
+def bucketed_implants(state: Snapshot) -> DataFrame:
+    """The implants of the bucketed copies, joined without a shuffle.
+
+    The copies get the names `pets_by_chip`, `pets_unbucketed` and `chips_by_id` in the registry's
+    namespace. The few crowded chips, if there are any, are broadcast to their pets.
     """
-    leaders = most_frequent(F.col("chip_id"), _MOST_CROWDED_CHIPS, tracked=_MOST_CROWDED_CHIPS)
-    tallies, rows = pets.coalesce(MOST_SKETCHING_TASKS).agg(leaders, F.count("*")).first()
-    crowded = [chip_id for chip_id, claims in tallies if claims > max(rows / buckets, 1)]
+    namespace = state.publish(UNBUCKETED_PETS).manifest.namespace
+    buckets, crowded = (state.progress[_BUCKETING][note] for note in ("buckets", "crowded"))
+
+    def published(table: Table, name: str, key: str) -> DataFrame:
+        [folder] = state.folders_of(table)
+        return publish_buckets(state.spark, name, table.schema, folder, key, buckets)
+
+    chips = published(_BUCKETED_CHIPS, f"{namespace}.chips_by_id", "id")
+    pets = published(_BUCKETED_PETS, f"{namespace}.pets_by_chip", "chip_id")
+    implants = join_implants(pets, chips)
     if not crowded:
-        return join_implants(pets, chips)
-    in_a_crowd = F.col("chip_id").isin(crowded)
-    crowds = join_implants(pets.where(in_a_crowd), F.broadcast(chips.where(chips.id.isin(crowded))))
-    return join_implants(pets.where(~in_a_crowd), chips).union(crowds)
+        return implants
+    crowded_chips = F.broadcast(chips.where(chips.id.isin(crowded)))
+    return implants.union(join_implants(state.read(UNBUCKETED_PETS), crowded_chips))
+
+
+def refreshed(state: Snapshot) -> Snapshot:
+    """Make again each copy that is missing, or not of the registry's pets and chips as they are."""
+
+    def origin(*tables: Table) -> list[str]:
+        return fingerprint(*map(state.folders_of, tables))
+
+    if not (origin(PETS) and origin(CHIPS)):
+        raise ValueError(f"{state.root} is not a registry with pets and chips")
+    outdated = [c for c in CLUSTERINGS if state.progress.get(c.table.name) != origin(c.source)]
+    state = _commit_clustered(state, state.root, outdated)
+    if state.progress.get(_BUCKETING, {}).get("origin") != origin(PETS, CHIPS):
+        state = _commit_bucketed(state, state.root)
+    return state
 
 
 def write_clustered(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store chips and pets arranged for date, site and species filters, and account for them."""
-    layouts = (CHIPS_BY_SITE, PETS_BY_SPECIES)
-    copies = {c.table: c.arrange(read_verified(spark, data_dir, c.source)) for c in layouts}
-    state = Snapshot.open(spark, target).commit(copies)
-    return labelled({c.source.name: c.inventory(state) for c in layouts}, "table_name")
+    state = _commit_clustered(Snapshot.open(spark, target), data_dir, CLUSTERINGS)
+    return labelled({c.source.name: c.inventory(state) for c in CLUSTERINGS}, "table_name")
 
 
 def write_bucketed(
@@ -137,13 +179,5 @@ def write_bucketed(
     buckets: int | None = None,
 ) -> DataFrame:
     """Store pets and chips bucketed by chip, and return their join, which needs no shuffle."""
-    root = output_folder(spark, target)
-    namespace = create_namespace(spark, root, namespace)
-    pets, chips = (read_verified(spark, data_dir, table) for table in (PETS, CHIPS))
-    buckets = buckets or bucket_count(pets, chips)
-
-    def stored(rows: DataFrame, name: str, key: str) -> DataFrame:
-        return save_bucketed(rows, f"{namespace}.{name}", f"{root}/{name}", key, buckets)
-
-    pets, chips = stored(pets, "pets_by_chip", "chip_id"), stored(chips, "chips_by_id", "id")
-    return join_bucketed(pets, chips, buckets)
+    state = _commit_bucketed(Snapshot.open(spark, target), data_dir, namespace, buckets)
+    return bucketed_implants(state)

@@ -1,5 +1,7 @@
 """Which pets got their chip at a given age. An implant that lacks either date never qualifies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +10,9 @@ from chipledger.functions.text import matches
 from chipledger.plans.implants import all_implants, gap_days
 
 
-def _listing(implants: DataFrame) -> DataFrame:
+def _listing(implants: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     shown = ("pet_name", "species", "breed", "born_on", "implanted_on", "site")
-    return implants.select(*shown, gap_days().alias("gap_days"))
+    return implants.select(*also, *shown, gap_days().alias("gap_days"))
 
 
 def implanted_between(
@@ -19,14 +21,18 @@ def implanted_between(
     oldest: int,
     site: str | None = None,
     species: str | None = None,
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """The pets chipped at `youngest` to `oldest` days, both included; None means any."""
+    """The pets chipped at `youngest` to `oldest` days, both included; None means any.
+
+    `also` names further columns to show.
+    """
     wanted = gap_days().between(youngest, oldest)
     if site is not None:
         wanted &= matches("site", site)
     if species is not None:
         wanted &= matches("species", species)
-    return _listing(implants.where(wanted))
+    return _listing(implants.where(wanted), also)
 
 
 def implanted_at_age(spark: SparkSession, data_dir: str, days: int = 100) -> DataFrame:

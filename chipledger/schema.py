@@ -15,6 +15,7 @@ TIMESTAMP = types.TimestampNTZType()
 BREACHES = types.ArrayType(columns(rule=STRING, column_name=STRING, bad_value=STRING))
 
 NOTES_LENGTH = 255
+HIGHEST_SPECIES_ID = 2**32 - 1
 # How a report was run when it was timed: as planned, with its indexes forced, or without them.
 VARIANTS = ("BASE", "FORCE", "IGNORE")
 
@@ -131,6 +132,16 @@ REGISTRY_CHANGES = Table(
     ),
 )
 
+LINK_CHANGES = Table(
+    "link_changes",
+    columns(request_id=BIGINT, requested_at=TIMESTAMP, pet_id=BIGINT, new_chip_id=BIGINT),
+)
+
+SPECIES_REKEYS = Table(
+    "species_rekeys",
+    columns(request_id=BIGINT, requested_at=TIMESTAMP, species_id=BIGINT, new_species_id=BIGINT),
+)
+
 TAG_ATTEMPTS = Table(
     "tag_attempts",
     columns(

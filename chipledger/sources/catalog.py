@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from os.path import commonprefix
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chipledger.sources import files
@@ -62,11 +62,29 @@ def publish_table(
         spark.catalog.createTable(name, _covering_path(folders), "parquet", schema)
 
 
-def take_over_name(spark: SparkSession, table: str, name: str) -> None:
-    """Rename a table, replacing an external table of that name, whose files stay."""
-    names = {"table": table, "name": name}
+def write_buckets(rows: DataFrame, draft: str, folder: str, key: str, buckets: int) -> None:
+    """Write one sorted file per bucket. Spark does that only for a table, here named `draft`."""
+    writer = rows.repartition(buckets, key).write.format("parquet")
+    writer.bucketBy(buckets, key).sortBy(key).saveAsTable(draft, path=folder)
+    _forget_table(rows.sparkSession, draft)
+
+
+def publish_buckets(
+    spark: SparkSession, name: str, schema: StructType, folder: str, key: str, buckets: int
+) -> DataFrame:
+    """Read the files of `write_buckets` as the table `name`, which tells Spark how they lie."""
+    _forget_table(spark, name)
+    spark.sql(
+        f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet"
+        f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets:d} BUCKETS LOCATION :folder",
+        args={"name": name, "folder": folder},
+    )
+    return spark.table(name)
+
+
+def _forget_table(spark: SparkSession, name: str) -> None:
+    """Take an external table out of the catalog, if it is there. Its files stay."""
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is not an external table; dropping it could delete data")
-        spark.sql("DROP TABLE IDENTIFIER(:name)", args=names)
-    spark.sql("ALTER TABLE IDENTIFIER(:table) RENAME TO IDENTIFIER(:name)", args=names)
+        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})

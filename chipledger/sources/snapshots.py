@@ -32,12 +32,20 @@ class Snapshot:
     spark: SparkSession
     root: str
     manifest: manifests.Manifest
+    is_trial: bool = False
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None, version: int | None = None) -> Snapshot:
-        """The latest version under `root`, or a pinned one. No root starts a trial folder."""
-        root = output_folder(spark, root)
-        return cls(spark, root, manifests.load(spark, root, version))
+        """The latest version under `root`, or a pinned one. No root starts a trial folder.
+
+        Opening the latest also brings the published tables in line with it, in case its writer
+        stopped between saving the manifest and updating the catalog.
+        """
+        folder = output_folder(spark, root)
+        state = cls(spark, folder, manifests.load(spark, folder, version), is_trial=not root)
+        if version is None:
+            state._repoint(state.manifest.folders)
+        return state
 
     @property
     def version(self) -> int:
@@ -74,14 +82,19 @@ class Snapshot:
     def start_as_copies(self, data_dir: str, originals: Mapping[Table, Table]) -> Snapshot:
         """Let each absent table start with the rows of its original in `data_dir`.
 
-        The files are listed, not copied, and never changed. Columns that they lack read as null.
+        The rows are copied, so that nothing done to that folder later can reach the registry. A
+        trial, which is not opened again, only lists the folder. Columns that it lacks are null.
         """
         folders = {}
         for table, original in originals.items():
-            if not self.folders_of(table):
-                read_verified(self.spark, data_dir, original)
+            if self.folders_of(table):
+                continue
+            rows = read_verified(self.spark, data_dir, original)
+            if self.is_trial:
                 [paths] = locate(self.spark, data_dir, original)
                 folders[table.name] = [files.qualified(self.spark, path) for path in paths]
+            else:
+                folders[table.name] = [self._write(Table(table.name, rows.schema), rows, "start")]
         return self._next_version(folders) if folders else self
 
     def create(self, *tables: Table) -> Snapshot:
@@ -120,10 +133,15 @@ class Snapshot:
             return self
         return self._next_version({}, namespace=namespace)
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{self.root}/{table.name}/v{self.version + 1}-{uuid4().hex[:12]}"
+    def _write(self, table: Table, rows: DataFrame, label: str | None = None) -> str:
+        run = uuid4().hex[:12]
+        folder = f"{self.root}/{table.name}/{label or f'v{self.version + 1}'}-{run}"
         rows = table.conform(rows).distinct() if table.is_set else table.conform(rows)
-        rows.write.parquet(folder, partitionBy=list(table.partition_by) or None)
+        if table.buckets:
+            draft = f"{self.manifest.namespace}.{table.name}_{run}"
+            catalog.write_buckets(rows, draft, folder, *table.buckets)
+        else:
+            rows.write.parquet(folder, partitionBy=list(table.partition_by) or None)
         return folder
 
     def _next_version(self, folders: dict[str, list[str]], **changes: Any) -> Snapshot:
@@ -133,7 +151,12 @@ class Snapshot:
         )
         manifests.save(self.spark, self.root, manifest)
         log.info("%s is at version %d; changed: %s", self.root, manifest.version, sorted(folders))
-        if folders and catalog.belongs_to(self.spark, manifest.namespace, self.root):
+        state = dataclasses.replace(self, manifest=manifest)
+        state._repoint(folders)
+        return state
+
+    def _repoint(self, folders: Mapping[str, list[str]]) -> None:
+        namespace = self.manifest.namespace
+        if folders and catalog.belongs_to(self.spark, namespace, self.root):
             for name, paths in folders.items():
-                catalog.repoint_table(self.spark, f"{manifest.namespace}.{name}", paths)
-        return dataclasses.replace(self, manifest=manifest)
+                catalog.repoint_table(self.spark, f"{namespace}.{name}", paths)

@@ -35,6 +35,7 @@ class Table:
     """A table's name and typed columns, what its rows have to satisfy, and how it is written.
 
     `unique` names a column whose values must differ. Repeated rows of a set are written once.
+    `buckets` is the column by whose hash the rows are filed, and the number of files.
     """
 
     name: str
@@ -45,6 +46,7 @@ class Table:
     link: Link | None = None
     partition_by: tuple[str, ...] = ()
     is_set: bool = False
+    buckets: tuple[str, int] | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -102,6 +104,11 @@ def locate(spark: SparkSession, data_dir: str, *tables: Table) -> list[list[str]
     return [listed.get(table.name, [f"{data_dir}/{table.name}.parquet"]) for table in tables]
 
 
+def fingerprint(*tables: Sequence[str]) -> list[str]:
+    """Names the state of tables by their paths. It changes with any write, but not with a move."""
+    return ["/".join(path.split("/")[-2:]) for paths in tables for path in paths]
+
+
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """Read several tables. If the folder is a registry, all are of the same, latest version."""
     located = zip(tables, locate(spark, data_dir, *tables))
@@ -123,7 +130,14 @@ def read_verified(spark: SparkSession, data_dir: str, table: Table) -> DataFrame
 def read_stream(
     spark: SparkSession, data_dir: str, table: Table, files_per_increment: int | None = None
 ) -> DataFrame:
-    """Read a table's files as a stream, with the declared schema."""
+    """Read a table's files as a stream; fails if the table or one of its columns is missing.
+
+    A registry's tables are refused. They are rewritten as a whole, and a stream would take every
+    rewritten row for a new one.
+    """
+    if table.name in manifests.load(spark, data_dir).folders:
+        raise ValueError(f"{data_dir} is a registry; stream {table.name} from where it arrives")
+    read_verified(spark, data_dir, table)
     reader = spark.readStream.schema(table.schema)
     # By default a file whose modification time is a week behind the newest one is skipped.
     reader = reader.option("maxFileAge", "36500d")

@@ -1,8 +1,10 @@
 """Named views over declared tables. They are SQL, as a catalog can keep a view only as text."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from string import Template
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from chipledger.sources import catalog, manifests
@@ -23,17 +25,50 @@ class View:
         text = Template(self.query).substitute({name: f"{{{name}}}" for name in bound})
         return frames[0].sparkSession.sql(text, **bound)
 
-    def publish(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Create or replace the view in this session, and return its rows as read through it.
+    def store(self, spark: SparkSession, registry: str) -> str | None:
+        """Create or replace the view in a registry's namespace, and return its full name.
 
-        If the folder is a registry whose tables are in the catalog, the view is also stored in
-        that namespace. There other sessions can use it, and it follows the tables' changes.
+        There other sessions can use it, and it follows the tables' changes. Nothing happens
+        unless the folder is a registry whose tables are in the catalog.
         """
-        self.over(*read_tables(spark, data_dir, *self.tables)).createOrReplaceTempView(self.name)
-        namespace = manifests.load(spark, data_dir).namespace
+        namespace = _namespace_of(spark, registry)
         published = {table.name: f"{namespace}.{table.name}" for table in self.tables}
-        is_own = catalog.belongs_to(spark, namespace, data_dir)
-        if is_own and all(map(spark.catalog.tableExists, published.values())):
-            text = Template(self.query).substitute(published)
-            spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{self.name} AS {text}")
+        if not (namespace and all(map(spark.catalog.tableExists, published.values()))):
+            return None
+        text = Template(self.query).substitute(published)
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{self.name} AS {text}")
+        return f"{namespace}.{self.name}"
+
+    def publish(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """`store` the view, give it its bare name in this session, and read it through that."""
+        if stored := self.store(spark, data_dir):
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {self.name} AS SELECT * FROM {stored}")
+        else:
+            rows = self.over(*read_tables(spark, data_dir, *self.tables))
+            rows.createOrReplaceTempView(self.name)
         return spark.table(self.name)
+
+
+def _namespace_of(spark: SparkSession, registry: str) -> str | None:
+    namespace = manifests.load(spark, registry).namespace
+    return namespace if catalog.belongs_to(spark, namespace, registry) else None
+
+
+def stored_views(spark: SparkSession, registry: str) -> dict[str, str]:
+    """The full name of every view that the catalog holds for a registry, by its bare name."""
+    if not (namespace := _namespace_of(spark, registry)):
+        return {}
+    listed = spark.sql(f"SHOW VIEWS IN {namespace}").collect()
+    return {v.viewName: f"{namespace}.{v.viewName}" for v in listed if not v.isTemporary}
+
+
+def drop_stored_views(spark: SparkSession, registry: str, names: Iterable[str]) -> None:
+    """Drop those of the named views that a registry has, and their bare names in this session."""
+    views = stored_views(spark, registry)
+    for name in views.keys() & {name.lower() for name in names}:
+        spark.sql("DROP VIEW IF EXISTS IDENTIFIER(:name)", args={"name": views[name]})
+        try:
+            spark.table(name)
+        except AnalysisException:
+            # The bare name stood for this view, if for any, and not for another registry's.
+            spark.catalog.dropTempView(name)

@@ -182,6 +182,23 @@ class _Maker(Random):
             "ended_at": self.maybe(started_at + timedelta(microseconds=micros)),
         }
 
+    def link_change(self, request_id: int) -> dict:
+        return {
+            "request_id": request_id,
+            "requested_at": self.some_time(),
+            "pet_id": self.maybe(self.pet_ids[0], 0.3, self.maybe(self.choice(self.pet_ids), 0.97)),
+            "new_chip_id": self.maybe(self.some_chip(), 0.5),
+        }
+
+    def species_rekey(self, request_id: int) -> dict:
+        ids = [1, 2, 3, 6, 7, 99]
+        return {
+            "request_id": request_id,
+            "requested_at": self.some_time(),
+            "species_id": self.maybe(self.choice(ids)),
+            "new_species_id": self.maybe(self.choice(ids), 0.8, self.choice([None, -1, 2**32])),
+        }
+
 
 def _numbered(names: list[str], **constants) -> list[dict]:
     return [{"id": id_, "name": name, **constants} for id_, name in enumerate(names, 1)]
@@ -200,6 +217,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "registry_changes": make.as_feed([make.change(id_) for id_ in range(-30, 2_700, 3)]),
         "tag_attempts": make.as_feed([make.attempt(id_) for id_ in range(700)]),
         "run_times": make.as_feed([make.run() for _ in range(400)]),
+        "link_changes": make.as_feed([make.link_change(id_) for id_ in range(-9, 6_000, 2)]),
+        "species_rekeys": make.as_feed([make.species_rekey(id_) for id_ in range(50)]),
         "sites": _numbered(["Clínica Brezal", "clinica brezal ", "Clínica Tordén", "s" * 101]),
         "species": _numbered(["Caninos", "Felinos", "Équidos", "FELINOS", "s" * 51]),
         "breeds": [

@@ -39,6 +39,10 @@ def rekey(change_id: int, old: int, new: int | None) -> dict:
     return change(change_id, "rekey_chip", chip_id=old, new_chip_id=new)
 
 
+def link(request_id: int, pet_id: int | None, chip_id: int | None) -> dict:
+    return dict(request_id=request_id, requested_at=NOON, pet_id=pet_id, new_chip_id=chip_id)
+
+
 def attempt(attempt_id: int, second: float = 0, **values) -> dict:
     at = NOON + timedelta(seconds=second)
     call = {"call_id": attempt_id, "chip_id": 1, "label": "demo", "attempt": 1}

@@ -31,7 +31,7 @@ INPUT_TABLES = {
     for table in (
         *(schema.PETS, schema.CHIPS, schema.AUDIT_LOG),
         *(schema.CHIP_INTAKE, schema.PET_INTAKE, schema.REGISTRY_CHANGES),
-        *(schema.TAG_ATTEMPTS, schema.RUN_TIMES),
+        *(schema.TAG_ATTEMPTS, schema.RUN_TIMES, schema.LINK_CHANGES, schema.SPECIES_REKEYS),
         *(schema.SITES, schema.SPECIES, schema.BREEDS, schema.NAME_CATALOG),
     )
 }

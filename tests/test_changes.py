@@ -4,13 +4,13 @@ from random import Random
 
 import pytest
 
-from chipledger.plans.changes import cascades, updates
+from chipledger.plans.changes import cascades, links, lock_order, species, updates
 from chipledger.plans.changes.chains import resolve_rekey_chains
 from chipledger.plans.changes.lock_order import opposite_order_updates
 from chipledger.plans.changes.replay import replay_change_feed
 from chipledger.schema import BREEDS, CHIPS, PETS, SPECIES
 from tests import one_by_one
-from tests.rows import change, chip, days_ago, pet, rekey
+from tests.rows import NOON, catalogs, change, chip, days_ago, link, pet, rekey
 from tests.support import (
     add_rows,
     assert_matches_sql,
@@ -29,6 +29,9 @@ WRITERS = {
     cascades.delete_set_null: [CHIPS, PETS],
     cascades.delete_cascade: [SPECIES, BREEDS],
     replay_change_feed: [CHIPS, PETS],
+    links.relink_pet_chip: [PETS],
+    links.assign_spare_chips: [PETS],
+    species.rekey_species_cascade: [SPECIES, BREEDS],
 }
 
 
@@ -120,6 +123,51 @@ def test_a_chain_may_return_to_its_start_many_times(spark, data_of):
     ]
 
 
+def test_links_change_as_if_one_by_one(spark, any_dir):
+    assert_same_rows(rows_of(links.relink_pet_chip(spark, any_dir)), one_by_one.relinked(any_dir))
+
+
+def test_exchanging_chips_needs_one_freed_first(spark, data_of, target):
+    requests = [
+        *(link(1, 1, 2), link(2, 2, 1), link(3, 1, 99), link(4, 3, 77), link(5, 9, 1)),
+        *(link(6, 1, None), link(7, 2, 1), link(8, 1, 2), link(9, 3, None), link(10, 3, 77)),
+    ]
+    pets = [pet(1), pet(2), pet(3, chip_id=77)]
+    data_dir = data_of(chips=[chip(1), chip(2)], pets=pets, link_changes=requests * 2)
+    links.relink_pet_chip(spark, data_dir, target)
+    assert {p["id"]: p["chip_id"] for p in stored(spark, target, PETS)} == {1: 2, 2: 1, 3: None}
+    refused = stored(spark, target, links.REFUSED_LINKS)
+    rules = sorted((row["request_id"], row["rule"]) for row in refused)
+    assert rules == [(1, "unique"), (2, "unique"), (3, "foreign_key"), (10, "foreign_key")]
+
+
+def test_species_are_rekeyed_as_if_one_by_one(spark, any_dir):
+    found = species.rekey_species_cascade(spark, any_dir)
+    assert_same_rows(rows_of(found), one_by_one.rekeyed_species(any_dir))
+
+
+def test_refused_species_rekeys_are_reported(spark, data_of, target):
+    reasons = {
+        (1, 2): "id_in_use",
+        (1, 2**32): "out_of_range",
+        (1, None): "not_null",
+        (1, 2**32 - 1): None,
+        (1, 5): "not_found",
+        (None, 5): "not_found",
+        (2, 2): None,
+        (2, 1): None,
+    }
+    requests = [
+        dict(request_id=number, requested_at=NOON, species_id=old, new_species_id=new)
+        for number, (old, new) in enumerate(reasons)
+    ]
+    data_dir = data_of(**catalogs(breeds=(1, 1)), species_rekeys=requests)
+    species.rekey_species_cascade(spark, data_dir, target)
+    verdicts = stored(spark, target, species.REKEY_VERDICTS)
+    assert {(v["species_id"], v["new_species_id"]): v["refused_for"] for v in verdicts} == reasons
+    assert {b["id"]: b["species_id"] for b in stored(spark, target, BREEDS)} == {1: 2**32 - 1, 2: 1}
+
+
 def transactions(*orders: list[tuple[str, int]]) -> list[dict]:
     touches = [(txn_id, touch) for txn_id, order in enumerate(orders) for touch in order]
     return [
@@ -144,3 +192,21 @@ def test_two_huge_transactions_are_compared_without_listing_their_pairs(spark, d
     assert rows_of(opposite_order_updates(spark, data_dir)) == [
         {"pet_id": 10, "chip_id": 10, "pet_first": 1, "chip_first": 1, "first_txn_id": 0}
     ]
+
+
+@pytest.mark.parametrize("interleaved", [False, True])
+def test_transactions_of_one_order_make_no_pairs(spark, data_of, monkeypatch, interleaved):
+    order = [(kind, id_) for id_ in range(200) for kind in ("pet_id", "chip_id")]
+    order = order if interleaved else sorted(order)
+    data_dir = data_of(registry_changes=transactions(*[order] * 200))
+    pair_up, made = lock_order._sightings, []
+    monkeypatch.setattr(lock_order, "_sightings", lambda t: made.append(pair_up(t)) or made[0])
+    assert rows_of(opposite_order_updates(spark, data_dir)) == rows_of(made[0]) == []
+
+
+def test_merged_transactions_are_all_counted(spark, data_of):
+    order = [("pet_id", 1), ("chip_id", 2)]
+    data_dir = data_of(registry_changes=transactions(order[:1], *[order] * 3, *[order[::-1]] * 2))
+    assert rows_of(opposite_order_updates(spark, data_dir)) == [
+        {"pet_id": 1, "chip_id": 2, "pet_first": 3, "chip_first": 2, "first_txn_id": 1}
+    ]

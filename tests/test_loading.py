@@ -190,8 +190,9 @@ def test_no_batch_is_stored_twice_or_in_part(spark, data_of, target, stopped_bef
 
     batches.load_pet_batches(spark, data_dir, target)
     add_rows(data_dir, "pet_intake", [offered_pet(3, 1, None), offered_pet(4, 2, None)])
-    verdicts = batches.load_pet_batches(spark, data_dir, target)
-    assert values_of(verdicts, "row_id", "id") == {1: 1, 2: 2, 3: None, 4: 3}
+    for _ in range(2):
+        verdicts = batches.load_pet_batches(spark, data_dir, target)
+        assert values_of(verdicts, "row_id", "id") == {1: 1, 2: 2, 4: 3}
     assert len(stored(spark, target, PETS)) == 3
     assert quarantined(spark, target, PET_INTAKE) == {3: ["batch_closed"]}
 
@@ -236,5 +237,7 @@ def test_a_rerun_replaces_the_bucketed_tables(spark, small_dir, data_of, target)
     layouts.write_bucketed(spark, small_dir, target, "bucketed")
     data_dir = data_of(pets=[pet(1), pet(2, chip_id=None)], chips=[chip(1), chip(3)])
     assert layouts.write_bucketed(spark, data_dir, target, "bucketed").count() == 1
-    assert_same_rows(rows_of(spark.table("bucketed.pets_by_chip")), load_rows(data_dir, "pets"))
+    chipped, unchipped = load_rows(data_dir, "pets")
+    assert rows_of(spark.table("bucketed.pets_by_chip")) == [chipped]
+    assert rows_of(spark.table("bucketed.pets_unbucketed")) == [unchipped]
     assert_same_rows(rows_of(spark.table("bucketed.chips_by_id")), load_rows(data_dir, "chips"))
