@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chipledger.functions.dates import epoch_micros
-from chipledger.operators.grouping import with_group_facts
+from chipledger.operators.grouping import join_spread, with_group_facts
 from chipledger.plans.audit import log
 from chipledger.schema import BIGINT, INT, TAG_ATTEMPTS, TIMESTAMP
 from chipledger.sources.scratch import pin, stage
@@ -85,13 +85,13 @@ def revised_bursts(bursts: DataFrame, earlier: DataFrame, new: DataFrame) -> Dat
     """The rows of `BURSTS` that change when `new` failures join the `earlier` ones."""
     news = stage(new.groupBy("chip_id").agg(F.min("started_at").alias("news_from")))
     reopened = stage(
-        bursts.join(news, "chip_id")
+        join_spread(bursts, news, ["chip_id"], ["first_at"])
         .where(_reach(F.col("last_at")) >= F.col("news_from"))
         .select(BURSTS.keys)
     )
     horizons = stage(reopened.groupBy("chip_id").agg(F.min("first_at").alias("horizon")))
-    revisited = earlier.join(horizons, "chip_id").where(F.col("started_at") >= F.col("horizon"))
-    found = find_bursts(revisited.drop("horizon").unionByName(new))
+    revisited = join_spread(earlier, horizons, ["chip_id"], ["attempt_id"])
+    found = find_bursts(revisited.where("started_at >= horizon").drop("horizon").unionByName(new))
     return found.join(reopened, BURSTS.keys, "full")
 
 

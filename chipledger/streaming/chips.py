@@ -23,7 +23,7 @@ from chipledger.schema import (
 )
 from chipledger.sources.scratch import pin, stage
 from chipledger.sources.snapshots import Snapshot
-from chipledger.sources.tables import Table, columns, ledger, read_stream, read_table
+from chipledger.sources.tables import Table, columns, ledger, read_stream, read_verified
 from chipledger.streaming.increments import KeyedTable, keep_current
 
 _OFFER = StructType([CHIP_INTAKE.schema[name] for name in ("row_id", *CHIPS.value_columns)])
@@ -90,7 +90,7 @@ def stream_chip_intake(
 
     def take_offers(state: Snapshot, offers: DataFrame) -> dict[Table, DataFrame]:
         unseen = state.unrecorded(offers, _SEEN_OFFERS)
-        judged = pin(judge_offers(unseen, read_table(state.spark, data_dir, CHIPS), as_of))
+        judged = pin(judge_offers(unseen, read_verified(state.spark, data_dir, CHIPS), as_of))
         is_valid = F.size("breaches") == 0
         valid = judged.where(is_valid).select(
             "plain_code", F.struct(*_OFFER.names).alias("first_offer"), F.lit(1).alias("offers")
@@ -120,8 +120,8 @@ def stream_chip_changes(
     def merge_changes(state: Snapshot, changes: DataFrame) -> dict[Table, DataFrame]:
         return CURRENT_CHIPS.upsert(state, changed_chips(CURRENT_CHIPS.read(state), changes))
 
-    state = Snapshot.open(spark, target).start_as_copies(data_dir, {CURRENT_CHIPS.table: CHIPS})
     changes = read_stream(spark, data_dir, REGISTRY_CHANGES, files_per_increment)
+    state = Snapshot.open(spark, target).start_as_copies(data_dir, {CURRENT_CHIPS.table: CHIPS})
     return (
         keep_current(state, CURRENT_CHIPS, changes, merge_changes)
         .where(F.col("removed").isNull())

@@ -11,7 +11,7 @@ from chipledger.operators.grouping import first_per_group
 from chipledger.plans.implants import is_reserved, join_implants
 from chipledger.schema import BIGINT, CHIPS, DATE, INT, PETS, STRING
 from chipledger.sources.snapshots import Snapshot
-from chipledger.sources.tables import Table, columns, read_stream, read_table
+from chipledger.sources.tables import Table, columns, read_stream, read_verified
 from chipledger.streaming.increments import KeyedTable, keep_current
 
 MONTHLY_IMPLANTS = KeyedTable(
@@ -57,7 +57,7 @@ def stream_monthly_implants(
 
     def add_counts(state: Snapshot, pets: DataFrame) -> dict[Table, DataFrame]:
         new = (
-            join_implants(pets, read_table(state.spark, data_dir, CHIPS))
+            join_implants(pets, read_verified(state.spark, data_dir, CHIPS))
             .where(F.col("implanted_on").isNotNull())
             .groupBy(F.trunc("implanted_on", "month").alias("month_start"), "site", "species")
             .agg(F.count("*").alias("implants"), F.count_if(is_reserved(as_of)).alias("reserved"))
@@ -81,12 +81,12 @@ def stream_first_five_per_day(
     """Keep each day's first five implants current. A late chip with a low id pushes others down."""
 
     def rerank(state: Snapshot, chips: DataFrame) -> dict[Table, DataFrame]:
-        leaders = DAILY_FIRSTS.read(state).drop("day_rank")
-        implants = join_implants(read_table(state.spark, data_dir, PETS), chips)
+        leaders = DAILY_FIRSTS.read(state).withColumnRenamed("day_rank", "old_rank")
+        implants = join_implants(read_verified(state.spark, data_dir, PETS), chips)
         performed = implants.where((F.col("implanted_on") <= as_of) & ~is_reserved(as_of))
-        field = leaders.union(performed.select(leaders.columns))
+        field = leaders.unionByName(performed, allowMissingColumns=True).select(leaders.columns)
         ranked = first_per_group(field, ["implanted_on"], ["chip_id", "pet_id"], 5, "day_rank")
-        return DAILY_FIRSTS.upsert(state, ranked)
+        return DAILY_FIRSTS.upsert(state, ranked.where("NOT day_rank <=> old_rank"))
 
     chips = read_stream(spark, data_dir, CHIPS, files_per_increment)
     return keep_current(Snapshot.open(spark, target), DAILY_FIRSTS, chips, rerank)

@@ -2,14 +2,17 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from chipledger.jobs import all_jobs
 from chipledger.sources.snapshots import Snapshot
+from chipledger.sources.tables import SchemaMismatch
 from chipledger.streaming import bursts, chips, increments, locks
 from tests.awkward import awkward_tables
 from tests.rows import attempt, change, chip, offered_chip
-from tests.support import add_rows, assert_matches_sql, rows_of, stored, values_of
+from tests.support import INPUT_TABLES, add_rows, assert_matches_sql, rows_of, stored, values_of
 
 STREAMED_TABLES = {
     "stream_chip_intake": "chip_intake",
@@ -92,3 +95,19 @@ def test_many_increments_are_compacted(spark, data_of, target):
     calls = locks.stream_call_outcomes(spark, data_dir, target, files_per_increment=1)
     assert values_of(calls, "call_id", "attempts") == {0: 7, 1: 7, 2: 6}
     assert len(Snapshot.open(spark, target).folders_of(locks.CALLS.table)) < 10
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_a_source_that_cannot_be_streamed_is_an_error(spark, small_dir, tmp_path, target, name):
+    job, table = all_jobs()[name], INPUT_TABLES[STREAMED_TABLES[name]]
+    with pytest.raises(AnalysisException, match=f"{table.name}.parquet"):
+        job(spark, str(tmp_path))
+
+    rows = pq.read_table(f"{small_dir}/{table.name}.parquet")
+    pq.write_table(rows.remove_column(0), tmp_path / f"{table.name}.parquet")
+    with pytest.raises(SchemaMismatch, match="is missing"):
+        job(spark, str(tmp_path))
+
+    Snapshot.open(spark, target).start_from(small_dir, table)
+    with pytest.raises(ValueError, match="is a registry"):
+        job(spark, target)
