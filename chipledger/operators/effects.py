@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chipledger.sources.scratch import stage
+from chipledger.operators.grouping import join_spread
+from chipledger.sources.scratch import pin, stage
 
 
 @dataclass(frozen=True)
@@ -35,11 +36,14 @@ class AdditiveModel:
         return AdditiveModel(self.base, (*self.effects, (factor, fitted)))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add the prediction as the column `score`."""
+        """Add the prediction as the column `score`. A crowded level is spread over many tasks."""
+        columns = rows.columns
         rows = rows.withColumn("score", F.lit(float(self.base)))
-        for factor, fitted in self.effects:
+        for number, (factor, fitted) in enumerate(self.effects):
+            # A spread join reads its rows twice, which must not compound from factor to factor.
+            levelled = (pin(rows) if number else rows).withColumn("level", F.struct(*factor))
             rows = (
-                rows.join(fitted, F.struct(*factor) == F.col("level"), "left")
+                join_spread(levelled, fitted, ["level"], columns, "left")
                 .withColumn("score", F.col("score") + F.coalesce("effect", F.lit(0.0)))
                 .drop("level", "effect")
             )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chipledger.functions.text import plain
 from chipledger.operators.components import connected_components
-from chipledger.operators.grouping import with_group_facts
+from chipledger.operators.grouping import join_spread, with_group_facts
 from chipledger.operators.typos import one_edit_links
 from chipledger.schema import PETS
 from chipledger.sources.scratch import pin, stage
@@ -31,7 +31,8 @@ def cluster_owners(pets: DataFrame, min_length: int) -> DataFrame:
     totals = {"cluster_id": F.min("form_id"), "forms": F.count("*"), "pets": F.sum("form_pets")}
     linked = pin(components.toDF("form_id", "component").join(forms.drop("text"), "form_id"))
     clustered = with_group_facts(linked, ["component"], totals, spread_by=["form_id"])
-    return owned.join(stage(clustered.select("form_id", *totals)), "form_id", "left").selectExpr(
+    clusters = stage(clustered.select("form_id", *totals))
+    return join_spread(owned, clusters, ["form_id"], ["id"], "left").selectExpr(
         "id",
         "coalesce(cluster_id, form_id) AS cluster_id",
         "coalesce(forms, 1) AS forms",
