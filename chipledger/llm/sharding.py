@@ -93,11 +93,13 @@ def _place_groups(groups: DataFrame, shards: int, groups_per_lane: int) -> DataF
 
     # Fewer than _HEAVY_PARTS groups per shard and dimension can be heavy.
     capacity = np.ones((shards, len(unit)))
-    heavy = _packed(groups.where(is_heavy).toArrow(), unit, capacity)
-    room = np.maximum(capacity, 1e-12)
-    shares = room / room.sum(axis=0)
+    heavy = _packed(groups.where(is_heavy).toArrow().sort_by("digest"), unit, capacity)
+    shares = _shares(np.maximum(capacity, 1e-12))
+    # A shard that is out of rows or tokens still needs some to fill up its bytes.
+    shares = _shares(np.maximum(shares, 0.75 * shares[:, :1]))
 
     def pack_lane(members: pa.Table) -> pa.Table:
+        members = members.sort_by("digest")
         return _packed(members, unit, shares * _demands(members, unit).sum(axis=0))
 
     lane = F.pmod(F.xxhash64("digest"), F.lit(max(math.ceil(count / groups_per_lane), 1)))
@@ -106,12 +108,15 @@ def _place_groups(groups: DataFrame, shards: int, groups_per_lane: int) -> DataF
     return light.unionByName(groups.sparkSession.createDataFrame(heavy))
 
 
+def _shares(room: np.ndarray) -> np.ndarray:
+    return room / room.sum(axis=0)
+
+
 def _demands(groups: pa.Table, unit: np.ndarray) -> np.ndarray:
     return np.column_stack([groups[name].to_numpy() for name in _DIMENSIONS]) / unit
 
 
 def _packed(groups: pa.Table, unit: np.ndarray, capacity: np.ndarray) -> pa.Table:
-    groups = groups.sort_by("digest")
     bins = place_by_dot_product(_demands(groups, unit), capacity)
     return pa.table({"digest": groups["digest"], "shard": bins})
 
