@@ -32,7 +32,7 @@ def rotate_perspectives(
     template: ChatTemplate = ChatTemplate(),
     turns_per_part: int = 1024,
 ) -> DataFrame:
-    """One example per `conv_id`, `participant` and `part`, from (`conv_id`, `turn`, `role`, `text`).
+    """From (`conv_id`, `turn`, `role`, `text`): an example per `conv_id`, `participant` and `part`.
 
     The participants are the values of the column `speaker`. Turns with the role `system` belong
     to nobody and are shown to all. An example has its rendered `text`, `n_turns`, and the mask:

@@ -9,6 +9,7 @@ alignment: its words must be equal, in the same order on both sides, and cover e
 Only votes are shuffled, once, and never texts. Only built-in functions are used.
 """
 
+import re
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
@@ -19,13 +20,14 @@ from chipledger.llm.corpus import DOCUMENTS, identified
 from chipledger.llm.license_templates import TEMPLATES, Template
 from chipledger.sources.tables import read_table
 
+_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Words per run: names vote with pairs, and longer wordings with runs that prose rarely has.
 _NAME_WIDTH, _NOTICE_WIDTH = 2, 4
 
 
 def _words(text: str) -> Column:
     lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), 0)
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
 def license_spans(
@@ -64,8 +66,8 @@ def _with_runs(rows: DataFrame) -> DataFrame:
 
 def _template_runs(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     """Every run of every template. There are no more than the argument has words."""
-    if not templates:
-        raise ValueError("there are no templates to look for")
+    if min((len(re.findall(_WORD, t.wording.lower())) for t in templates), default=0) < _NAME_WIDTH:
+        raise ValueError(f"there must be templates, each of at least {_NAME_WIDTH} words")
     listed = [
         F.struct(
             F.lit(number).alias("number"),
@@ -79,7 +81,6 @@ def _template_runs(spark: SparkSession, templates: Sequence[Template]) -> DataFr
         .select(F.inline(F.array(*listed)))
         .withColumn("words", _words("wording"))
         .withColumn("width", F.when(is_name, _NAME_WIDTH).otherwise(_NOTICE_WIDTH))
-        .where("size(words) >= width")
     )
     return _with_runs(worded).selectExpr(
         "struct(number, label, base, min_similarity, width, size(words) AS length) AS template",

@@ -15,7 +15,6 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -32,7 +31,7 @@ THRESHOLD = 0.5
 # What a misspelling that was never seen keeps of its term's weight, per edit.
 _EDIT_DECAY = 0.9
 # The curve over `_features` that holds without labels, and that fitting is drawn towards.
-_USUAL_CURVE = (-4.0, 3.0, 1.0, 0.5)
+_USUAL_CURVE = (-3.0, 3.0, 1.0, 0.5)
 
 
 @dataclass(frozen=True, eq=False)
