@@ -4,14 +4,14 @@
 2. Two similar sets share one of their first shingles in the order of `shingles`. The list of the
    sets that start with a shingle is given to its lowest id, the *anchor*. All lists of an anchor
    make its *neighbourhood*, so near copies meet in a few of those and not once per shingle.
-3. A neighbourhood is cut into blocks of bounded size, and each *tile* of two blocks is searched
-   in a task with a `SkippingIndex`. A pair counts only under the lowest anchor that it shares.
+3. A neighbourhood is cut into blocks of bounded size, and a task takes a *tile* of two blocks. A
+   pair belongs only to the lowest anchor that it shares. Bitmaps tell which texts a tile needs,
+   and a `SkippingIndex` then finds the links among them.
 4. A tile returns link counts and a spanning forest, never pairs. The forests are then connected.
 
-Texts are shuffled to fetch those that have a neighbourhood. Shingles are compared by hash.
+The texts are shuffled once, to fetch those that some tile needs. Shingles are compared by hash.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from chipledger.llm.corpus import DOCUMENTS, identified, only
 from chipledger.llm.shingles import Shingles, frequency_levels
-from chipledger.llm.skipping_index import SkippingIndex
+from chipledger.llm.tiles import Tile, parity_bitmap
 from chipledger.llm.words import bounds_of, slices
 from chipledger.operators.components import connected_components
 from chipledger.operators.grouping import join_spread, with_group_facts
@@ -54,8 +54,9 @@ def similarity_groups(
         leaders = members.where("doc_id = leader AND n_shingles > 0")
         prefixes = profiles.join(leaders, "doc_id", "left_semi")
         seats = keep(_neighbourhoods(prefixes, similarity, keep))
-        tiles = _tiles(texts, seats.join(leaders, "doc_id"), block_shingles)
-        forests = keep(_search_tiles(tiles, width, similarity))
+        bitmaps = profiles.select("doc_id", "bitmap")
+        seats = keep(_screened(_tiles(bitmaps, seats, leaders, block_shingles), similarity))
+        forests = keep(_searched(_tiles(texts, seats, leaders, block_shingles), width, similarity))
         linked = join_spread(members, keep(_linked(forests)), ["leader"], ["doc_id"], "left")
         return stage(
             linked.selectExpr(
@@ -68,7 +69,7 @@ def similarity_groups(
 
 
 def _profiles(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
-    """Each set's size and digest, and the `prefix` in which it meets every similar set."""
+    """Each set's size, digest and bitmap, and the `prefix` in which it meets every similar set."""
     levels = texts.sparkSession.sparkContext.broadcast(frequency_levels(texts, width))
     spare, whole = (1 - similarity).as_integer_ratio()
 
@@ -82,18 +83,19 @@ def _profiles(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
                     "doc_id": rows["doc_id"],
                     "n_shingles": [len(tokens) for tokens in sets],
                     "digest": [xxh3_128_digest(tokens) for tokens in sets],
+                    "bitmap": [parity_bitmap(tokens, similarity) for tokens in sets],
                     "prefix": pa.ListArray.from_arrays(bounds, np.concatenate(prefixes).view("i8")),
                 }
             )
 
-    schema = "doc_id bigint, n_shingles bigint, digest binary, prefix array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, digest binary, bitmap binary, prefix array<bigint>"
     return texts.mapInArrow(portable(profile), schema)
 
 
 def _classes(profiles: DataFrame) -> DataFrame:
     """Each document's `leader`, the first with the same set, and how many `copies` that set has."""
     facts = {"leader": F.min("doc_id"), "copies": F.count("*")}
-    documents = profiles.drop("prefix").distinct()
+    documents = profiles.select("doc_id", "n_shingles", "digest").distinct()
     return with_group_facts(documents, ["digest"], facts, spread_by=["doc_id"]).selectExpr(
         "doc_id",
         "n_shingles",
@@ -118,19 +120,16 @@ def _neighbourhoods(prefixes: DataFrame, similarity: Fraction, keep: Stage) -> D
     return listed.select("anchor", "doc_id").distinct()
 
 
-def _tiles(texts: DataFrame, seats: DataFrame, block_shingles: int) -> DataFrame:
-    """A document's text once for each tile (`anchor`, `low`, `high`) that its `block` is in."""
-    blocks = {"blocks": F.ceil(F.sum("n_shingles") / block_shingles)}
+def _tiles(payload: DataFrame, seats: DataFrame, leaders: DataFrame, block_size: int) -> DataFrame:
+    """A document's `payload` once for each tile (`anchor`, `low`, `high`) that its block is in."""
+    blocks = {"blocks": F.ceil(F.sum("n_shingles") / block_size)}
     by_document = (
-        with_group_facts(seats, ["anchor"], blocks, spread_by=["doc_id"])
-        .groupBy("doc_id")
-        .agg(
-            F.max("copies").alias("copies"),
-            F.sort_array(F.collect_set(F.struct("anchor", "blocks"))).alias("seats"),
-        )
+        with_group_facts(seats.join(leaders, "doc_id"), ["anchor"], blocks, spread_by=["doc_id"])
+        .groupBy("doc_id", "n_shingles", "copies")
+        .agg(F.sort_array(F.collect_set(F.struct("anchor", "blocks"))).alias("seats"))
     )
     return (
-        texts.join(by_document, "doc_id")
+        payload.join(by_document, "doc_id")
         .select("*", F.posexplode("seats").alias("rank", "seat"))
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), "seat.blocks"))
         .withColumn("other", F.explode(F.expr("sequence(0, seat.blocks - 1)")))
@@ -138,54 +137,26 @@ def _tiles(texts: DataFrame, seats: DataFrame, block_shingles: int) -> DataFrame
             "seat.anchor",
             "least(block, other) AS low",
             "greatest(block, other) AS high",
-            "block",
-            "doc_id",
-            "copies",
             "slice(seats.anchor, 1, rank) AS lower_anchors",
-            "text",
+            *("block", "n_shingles", "copies", *payload.columns),
         )
     )
 
 
-def _search_tiles(tiles: DataFrame, width: int, similarity: Fraction) -> DataFrame:
-    """For each linked `leader` of a tile: its `links` there, and the `root` they connect it to."""
-
-    def search(tile: pa.Table) -> pa.Table:
-        ids, once = np.unique(tile["doc_id"].to_numpy(), return_index=True)
-        tile = tile.take(once)
-        copies = tile["copies"].to_numpy()
-        links, roots = np.zeros(len(ids), np.int64), ids.copy()
-        for member, partners in _owned_links(tile, width, similarity):
-            links[member] += copies[partners].sum()
-            links[partners] += copies[member]
-            if (roots[partners] != roots[member]).any():
-                roots[np.isin(roots, roots[partners])] = roots[member]
-        return pa.table({"leader": ids, "root": roots, "links": links}).filter(links > 0)
+def _screened(tiles: DataFrame, similarity: Fraction) -> DataFrame:
+    def screen(rows: pa.Table) -> pa.Table:
+        return Tile(rows).plausible(similarity)
 
     by_tile = tiles.groupBy("anchor", "low", "high")
-    return by_tile.applyInArrow(portable(search), "leader bigint, root bigint, links bigint")
+    return by_tile.applyInArrow(portable(screen), "anchor bigint, doc_id bigint").distinct()
 
 
-def _owned_links(
-    tile: pa.Table, width: int, similarity: Fraction
-) -> Iterator[tuple[int, np.ndarray]]:
-    """The links that this tile and no other answers for, as row numbers and their partners."""
-    block, low, high = (tile[name].to_numpy() for name in ("block", "low", "high"))
-    lower_anchors = tile["lower_anchors"].to_pylist()
-    seated = defaultdict(list)
-    for member, anchors in enumerate(lower_anchors):
-        for anchor in anchors:
-            seated[anchor].append(member)
-    seated = {anchor: np.array(members) for anchor, members in seated.items()}
-
-    index = SkippingIndex(Shingles(tile["text"].combine_chunks(), width).sets())
-    for member, partners in index.similar_sets(block == low, similarity):
-        owned = block == high
-        if low[0] == high[0]:
-            owned[: member + 1] = False
-        for anchor in lower_anchors[member]:
-            owned[seated[anchor]] = False
-        yield member, partners[owned[partners]]
+def _searched(tiles: DataFrame, width: int, similarity: Fraction) -> DataFrame:
+    def search(rows: pa.Table) -> pa.Table:
+        return Tile(rows).forest(width, similarity)
+
+    by_tile = tiles.groupBy("anchor", "low", "high")
+    return by_tile.applyInArrow(portable(search), "leader bigint, root bigint, links bigint")
 
 
 def _linked(forests: DataFrame) -> DataFrame:
