@@ -1,21 +1,24 @@
 """Token ids from a tokenizer of the `tokenizers` library, as little-endian 32-bit numbers."""
 
 import re
-from collections.abc import Iterable
-from string import ascii_letters
+from collections.abc import Sequence
+from string import ascii_letters, punctuation
 from struct import pack
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from chipledger.llm.words import split_words
+
 ID_TYPE = np.dtype("<u4")
 
 _LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?]*)")
 _SENTENCE_END = re.compile(r"""([.!?]["')\]]*(</w>)?|[\nĊ])$""")
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 500_000
 # Shows whether a tokenizer ignores case and spacing, and parts words from the marks after them.
-_PROBE = f"It's 2024:  the ÉTÉ of\tStraße,\nnaïve... (really)?! The end; {_LETTERS}."
+_PROBE = f"It's 2024:  the ÉTÉ of\tStraße,\nnaïve... (really)?! The end; {_LETTERS}{punctuation}"
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -37,20 +40,22 @@ class _WordIds(dict):
             text = "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
         return text
 
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        if not (plain := _PLAIN_WORD.fullmatch(text)):
-            [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-            ids = _packed(encoding.ids)
-        elif (letters := plain[1].lower()) != text:
-            ids = self[letters.encode()] + self[plain[2].encode()]
+    def __missing__(self, word: str) -> bytes:
+        if word.strip(_LETTERS):
+            [encoding] = self._tokenizer.encode_batch_fast([word], add_special_tokens=False)
+            ids = encoding.ids
         else:
-            tokens = self._model.tokenize(text.translate(self._spelling))
-            ids = _packed([token.id for token in tokens])
-        if len(self) >= _REMEMBERED_WORDS:
+            ids = [token.id for token in self._model.tokenize(word.translate(self._spelling))]
+        self[word] = packed = _packed(ids)
+        return packed
+
+    def of(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, with every different one looked up once."""
+        if len(self) > _REMEMBERED_WORDS:
             self.clear()
-        self[word] = ids
-        return ids
+        encoded = words.dictionary_encode()
+        ids = [*map(self.__getitem__, encoded.dictionary.to_numpy(zero_copy_only=False))]
+        return pa.array(ids, pa.binary()).take(encoded.indices)
 
 
 class Encoder:
@@ -65,17 +70,27 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._word_ids = _WordIds(self._tokenizer)
-        self.by_word = self._word_by_word(_PROBE.encode()) == self._whole(_PROBE.encode())
+        self.by_word = self._word_by_word([_PROBE.encode()]) == self._whole([_PROBE.encode()])
 
-    def encode(self, texts: Iterable[bytes]) -> list[bytes]:
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each text."""
-        return [*map(self._word_by_word if self.by_word else self._whole, texts)]
-
-    def _word_by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self._word_ids.__getitem__, text.split()))
-
-    def _whole(self, text: bytes) -> bytes:
-        return _packed(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+        return self._word_by_word(texts) if self.by_word else self._whole(texts)
+
+    def _word_by_word(self, texts: Sequence[bytes]) -> list[bytes]:
+        spellings, codes, bounds = split_words(pa.array(texts, pa.string()))
+        letters, marks = pc.ascii_rtrim(spellings, punctuation), pc.utf8_ltrim(spellings, _LETTERS)
+        is_plain = pc.equal(pc.binary_join_element_wise(letters, marks, ""), spellings)
+        ids = pc.binary_join_element_wise(
+            self._word_ids.of(pc.if_else(is_plain, pc.utf8_lower(letters), spellings)),
+            self._word_ids.of(pc.if_else(is_plain, marks, "")),
+            b"",
+        )
+        by_text = pa.LargeListArray.from_arrays(bounds, ids.take(codes))
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def _whole(self, texts: Sequence[bytes]) -> list[bytes]:
+        encode = self._tokenizer.encode
+        return [_packed(encode(text.decode(), add_special_tokens=False).ids) for text in texts]
 
 
 def sentence_end_ids(definition: str) -> np.ndarray:

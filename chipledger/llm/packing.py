@@ -106,7 +106,7 @@ def pack_sequences(
         for run, members in groupby(rows, key=itemgetter(0)):
             encoder = encoder or Encoder(definition)
             texts = {doc_id: text for _, doc_id, text in members}
-            yield _pieces(run, [*texts], encoder.encode(texts.values()), sentence_ends, rules)
+            yield _pieces(run, [*texts], encoder.encode([*texts.values()]), sentence_ends, rules)
 
     return (
         _in_runs(identified(docs), run_bytes)
