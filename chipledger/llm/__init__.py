@@ -1,5 +1,6 @@
 """Operators that turn a corpus of documents into training data for a language model.
 
 They take DataFrames with a bigint `doc_id` and a `text`. Other columns are never read, whatever
-their names, and filters return them unchanged. Nothing else in the library needs this package.
+their names, and filters return them unchanged. An id names one document, so rows that share it
+are taken for repeats of one row. Nothing else in the library needs this package.
 """
