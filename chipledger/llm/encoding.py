@@ -16,7 +16,7 @@ ID_TYPE = np.dtype("<u4")
 
 _LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _SENTENCE_END = re.compile(r"""([.!?]["')\]]*(</w>)?|[\nĊ])$""")
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 300_000
 # Shows whether a tokenizer ignores case and spacing, and parts words from the marks after them.
 _PROBE = f"It's 2024:  the ÉTÉ of\tStraße,\nnaïve... (really)?! The end; {_LETTERS}{punctuation}"
 

@@ -10,10 +10,9 @@ depend on how the input is partitioned. The texts are shuffled once and the ids
 """
 
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -98,25 +97,38 @@ def pack_sequences(
     an id is left out. Of rows with one id, only the greatest text is packed. No rows give no rows.
     """
     definition = Path(tokenizer or tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8")
-    sentence_ends = sentence_end_ids(definition)
+    packer = _RunPacker(definition, sentence_end_ids(definition), rules)
 
-    def pack_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for run, members in groupby(rows, key=itemgetter(0)):
-            encoder = encoder or Encoder(definition)
-            texts = {doc_id: text for _, doc_id, text in members}
-            yield _pieces(run, [*texts], encoder.encode([*texts.values()]), sentence_ends, rules)
+    def pack(run: pa.Table) -> pa.Table:
+        return packer.pack(run)
 
     return (
         _in_runs(identified(docs), run_bytes)
-        .select("run", "doc_id", readable("text").cast("binary").alias("text"))
-        .repartition("run")
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(portable(pack_runs), _PIECE)
+        .withColumn("text", readable("text").cast("binary"))
+        .groupBy("run")
+        .applyInArrow(portable(pack), _PIECE)
     )
 
 
+@dataclass
+class _RunPacker:
+    """Packs one run at a time. Each task has its own, and so keeps one encoder for all its runs."""
+
+    definition: str
+    sentence_ends: np.ndarray
+    rules: PackingRules
+
+    @cached_property
+    def _encoder(self) -> Encoder:
+        return Encoder(self.definition)
+
+    def pack(self, run: pa.Table) -> pa.Table:
+        texts = dict(sorted(zip(run["doc_id"].to_pylist(), run["text"].to_pylist())))
+        encoded = self._encoder.encode([*texts.values()])
+        pa.default_memory_pool().release_unused()
+        return _pieces(run["run"][0].as_py(), [*texts], encoded, self.sentence_ends, self.rules)
+
+
 def _in_runs(texts: DataFrame, run_bytes: int) -> DataFrame:
     """Add the `run` of each document: runs are ranges of ids with about `run_bytes` of text."""
     spark = texts.sparkSession
@@ -156,7 +168,7 @@ def _pieces(
     encoded: list[bytes],
     sentence_ends: np.ndarray,
     rules: PackingRules,
-) -> pa.RecordBatch:
+) -> pa.Table:
     """Pack one run of encoded documents."""
     end = np.array(rules.end_id, ID_TYPE).tobytes()
     stream = np.frombuffer(end.join(encoded) + end, ID_TYPE)
@@ -168,7 +180,7 @@ def _pieces(
     starts, stops = edges[:-1], edges[1:]
     doc = np.searchsorted(doc_bounds, starts, "right") - 1
     sequence = np.searchsorted(cuts, starts, "right") - 1
-    return pa.record_batch(
+    return pa.table(
         {
             "doc_id": np.array(doc_ids)[doc],
             "start": starts - doc_bounds[doc],
