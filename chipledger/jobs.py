@@ -48,5 +48,7 @@ def summary(job: Job) -> str:
 
 def equivalent_sql(job: Job) -> str | None:
     """DuckDB SQL for the job's result with its default arguments, if SQL can state that."""
-    statement = resources.files(inspect.getmodule(job).__package__) / "sql" / f"{job.__name__}.sql"
+    if not (package := inspect.getmodule(job).__package__):
+        return None
+    statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
