@@ -14,7 +14,7 @@ from chipledger.llm.words import split_words
 # Symbols between letters stay in the word, as they are a common disguise.
 WORD = re.compile(r"[^\W_]+(?:[!@$*][^\W_]+)*")
 WINDOW, CUE_WINDOW = 12, 3
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 250_000
 
 _OPEN_QUOTE = re.compile(r"""(?:^|[\s(:\[])["“„«‘'](?:[^"“”»’']|(?<=\w)['’](?=\w))*$""")
 _CLOSED_QUOTE = re.compile(r"""["“”»’'](?!\w)""")

@@ -49,7 +49,9 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into runs of whole texts, of about two megabytes or one text, to bound memory."""
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // _SLICE_BYTES, prepend=-1)).tolist()
-    return map(slice, cuts, [*cuts[1:], len(texts)])
+    yield from map(slice, cuts, [*cuts[1:], len(texts)])
+    # A worker outlives its task, and would keep what the slices needed while other stages run.
+    pa.default_memory_pool().release_unused()
 
 
 def readable(text: Column | str) -> Column:
