@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 from chipledger.llm.corpus import DOCUMENTS, identified, only
 from chipledger.llm.shingles import Shingles, frequency_levels
 from chipledger.llm.tiles import Tile, parity_bitmap
-from chipledger.llm.words import bounds_of, slices
+from chipledger.llm.words import bounds_of, send_small_batches, slices
 from chipledger.operators.components import connected_components
 from chipledger.operators.grouping import join_spread, with_group_facts
 from chipledger.operators.tasks import portable
@@ -47,6 +47,7 @@ def similarity_groups(
     similarity = Fraction(threshold).limit_denominator(10_000)
     if width < 1 or not 0 < similarity <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
+    send_small_batches(docs.sparkSession)
     texts = identified(docs)
     with workspace(docs.sparkSession) as keep:
         profiles = keep(_profiles(texts, width, similarity))

@@ -6,13 +6,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from chipledger.llm.corpus import or_empty
 from chipledger.operators.tasks import portable
 
 _SLICE_BYTES = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -54,6 +55,15 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     pa.default_memory_pool().release_unused()
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about one slice at a time, unless the session has its own limit.
+
+    A batch is held outside the heap and again in the worker, and by default may have 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, _SLICE_BYTES)
+
+
 def readable(text: Column | str) -> Column:
     """A text that Python can decode: null is empty, and broken UTF-8 becomes U+FFFD."""
     return F.make_valid_utf8(or_empty(text))
@@ -69,4 +79,5 @@ def map_texts(
         for texts in filter(len, batches):
             yield pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
 
+    send_small_batches(SparkSession.active())
     return F.arrow_udf(portable(run), result_type)(readable(text))
