@@ -9,9 +9,9 @@ from chipledger.operators.ordering import numbered
 from chipledger.schema import CHIPS, LINK_CHANGES, PETS, STRING
 from chipledger.sources.scratch import stage
 from chipledger.sources.snapshots import Snapshot
-from chipledger.sources.tables import Table, ledger, read_verified
+from chipledger.sources.tables import journal, ledger, read_verified
 
-REFUSED_LINKS = Table("link_changes_quarantine", LINK_CHANGES.schema).extended(rule=STRING)
+REFUSED_LINKS = journal("link_changes_quarantine", LINK_CHANGES.schema).extended(rule=STRING)
 _SEEN_LINK_CHANGES = ledger("seen_link_changes", "request_id")
 
 

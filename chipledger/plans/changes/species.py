@@ -8,9 +8,10 @@ from chipledger.operators.grouping import join_spread, labelled
 from chipledger.operators.handovers import Handovers
 from chipledger.schema import BREEDS, HIGHEST_SPECIES_ID, SPECIES, SPECIES_REKEYS, STRING
 from chipledger.sources.snapshots import Snapshot
-from chipledger.sources.tables import Table, read_verified
+from chipledger.sources.tables import journal, read_verified
 
-REKEY_VERDICTS = Table("species_rekey_verdicts", SPECIES_REKEYS.schema).extended(refused_for=STRING)
+_VERDICT = SPECIES_REKEYS.extended(refused_for=STRING).schema
+REKEY_VERDICTS = journal("species_rekey_verdicts", _VERDICT)
 
 
 def _is_in_range() -> Column:

@@ -14,20 +14,20 @@ from chipledger.operators.updates import KeyedUpdate, patch_of, patched
 from chipledger.plans.changes import feed
 from chipledger.schema import BIGINT, BOOLEAN, CHIPS, PETS, REGISTRY_CHANGES, STRING
 from chipledger.sources.snapshots import Snapshot
-from chipledger.sources.tables import Table, columns, read_table, read_verified
+from chipledger.sources.tables import Table, columns, journal, read_table, read_verified
 
 _REFUSAL = columns(change_id=BIGINT, id=BIGINT, column_name=STRING, rule=STRING, bad_value=STRING)
 
 
 def refusals_of(table: Table) -> Table:
     """Where the changes that a table refused are kept, with the rule that each one broke."""
-    return Table(f"{table.name}_refused_changes", _REFUSAL)
+    return journal(f"{table.name}_refused_changes", _REFUSAL)
 
 
 def marks_of(table: Table) -> Table:
     """Where the changes that have set a table's values are noted."""
     noted = columns(change_id=BIGINT, id=BIGINT, column_name=STRING)
-    return Table(f"{table.name}_applied_changes", noted)
+    return journal(f"{table.name}_applied_changes", noted)
 
 
 def _earlier_marks(state: Snapshot, table: Table, as_of: date | None = None) -> DataFrame:

@@ -15,18 +15,18 @@ from chipledger.plans.validation.rows import with_defaults
 from chipledger.schema import BIGINT, BOOLEAN, BREACHES, CHIP_INTAKE, CHIPS, PET_INTAKE, PETS
 from chipledger.sources.scratch import stage
 from chipledger.sources.snapshots import Snapshot
-from chipledger.sources.tables import Table, columns, read_table, read_verified
+from chipledger.sources.tables import Table, columns, journal, read_table, read_verified
 
 
 def quarantine_of(intake: Table) -> Table:
     """Where refused rows of an intake are kept, each with the `breaches` that it has itself."""
-    return Table(f"{intake.name}_quarantine", intake.schema).extended(breaches=BREACHES)
+    return journal(f"{intake.name}_quarantine", intake.schema).extended(breaches=BREACHES)
 
 
 def verdicts_of(intake: Table) -> Table:
     """The record of every row of an intake that has been judged, and the `id` that it got."""
     recorded = columns(row_id=BIGINT, batch_id=BIGINT, accepted=BOOLEAN, id=BIGINT)
-    return Table(f"{intake.name}_verdicts", recorded)
+    return journal(f"{intake.name}_verdicts", recorded)
 
 
 def _with_breaches(rows: DataFrame, violations: DataFrame) -> DataFrame:

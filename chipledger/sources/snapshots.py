@@ -24,6 +24,8 @@ from chipledger.sources.tables import Table, locate, read_verified
 
 log = logging.getLogger(__name__)
 
+MOST_WRITES_BEFORE_COMPACTION = 16
+
 
 @dataclasses.dataclass(frozen=True)
 class Snapshot:
@@ -107,10 +109,15 @@ class Snapshot:
         append: Mapping[Table, DataFrame] | None = None,
         progress: Mapping[str, Any] | None = None,
     ) -> Snapshot:
-        """Write the given tables side by side, then make all of them visible at once."""
-        replace, append, progress = replace or {}, append or {}, progress or {}
+        """Write the given tables side by side, then make all of them visible at once.
+
+        A journal that has come to consist of many writes is rewritten as one, with its new rows.
+        """
+        replace, append, progress = dict(replace or {}), dict(append or {}), progress or {}
         if not (replace or append or progress):
             return self
+        for table in [*filter(self._is_fragmented, append)]:
+            replace[table] = self.read(table).union(table.conform(append.pop(table)))
         with ThreadPoolExecutor(len(replace) + len(append) or 1) as pool:
             writes = {
                 table: pool.submit(inheritable_thread_target(self.spark)(self._write), table, rows)
@@ -133,6 +140,9 @@ class Snapshot:
             return self
         return self._next_version({}, namespace=namespace)
 
+    def _is_fragmented(self, table: Table) -> bool:
+        return table.is_journal and len(self.folders_of(table)) >= MOST_WRITES_BEFORE_COMPACTION
+
     def _write(self, table: Table, rows: DataFrame, label: str | None = None) -> str:
         run = uuid4().hex[:12]
         folder = f"{self.root}/{table.name}/{label or f'v{self.version + 1}'}-{run}"

@@ -35,7 +35,8 @@ class Table:
     """A table's name and typed columns, what its rows have to satisfy, and how it is written.
 
     `unique` names a column whose values must differ. Repeated rows of a set are written once.
-    `buckets` is the column by whose hash the rows are filed, and the number of files.
+    `buckets` is the column by whose hash the rows are filed, and the number of files. The writes
+    of a journal are never read apart, and so may be merged.
     """
 
     name: str
@@ -47,6 +48,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     is_set: bool = False
     buckets: tuple[str, int] | None = None
+    is_journal: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -93,9 +95,14 @@ class Table:
         return spark.read.schema(self.schema).parquet(*paths) if paths else self.empty(spark)
 
 
+def journal(name: str, schema: StructType) -> Table:
+    """A table that every run appends to, such as a quarantine, and that is only read whole."""
+    return Table(name, schema, is_journal=True)
+
+
 def ledger(name: str, key: str) -> Table:
     """A table of the keys of the feed rows that a job has dealt with, for a rerun to skip."""
-    return Table(name, columns(**{key: LongType()}), is_set=True)
+    return Table(name, columns(**{key: LongType()}), is_set=True, is_journal=True)
 
 
 def locate(spark: SparkSession, data_dir: str, *tables: Table) -> list[list[str]]:

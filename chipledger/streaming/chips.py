@@ -23,7 +23,7 @@ from chipledger.schema import (
 )
 from chipledger.sources.scratch import pin, stage
 from chipledger.sources.snapshots import Snapshot
-from chipledger.sources.tables import Table, columns, ledger, read_stream, read_verified
+from chipledger.sources.tables import Table, columns, journal, ledger, read_stream, read_verified
 from chipledger.streaming.increments import KeyedTable, keep_current
 
 _OFFER = StructType([CHIP_INTAKE.schema[name] for name in ("row_id", *CHIPS.value_columns)])
@@ -32,7 +32,7 @@ NEW_CHIPS = KeyedTable(
     Table("new_chips", columns(plain_code=STRING, first_offer=_OFFER, offers=BIGINT)),
     keys=["plain_code"],
 )
-INVALID_OFFERS = Table("new_chips_quarantine", CHIP_INTAKE.schema).extended(breaches=BREACHES)
+INVALID_OFFERS = journal("new_chips_quarantine", CHIP_INTAKE.schema).extended(breaches=BREACHES)
 _SEEN_OFFERS = ledger("new_chips_seen_rows", "row_id")
 
 # Beside each value is the change that set it, so that an older one arriving late cannot win.

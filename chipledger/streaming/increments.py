@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 from chipledger.operators.grouping import first_per_group
 from chipledger.schema import BIGINT
 from chipledger.sources.scratch import stage
-from chipledger.sources.snapshots import Snapshot
+from chipledger.sources.snapshots import MOST_WRITES_BEFORE_COMPACTION, Snapshot
 from chipledger.sources.tables import Table
 
-_MOST_WRITES_BEFORE_COMPACTION = 16
-
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -69,7 +67,7 @@ class KeyedTable:
 
     def compact_if_due(self, state: Snapshot) -> Snapshot:
         """Rewrite the table as one write if it has come to consist of many."""
-        if len(state.folders_of(self.table)) <= _MOST_WRITES_BEFORE_COMPACTION:
+        if len(state.folders_of(self.table)) <= MOST_WRITES_BEFORE_COMPACTION:
             return state
         return state.commit(replace=self.upsert(state, self.read(state)))
 

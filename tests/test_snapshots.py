@@ -8,8 +8,8 @@ import pytest
 from chipledger.schema import BIGINT
 from chipledger.sources.manifests import ConcurrentChange
 from chipledger.sources.scratch import shared_folder
-from chipledger.sources.snapshots import Snapshot
-from chipledger.sources.tables import SchemaMismatch, Table, columns, read_tables
+from chipledger.sources.snapshots import MOST_WRITES_BEFORE_COMPACTION, Snapshot
+from chipledger.sources.tables import SchemaMismatch, Table, columns, journal, read_tables
 from tests.support import rows_of
 
 LEFT, RIGHT = (Table(name, columns(id=BIGINT)) for name in ("left", "right"))
@@ -34,6 +34,17 @@ def test_the_latest_of_many_versions_is_found(spark, target):
         assert Snapshot.open(spark, target).progress == {"step": version}
 
 
+def test_a_journal_is_compacted_without_changing_any_version(spark, target):
+    notes, runs = journal("notes", LEFT.schema), MOST_WRITES_BEFORE_COMPACTION + 2
+    state = Snapshot.open(spark, target)
+    for run in range(runs):
+        row = spark.range(run // 2, run // 2 + 1, numPartitions=1)
+        state = state.commit(append={notes: row, LEFT: row})
+    assert [len(state.folders_of(table)) for table in (notes, LEFT)] == [2, runs]
+    assert ids(state.read(notes)) == [run // 2 for run in range(runs)]
+    assert ids(Snapshot.open(spark, target, version=3).read(notes)) == [0, 0, 1]
+
+
 def test_a_failed_write_changes_no_table(spark, target):
     state = Snapshot.open(spark, target).commit({LEFT: spark.range(2), RIGHT: spark.range(2)})
     failing = spark.range(3).selectExpr("if(id = 2, raise_error('broken row'), id) AS id")
