@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from chipledger.functions.literals import literal
 from chipledger.sources.scratch import pin
 
-_GROUP, _SLICE, _PLACE, _CARRY = "_group", "_slice", "_place", "_carry"
+_GROUP, _SLICE, _PLACE, _CARRY, _SIZE = "_group", "_slice", "_place", "_carry", "_size"
 # monotonically_increasing_id counts the rows of a partition in its lowest 33 bits.
 _PLACE_MASK = (1 << 33) - 1
 
@@ -50,6 +50,31 @@ def numbered(
     return sliced.select(*rows.columns, (F.get(starts, _SLICE) + F.col(_PLACE)).alias(name))
 
 
+def numbered_in_groups(
+    rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Number the different rows of every group from 1 by `order`, null keys being equal.
+
+    Meant for many small groups, which are shuffled once, for a plain window. Only a group with
+    over half a task's share of the rows is sliced, and fewer than two per task can be so large.
+    """
+
+    def windowed(small: DataFrame) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return small.repartition(*keys).distinct().withColumn(name, position.cast("bigint"))
+
+    spark, group = rows.sparkSession, F.struct(*keys)
+    most_rows = rows.count() / (2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias(_SIZE))
+    crowded_keys = sizes.where(F.col(_SIZE) > most_rows).toArrow()
+    if not crowded_keys.num_rows:
+        return windowed(rows)
+    crowded = F.broadcast(spark.createDataFrame(crowded_keys).select(group.alias(_GROUP)))
+    small, large = (rows.join(crowded, group == F.col(_GROUP), how) for how in ("anti", "semi"))
+    sliced = SortedGroups.of(large.distinct(), keys, order).with_number(name)
+    return windowed(small).unionByName(sliced.rows())
+
+
 def highest_id(stored: DataFrame) -> int:
     """The largest `id` of a table, or 0 if it is empty."""
     return stored.agg(F.max("id")).first()[0] or 0

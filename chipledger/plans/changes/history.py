@@ -9,7 +9,7 @@ from chipledger.defaults import PINNED_AT
 from chipledger.functions.dates import moment
 from chipledger.functions.text import plain
 from chipledger.operators.grouping import join_spread, union_all
-from chipledger.operators.ordering import SortedGroups
+from chipledger.operators.ordering import SortedGroups, numbered_in_groups
 from chipledger.operators.updates import KeyedUpdate
 from chipledger.plans.changes import feed
 from chipledger.schema import CHIPS, REGISTRY_CHANGES, TAG_ATTEMPTS
@@ -91,24 +91,15 @@ def timeline(chips: DataFrame, changes: DataFrame, attempts: DataFrame) -> DataF
             "chip_id", "attempt_id", "started_at", "if(error_code IS NULL, 'tag', 'tag_failed')"
         ),
     }
-    implants, *feeds = (
+    events = union_all(
         rows.toDF("chip_id", "origin_id", "happened_at", "event")
         .where("chip_id IS NOT NULL AND happened_at IS NOT NULL")
         .withColumn("origin", F.lit(origin))
         for origin, rows in origins.items()
     )
-    # Most chips have no event but their implant, which then needs no sorting.
-    busy = stage(union_all(feeds).select("chip_id").distinct())
-    lone = implants.join(busy, "chip_id", "left_anti").withColumn("seq", F.lit(1))
-    events = union_all(feeds).distinct().union(implants.join(busy, "chip_id", "left_semi"))
     # By name, simultaneous events come in the order of `origins`.
-    histories = SortedGroups.of(events, ["chip_id"], ["happened_at", "origin", "origin_id"])
-    return (
-        histories.with_number("seq")
-        .rows()
-        .unionByName(lone)
-        .select("chip_id", "seq", "origin", "origin_id", "happened_at", "event")
-    )
+    ordered = numbered_in_groups(events, "seq", ["chip_id"], ["happened_at", "origin", "origin_id"])
+    return ordered.select("chip_id", "seq", "origin", "origin_id", "happened_at", "event")
 
 
 def read_as_of(spark: SparkSession, data_dir: str, at: datetime = PINNED_AT) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chipledger.functions.dates import micros_between, moment, whole_seconds
 from chipledger.functions.text import spelled_as
 from chipledger.operators.medians import exact_median
-from chipledger.operators.ordering import SortedGroups, with_new_ids
+from chipledger.operators.ordering import numbered_in_groups, with_new_ids
 from chipledger.schema import BIGINT, RUN_TIMES, STRING, TIMESTAMP, VARIANTS
 from chipledger.sources.scratch import pin
 from chipledger.sources.snapshots import Snapshot
@@ -109,10 +109,9 @@ def median_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the finished runs of each measurement from fastest to slowest, to show their spread."""
-    runs = timed_runs(read_table(spark, data_dir, RUN_TIMES).distinct()).where("micros IS NOT NULL")
-    return (
-        SortedGroups.of(runs, _MEASUREMENT, ["micros", "run", "started_at"])
-        .with_number("place")
-        .rows()
-        .select(*_MEASUREMENT, "place", "run", "micros", milliseconds(F.col("micros")).alias("ms"))
-    )
+    # Runs that differ only in how their variant is spelled are not repeats of one another.
+    as_sent = read_table(spark, data_dir, RUN_TIMES).withColumn("spelling", F.col("variant"))
+    runs = timed_runs(as_sent).where("micros IS NOT NULL")
+    ranked = numbered_in_groups(runs, "place", _MEASUREMENT, ["micros", "run", "started_at"])
+    ms = milliseconds(F.col("micros")).alias("ms")
+    return ranked.select(*_MEASUREMENT, "place", "run", "micros", ms)

@@ -17,10 +17,11 @@ from chipledger.operators.grouping import with_group_facts
 from chipledger.operators.inequality import dominated_pairs
 from chipledger.operators.links import decide_links
 from chipledger.operators.medians import exact_median
-from chipledger.operators.ordering import SortedGroups, numbered
+from chipledger.operators.ordering import SortedGroups, numbered, numbered_in_groups
+from chipledger.operators.screening import possibly_among
 from chipledger.operators.typos import one_edit_links
 from tests import one_by_one
-from tests.support import assert_same_rows, frame_of, rows_of, values_of
+from tests.support import assert_same_rows, frame_of, plan_of, rows_of, values_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -69,6 +70,20 @@ def test_sorted_groups_agree_with_plain_windows(skewed):
     assert_same_rows(rows_of(found), rows_of(expected))
 
 
+def test_numbering_in_groups_agrees_with_a_plain_window(skewed):
+    found = numbered_in_groups(skewed.union(skewed), "n", ["key"], [F.desc("id")])
+    position = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("id")))
+    assert_same_rows(rows_of(found), rows_of(skewed.withColumn("n", position)))
+    assert largest_partition(found.where("n > 0")) < skewed.where("key = 'hot'").count()
+
+
+def test_small_groups_are_numbered_in_one_shuffle(spark):
+    triples = spark.range(3_000).selectExpr("id DIV 3 AS key", "id")
+    found = numbered_in_groups(triples, "n", ["key"], ["id"])
+    assert plan_of(found).count("Exchange ") == 1
+    assert values_of(found, "id", "n") == {id_: id_ % 3 + 1 for id_ in range(3_000)}
+
+
 def test_group_facts_agree_with_a_plain_window(skewed):
     facts = {"size": F.count("*"), "top": F.max("value")}
     over_group = {name: fact.over(Window.partitionBy("key")) for name, fact in facts.items()}
@@ -218,6 +233,14 @@ def test_dominated_pairs_are_found_once_each(spark):
     assert_same_rows(rows_of(dominated_pairs(rows, ["key"], ["x", "y"])), expected)
 
 
+@pytest.mark.parametrize(("words", "most_kept"), [(1, 10_000), (1_000, 1_100)])
+def test_screening_loses_no_match_however_full_the_filter(spark, words, most_kept):
+    codes = spark.range(10_000).selectExpr("id", "concat('code-', id) AS code")
+    kept = values_of(possibly_among(codes, codes.where("id % 10 = 0"), "code", words), "id", "code")
+    assert kept.keys() >= set(range(0, 10_000, 10))
+    assert len(kept) <= most_kept
+
+
 def test_long_and_merging_chains(spark):
     long_chain = [(n, n + 1 if n < 300 else None, f"step {n}") for n in range(1, 301)]
     steps = [*long_chain, (1_000, 299, "joins"), (2_000, None, "alone")]
