@@ -31,6 +31,8 @@ from chipledger.operators.tasks import portable
 from chipledger.sources.scratch import Stage, stage, workspace
 from chipledger.sources.tables import read_table
 
+_TILE = ("anchor", "low", "high")
+
 
 def similarity_groups(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, block_shingles: int = 400_000
@@ -148,7 +150,9 @@ def _screened(tiles: DataFrame, similarity: Fraction) -> DataFrame:
     def screen(rows: pa.Table) -> pa.Table:
         return Tile(rows).plausible(similarity)
 
-    by_tile = tiles.groupBy("anchor", "low", "high")
+    # Bitmaps are few bytes and much work, so adaptive execution would merge them into long tasks.
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_tile = tiles.repartition(tasks, *_TILE).groupBy(*_TILE)
     return by_tile.applyInArrow(portable(screen), "anchor bigint, doc_id bigint").distinct()
 
 
@@ -156,7 +160,7 @@ def _searched(tiles: DataFrame, width: int, similarity: Fraction) -> DataFrame:
     def search(rows: pa.Table) -> pa.Table:
         return Tile(rows).forest(width, similarity)
 
-    by_tile = tiles.groupBy("anchor", "low", "high")
+    by_tile = tiles.groupBy(*_TILE)
     return by_tile.applyInArrow(portable(search), "leader bigint, root bigint, links bigint")
 
 
