@@ -13,6 +13,7 @@ from tests.support import assert_same_rows, frame_of, rows_of
 CLASHING = (
     *("words", "score", "found", "counts", "row", "group", "rest", "digest", "leader", "anchor"),
     *("at", "seed", "span", "size", "bytes", "run", "shard", "label", "part", "speaker", "_salt"),
+    *("line", "lines", "kept", "lost", "runs", "collapsed", "best", "path", "tokens", "depth"),
 )
 
 
@@ -52,7 +53,7 @@ def by_id(rows: DataFrame) -> dict[int, dict]:
 
 def assert_matches_sql(spark: SparkSession, job: Job, data_dir: str) -> None:
     with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "conversations"):
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         expected = database.sql(equivalent_sql(job)).to_arrow_table()
     found = job(spark, data_dir).toArrow()
