@@ -7,6 +7,6 @@ from chipledger.jobs import find_jobs
 
 def test_a_corpus_job_runs_as_a_command(spark, small_dir, capsys):
     jobs = find_jobs(llm)
-    assert len(jobs) == 10
+    assert len(jobs) == 13
     main(["count_tokens", small_dir, "--show", "1"], jobs)
     assert "n_tokens" in capsys.readouterr().out
