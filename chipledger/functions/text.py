@@ -2,9 +2,11 @@
 
 Text is stored as it was typed and compared through its *plain form*. The plain form is an
 ordinary binary string, so unlike a collated column it can be hash-aggregated, written to
-Parquet and searched through file statistics.
+Parquet and searched through file statistics. It says nothing about the order of punctuation or of
+scripts, so listings that people read are sorted by `collated` text.
 """
 
+import sys
 import unicodedata
 from functools import cache
 
@@ -68,6 +70,21 @@ def starts_with(column: str, prefix: str) -> Column:
     return F.expr(_folded_sql(f"`{column}`")).startswith(_folded_value(prefix))
 
 
+def plain_starts_with(plain_column: str, prefix: str) -> Column:
+    """A range of stored plain forms, which holds that of every text that `starts_with` a prefix."""
+    form, lowest = F.col(plain_column), plain_value(prefix)
+    if not (stem := lowest.rstrip(chr(sys.maxunicode))):
+        return form >= lowest
+    # The code points from D800 to DFFF are no characters.
+    following = "\ue000" if stem[-1] == "\ud7ff" else chr(ord(stem[-1]) + 1)
+    return (form >= lowest) & (form < stem[:-1] + following)
+
+
+def collated(column: str) -> Column:
+    """A sort key in the default Unicode order, ignoring case, accents and trailing spaces."""
+    return F.collate(F.rtrim(column), "UNICODE_CI_AI")
+
+
 def spelled_as(column: str, choices: tuple[str, ...]) -> Column:
     """The entry of `choices` that a column matches, or null if it matches none."""
     lookup = F.map_from_arrays(F.lit(list(map(plain_value, choices))), F.lit(list(choices)))

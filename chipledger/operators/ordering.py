@@ -43,11 +43,37 @@ def numbered(
 ) -> DataFrame:
     """Number all rows from `after` + 1 without gaps: by `order`, or unshuffled as they come."""
     sliced = _sliced(rows, order)
-    # One count per partition, whatever the number of rows.
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    number = _in_earlier_slices(sliced, plus=after + 1) + F.col(_PLACE)
+    return sliced.select(*rows.columns, number.alias(name))
+
+
+def numbered_and_ranked(
+    rows: DataFrame, number: str, rank: str, key: Column, order: Sequence[Column | str]
+) -> DataFrame:
+    """The rows sorted by `key` and `order`, with their `number` and their key's `rank`, from 1.
+
+    Equal keys share a rank, and no rank is skipped. A key may have any share of the rows.
+    """
+    sliced = _sliced(rows.withColumn(_GROUP, key), [_GROUP, *order])
+    last_slices = sliced.groupBy(_GROUP).agg(F.max(_SLICE).alias(_SLICE))
+    in_slice = F.dense_rank().over(Window.partitionBy(_SLICE).orderBy(_GROUP))
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        sliced.repartitionById(slices, _SLICE)
+        .select(
+            (_in_earlier_slices(sliced, plus=1) + F.col(_PLACE)).alias(number),
+            (_in_earlier_slices(last_slices) + in_slice).alias(rank),
+            *rows.columns,
+        )
+        .sortWithinPartitions(number)
+    )
+
+
+def _in_earlier_slices(counted: DataFrame, plus: int = 0) -> Column:
+    """How many of the `counted` rows lie before a row's slice. It takes one count per partition."""
+    sizes = dict(counted.groupBy(_SLICE).count().collect())
     counts = (sizes.get(slice_no, 0) for slice_no in range(max(sizes, default=0)))
-    starts = literal(list(accumulate(counts, initial=after + 1)), "array<bigint>")
-    return sliced.select(*rows.columns, (F.get(starts, _SLICE) + F.col(_PLACE)).alias(name))
+    return F.get(literal(list(accumulate(counts, initial=plus)), "array<bigint>"), _SLICE)
 
 
 def numbered_in_groups(
@@ -77,7 +103,8 @@ def numbered_in_groups(
 
 def highest_id(stored: DataFrame) -> int:
     """The largest `id` of a table, or 0 if it is empty."""
-    return stored.agg(F.max("id")).first()[0] or 0
+    top = stored.select("id").orderBy(F.desc("id")).first()
+    return top["id"] if top else 0
 
 
 def with_new_ids(rows: DataFrame, stored: DataFrame, order: Sequence[Column | str]) -> DataFrame:

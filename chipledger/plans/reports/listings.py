@@ -1,4 +1,4 @@
-"""Listings of chips and implants."""
+"""Listings of chips, implants and pets."""
 
 from datetime import date
 
@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from chipledger.defaults import AS_OF
 from chipledger.functions.dates import days_before
-from chipledger.operators.ordering import numbered
+from chipledger.functions.text import collated
+from chipledger.operators.ordering import numbered, numbered_and_ranked
 from chipledger.plans.implants import all_implants
-from chipledger.schema import CHIPS
+from chipledger.schema import CHIPS, PETS
 from chipledger.sources.tables import read_table
 
 # Up to this line a page is the tail of a top-k, for which every task keeps that many rows.
@@ -37,6 +38,13 @@ def listing_page(implants: DataFrame, skip: int, size: int) -> DataFrame:
     return page.select("line_no", *shown).orderBy("line_no")
 
 
+def register_of(pets: DataFrame) -> DataFrame:
+    """All pets by `collated` owner and name, then id, with their `line_no` and their `owner_no`."""
+    shown = pets.selectExpr("owner", "id AS pet_id", "name AS pet_name", "species")
+    order = [collated("pet_name"), "pet_id"]
+    return numbered_and_ranked(shown, "line_no", "owner_no", collated("owner"), order)
+
+
 def recent_chips(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = 10
 ) -> DataFrame:
@@ -49,3 +57,12 @@ def implant_listing_page(
 ) -> DataFrame:
     """Fetch one page of the complete implant listing. Pages never overlap or leave a gap."""
     return listing_page(all_implants(spark, data_dir), skip, size)
+
+
+def alphabetical_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number all owners and their pets in alphabetical order, where Ñ sorts with N.
+
+    Spaces come first, then punctuation, symbols, digits, Latin letters and other scripts.
+    Spellings that sort equal are one owner.
+    """
+    return register_of(read_table(spark, data_dir, PETS))
