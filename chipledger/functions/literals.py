@@ -1,11 +1,22 @@
 """Small collections as constants of a plan."""
 
 import json
+from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def literal(values: list, data_type: str) -> Column:
     """A list as one constant. `lit` would make an expression, and a call to the JVM, per value."""
     return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, from which constants can be selected."""
+    return spark.range(0, 1, numPartitions=1).select()
+
+
+def text_rows(spark: SparkSession, texts: Iterable[str], name: str) -> DataFrame:
+    """A few texts as the rows of one column."""
+    return one_row(spark).select(F.explode(literal(list(texts), "array<string>")).alias(name))

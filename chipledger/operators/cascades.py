@@ -7,6 +7,7 @@ dangling stays as it is.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chipledger.operators.screening import narrowed
 from chipledger.sources.scratch import stage
 
 
@@ -27,8 +28,19 @@ def relinked(children: DataFrame, link: str, mapping: DataFrame) -> DataFrame:
     return redirected(children.where(F.col(link).isNotNull()), link, mapping).unionByName(unlinked)
 
 
+def moved(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
+    """Only the rows that `redirected` would change, with the new id in `column`."""
+    return (
+        narrowed(rows, column, mapping.select("old_id"))
+        .join(mapping.select("old_id", "new_id"), F.col(column) == F.col("old_id"))
+        .withColumn(column, F.col("new_id"))
+        .drop("old_id", "new_id")
+    )
+
+
 def _existing(parents: DataFrame, keys: DataFrame) -> DataFrame:
-    return stage(parents.select("id").join(keys.toDF("id").distinct(), "id", "left_semi"))
+    ids = narrowed(parents, "id", keys).select("id")
+    return stage(ids.join(keys.toDF("id").distinct(), "id", "left_semi"))
 
 
 def rekey(
@@ -42,13 +54,9 @@ def rekey(
     return redirected(parents, "id", mapping), relinked(children, link, mapping)
 
 
-def delete_and_unlink(
-    parents: DataFrame, children: DataFrame, link: str, keys: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Delete the parents named in a one-column frame and clear the links, kept in `was`."""
-    doomed = _existing(parents, keys)
-    to_null = doomed.select(F.col("id").alias("old_id"), F.lit(None).cast("bigint").alias("new_id"))
-    return parents.join(doomed, "id", "left_anti"), relinked(children, link, to_null)
+def deletions(parents: DataFrame, keys: DataFrame) -> DataFrame:
+    """The mapping that takes the parents named in a one-column frame, and their links, to null."""
+    return _existing(parents, keys).selectExpr("id AS old_id", "bigint(NULL) AS new_id")
 
 
 def delete_with_children(

@@ -1,8 +1,56 @@
-"""Drop the rows of a large table that cannot find a partner, before a join shuffles them."""
+"""Drop the rows of a large table that cannot find a partner, before a join shuffles them.
 
-from pyspark.sql import DataFrame
+Each screen keeps every row that has a partner. Those for arranged tables act on the scan, so that
+most of the other rows aren't even read, and they leave any other table as it is.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chipledger.functions.text import plain_starts_with, starts_with
+from chipledger.sources.arrangement import id_range, is_arranged
+
+# With more values than this, few row groups would fail to hold one of them or seem to.
+MOST_LISTED_VALUES = 1000
+
+
+def near(stored: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The rows in the ranges of a one-column frame of `ids`, if the table is ranged by `column`.
+
+    Only the ranges are broadcast, a few thousand at most, and Spark prunes the partitions by them.
+    """
+    if not (is_arranged(stored) and (folder := f"{column}_range") in stored.columns):
+        return stored
+    # Spark prunes only by a side that compares something, so this stands for "is not null".
+    known = ids.toDF(column).where(F.col(column) >= -(2**63))
+    ranges = known.select(id_range(column).alias(folder)).distinct()
+    return stored.join(F.broadcast(ranges), folder, "left_semi").select(stored.columns)
+
+
+def narrowed(stored: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows with a value of a one-column frame if it has few, and else those `near` them.
+
+    A few values become a filter that Parquet answers from its statistics and Bloom filters.
+    """
+    if not is_arranged(stored):
+        return stored
+    keys = wanted.toDF(column).dropna()
+    if (folder := f"{column}_range") in stored.columns:
+        keys = keys.withColumn(folder, id_range(column))
+    some = keys.take(MOST_LISTED_VALUES + 1)
+    if len(some) > MOST_LISTED_VALUES:
+        return near(stored, column, wanted)
+    for key in keys.columns:
+        stored = stored.where(F.col(key).isin({row[key] for row in some}))
+    return stored
+
+
+def has_prefix(stored: DataFrame, column: str, prefix: str) -> Column:
+    """`starts_with` for the rows of a table, and a range on the plain form where that is stored."""
+    if is_arranged(stored) and f"plain_{column}" in stored.columns:
+        return plain_starts_with(f"plain_{column}", prefix) & starts_with(column, prefix)
+    return starts_with(column, prefix)
+
 
 def possibly_among(
     rows: DataFrame, wanted: DataFrame, column: str, words: int = 1 << 21

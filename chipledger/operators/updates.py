@@ -2,7 +2,8 @@
 
 A feed row has an `op`, a `change_id` that orders it, the key of the row meant and the new value.
 The feed is reduced to one *patch* per key before it meets the table, so repeats, row order and
-a key that gets most of the changes make no difference.
+a key that gets most of the changes make no difference. A row notes which change has set each of its
+values, so a late change undoes no newer one, whichever job brings it and whatever id the row has.
 """
 
 import operator
@@ -31,10 +32,9 @@ def patch_of(column: str) -> str:
     return f"{column}_patch"
 
 
-def patched(column: str) -> Column:
-    """A column's value after its patch. Unlike `coalesce`, this lets a change set null."""
-    patch = F.col(patch_of(column))
-    return F.when(patch.isNull(), F.col(column)).otherwise(patch["value"])
+def set_by(column: str) -> str:
+    """The name of the column beside a value that has the `change_id` which set it, if any did."""
+    return f"{column}_set_by"
 
 
 @dataclass(frozen=True)
@@ -51,6 +51,11 @@ class KeyedUpdate:
         """The columns that can be set."""
         return list(dict.fromkeys(assignment.column for assignment in self.assignments))
 
+    @property
+    def ops(self) -> list[str]:
+        """The operations of the feed that make an assignment."""
+        return [assignment.op for assignment in self.assignments]
+
     def _by_op(self, value: Callable[[Assignment], Column], column: str | None = None) -> Column:
         """The `value` of the assignment that a feed row makes, to any column or to one."""
         op = F.col("op")
@@ -63,8 +68,7 @@ class KeyedUpdate:
 
     def _proposals(self, changes: DataFrame) -> DataFrame:
         """The feed rows that make an assignment, with any `rule` that it breaks."""
-        ops = [assignment.op for assignment in self.assignments]
-        proposals = changes.where(F.col("op").isin(ops) & F.isnotnull(self.key))
+        proposals = changes.where(F.col("op").isin(self.ops) & F.isnotnull(self.key))
         return proposals.withColumn("rule", self._by_op(self._first_broken))
 
     def accepted(self, changes: DataFrame) -> DataFrame:
@@ -90,34 +94,24 @@ class KeyedUpdate:
         """A feed row's `(change_id, value)` if it sets `column`. The greatest of these wins."""
         return self._by_op(lambda made: F.expr(f"(change_id, `{made.source}` AS value)"), column)
 
-    def marks(self, changes: DataFrame) -> DataFrame:
-        """The `id`, `column_name` and `change_id` of each accepted change."""
-        return self.verdicts(changes).where("rule IS NULL").select("id", "column_name", "change_id")
+    def patches(self, changes: DataFrame) -> DataFrame:
+        """One row per `id` with the last accepted change of each column."""
+        winners = [F.max(self.change_to(name)).alias(patch_of(name)) for name in self.columns]
+        return self.accepted(changes).groupBy(F.col(self.key).alias("id")).agg(*winners)
 
-    def patches(self, changes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-        """One row per `id` with the last accepted change of each column.
+    def merge(self, rows: DataFrame, patches: DataFrame) -> DataFrame:
+        """The rows that have a patch, after those of its changes that are newer than `set_by`.
 
-        `earlier` has the `marks` of changes already applied. A change counts only if it is newer
-        than all of those for its column, so neither a rerun nor a late row undoes anything.
+        `applied` says whether there was such a change, and `changed` whether a value differs.
         """
-        rows = self.accepted(changes).withColumn("id", F.col(self.key))
-        winners = {name: F.max(self.change_to(name)) for name in self.columns}
-        if earlier is not None:
-            marks = earlier.selectExpr("id", "column_name", "change_id AS applied")
-            rows = rows.unionByName(marks, allowMissingColumns=True)
-            for name, winner in winners.items():
-                applied = F.max(F.when(F.col("column_name") == name, F.col("applied")))
-                winners[name] = F.when(applied.isNull() | (winner["change_id"] > applied), winner)
-        return rows.groupBy("id").agg(*(w.alias(patch_of(name)) for name, w in winners.items()))
-
-    def apply(
-        self, table: DataFrame, changes: DataFrame, earlier: DataFrame | None = None
-    ) -> DataFrame:
-        """The table after the accepted changes, with `changed` true where a value differs."""
-        differs = [~patched(name).eqNullSafe(F.col(name)) for name in self.columns]
-        return (
-            table.join(self.patches(changes, earlier), "id", "left")
-            .withColumn("changed", reduce(operator.or_, differs))
-            .withColumns({name: patched(name) for name in self.columns})
-            .select(*table.columns, "changed")
-        )
+        merged, applied, changed = {}, [], []
+        for name in self.columns:
+            patch, last = F.col(patch_of(name)), F.col(set_by(name))
+            wins = patch.isNotNull() & (last.isNull() | (patch["change_id"] > last))
+            merged[name] = F.when(wins, patch["value"]).otherwise(F.col(name))
+            merged[set_by(name)] = F.greatest(patch["change_id"], last)
+            applied.append(wins)
+            changed.append(wins & ~patch["value"].eqNullSafe(F.col(name)))
+        flags = {"applied": reduce(operator.or_, applied), "changed": reduce(operator.or_, changed)}
+        patched = rows.join(patches, "id").withColumns(merged | flags)
+        return patched.drop(*map(patch_of, self.columns))

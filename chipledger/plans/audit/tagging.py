@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chipledger.operators.grouping import first_per_group, with_group_facts
+from chipledger.operators.screening import narrowed
 from chipledger.plans.audit.log import log_additions
 from chipledger.schema import AUDIT_LOG, CHIPS, NOTES_LENGTH, TAG_ATTEMPTS
+from chipledger.sources.edits import edit
 from chipledger.sources.snapshots import Snapshot
 from chipledger.sources.tables import ledger, read_verified
 
@@ -47,20 +49,20 @@ def _prepend(notes: Column, tag: Column) -> Column:
     return F.when(F.length(tagged) > NOTES_LENGTH, notes).otherwise(tagged)
 
 
-def apply_tags(chips: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Chips after the successful attempts, newest tag first. A tag that doesn't fit is skipped."""
-    notes = F.when(F.col("tags").isNull(), F.col("notes")).otherwise(
-        F.aggregate("tags", "notes", _prepend)
-    )
-    tagged = chips.join(_tags_that_may_fit(attempts), "id", "left")
+def tagged_chips(chips: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The chips whose notes change, with the newest tag first. One that doesn't fit is skipped."""
+    notes = F.aggregate("tags", "notes", _prepend)
+    named = narrowed(chips, "id", attempts.select("chip_id"))
+    tagged = named.join(_tags_that_may_fit(attempts), "id").where(~notes.eqNullSafe(F.col("notes")))
     return tagged.withColumn("notes", notes).drop("tags")
 
 
 def commit_tags(state: Snapshot, attempts: DataFrame) -> Snapshot:
     """Apply and log the attempts that are new."""
     attempts = state.unrecorded(attempts, APPLIED_ATTEMPTS)
+    tagged = tagged_chips(state.read_keyed(CHIPS), attempts)
     return state.commit(
-        replace={CHIPS: apply_tags(state.read(CHIPS), attempts)},
+        replace={CHIPS: edit(state, CHIPS, tagged).rewrite},
         append={APPLIED_ATTEMPTS: attempts, **log_additions(state, attempts)},
     )
 

@@ -4,23 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chipledger.functions.text import plain
-from chipledger.operators.cascades import delete_and_unlink, delete_with_children, rekey
+from chipledger.operators.cascades import delete_with_children, deletions, moved, rekey
 from chipledger.operators.grouping import count_by_text, labelled, with_group_facts
-from chipledger.plans.changes.feed import DELETE_CHIP, DELETE_SPECIES, REKEY_CHIP, REPLAYED_CHANGES
+from chipledger.operators.screening import narrowed
+from chipledger.plans.changes import feed
+from chipledger.plans.changes.feed import HANDLED_CHANGES
 from chipledger.plans.ids import id_note
 from chipledger.schema import BIGINT, BREEDS, CHIPS, PETS, REGISTRY_CHANGES, SPECIES, STRING
+from chipledger.sources.edits import edit
 from chipledger.sources.scratch import pin, stage
 from chipledger.sources.snapshots import Snapshot
-from chipledger.sources.tables import Table, columns, ledger, read_verified
+from chipledger.sources.tables import Table, columns, read_verified
 
 REKEY_REQUESTS = Table(
     "rekey_requests", columns(change_id=BIGINT, old_id=BIGINT, new_id=BIGINT, refused_for=STRING)
 )
-_SEEN_REKEYS = ledger("seen_rekeys", "change_id")
-_SEEN_CHIP_DELETES = ledger("seen_chip_deletes", "change_id")
-_SEEN_SPECIES_DELETES = ledger("seen_species_deletes", "change_id")
-_REKEYED_CHIPS = CHIPS.extended(was=BIGINT)
-_RELINKED_PETS = PETS.extended(was=BIGINT)
 
 
 def judge_rekeys(chips: DataFrame, rekeys: DataFrame) -> DataFrame:
@@ -70,8 +68,20 @@ def pets_per_catalog_row(species: DataFrame, breeds: DataFrame, pets: DataFrame)
     return labelled({name: rows.selectExpr(*shown) for name, rows in counted.items()}, "table_name")
 
 
-def _links_after(chips: DataFrame, pets: DataFrame) -> DataFrame:
-    """Both tables in one listing: each row's former id, its chip id now, and if that is new."""
+def _commit_moves(
+    state: Snapshot, mapping: DataFrame, records: dict[Table, DataFrame]
+) -> DataFrame:
+    """Store chips and links under their new ids, where null deletes a chip, and append `records`.
+
+    Returns both tables in one listing: each row's former id, its chip id now, and if that is new.
+    """
+    rewrites = {
+        table: edit(state, table, moved(state.read_keyed(table), column, mapping)).rewrite
+        for table, column in ((CHIPS, "id"), (PETS, "chip_id"))
+    }
+    state.commit(rewrites, append=records, progress=id_note(state, CHIPS))
+    chips, pets = rekey(state.read(CHIPS), state.read(PETS), "chip_id", mapping)
+    chips = chips.where(F.isnotnull("id"))
     listings = {
         CHIPS.name: chips.selectExpr("was AS old_id", "id AS chip_id", "id != was AS is_new"),
         PETS.name: pets.selectExpr("id AS old_id", "chip_id", "NOT chip_id <=> was AS is_new"),
@@ -79,21 +89,15 @@ def _links_after(chips: DataFrame, pets: DataFrame) -> DataFrame:
     return labelled(listings, "table_name")
 
 
-def _new_chip_changes(state: Snapshot, data_dir: str, op: str, seen: Table) -> DataFrame:
-    """The feed rows of one operation that neither its own job nor a replay has dealt with."""
-    changes = read_verified(state.spark, data_dir, REGISTRY_CHANGES).where(F.col("op") == op)
-    return state.unrecorded(state.unrecorded(changes, seen), REPLAYED_CHANGES)
-
-
 def commit_species_deletes(state: Snapshot, changes: DataFrame) -> Snapshot:
     """Delete the species that new rows of the feed name, together with their breeds."""
-    deletes = state.unrecorded(changes.where(F.col("op") == DELETE_SPECIES), _SEEN_SPECIES_DELETES)
+    deletes = feed.pending(state, changes, feed.DELETE_SPECIES)
     if deletes.isEmpty():
         return state
     species, breeds = delete_with_children(
         state.read(SPECIES), state.read(BREEDS), "species_id", deletes.select("species_id")
     )
-    return state.commit({SPECIES: species, BREEDS: breeds}, append={_SEEN_SPECIES_DELETES: deletes})
+    return state.commit({SPECIES: species, BREEDS: breeds}, append={HANDLED_CHANGES: deletes})
 
 
 def rekey_cascade(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -103,16 +107,11 @@ def rekey_cascade(spark: SparkSession, data_dir: str, target: str | None = None)
     looks only at feed rows that are new, so it moves no chip a second time.
     """
     state = Snapshot.open(spark, target).start_from(data_dir, CHIPS, PETS)
-    rekeys = _new_chip_changes(state, data_dir, REKEY_CHIP, _SEEN_REKEYS)
-    requests = stage(judge_rekeys(state.read(CHIPS), rekeys))
+    rekeys = feed.pending(state, read_verified(spark, data_dir, REGISTRY_CHANGES), feed.REKEY_CHIP)
+    named = rekeys.select(F.explode(F.array("chip_id", "new_chip_id")))
+    requests = stage(judge_rekeys(narrowed(state.read_keyed(CHIPS), "id", named), rekeys))
     granted = requests.where(F.col("refused_for").isNull())
-    chips, pets = rekey(state.read(CHIPS), state.read(PETS), "chip_id", granted)
-    state = state.commit(
-        replace={_REKEYED_CHIPS: chips, _RELINKED_PETS: pets},
-        append={REKEY_REQUESTS: requests, _SEEN_REKEYS: rekeys},
-        progress=id_note(state, CHIPS),
-    )
-    links = _links_after(state.read(_REKEYED_CHIPS), state.read(_RELINKED_PETS))
+    links = _commit_moves(state, granted, {REKEY_REQUESTS: requests, HANDLED_CHANGES: rekeys})
     return links.withColumnRenamed("is_new", "rekeyed")
 
 
@@ -122,16 +121,10 @@ def delete_set_null(spark: SparkSession, data_dir: str, target: str | None = Non
     A later run looks only at feed rows that are new, so it spares a chip that got a freed id.
     """
     state = Snapshot.open(spark, target).start_from(data_dir, CHIPS, PETS)
-    deletes = _new_chip_changes(state, data_dir, DELETE_CHIP, _SEEN_CHIP_DELETES)
-    keys = deletes.select("chip_id")
-    chips, pets = delete_and_unlink(state.read(CHIPS), state.read(PETS), "chip_id", keys)
-    state = state.commit(
-        replace={CHIPS: chips, _RELINKED_PETS: pets},
-        append={_SEEN_CHIP_DELETES: deletes},
-        progress=id_note(state, CHIPS),
-    )
-    kept_chips = state.read(CHIPS).withColumn("was", F.col("id"))
-    links = _links_after(kept_chips, state.read(_RELINKED_PETS))
+    changes = read_verified(spark, data_dir, REGISTRY_CHANGES)
+    deletes = feed.pending(state, changes, feed.DELETE_CHIP)
+    to_null = deletions(state.read_keyed(CHIPS), deletes.select("chip_id"))
+    links = _commit_moves(state, to_null, {HANDLED_CHANGES: deletes})
     return links.withColumnsRenamed({"old_id": "id", "is_new": "unlinked"})
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from chipledger.functions.dates import clock_text
 from chipledger.operators.updates import Assignment, KeyedUpdate
-from chipledger.schema import CHIPS, PETS, REGISTRY_CHANGES
-from chipledger.sources.tables import Table
+from chipledger.schema import CHIPS, PETS
+from chipledger.sources.snapshots import Snapshot
+from chipledger.sources.tables import ledger
 
 SET_SITE = Assignment("set_site", "site", "new_text")
 SET_NOTES = Assignment("set_notes", "notes", "new_text")
@@ -27,8 +28,13 @@ REKEY_CHIP = "rekey_chip"
 DELETE_CHIP = "delete_chip"
 DELETE_SPECIES = "delete_species"
 
-# Every change that a replay has dealt with. No job applies one of these again.
-REPLAYED_CHANGES = Table("replayed_changes", REGISTRY_CHANGES.schema, is_set=True)
+# Every change that some job has applied or refused. No job takes one of these up again.
+HANDLED_CHANGES = ledger("handled_changes", "change_id")
+
+
+def pending(state: Snapshot, changes: DataFrame, *ops: str) -> DataFrame:
+    """The feed rows of the given operations that are not among the `HANDLED_CHANGES`."""
+    return state.unrecorded(changes.where(F.col("op").isin(*ops)), HANDLED_CHANGES)
 
 
 def chip_update(*assignments: Assignment) -> KeyedUpdate:

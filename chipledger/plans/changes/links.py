@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from chipledger.operators.grouping import join_spread
 from chipledger.operators.links import decide_links
 from chipledger.operators.ordering import numbered
+from chipledger.operators.screening import narrowed
 from chipledger.schema import CHIPS, LINK_CHANGES, PETS, STRING
+from chipledger.sources.edits import edit
 from chipledger.sources.scratch import stage
-from chipledger.sources.snapshots import Snapshot
+from chipledger.sources.snapshots import Rewrite, Snapshot
 from chipledger.sources.tables import journal, ledger, read_verified
 
 REFUSED_LINKS = journal("link_changes_quarantine", LINK_CHANGES.schema).extended(rule=STRING)
@@ -30,10 +32,18 @@ def judge_link_changes(pets: DataFrame, chips: DataFrame, requests: DataFrame) -
     )
 
 
+def _with_links(state: Snapshot, links: DataFrame) -> Rewrite:
+    """The pets after each `id` in `links` has got its `new_chip_id`."""
+    pets = narrowed(state.read_keyed(PETS), "id", links.select("id")).join(links, "id")
+    relinked = pets.where("NOT chip_id <=> new_chip_id").withColumn("chip_id", F.col("new_chip_id"))
+    return edit(state, PETS, relinked).rewrite
+
+
 def commit_link_changes(state: Snapshot, requests: DataFrame) -> tuple[Snapshot, DataFrame]:
     """Apply the requests that are new; return the state, and the pets with what befell them."""
     requests = state.unrecorded(requests, _SEEN_LINK_CHANGES)
-    judged = stage(judge_link_changes(state.read(PETS), state.read(CHIPS), requests))
+    chips = narrowed(state.read_keyed(CHIPS), "id", requests.select("new_chip_id"))
+    judged = stage(judge_link_changes(state.read(PETS), chips, requests))
     is_accepted = F.isnull("rule")
     outcomes = judged.groupBy(F.col("pet_id").alias("id")).agg(
         F.count_if(is_accepted).alias("accepted"),
@@ -48,7 +58,8 @@ def commit_link_changes(state: Snapshot, requests: DataFrame) -> tuple[Snapshot,
         .withColumn("chip_id", F.expr("if(accepted > 0, new_chip_id, chip_id)"))
     )
     records = {REFUSED_LINKS: judged.where(~is_accepted), _SEEN_LINK_CHANGES: requests}
-    return state.commit({PETS: pets}, append=records), pets
+    links = outcomes.where("accepted > 0").select("id", "new_chip_id")
+    return state.commit({PETS: _with_links(state, links)}, append=records), pets
 
 
 def pair_up(pets: DataFrame, chips: DataFrame) -> DataFrame:
@@ -82,7 +93,6 @@ def assign_spare_chips(spark: SparkSession, data_dir: str, target: str | None =
     """Hand out the spare chips to the pets that have none, and show what is left over."""
     state = Snapshot.open(spark, target).start_from(data_dir, PETS, CHIPS)
     pairs = stage(pair_up(state.read(PETS), state.read(CHIPS)))
-    assigned = pairs.where("outcome = 'assigned'").selectExpr("pet_id AS id", "chip_id AS given")
-    pets = state.read(PETS).join(assigned, "id", "left")
-    state.commit({PETS: pets.withColumn("chip_id", F.coalesce("chip_id", "given"))})
+    assigned = pairs.where("outcome = 'assigned'").select("pet_id", "chip_id")
+    state.commit({PETS: _with_links(state, assigned.toDF("id", "new_chip_id"))})
     return pairs

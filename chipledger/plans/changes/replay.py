@@ -11,16 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chipledger.defaults import AS_OF
-from chipledger.operators.cascades import redirected, relinked
+from chipledger.operators.cascades import moved
 from chipledger.operators.handovers import Handovers
+from chipledger.operators.screening import narrowed
+from chipledger.operators.updates import KeyedUpdate
 from chipledger.plans.changes import feed
-from chipledger.plans.changes.feed import REPLAYED_CHANGES
 from chipledger.plans.ids import id_note
 from chipledger.plans.implants import full_listing
 from chipledger.schema import CHIPS, PETS, REGISTRY_CHANGES
-from chipledger.sources.snapshots import Snapshot
+from chipledger.sources.edits import edit
+from chipledger.sources.scratch import stage
+from chipledger.sources.snapshots import Rewrite, Snapshot
 from chipledger.sources.tables import Table, fingerprint, read_verified
 
+# The changes of each replay, kept whole so that they can be run again around a late one.
+REPLAYED_CHANGES = Table("replayed_changes", REGISTRY_CHANGES.schema, is_set=True)
 # For each replay: the version that it started from, the one it made, and its highest change.
 _REPLAYS = "replays"
 
@@ -31,23 +36,31 @@ def chip_handovers(chips: DataFrame, changes: DataFrame) -> Handovers:
     moves = feed.possible_rekeys(changes).unionByName(
         deletes.select("change_id", "chip_id").distinct(), allowMissingColumns=True
     )
-    return Handovers.decide(chips, moves.toDF("request", "old_id", "new_id"))
+    named = moves.select(F.explode(F.array("chip_id", "new_chip_id")))
+    return Handovers.decide(narrowed(chips, "id", named), moves.toDF("request", "old_id", "new_id"))
 
 
 def _replayed(
     base: Snapshot, changes: DataFrame, handovers: Handovers, as_of: date
-) -> dict[Table, DataFrame]:
+) -> dict[Table, Rewrite]:
     """Chips and pets after the changes, of which none overwrites a newer one that `base` has."""
-    chip_update, pet_update = feed.any_chip_update(), feed.pet_update(as_of)
+
+    def rewrite(table: Table, link: str, update: KeyedUpdate, updates: DataFrame) -> Rewrite:
+        stored = base.read_keyed(table)
+        moves = moved(stored.withColumn("row", F.col("id")), link, handovers.destinations)
+        moves = moves.selectExpr("row AS id", f"{link} AS new_id", "true AS moves")
+        patches = stage(update.patches(updates).join(moves, "id", "full"))
+        patched = update.merge(narrowed(stored, "id", patches.select("id")), patches)
+        relinked = patched.withColumn(link, F.expr(f"if(moves, new_id, {link})"))
+        return edit(base, table, relinked.where("applied OR moves")).rewrite
+
+    chip_update = feed.any_chip_update()
     needed = ("chip_id", "change_id", "op", "new_text", "new_date", "stamp")
     updates = chip_update.accepted(feed.with_stamps(changes)).select(*needed).distinct()
     updates = handovers.to_stored_ids(updates, "chip_id", "change_id")
-    earlier = feed.with_stamps(base.read(REPLAYED_CHANGES))
-    chips = chip_update.apply(base.read(CHIPS), updates, chip_update.marks(earlier))
-    pets = pet_update.apply(base.read(PETS), changes, pet_update.marks(earlier))
     return {
-        CHIPS: redirected(chips, "id", handovers.destinations).where(F.col("id").isNotNull()),
-        PETS: relinked(pets, "chip_id", handovers.destinations),
+        CHIPS: rewrite(CHIPS, "id", chip_update, updates),
+        PETS: rewrite(PETS, "chip_id", feed.pet_update(as_of), changes),
     }
 
 
@@ -70,19 +83,20 @@ def _rewound(state: Snapshot, change_id: int) -> tuple[Snapshot, list[list[int]]
 
 
 def commit_replay(state: Snapshot, changes: DataFrame, as_of: date) -> Snapshot:
-    """Apply the changes that are new, and again any that they should have come before."""
-    new = state.unrecorded(changes, REPLAYED_CHANGES)
+    """Apply the pending changes, and again any replayed ones that they should have come before."""
+    updates = [*feed.any_chip_update().ops, *feed.pet_update(as_of).ops]
+    new = feed.pending(state, changes, feed.REKEY_CHIP, feed.DELETE_CHIP, *updates)
     lowest, highest = new.agg(F.min("change_id"), F.max("change_id")).first()
     if lowest is None:
         return state
     base, replays = _rewound(state, lowest)
     undone = state.read(REPLAYED_CHANGES, slice(len(base.folders_of(REPLAYED_CHANGES)), None))
     pending = undone.unionByName(new)
-    handovers = chip_handovers(base.read(CHIPS), pending)
+    handovers = chip_handovers(base.read_keyed(CHIPS), pending)
     highest = max([highest, *(replay[2] for replay in state.progress.get(_REPLAYS, []))])
     return state.commit(
         replace=_replayed(base, pending, handovers, as_of),
-        append={REPLAYED_CHANGES: new},
+        append={REPLAYED_CHANGES: new, feed.HANDLED_CHANGES: new},
         progress={
             _REPLAYS: [*replays, [base.version, state.version + 1, highest]],
             **id_note(state, CHIPS, handovers.events),
@@ -95,7 +109,7 @@ def replay_change_feed(
 ) -> DataFrame:
     """Bring chips and pets up to date from the whole feed, rekeys and deletes included.
 
-    The changes are committed with the tables, so a later run takes only new ones. For one that
+    A run takes only the changes that no job has dealt with on this registry yet. For one that
     arrives late, the replay goes back to the version before its place. If another job has changed
     the tables since, it applies from there instead, and overwrites no value that a newer one set.
     """

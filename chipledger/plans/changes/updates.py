@@ -1,6 +1,7 @@
 """Keyed updates of chips and pets. Per row and column, the last change that is allowed wins.
 
-That also holds across runs and jobs: a registry notes which changes have set each value.
+That also holds across runs and jobs: a registry notes which change has set each value. Only the
+files that hold an updated row are rewritten.
 """
 
 from datetime import date
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from chipledger.defaults import AS_OF
 from chipledger.operators.grouping import labelled
-from chipledger.operators.updates import KeyedUpdate, patch_of, patched
+from chipledger.operators.screening import narrowed
+from chipledger.operators.updates import KeyedUpdate
 from chipledger.plans.changes import feed
-from chipledger.schema import BIGINT, BOOLEAN, CHIPS, PETS, REGISTRY_CHANGES, STRING
+from chipledger.schema import BIGINT, CHIPS, PETS, REGISTRY_CHANGES, STRING
+from chipledger.sources.edits import edit
 from chipledger.sources.snapshots import Snapshot
 from chipledger.sources.tables import Table, columns, journal, read_table, read_verified
 
@@ -24,36 +27,17 @@ def refusals_of(table: Table) -> Table:
     return journal(f"{table.name}_refused_changes", _REFUSAL)
 
 
-def marks_of(table: Table) -> Table:
-    """Where the changes that have set a table's values are noted."""
-    noted = columns(change_id=BIGINT, id=BIGINT, column_name=STRING)
-    return journal(f"{table.name}_applied_changes", noted)
-
-
-def _earlier_marks(state: Snapshot, table: Table, as_of: date | None = None) -> DataFrame:
-    update = feed.any_chip_update() if table is CHIPS else feed.pet_update(as_of)
-    marks = state.read(marks_of(table))
-    if not state.folders_of(feed.REPLAYED_CHANGES):
-        return marks
-    return marks.unionByName(update.marks(feed.with_stamps(state.read(feed.REPLAYED_CHANGES))))
-
-
-def _records(
-    state: Snapshot, table: Table, update: KeyedUpdate, changes: DataFrame
-) -> dict[Table, DataFrame]:
-    """What to append so that each change is noted once, as applied or as refused."""
-    records = {marks_of(table): update.marks(changes), refusals_of(table): update.refused(changes)}
-    return {book: state.unrecorded(rows, book) for book, rows in records.items()}
-
-
 def commit_update(
     state: Snapshot, table: Table, update: KeyedUpdate, changes: DataFrame
 ) -> tuple[Snapshot, DataFrame]:
-    """Store the updated table; return the new state, and the table with a column `changed`."""
-    updated = table.extended(changed=BOOLEAN)
-    rows = update.apply(state.read(table), changes, _earlier_marks(state, table, update.as_of))
-    state = state.commit({updated: rows}, append=_records(state, table, update, changes))
-    return state, state.read(updated)
+    """Store the pending updates; return the state, and the table with `applied` and `changed`."""
+    new = feed.pending(state, changes, *update.ops)
+    named = narrowed(state.read_keyed(table), "id", new.select(update.key))
+    rewrite, updated = edit(state, table, update.merge(named, update.patches(new)).where("applied"))
+    records = {feed.HANDLED_CHANGES: new, refusals_of(table): update.refused(new)}
+    state, flags = state.commit({table: rewrite}, append=records), ["applied", "changed"]
+    flagged = state.read(table).join(updated.select("id", *flags), "id", "left")
+    return state, flagged.fillna(False, flags)
 
 
 def failing_last_proposals(stored: DataFrame, update: KeyedUpdate, changes: DataFrame) -> DataFrame:
@@ -72,7 +56,8 @@ def update_chips_by_key(spark: SparkSession, data_dir: str, target: str | None =
     """Merge updates of site, notes and implant date into the chip table."""
     state = Snapshot.open(spark, target).start_from(data_dir, CHIPS)
     changes = read_verified(spark, data_dir, REGISTRY_CHANGES)
-    return commit_update(state, CHIPS, feed.chip_update(*feed.CHIP_ASSIGNMENTS), changes)[1]
+    _, chips = commit_update(state, CHIPS, feed.chip_update(*feed.CHIP_ASSIGNMENTS), changes)
+    return chips.drop("applied")
 
 
 def update_pets_by_key(
@@ -81,22 +66,16 @@ def update_pets_by_key(
     """Merge updates of name, breed, owner and birth date into the pet table."""
     state = Snapshot.open(spark, target).start_from(data_dir, PETS)
     changes = read_verified(spark, data_dir, REGISTRY_CHANGES)
-    return commit_update(state, PETS, feed.pet_update(as_of), changes)[1]
+    _, pets = commit_update(state, PETS, feed.pet_update(as_of), changes)
+    return pets.drop("applied")
 
 
 def stamp_notes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Overwrite the notes of chosen chips with a label and the time of the change."""
     state = Snapshot.open(spark, target).start_from(data_dir, CHIPS)
     changes = feed.with_stamps(read_verified(spark, data_dir, REGISTRY_CHANGES))
-    update = feed.chip_update(feed.STAMP_NOTES)
-    chips = (
-        state.read(CHIPS)
-        .join(update.patches(changes, _earlier_marks(state, CHIPS)), "id", "left")
-        .withColumns({"notes": patched("notes"), "stamped": F.col(patch_of("notes")).isNotNull()})
-    )
-    stamped = CHIPS.extended(stamped=BOOLEAN)
-    state = state.commit({stamped: chips}, append=_records(state, CHIPS, update, changes))
-    return state.read(stamped).select("id", "notes", "stamped")
+    _, chips = commit_update(state, CHIPS, feed.chip_update(feed.STAMP_NOTES), changes)
+    return chips.selectExpr("id", "notes", "applied AS stamped")
 
 
 def check_update(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -23,6 +23,22 @@ _INTAKES = {schema.CHIP_INTAKE: CHIPS, schema.PET_INTAKE: PETS}
 _FEEDS = (schema.REGISTRY_CHANGES, *_INTAKES, schema.LINK_CHANGES, schema.TAG_ATTEMPTS)
 
 
+def commit_feeds(state: Snapshot, data_dir: str, as_of: date) -> Snapshot:
+    """The state after one commit for each of a folder's feeds, all of which are checked first."""
+    feeds = {feed: read_verified(state.spark, data_dir, feed) for feed in _FEEDS}
+    state = state.start_from(data_dir, CHIPS, PETS, schema.AUDIT_LOG)
+
+    state = commit_replay(state, feeds[schema.REGISTRY_CHANGES], as_of)
+    for intake, table in _INTAKES.items():
+        last_id = highest_id_ever(state, table)
+        state = insert_batches(state, feeds[intake], intake, table, as_of, last_id)
+    state, _ = commit_link_changes(state, feeds[schema.LINK_CHANGES])
+    state = commit_tags(state, feeds[schema.TAG_ATTEMPTS])
+
+    log.info("%s is up to date with the feeds in %s", state.root, data_dir)
+    return state.commit(progress=id_note(state, CHIPS) | id_note(state, PETS))
+
+
 def update_registry_from_feeds(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
@@ -34,16 +50,5 @@ def update_registry_from_feeds(
     Each stage is one commit that also records the feed rows it dealt with. So chips and pets
     are in step after any stop, and a restart or a later run takes only what is still pending.
     """
-    feeds = {feed: read_verified(spark, data_dir, feed) for feed in _FEEDS}
-    state = Snapshot.open(spark, target).start_from(data_dir, CHIPS, PETS, schema.AUDIT_LOG)
-
-    state = commit_replay(state, feeds[schema.REGISTRY_CHANGES], as_of)
-    for intake, table in _INTAKES.items():
-        last_id = highest_id_ever(state, table)
-        state = insert_batches(state, feeds[intake], intake, table, as_of, last_id)
-    state, _ = commit_link_changes(state, feeds[schema.LINK_CHANGES])
-    state = commit_tags(state, feeds[schema.TAG_ATTEMPTS])
-
-    state = state.commit(progress=id_note(state, CHIPS) | id_note(state, PETS))
-    log.info("%s is up to date with the feeds in %s", state.root, data_dir)
+    state = commit_feeds(Snapshot.open(spark, target), data_dir, as_of)
     return full_listing(state.read(PETS), state.read(CHIPS))

@@ -9,6 +9,7 @@ from chipledger.defaults import AS_OF
 from chipledger.operators.grouping import join_spread
 from chipledger.operators.ordering import highest_id, numbered
 from chipledger.operators.rules import blamed
+from chipledger.operators.screening import narrowed
 from chipledger.plans.ids import id_before
 from chipledger.plans.validation.inserts import OFFER_KEYS, Insert
 from chipledger.plans.validation.rows import with_defaults
@@ -17,6 +18,8 @@ from chipledger.sources.scratch import stage
 from chipledger.sources.snapshots import Snapshot
 from chipledger.sources.tables import Table, columns, journal, read_table, read_verified
 
+_ID_ORDER = ("refused", *OFFER_KEYS)
+
 
 def quarantine_of(intake: Table) -> Table:
     """Where refused rows of an intake are kept, each with the `breaches` that it has itself."""
@@ -63,22 +66,28 @@ def insert_batches(
     can no longer be part of it. It goes to the quarantine and gets no verdict.
     """
     rows, late = _new_and_late(state, with_defaults(offered, table), intake)
-    insert = Insert(rows, table, {t: state.read(t) for t in table.with_parent}, as_of)
+    stored = {other: state.read_keyed(other) for other in table.with_parent}
+    if table.link:
+        column, parent = table.link
+        stored[parent] = narrowed(stored[parent], "id", rows.select(column))
+    insert = Insert(rows, table, stored, as_of)
     faults = stage(insert.own_violations())
     outrun, lost_values = insert.outrun_batches(faults.select("batch_id").distinct())
 
-    refused = stage(faults.select("batch_id").union(outrun).distinct())
-    rejected = rows.join(refused, "batch_id", "left_semi")
-    sound = rows.join(refused, "batch_id", "left_anti").select(*OFFER_KEYS, *table.value_columns)
-    accepted = numbered(sound, "id", OFFER_KEYS, after=last_id)
-    judged = accepted.unionByName(rejected, allowMissingColumns=True)
+    refused = faults.select("batch_id").union(outrun).distinct().withColumn("refused", F.lit(True))
+    # Accepted rows sort first, and so get the numbers that follow `last_id`.
+    lined_up = numbered(rows.join(refused, "batch_id", "left"), "id", _ID_ORDER, after=last_id)
+    is_accepted = F.isnull("refused")
+    judged = lined_up.withColumns({"accepted": is_accepted, "id": F.when(is_accepted, F.col("id"))})
+    rejected = intake.conform(judged.where("refused")).union(intake.conform(late))
     reasons = faults.union(lost_values).union(blamed(late, "batch_closed", "batch_id", OFFER_KEYS))
     return state.commit(
         append={
-            table: accepted,
-            quarantine_of(intake): _with_breaches(rejected.unionByName(late), reasons),
-            verdicts_of(intake): judged.withColumn("accepted", F.isnotnull("id")),
-        }
+            table: judged.where("accepted"),
+            quarantine_of(intake): _with_breaches(rejected, reasons),
+            verdicts_of(intake): judged,
+        },
+        is_ordered=table.arrangement.ranged_by == "id",
     )
 
 

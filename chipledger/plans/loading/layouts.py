@@ -156,8 +156,7 @@ def refreshed(state: Snapshot) -> Snapshot:
     def origin(*tables: Table) -> list[str]:
         return fingerprint(*map(state.folders_of, tables))
 
-    if not (origin(PETS) and origin(CHIPS)):
-        raise ValueError(f"{state.root} is not a registry with pets and chips")
+    state = state.holding(PETS, CHIPS)
     outdated = [c for c in CLUSTERINGS if state.progress.get(c.table.name) != origin(c.source)]
     state = _commit_clustered(state, state.root, outdated)
     if state.progress.get(_BUCKETING, {}).get("origin") != origin(PETS, CHIPS):

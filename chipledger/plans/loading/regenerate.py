@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chipledger.defaults import AS_OF
-from chipledger.functions.text import plain_value, starts_with
+from chipledger.functions.text import plain_value
 from chipledger.operators.grouping import join_spread
+from chipledger.operators.screening import has_prefix, near
 from chipledger.plans.changes.cascades import commit_species_deletes
 from chipledger.plans.ids import highest_id_ever, id_before
 from chipledger.plans.loading import catalogs, generator
 from chipledger.plans.loading.bulk import checked_rows, commit_refusal
 from chipledger.schema import CHIPS, PETS, REGISTRY_CHANGES
+from chipledger.sources.edits import edit, removed
 from chipledger.sources.snapshots import Snapshot
 from chipledger.sources.tables import fingerprint, read_verified
 
@@ -38,10 +40,11 @@ def replace_load(
     if (done := state.progress.get(step)) and done["order"] == order:
         return generator.pair_listing(_generated(state, done["size"], tag, as_of), *done["after"])
 
-    chips, in_load = state.read(CHIPS), starts_with("code", generator.code_prefix(tag))
-    withdrawn = chips.where(in_load).selectExpr("id AS chip_id")
-    other_chips = chips.where(~in_load)
-    other_pets = join_spread(state.read(PETS), withdrawn, ["chip_id"], ["id"], "left_anti")
+    chips = state.read_keyed(CHIPS)
+    old_chips = chips.where(has_prefix(chips, "code", generator.code_prefix(tag)))
+    withdrawn = old_chips.selectExpr("id AS chip_id")
+    pets = near(state.read_keyed(PETS), "chip_id", withdrawn).where(F.isnotnull("chip_id"))
+    old_pets = join_spread(pets, withdrawn, ["chip_id"], ["id"], "left_semi")
 
     size = withdrawn.count()
     last_chip_id = id_before(first_chip_id, highest_id_ever(state, CHIPS))
@@ -59,8 +62,8 @@ def replace_load(
     else:
         state.commit(
             replace={
-                CHIPS: other_chips.unionByName(CHIPS.conform(new_chips)),
-                PETS: other_pets.unionByName(PETS.conform(new_pets)),
+                CHIPS: edit(state, CHIPS, removed(old_chips), CHIPS.conform(new_chips)).rewrite,
+                PETS: edit(state, PETS, removed(old_pets), PETS.conform(new_pets)).rewrite,
             },
             progress={step: {"order": order, "size": size, "after": last_ids}},
         )

@@ -7,46 +7,39 @@ from pyspark.sql import functions as F
 
 from chipledger.defaults import AS_OF
 from chipledger.functions.text import plain
-from chipledger.operators.grouping import first_per_group
+from chipledger.operators.grouping import first_per_group, labelled
+from chipledger.operators.keys import possible_holders
 from chipledger.operators.ordering import with_new_ids
 from chipledger.operators.rules import any_broken, breaches
 from chipledger.plans.loading.batches import quarantine_of
 from chipledger.plans.validation.rows import was_omitted, with_defaults
-from chipledger.schema import CHIP_INTAKE, CHIPS, STRING
+from chipledger.schema import CHIP_INTAKE, CHIPS
+from chipledger.sources.edits import edit
 from chipledger.sources.scratch import stage
 from chipledger.sources.snapshots import Snapshot
 from chipledger.sources.tables import read_verified
 
-MERGED_CHIPS = CHIPS.extended(outcome=STRING)
 
-
-def merge_by_code(chips: DataFrame, offers: DataFrame) -> DataFrame:
-    """All chips after the valid `offers`, each with its `outcome`. A code's last offer wins.
+def merge_by_code(chips: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The chips that the valid `offers` update, and those they insert. A code's last offer wins.
 
     A known chip keeps its id, its spelling of the code and whatever the offer left out.
     """
-    offers = offers.select("row_id", "omitted", *CHIPS.value_columns, plain("code").alias("key"))
-    winners = stage(first_per_group(offers, ["key"], [F.desc("row_id")], 1, "rank"))
+    offers = offers.select("row_id", "omitted", *CHIPS.value_columns, plain("code").alias("value"))
+    winners = stage(first_per_group(offers, ["value"], [F.desc("row_id")], 1, "rank"))
 
     updatable = [column for column in CHIPS.value_columns if column != "code"]
-    matches = stage(
-        chips.select("id", plain("code").alias("key"))
-        .join(winners, "key")
-        .select("id", "row_id", "omitted", F.struct(*updatable).alias("offer"))
-    )
-    matched, offer = F.isnotnull("offer"), F.col("offer")
     new_values = {
-        column: F.when(matched & ~was_omitted(column), offer[column]).otherwise(F.col(column))
+        column: F.when(~was_omitted(column), F.col("offer")[column]).otherwise(F.col(column))
         for column in updatable
     }
-    merged = chips.join(matches, "id", "left").withColumns(
-        {**new_values, "outcome": F.when(matched, "updated").otherwise("kept")}
-    )
+    packed = winners.select("value", "row_id", "omitted", F.struct(*updatable).alias("offer"))
+    matches = possible_holders(chips, "code", winners).join(packed, "value")
+    updated = stage(matches.withColumns(new_values).select("row_id", *chips.columns))
 
-    unknown = winners.join(matches.select("row_id").distinct(), "row_id", "left_anti")
+    unknown = winners.join(updated.select("row_id").distinct(), "row_id", "left_anti")
     inserted = with_new_ids(unknown.select("row_id", *CHIPS.value_columns), chips, ["row_id"])
-    inserted = inserted.withColumn("outcome", F.lit("inserted"))
-    return MERGED_CHIPS.conform(merged).union(MERGED_CHIPS.conform(inserted))
+    return updated.drop("row_id"), CHIPS.conform(inserted)
 
 
 def upsert_chips_by_code(
@@ -59,8 +52,11 @@ def upsert_chips_by_code(
 
     quarantine = quarantine_of(CHIP_INTAKE)
     dropped = state.unrecorded(offers.where(invalid), quarantine).distinct()
+    updated, inserted = merge_by_code(state.read_keyed(CHIPS), offers.where(~invalid))
     state = state.commit(
-        replace={MERGED_CHIPS: merge_by_code(state.read(CHIPS), offers.where(~invalid))},
+        replace={CHIPS: edit(state, CHIPS, updated, inserted).rewrite},
         append={quarantine: dropped.withColumn("breaches", breaches(CHIPS.rules, as_of))},
     )
-    return state.read(MERGED_CHIPS)
+    touched = {"updated": updated.select("id"), "inserted": inserted.select("id")}
+    merged = state.read(CHIPS).join(labelled(touched, "outcome"), "id", "left")
+    return merged.fillna("kept", ["outcome"])

@@ -13,9 +13,10 @@ from chipledger.defaults import AS_OF, BREZAL, CATS, DOGS
 from chipledger.functions.dates import months_before
 from chipledger.functions.text import matches
 from chipledger.operators.grouping import sum_by_text
+from chipledger.operators.screening import near
 from chipledger.plans.implants import implants_per_chip
 from chipledger.schema import CHIPS, PETS
-from chipledger.sources.tables import read_tables
+from chipledger.sources.tables import read_keyed
 
 
 def of_last_months(implants: DataFrame, as_of: date, months: int) -> DataFrame:
@@ -44,9 +45,10 @@ def count_per_month_and_site(implants: DataFrame) -> DataFrame:
 def _recent_of_species(
     spark: SparkSession, data_dir: str, as_of: date, species: str, months: int
 ) -> DataFrame:
-    pets, chips = read_tables(spark, data_dir, PETS, CHIPS)
-    implants = implants_per_chip(pets.where(matches("species", species)), chips)
-    return of_last_months(implants, as_of, months)
+    pets, chips = read_keyed(spark, data_dir, PETS, CHIPS)
+    recent = of_last_months(chips, as_of, months)
+    pets = near(pets, "chip_id", recent.select("id"))
+    return implants_per_chip(pets.where(matches("species", species)), recent)
 
 
 def species_count(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chipledger import schema
 from chipledger.operators.grouping import labelled
 from chipledger.operators.keys import orphans, primary_key_faults, unique_clashes
-from chipledger.sources.tables import Link, Table, read_table, read_tables
+from chipledger.sources.tables import Link, Table, read_keyed, read_table
 
 _PRIMARY_KEYS = {
     schema.CHIPS: ("id",),
@@ -42,8 +42,8 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def clashes(intake: Table) -> DataFrame:
         table = _OFFERED_FOR[intake]
-        offered, stored = read_tables(spark, data_dir, intake, table)
-        offers = offered.select("row_id", table.unique).distinct()
+        [stored] = read_keyed(spark, data_dir, table)
+        offers = read_table(spark, data_dir, intake).select("row_id", table.unique).distinct()
         return unique_clashes(offers, stored, table.unique).selectExpr(
             "row_id", f"string({table.unique}) AS bad_value", "in_stored", "offers"
         )

@@ -3,6 +3,7 @@
 from pyspark.sql import types
 
 from chipledger.operators.rules import flag, max_length, not_future, not_null, one_of, unsigned
+from chipledger.sources.arrangement import Arrangement
 from chipledger.sources.tables import Link, Table, columns
 
 BOOLEAN = types.BooleanType()
@@ -35,6 +36,8 @@ CHIPS = Table(
     ),
     defaults={"deleted": 0},
     unique="code",
+    updatable=("implanted_on", "site", "notes"),
+    arrangement=Arrangement("id", text="code", order=("plain_code",), sought="plain_code"),
 )
 
 PETS = Table(
@@ -64,6 +67,8 @@ PETS = Table(
     defaults={"deleted": 0},
     unique="chip_id",
     link=Link("chip_id", CHIPS),
+    updatable=("name", "breed", "born_on", "owner"),
+    arrangement=Arrangement("chip_id", text="name", order=("chip_id", "id"), sought="id"),
 )
 
 AUDIT_LOG = Table(

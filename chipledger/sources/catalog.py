@@ -35,6 +35,11 @@ def create_namespace(spark: SparkSession, root: str, namespace: str | None = Non
     return name
 
 
+def keyed_name(table: str) -> str:
+    """The name under which an arranged table is also published, with the keys of its files."""
+    return f"{table}_keyed"
+
+
 def _covering_path(folders: Sequence[str]) -> str:
     """One path that covers exactly the given folders: a glob if there are several."""
     if len(folders) == 1:
@@ -53,13 +58,13 @@ def repoint_table(spark: SparkSession, name: str, folders: Sequence[str]) -> Non
 
 
 def publish_table(
-    spark: SparkSession, name: str, schema: StructType, folders: Sequence[str]
+    spark: SparkSession, name: str, schema: StructType, folders: Sequence[str], **options: str
 ) -> None:
     """Create a typed external table over `folders`, or point the existing one at them."""
     if spark.catalog.tableExists(name):
         repoint_table(spark, name, folders)
     else:
-        spark.catalog.createTable(name, _covering_path(folders), "parquet", schema)
+        spark.catalog.createTable(name, _covering_path(folders), "parquet", schema, **options)
 
 
 def write_buckets(rows: DataFrame, draft: str, folder: str, key: str, buckets: int) -> None:

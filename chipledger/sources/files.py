@@ -1,6 +1,6 @@
 """Small metadata files on whatever file system Spark is configured to reach."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -24,6 +24,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def without(spark: SparkSession, paths: Sequence[str], others: Sequence[str]) -> list[str]:
+    """The fewest paths that cover the data under `paths`, except for what lies under `others`.
+
+    Only the folders that lead to one of `others` are listed. Nothing is changed.
+    """
+
+    def parents(path: str) -> list[str]:
+        return [path[:end] for end, character in enumerate(path) if character == "/"]
+
+    left_out, opened = set(others), {parent for path in others for parent in parents(path)}
+
+    def cover(path: str) -> list[str]:
+        if path in left_out or path not in opened:
+            return [] if path in left_out else [path]
+        file_system, located = _locate(spark, path)
+        names = sorted(entry.getPath().getName() for entry in file_system.listStatus(located))
+        return [kept for name in names if name[0] not in "._" for kept in cover(f"{path}/{name}")]
+
+    return [kept for path in paths if left_out.isdisjoint(parents(path)) for kept in cover(path)]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
     file_system, located = _locate(spark, path)

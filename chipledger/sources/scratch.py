@@ -3,9 +3,10 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from chipledger.sources import files
 
@@ -50,6 +51,13 @@ def stage(rows: DataFrame) -> DataFrame:
     return _written(rows, files.create_temporary_folder(spark, shared_folder(spark)))
 
 
+def stage_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """`stage` the rows, and take one aggregate of them on the way, without a job of its own."""
+    observation = Observation()
+    staged = stage(rows.observe(observation, aggregate.alias("measure")))
+    return staged, observation.get["measure"]
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Stage]:
     """Offer a `stage` whose tables are removed when the block ends, and not with the application.

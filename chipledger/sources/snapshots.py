@@ -2,7 +2,7 @@
 
 Parquet files cannot be changed in place, and overwriting a folder destroys it before its
 successor is ready. So every write goes to a new folder, and a job finishes by saving one
-manifest that lists the folders of every table. A job that stops earlier has changed nothing
+manifest that lists the paths of every table. A job that stops earlier has changed nothing
 that a reader can see, and older versions stay readable.
 """
 
@@ -12,13 +12,14 @@ import dataclasses
 import logging
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from chipledger.sources import catalog, files, manifests
+from chipledger.sources.arrangement import WRITE, by_table_folder
 from chipledger.sources.scratch import output_folder, stage
 from chipledger.sources.tables import Table, locate, read_verified
 
@@ -27,6 +28,13 @@ log = logging.getLogger(__name__)
 MOST_WRITES_BEFORE_COMPACTION = 16
 
 
+class Rewrite(NamedTuple):
+    """A table's next state: the paths that are `kept` as they are, and any `rows` to write."""
+
+    kept: list[str]
+    rows: DataFrame | None
+
+
 @dataclasses.dataclass(frozen=True)
 class Snapshot:
     """One version of all the tables under `root`; later commits never change what it reads."""
@@ -60,13 +68,23 @@ class Snapshot:
         return self.manifest.progress
 
     def folders_of(self, table: Table) -> list[str]:
-        """The folders that hold a table, one per write, oldest first."""
+        """The folders of a table's writes, oldest first, or the parts of them that still count."""
         return self.manifest.folders.get(table.name, [])
 
     def read(self, table: Table, writes: slice = slice(None)) -> DataFrame:
         """A table's rows, or those of some of its writes. A table never written has none."""
         return table.read(self.spark, self.folders_of(table)[writes])
 
+    def read_keyed(self, table: Table) -> DataFrame:
+        """A table's rows with the further columns that searching and editing them needs."""
+        return table.read_keyed(self.spark, self.folders_of(table))
+
+    def holding(self, *tables: Table) -> Snapshot:
+        """This state, which must have the tables: a mistyped folder is no empty registry."""
+        if missing := [table.name for table in tables if not self.folders_of(table)]:
+            raise ValueError(f"{self.root} is not a registry with {' and '.join(missing)}")
+        return self
+
     def unrecorded(self, rows: DataFrame, ledger: Table) -> DataFrame:
         """The feed rows whose key, the first column of `ledger`, is not in that table yet.
 
@@ -81,6 +99,10 @@ class Snapshot:
         """Let each absent table start as its namesake in `data_dir`."""
         return self.start_as_copies(data_dir, {table: table for table in tables})
 
+    def copy_from(self, data_dir: str, *tables: Table) -> Snapshot:
+        """Like `start_from`, but even a trial gets copies of its own, and so arranged ones."""
+        return dataclasses.replace(self, is_trial=False).start_from(data_dir, *tables)
+
     def start_as_copies(self, data_dir: str, originals: Mapping[Table, Table]) -> Snapshot:
         """Let each absent table start with the rows of its original in `data_dir`.
 
@@ -96,7 +118,8 @@ class Snapshot:
                 [paths] = locate(self.spark, data_dir, original)
                 folders[table.name] = [files.qualified(self.spark, path) for path in paths]
             else:
-                folders[table.name] = [self._write(Table(table.name, rows.schema), rows, "start")]
+                copy = dataclasses.replace(table, schema=original.schema)
+                folders[table.name] = [self._write(copy, rows, label="start")]
         return self._next_version(folders) if folders else self
 
     def create(self, *tables: Table) -> Snapshot:
@@ -105,37 +128,52 @@ class Snapshot:
 
     def commit(
         self,
-        replace: Mapping[Table, DataFrame] | None = None,
+        replace: Mapping[Table, DataFrame | Rewrite] | None = None,
         append: Mapping[Table, DataFrame] | None = None,
         progress: Mapping[str, Any] | None = None,
+        is_ordered: bool = False,
     ) -> Snapshot:
         """Write the given tables side by side, then make all of them visible at once.
 
         A journal that has come to consist of many writes is rewritten as one, with its new rows.
+        `is_ordered` says that the rows for arranged tables come in the order of their ranges.
         """
-        replace, append, progress = dict(replace or {}), dict(append or {}), progress or {}
         if not (replace or append or progress):
             return self
-        for table in [*filter(self._is_fragmented, append)]:
-            replace[table] = self.read(table).union(table.conform(append.pop(table)))
-        with ThreadPoolExecutor(len(replace) + len(append) or 1) as pool:
+        rewrites = {
+            table: new if isinstance(new, Rewrite) else Rewrite([], new)
+            for table, new in (replace or {}).items()
+        }
+        for table, rows in (append or {}).items():
+            if self._is_fragmented(table):
+                rewrites[table] = Rewrite([], self.read(table).union(table.conform(rows)))
+            else:
+                rewrites[table] = Rewrite(self.folders_of(table), rows)
+
+        def paths_of(table: Table) -> list[str]:
+            kept, rows = rewrites[table]
+            return kept if rows is None else [*kept, self._write(table, rows, is_ordered)]
+
+        with ThreadPoolExecutor(len(rewrites) or 1) as pool:
             writes = {
-                table: pool.submit(inheritable_thread_target(self.spark)(self._write), table, rows)
-                for table, rows in {**replace, **append}.items()
+                table.name: pool.submit(inheritable_thread_target(self.spark)(paths_of), table)
+                for table in rewrites
             }
-        folders = {
-            table.name: [*(self.folders_of(table) if table in append else []), write.result()]
-            for table, write in writes.items()
-        }
-        return self._next_version(folders, progress={**self.progress, **progress})
+        folders = {name: write.result() for name, write in writes.items()}
+        return self._next_version(folders, progress={**self.progress, **(progress or {})})
 
     def publish(self, *tables: Table, namespace: str | None = None) -> Snapshot:
         """Give tables names in a catalog namespace, which later commits keep up to date."""
         namespace = namespace or self.manifest.namespace
         namespace = catalog.create_namespace(self.spark, self.root, namespace)
         for table in tables:
-            name = f"{namespace}.{table.name}"
-            catalog.publish_table(self.spark, name, table.schema, self.folders_of(table))
+            name, paths = f"{namespace}.{table.name}", self.folders_of(table)
+            folders = list(by_table_folder(paths))
+            nested = str(any(folders))
+            catalog.publish_table(self.spark, name, table.schema, paths, recursiveFileLookup=nested)
+            if folders == [f"{self.root}/{table.name}"]:
+                keyed = catalog.keyed_name(name), table.keyed.schema
+                catalog.publish_table(self.spark, *keyed, paths, basePath=folders[0])
         if namespace == self.manifest.namespace:
             return self
         return self._next_version({}, namespace=namespace)
@@ -143,9 +181,17 @@ class Snapshot:
     def _is_fragmented(self, table: Table) -> bool:
         return table.is_journal and len(self.folders_of(table)) >= MOST_WRITES_BEFORE_COMPACTION
 
-    def _write(self, table: Table, rows: DataFrame, label: str | None = None) -> str:
+    def _write(
+        self, table: Table, rows: DataFrame, is_ordered: bool = False, label: str | None = None
+    ) -> str:
         run = uuid4().hex[:12]
-        folder = f"{self.root}/{table.name}/{label or f'v{self.version + 1}'}-{run}"
+        name = f"{label or f'v{self.version + 1}'}-{run}"
+        if table.arrangement:
+            folder = f"{self.root}/{table.name}/{WRITE}={name}"
+            stored = table.marked if set(table.marked.columns) <= set(rows.columns) else table
+            table.arrangement.write(stored.conform(rows), folder, is_ordered)
+            return folder
+        folder = f"{self.root}/{table.name}/{name}"
         rows = table.conform(rows).distinct() if table.is_set else table.conform(rows)
         if table.buckets:
             draft = f"{self.manifest.namespace}.{table.name}_{run}"
@@ -170,3 +216,6 @@ class Snapshot:
         if folders and catalog.belongs_to(self.spark, namespace, self.root):
             for name, paths in folders.items():
                 catalog.repoint_table(self.spark, f"{namespace}.{name}", paths)
+                if all(by_table_folder(paths)):
+                    keyed = catalog.keyed_name(f"{namespace}.{name}")
+                    catalog.repoint_table(self.spark, keyed, paths)

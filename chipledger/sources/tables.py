@@ -10,8 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StructField, StructType
 
+from chipledger.operators.grouping import union_all
 from chipledger.operators.rules import Rule
+from chipledger.operators.updates import set_by
 from chipledger.sources import manifests
+from chipledger.sources.arrangement import WRITE, Arrangement, by_table_folder
+
+# Where a row is stored: its `id`, and its `file`, which is "" for all files that aren't arranged.
+PLACE = "place"
 
 
 class SchemaMismatch(ValueError):
@@ -36,7 +42,8 @@ class Table:
 
     `unique` names a column whose values must differ. Repeated rows of a set are written once.
     `buckets` is the column by whose hash the rows are filed, and the number of files. The writes
-    of a journal are never read apart, and so may be merged.
+    of a journal are never read apart, and so may be merged. Beside each `updatable` value, a
+    registry stores the change that has set it.
     """
 
     name: str
@@ -49,6 +56,8 @@ class Table:
     is_set: bool = False
     buckets: tuple[str, int] | None = None
     is_journal: bool = False
+    updatable: tuple[str, ...] = ()
+    arrangement: Arrangement | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -65,6 +74,16 @@ class Table:
         """The tables that an insert is checked against: this one, and any that it links to."""
         return [self, self.link.parent] if self.link else [self]
 
+    @property
+    def marked(self) -> Table:
+        """The table with the `set_by` columns of its updatable values."""
+        return self.extended(**dict.fromkeys(map(set_by, self.updatable), LongType()))
+
+    @property
+    def keyed(self) -> Table:
+        """The `marked` table with the keys of its arrangement."""
+        return self.marked.extended(**self.arrangement.key_types)
+
     def default(self, column: str) -> Column:
         """What a column holds if an insert leaves it out: its declared default, or null."""
         return F.lit(self.defaults.get(column)).cast(self.schema[column].dataType.simpleString())
@@ -92,7 +111,32 @@ class Table:
 
     def read(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         """The rows at the given Parquet paths, read with the declared schema."""
-        return spark.read.schema(self.schema).parquet(*paths) if paths else self.empty(spark)
+        parts = [
+            spark.read.schema(self.schema).parquet(*some, recursiveFileLookup=bool(folder))
+            for folder, some in by_table_folder(paths).items()
+        ]
+        return union_all(parts) if parts else self.empty(spark)
+
+    def read_keyed(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """The `marked` rows with their `PLACE`, and with their keys if any file is arranged."""
+
+        def placed(rows: DataFrame, file: Column) -> DataFrame:
+            return rows.withColumn(PLACE, F.struct("id", file.alias("file")))
+
+        def arranged(folder: str) -> DataFrame:
+            rows = spark.read.schema(self.keyed.schema).option("basePath", folder)
+            # The last three parts of a path are the registry's own, and need no decoding.
+            file = F.concat(F.lit(f"{folder}/"), F.substring_index("_metadata.file_path", "/", -3))
+            return placed(rows.parquet(*groups[folder]), file)
+
+        groups = by_table_folder(paths)
+        parts = [arranged(folder) for folder in groups if folder]
+        if "" in groups or not parts:
+            rest = placed(self.marked.read(spark, groups.get("", [])), F.lit(""))
+            if not parts:
+                return rest
+            parts.append(self.arrangement.with_keys(rest).withColumn(WRITE, F.lit("")))
+        return union_all(parts)
 
 
 def journal(name: str, schema: StructType) -> Table:
@@ -127,10 +171,19 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_tables(spark, data_dir, table)[0]
 
 
+def read_keyed(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """Like `read_tables`, with the further columns by which a registry's files can be skipped."""
+    located = list(zip(tables, locate(spark, data_dir, *tables)))
+    if not any(any(by_table_folder(paths)) for _, paths in located):
+        return [table.read(spark, paths) for table, paths in located]
+    return [table.read_keyed(spark, paths) for table, paths in located]
+
+
 def read_verified(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table for a job that stores it: a missing column must fail, not read as null."""
     [paths] = locate(spark, data_dir, table)
-    table.conform(spark.read.parquet(*paths))
+    if foreign := by_table_folder(paths).get(""):
+        table.conform(spark.read.parquet(*foreign))
     return table.read(spark, paths)
 
 
@@ -139,7 +192,7 @@ def read_stream(
 ) -> DataFrame:
     """Read a table's files as a stream; fails if the table or one of its columns is missing.
 
-    A registry's tables are refused. They are rewritten as a whole, and a stream would take every
+    A registry's tables are refused. Their files are rewritten, and a stream would take every
     rewritten row for a new one.
     """
     if table.name in manifests.load(spark, data_dir).folders:

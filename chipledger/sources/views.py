@@ -1,4 +1,4 @@
-"""Named views over declared tables. They are SQL, as a catalog can keep a view only as text."""
+"""Named views and lookups over declared tables. They are SQL, which is what a catalog keeps."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -8,21 +8,27 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from chipledger.sources import catalog, manifests
-from chipledger.sources.tables import Table, read_tables
+from chipledger.sources.arrangement import is_arranged
+from chipledger.sources.tables import Table, read_keyed
 
 
 @dataclass(frozen=True)
 class View:
-    """A Spark SQL `query` that names each of its `tables` as `$name`."""
+    """A Spark SQL `query` that names each of its `tables` as `$name`.
+
+    A `keyed_query` gives the same rows from less data, and is used where the tables are arranged.
+    """
 
     name: str
     tables: tuple[Table, ...]
     query: str
+    keyed_query: str | None = None
 
     def over(self, *frames: DataFrame) -> DataFrame:
         """The view's rows for any DataFrames in place of its tables."""
         bound = {table.name: rows for table, rows in zip(self.tables, frames, strict=True)}
-        text = Template(self.query).substitute({name: f"{{{name}}}" for name in bound})
+        query = self.keyed_query if all(map(is_arranged, frames)) else None
+        text = Template(query or self.query).substitute({name: f"{{{name}}}" for name in bound})
         return frames[0].sparkSession.sql(text, **bound)
 
     def store(self, spark: SparkSession, registry: str) -> str | None:
@@ -32,10 +38,12 @@ class View:
         unless the folder is a registry whose tables are in the catalog.
         """
         namespace = _namespace_of(spark, registry)
-        published = {table.name: f"{namespace}.{table.name}" for table in self.tables}
-        if not (namespace and all(map(spark.catalog.tableExists, published.values()))):
+        if self.keyed_query and (keyed := _published(spark, namespace, self.tables, keyed=True)):
+            text = Template(self.keyed_query).substitute(keyed)
+        elif published := _published(spark, namespace, self.tables):
+            text = Template(self.query).substitute(published)
+        else:
             return None
-        text = Template(self.query).substitute(published)
         spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{self.name} AS {text}")
         return f"{namespace}.{self.name}"
 
@@ -44,11 +52,42 @@ class View:
         if stored := self.store(spark, data_dir):
             spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {self.name} AS SELECT * FROM {stored}")
         else:
-            rows = self.over(*read_tables(spark, data_dir, *self.tables))
+            rows = self.over(*read_keyed(spark, data_dir, *self.tables))
             rows.createOrReplaceTempView(self.name)
         return spark.table(self.name)
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A SQL table function of the text `wanted`, over arranged `tables` that it names as `$name`.
+
+    The argument is bound as a value, so nothing in it can alter the `query`.
+    """
+
+    name: str
+    tables: tuple[Table, ...]
+    query: str
+
+    def store(self, spark: SparkSession, registry: str) -> str:
+        """Create or replace the function in a registry's namespace, and return its full name."""
+        namespace = _namespace_of(spark, registry)
+        if not (keyed := _published(spark, namespace, self.tables, keyed=True)):
+            raise ValueError(f"{registry} has not published the tables of {self.name}")
+        name, text = f"{namespace}.{self.name}", Template(self.query).substitute(keyed)
+        spark.sql(f"CREATE OR REPLACE FUNCTION {name}(wanted STRING) RETURNS TABLE RETURN {text}")
+        return name
+
+
+def _published(
+    spark: SparkSession, namespace: str | None, tables: Iterable[Table], keyed: bool = False
+) -> dict[str, str]:
+    """The tables' full names by their bare ones, or nothing unless the catalog has them all."""
+    names = {table.name: f"{namespace}.{table.name}" for table in tables}
+    if keyed:
+        names = {bare: catalog.keyed_name(name) for bare, name in names.items()}
+    return names if namespace and all(map(spark.catalog.tableExists, names.values())) else {}
+
+
 def _namespace_of(spark: SparkSession, registry: str) -> str | None:
     namespace = manifests.load(spark, registry).namespace
     return namespace if catalog.belongs_to(spark, namespace, registry) else None

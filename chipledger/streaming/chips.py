@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from chipledger.defaults import AS_OF
 from chipledger.operators.keys import clashing_values, with_unique_value
 from chipledger.operators.rules import Rule, breaches
-from chipledger.operators.updates import patch_of
+from chipledger.operators.updates import set_by
 from chipledger.plans.changes import feed
 from chipledger.plans.validation.rows import with_defaults
 from chipledger.schema import (
@@ -23,8 +23,8 @@ from chipledger.schema import (
 )
 from chipledger.sources.scratch import pin, stage
 from chipledger.sources.snapshots import Snapshot
-from chipledger.sources.tables import Table, columns, journal, ledger, read_stream, read_verified
-from chipledger.streaming.increments import KeyedTable, keep_current
+from chipledger.sources.tables import Table, columns, journal, ledger, read_stream
+from chipledger.streaming.increments import KeyedTable, keep_current, standing_table
 
 _OFFER = StructType([CHIP_INTAKE.schema[name] for name in ("row_id", *CHIPS.value_columns)])
 
@@ -36,12 +36,8 @@ INVALID_OFFERS = journal("new_chips_quarantine", CHIP_INTAKE.schema).extended(br
 _SEEN_OFFERS = ledger("new_chips_seen_rows", "row_id")
 
 # Beside each value is the change that set it, so that an older one arriving late cannot win.
-_SET_BY = {a.column: f"{a.column}_set_by" for a in feed.CHIP_ASSIGNMENTS}
 CURRENT_CHIPS = KeyedTable(
-    Table("current_chips", CHIPS.schema).extended(
-        **dict.fromkeys(_SET_BY.values(), BIGINT), removed=BOOLEAN
-    ),
-    keys=["id"],
+    Table("current_chips", CHIPS.marked.schema).extended(removed=BOOLEAN), keys=["id"]
 )
 
 
@@ -65,15 +61,9 @@ def changed_chips(current: DataFrame, changes: DataFrame) -> DataFrame:
         .select(F.col("chip_id").alias("id"), F.lit(True).alias("is_deleted"))
         .distinct()
     )
-    merged = {"removed": F.coalesce("is_deleted", "removed")}
-    for column, set_by in _SET_BY.items():
-        patch = F.col(patch_of(column))
-        wins = patch.isNotNull() & (F.col(set_by).isNull() | (patch["change_id"] > F.col(set_by)))
-        merged[column] = F.when(wins, patch["value"]).otherwise(F.col(column))
-        merged[set_by] = F.greatest(patch["change_id"], set_by)
     # Once its size is known, a small increment is joined without moving the table.
     patches = stage(update.patches(changes).join(deletes, "id", "full"))
-    return current.join(patches, "id").withColumns(merged)
+    return update.merge(current, patches).withColumn("removed", F.coalesce("is_deleted", "removed"))
 
 
 def stream_chip_intake(
@@ -82,15 +72,18 @@ def stream_chip_intake(
     target: str | None = None,
     as_of: date = AS_OF,
     files_per_increment: int | None = None,
+    registry: str | None = None,
 ) -> DataFrame:
     """Validate offered chips one by one as they arrive, and keep a table of the valid new codes.
 
     A code shows its first offer and how many there were. Invalid rows go to `INVALID_OFFERS`.
+    The stored chips are those of `registry`, or else of the data folder.
     """
 
     def take_offers(state: Snapshot, offers: DataFrame) -> dict[Table, DataFrame]:
         unseen = state.unrecorded(offers, _SEEN_OFFERS)
-        judged = pin(judge_offers(unseen, read_verified(state.spark, data_dir, CHIPS), as_of))
+        chips = standing_table(state.spark, registry or data_dir, CHIPS)
+        judged = pin(judge_offers(unseen, chips, as_of))
         is_valid = F.size("breaches") == 0
         valid = judged.where(is_valid).select(
             "plain_code", F.struct(*_OFFER.names).alias("first_offer"), F.lit(1).alias("offers")
@@ -125,5 +118,5 @@ def stream_chip_changes(
     return (
         keep_current(state, CURRENT_CHIPS, changes, merge_changes)
         .where(F.col("removed").isNull())
-        .select(*CHIPS.columns, F.greatest(*_SET_BY.values()).alias("last_change_id"))
+        .select(*CHIPS.columns, F.greatest(*map(set_by, CHIPS.updatable)).alias("last_change_id"))
     )

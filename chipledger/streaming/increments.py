@@ -3,14 +3,14 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chipledger.operators.grouping import first_per_group
 from chipledger.schema import BIGINT
 from chipledger.sources.scratch import stage
 from chipledger.sources.snapshots import MOST_WRITES_BEFORE_COMPACTION, Snapshot
-from chipledger.sources.tables import Table
+from chipledger.sources.tables import Table, read_keyed, read_verified
 
 
 @dataclass(frozen=True)
@@ -72,6 +72,12 @@ class KeyedTable:
         return state.commit(replace=self.upsert(state, self.read(state)))
 
 
+def standing_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """The current rows of a table that an increment is joined to, with any keys of its files."""
+    read_verified(spark, folder, table)
+    return read_keyed(spark, folder, table)[0]
+
+
 def keep_current(
     state: Snapshot,
     result: KeyedTable,

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from chipledger.defaults import AS_OF
 from chipledger.functions.text import plain
 from chipledger.operators.grouping import first_per_group
+from chipledger.operators.screening import near
 from chipledger.plans.implants import is_reserved, join_implants
 from chipledger.schema import BIGINT, CHIPS, DATE, INT, PETS, STRING
 from chipledger.sources.snapshots import Snapshot
-from chipledger.sources.tables import Table, columns, read_stream, read_verified
-from chipledger.streaming.increments import KeyedTable, keep_current
+from chipledger.sources.tables import Table, columns, read_stream
+from chipledger.streaming.increments import KeyedTable, keep_current, standing_table
 
 MONTHLY_IMPLANTS = KeyedTable(
     Table(
@@ -52,12 +53,18 @@ def stream_monthly_implants(
     target: str | None = None,
     as_of: date = AS_OF,
     files_per_increment: int | None = None,
+    registry: str | None = None,
 ) -> DataFrame:
-    """Keep counts of implants and reservations per month, site and species as pets arrive."""
+    """Keep counts of implants and reservations per month, site and species as pets arrive.
+
+    The chips are those of the data folder, or those of `registry`, where an increment reads only
+    the ranges of ids that its pets name.
+    """
 
     def add_counts(state: Snapshot, pets: DataFrame) -> dict[Table, DataFrame]:
+        chips = standing_table(state.spark, registry or data_dir, CHIPS)
         new = (
-            join_implants(pets, read_verified(state.spark, data_dir, CHIPS))
+            join_implants(pets, near(chips, "id", pets.select("chip_id")))
             .where(F.col("implanted_on").isNotNull())
             .groupBy(F.trunc("implanted_on", "month").alias("month_start"), "site", "species")
             .agg(F.count("*").alias("implants"), F.count_if(is_reserved(as_of)).alias("reserved"))
@@ -77,12 +84,18 @@ def stream_first_five_per_day(
     target: str | None = None,
     as_of: date = AS_OF,
     files_per_increment: int | None = None,
+    registry: str | None = None,
 ) -> DataFrame:
-    """Keep each day's first five implants current. A late chip with a low id pushes others down."""
+    """Keep each day's first five implants current. A late chip with a low id pushes others down.
+
+    The pets are those of the data folder, or those of `registry`, where an increment reads only
+    the ranges of its chips' ids.
+    """
 
     def rerank(state: Snapshot, chips: DataFrame) -> dict[Table, DataFrame]:
         leaders = DAILY_FIRSTS.read(state).withColumnRenamed("day_rank", "old_rank")
-        implants = join_implants(read_verified(state.spark, data_dir, PETS), chips)
+        pets = standing_table(state.spark, registry or data_dir, PETS)
+        implants = join_implants(near(pets, "chip_id", chips.select("id")), chips)
         performed = implants.where((F.col("implanted_on") <= as_of) & ~is_reserved(as_of))
         field = leaders.unionByName(performed, allowMissingColumns=True).select(leaders.columns)
         ranked = first_per_group(field, ["implanted_on"], ["chip_id", "pet_id"], 5, "day_rank")

@@ -38,7 +38,7 @@ WRITERS = {
 @pytest.mark.parametrize("job", WRITERS, ids=lambda job: job.__name__)
 def test_neither_a_stop_nor_a_rerun_changes_a_table(spark, small_dir, target, stopped_before, job):
     tables = WRITERS[job]
-    with stopped_before(f"/{tables[0].name}/v"):
+    with stopped_before(f"/{tables[0].name}/{'write=' if tables[0].arrangement else ''}v"):
         job(spark, small_dir, target)
     for table in tables:
         assert_same_rows(stored(spark, target, table), load_rows(small_dir, table.name))

@@ -2,11 +2,13 @@
 
 import re
 from datetime import date
+from itertools import permutations
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from chipledger.plans.changes import cascades, updates
+from chipledger.plans.changes.feed import HANDLED_CHANGES
 from chipledger.plans.changes.replay import replay_change_feed
 from chipledger.plans.feeds import update_registry_from_feeds
 from chipledger.plans.loading import batches, bulk, layouts
@@ -100,6 +102,44 @@ def test_old_updates_do_not_come_back(spark, data_of, target):
     assert column(spark, target, CHIPS, "notes") == {1: "last"}
 
 
+@pytest.mark.parametrize("replay", [replay_change_feed, update_registry_from_feeds])
+def test_a_replay_repeats_no_delete_and_undoes_no_newer_update(spark, data_of, target, replay):
+    feed = [change(1, "delete_chip", chip_id=1), rekey(2, 2, 1), set_notes(9, "newer", chip_id=2)]
+    data_dir = data_of(chips=[chip(1), chip(2)], pets=[pet(1), pet(2)], registry_changes=feed)
+    for job in (updates.update_chips_by_key, cascades.delete_set_null, cascades.rekey_cascade):
+        job(spark, data_dir, target)
+    late = [set_notes(4, "older"), change(5, "set_site", chip_id=1, new_text="late")]
+    add_rows(data_dir, "registry_changes", late)
+    replay(spark, data_dir, target)
+    assert stored(spark, target, CHIPS) == [chip(2, site="late", notes="newer") | {"id": 1}]
+    assert column(spark, target, PETS, "chip_id") == {1: None, 2: 1}
+
+
+@pytest.mark.parametrize(
+    "jobs",
+    list(permutations([cascades.delete_set_null, cascades.rekey_cascade, replay_change_feed])),
+    ids=lambda jobs: "-".join(job.__name__ for job in jobs),
+)
+def test_each_change_is_handled_once_in_any_order_of_the_jobs(spark, data_of, target, jobs):
+    feed = [change(1, "delete_chip", chip_id=1), rekey(2, 2, 1)]
+    data_dir = data_of(chips=[chip(1), chip(2)], pets=[pet(1), pet(2)], registry_changes=feed * 2)
+    for job in jobs:
+        job(spark, data_dir, target)
+    # A bulk rekey that runs before the delete finds its new id in use.
+    new_id = 2 if jobs[0] is cascades.rekey_cascade else 1
+    assert column(spark, target, CHIPS, "code") == {new_id: "CHIP-OLD-2"}
+    assert column(spark, target, PETS, "chip_id") == {1: None, 2: new_id}
+    assert sorted(row["change_id"] for row in stored(spark, target, HANDLED_CHANGES)) == [1, 2]
+
+
+def test_a_replay_leaves_deletes_of_species_to_their_job(spark, data_of, target):
+    feed = [change(1, "delete_species", species_id=1)]
+    data_dir = data_of(**catalogs(breeds=(1, 1)), registry_changes=feed)
+    for job in (replay_change_feed, cascades.delete_cascade):
+        job(spark, data_dir, target)
+    assert column(spark, target, SPECIES, "name") == {2: "species2"}
+
+
 def test_pets_are_generated_from_the_stored_catalogs(spark, data_of, target):
     feed = [change(1, "delete_species", species_id=1)]
     data_dir = data_of(**catalogs(breeds=(2, 3)), registry_changes=feed)
