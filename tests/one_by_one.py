@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 from tests.rows import TODAY
-from tests.support import load_rows, once_each, plain_form
+from tests.support import INPUT_TABLES, load_rows, once_each, plain_form
 
 LONGEST = dict(code=25, site=120, notes=255, name=60, species=30, breed=60, owner=120)
 REQUIRED = {"deleted", "code", "name", "species", "owner"}
@@ -149,7 +149,12 @@ def _relink(data_dir: str, chips: dict, pets: dict) -> list[dict]:
 
 
 def after_all_feeds(data_dir: str) -> list[dict]:
-    """Replay the changes, insert chips and pets, change the links, tag the notes, and list all."""
+    """All pets and chips once every feed has been taken in."""
+    return _listing(*_fed(data_dir))
+
+
+def _fed(data_dir: str) -> tuple[dict, dict]:
+    """Replay the changes, insert chips and pets, change the links and tag the notes."""
     chips, pets = _by_id(data_dir, "chips"), _by_id(data_dir, "pets")
     _insert(data_dir, "chip", chips, chips, _replay(data_dir, chips, pets))
     _insert(data_dir, "pet", pets, chips, max(pets, default=0))
@@ -159,7 +164,37 @@ def after_all_feeds(data_dir: str) -> list[dict]:
             tagged = f"[{attempt['label']} T{attempt['attempt']}] {chip['notes'] or ''}"
             if _allowed("notes", notes := None if attempt["label"] is None else tagged):
                 chip["notes"] = notes
-    return _listing(chips, pets)
+    return chips, pets
+
+
+def differences(before: dict, after: dict, columns: list[str]) -> list[dict]:
+    """Compare every value of two tables, which are given by id."""
+    rows = []
+    for id_ in before.keys() | after.keys():
+        outcome = "inserted" if id_ not in before else "changed" if id_ in after else "removed"
+        for column in columns:
+            values = [table.get(id_, {}).get(column) for table in (before, after)]
+            old, new = (None if value is None else str(value) for value in values)
+            if old != new:
+                found = {"id": id_, "column_name": column, "outcome": outcome}
+                rows.append(found | {"old_value": old, "new_value": new})
+    return rows
+
+
+def version_differences(data_dir: str, chip_id: int, site: str) -> list[dict]:
+    """What all feeds change, and then what moving one chip does."""
+    chips, pets = _fed(data_dir)
+    moved = {id_: row | {"site": site} if id_ == chip_id else row for id_, row in chips.items()}
+    versions = {
+        "chips": [_by_id(data_dir, "chips"), chips, moved],
+        "pets": [_by_id(data_dir, "pets"), pets, pets],
+    }
+    return [
+        {"new_version": new, "table_name": name} | row
+        for name, states in versions.items()
+        for new in (2, 3)
+        for row in differences(states[new - 2], states[new - 1], INPUT_TABLES[name].value_columns)
+    ]
 
 
 def rekeyed_species(data_dir: str) -> list[dict]:
