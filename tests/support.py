@@ -143,6 +143,27 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned(rows: DataFrame, table: Table) -> Counter:
+    """Fetch the rows, and count the `files` of a table that were opened and the `rows` decoded."""
+
+    def under(node) -> Counter:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return under(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return under(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            if f"/{table.name}" not in node.relation().location().rootPaths().head().toString():
+                return Counter()
+            names = {"files": "numFiles", "rows": "numOutputRows"}
+            return Counter({key: node.metrics().apply(name).value() for key, name in names.items()})
+        children = node.children()
+        return sum((under(children.apply(n)) for n in range(children.size())), Counter())
+
+    fresh = rows.select("*")
+    fresh.collect()
+    return under(fresh._jdf.queryExecution().executedPlan())
+
+
 def assert_scalable(rows: DataFrame) -> None:
     """No join without keys, no row-at-a-time Python, and no window over all rows but a top-k."""
     plan = plan_of(rows)
