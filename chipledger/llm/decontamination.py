@@ -5,173 +5,154 @@ substitutions. A *spaced seed* hashes the words under the ones of a fixed mask a
 under its zeros, so it still matches when the substitutions fall into the gaps. Seeds of both
 sides are joined, and the windows around each hit are then compared word by word.
 
-The benchmark is broadcast in blocks of a checked size. The corpus is never shuffled: its seeds
-are made, looked up and verified within the scan. Only built-in functions are used.
+The corpus is scanned once, whatever the size of the benchmark. A Bloom filter of bounded size
+screens its seeds within the scan, and only the hits move, each with the few words around it. A seed
+that many of them share is spread over tasks. All windows around a hit are verified at once, as bits
+of a number, and merged per alignment in the same task. Only built-in functions are used.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import combinations
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chipledger.llm.corpus import BENCHMARK, DOCUMENTS, identified, or_empty
-from chipledger.operators.grouping import union_all
-from chipledger.operators.ordering import SortedGroups
-from chipledger.sources.scratch import stage
+from chipledger.llm.spaced_seeds import SeedFamily, ones
+from chipledger.operators.grouping import join_spread
+from chipledger.operators.screening import possibly_among
+from chipledger.sources.scratch import stage, stage_and_measure, workspace
 from chipledger.sources.tables import read_tables
 
-
-@dataclass(frozen=True)
-class SeedFamily:
-    """What counts as an overlap, and masks that are checked to miss none.
-
-    An overlap is `window` words with at most `substitutions` replaced. A shorter item must appear
-    whole and unchanged, and one under `min_words` is too short to tell anything.
-    """
-
-    masks: tuple[str, ...] = ("1111101", "1011000111")
-    window: int = 13
-    substitutions: int = 2
-    min_words: int = 8
-
-    def __post_init__(self) -> None:
-        placements = [
-            {shift + offset for offset in _ones(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise ValueError(f"the masks miss a window with substitutions at {replaced}")
-        if min(map(len, self.masks)) > self.min_words:
-            raise ValueError(f"no mask fits an item of {self.min_words} words")
-
-
-def _ones(mask: str) -> list[int]:
-    return [offset for offset, bit in enumerate(mask) if bit == "1"]
+_LETTER = r"\p{L}\p{M}\p{N}"
+# The blocks of the scripts written without spaces: Thai and Lao, Myanmar, Khmer, kana, and Han.
+_UNSPACED = (
+    r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
+# The matched words of an alignment are kept as the bits of numbers, this many in each.
+_BLOCK = 32
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    word = f"[{_LETTER}&&[^{_UNSPACED}]]+|[{_LETTER}]"
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(word), 0)
 
 
 def benchmark_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
     family: SeedFamily = SeedFamily(),
-    block_bytes: int = 8 << 20,
+    sieve_words: int = 1 << 21,
 ) -> DataFrame:
     """One row per alignment at which a document overlaps an item (`item_id`, `text`).
 
     The columns are `doc_id`, `item_id`, the `first_word` and `last_word` that match, counted from
     0 in the document, the `item_word` that the first one is, and the `matched_words` between.
-    Words are runs of letters and digits, in any case. The corpus is scanned once for every
-    `block_bytes` of benchmark text.
+    Words are runs of letters and digits, in any case, and single characters in a script without
+    spaces. Every item counts, even one of a single word. `sieve_words` is the size of the Bloom
+    filter, which changes no row and should reach a third of the benchmark's words.
 
-    Null and empty texts overlap nothing, and neither does anything when a table is empty. A
+    Null and empty texts overlap nothing, and neither does anything when a table is empty. Texts of
+    any length are searched whole, and repetitive ones overlap at every alignment that fits. A
     document without an id is left out, but an item without one counts. Repeated rows count once.
     """
-    texts = identified(docs).select("doc_id", _words("text").alias("words"))
-    return union_all(
-        stage(_merged(_verified_windows(texts, items, family)))
-        for items in _blocks(benchmark, family, block_bytes)
+    items, windows = stage_and_measure(
+        benchmark.select("item_id", _words("text").alias("words"))
+        .withColumn("window", F.least(F.size("words"), F.lit(family.window)))
+        .where("window > 0"),
+        F.collect_set("window"),
     )
+    served = {}
+    for window in sorted(windows) or [family.window]:
+        for mask in family.masks_for(window):
+            served.setdefault(mask, []).append(window)
+    # A window may start this many words before a seed that lies in it.
+    lead = max(lengths[-1] - len(mask) for mask, lengths in served.items())
+    around = F.array(*(F.get("words", F.col("at") + step) for step in range(-lead, family.window)))
 
-
-def _blocks(benchmark: DataFrame, family: SeedFamily, block_bytes: int) -> Iterator[DataFrame]:
-    """The items that can match, in blocks that exceed `block_bytes` by less than one item."""
-    items = stage(
-        benchmark.select("item_id", "text")
-        .distinct()
-        .select(
-            F.monotonically_increasing_id().alias("item"),
-            "item_id",
-            F.octet_length("text").alias("bytes"),
-            _words("text").alias("item_words"),
-        )
-        .where(F.size("item_words") >= family.min_words)
-    )
-    last_block = (items.agg(F.sum("bytes")).first()[0] or 0) // block_bytes
-    if not last_block:
-        yield items
-        return
-    placed = SortedGroups.of(items, [], ["item"]).with_sum_before("before", F.col("bytes")).rows()
-    for block in range(last_block + 1):
-        yield placed.where(F.floor(F.col("before") / block_bytes) == block)
-
-
-def _seeds(rows: DataFrame, words: str, at: str, family: SeedFamily) -> DataFrame:
-    """A row for every mask at every position `at` where it fits, with its `span` and `seed`."""
-    masks = [
+    texts = identified(docs).select("doc_id", _words("text").alias("words"))
+    with workspace(docs.sparkSession) as keep:
+        seeds = _seeds(items, list(served)).where(_is_served(served)).withColumn("theirs", around)
+        index = keep(seeds.selectExpr("seed", "item_id", "window", "at AS item_at", "theirs"))
+        screened = possibly_among(_seeds(texts, list(served)), index, "seed", sieve_words)
+        hits = keep(screened.select("seed", "doc_id", "at", around.alias("ours")))
+        pairs = join_spread(hits, index, ["seed"], ["doc_id", "at"])
+        return stage(_merged(_verified(pairs, family, lead), lead))
+
+
+def _seeds(rows: DataFrame, masks: Sequence[str]) -> DataFrame:
+    """A row for every `mask`, by its number, at every position `at` where it fits the `words`."""
+    spans = [
         F.struct(F.lit(number).alias("mask"), F.lit(len(mask)).alias("span"))
-        for number, mask in enumerate(family.masks)
+        for number, mask in enumerate(masks)
     ]
     hashes = [
         F.when(
             F.col("mask") == number,
-            F.xxhash64("mask", *(F.get(words, F.col(at) + offset) for offset in _ones(mask))),
+            F.xxhash64("mask", *(F.get("words", F.col("at") + offset) for offset in ones(mask))),
         )
-        for number, mask in enumerate(family.masks)
+        for number, mask in enumerate(masks)
     ]
-    last = F.size(words) - F.col("span")
+    last = F.size("words") - F.col("span")
     return (
-        rows.select("*", F.inline(F.array(*masks)))
-        .withColumn(at, F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .withColumn("seed", F.coalesce(*hashes, F.lit(0)))
+        rows.select("*", F.inline(F.array(*spans)))
+        .withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        # A generator, unlike a projection, is not repeated in each expression that uses it.
+        .withColumn("seed", F.explode(F.array(F.coalesce(*hashes, F.lit(0)))))
     )
 
 
-def _verified_windows(texts: DataFrame, items: DataFrame, family: SeedFamily) -> DataFrame:
-    """The windows around seed hits that are overlaps, with the places of their `equal` words."""
-    index = _seeds(items, "item_words", "item_at", family).select("seed", "item", "item_at")
-    hits = (
-        _seeds(texts, "words", "at", family)
-        .join(F.broadcast(index), "seed")
-        .join(F.broadcast(items.select("item", "item_id", "item_words")), "item")
-        .withColumn("window", F.least(F.size("item_words"), F.lit(family.window)))
-        .withColumns(
-            {
-                "before": F.expr("least(window - span, at, item_at)"),
-                "after": F.expr("least(window, size(words) - at, size(item_words) - item_at)"),
-            }
-        )
-    )
-    # A hit takes along only the words around it, however long its document is.
-    surroundings = hits.selectExpr(
-        "doc_id",
-        "item_id",
-        "window",
-        "at - item_at AS diagonal",
-        "at - before AS origin",
-        "slice(words, at - before + 1, before + after) AS ours",
-        "slice(item_words, item_at - before + 1, before + after) AS theirs",
-    )
-    starts = "if(size(ours) >= window, sequence(0, size(ours) - window), NULL)"
-    equal = "filter(sequence(start, start + window - 1), i -> ours[i] = theirs[i])"
-    needed = f"if(window = {family.window}, window - {family.substitutions}, window)"
-    return (
-        surroundings.withColumn("start", F.explode(F.expr(starts)))
-        .withColumn("equal", F.expr(equal))
-        .where(F.size("equal") >= F.expr(needed))
-    )
+def _is_served(served: Mapping[str, list[int]]) -> Column:
+    """Whether a row's `mask` is one of those for its `window`."""
+    return F.array_contains(F.get(F.lit(list(served.values())), "mask"), F.col("window"))
+
+
+def _verified(pairs: DataFrame, family: SeedFamily, lead: int) -> DataFrame:
+    """Add a bit for each word around the seed that is `matched` within some overlap."""
 
+    def bits(test: str) -> Column:
+        places = range(lead + family.window)
+        return F.expr(" | ".join(f"if({test.format(n)}, {1 << n}L, 0L)" for n in places))
 
-def _merged(windows: DataFrame) -> DataFrame:
-    """Merge the windows of one alignment, which has at most as many words as its item."""
+    def matched_from(start: int) -> str:
+        window = f"shiftleft(shiftleft(1L, window) - 1, {start})"
+        is_overlap = f"(absent & {window}) = 0 AND bit_count(~equal & {window}) <= replaceable"
+        return f"if({is_overlap}, equal & {window}, 0L)"
+
+    allowances = F.lit(list(map(family.replaceable, range(family.window + 1))))
+    compared = {
+        "absent": bits("ours[{0}] IS NULL OR theirs[{0}] IS NULL"),
+        "equal": bits("ours[{0}] = theirs[{0}]"),
+        "replaceable": F.get(allowances, "window"),
+    }
+    matched = F.expr(" | ".join(map(matched_from, range(lead + 1))))
+    return pairs.withColumns(compared).withColumn("matched", matched)
+
+
+def _merged(pairs: DataFrame, lead: int) -> DataFrame:
+    """Merge the matched words of each alignment. Those of one pair lie in two blocks at most."""
+    placed = F.col("placed")
+    halves = F.array(placed.bitwiseAND((1 << _BLOCK) - 1), F.shiftright(placed, _BLOCK))
+    start = f"int(block * {_BLOCK}) - {lead} + diagonal"
     return (
-        windows.withColumn("place", F.explode("equal"))
-        .groupBy("doc_id", "item_id", "diagonal")
-        .agg(F.collect_set(F.col("origin") + F.col("place")).alias("places"))
-        .selectExpr(
+        pairs.withColumn("placed", F.expr(f"shiftleft(matched, item_at % {_BLOCK})"))
+        .select("*", F.posexplode(halves).alias("half", "bits"))
+        .where("bits != 0")
+        .groupBy(
             "doc_id",
             "item_id",
-            "array_min(places) AS first_word",
-            "array_max(places) AS last_word",
-            "array_min(places) - diagonal AS item_word",
-            "size(places) AS matched_words",
+            F.expr("at - item_at AS diagonal"),
+            F.expr(f"item_at DIV {_BLOCK} + half AS block"),
+        )
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy("doc_id", "item_id", "diagonal")
+        .agg(
+            F.expr(f"min({start} + bit_count((bits & -bits) - 1)) AS first_word"),
+            F.expr(f"max({start} + length(bin(bits)) - 1) AS last_word"),
+            F.expr("int(sum(bit_count(bits))) AS matched_words"),
         )
+        .withColumn("item_word", F.col("first_word") - F.col("diagonal"))
+        .select("doc_id", "item_id", "first_word", "last_word", "item_word", "matched_words")
     )
 
 

@@ -7,11 +7,11 @@ from itertools import combinations
 import pytest
 
 from chipledger.llm.decontamination import (
-    SeedFamily,
     benchmark_overlaps,
     drop_contaminated,
     find_benchmark_leaks,
 )
+from chipledger.llm.spaced_seeds import SeedFamily
 from tests.llm.support import ODD_TEXTS, assert_matches_sql, corpus, prose, with_clashes
 from tests.support import assert_same_rows, frame_of, rows_of
 
@@ -30,7 +30,7 @@ def all_windows(texts, items):
             for at in range(len(words) - window + 1):
                 for item_at in range(len(item) - window + 1):
                     equal = {at + i for i in range(window) if words[at + i] == item[item_at + i]}
-                    if len(equal) >= (11 if window == 13 else max(window, 8)):
+                    if len(equal) >= (11 if window == 13 else window - (window >= 8)):
                         places[doc_id, item_id, at - item_at] |= equal
     names = ("doc_id", "item_id", "first_word", "last_word", "item_word", "matched_words")
     return [
@@ -39,15 +39,15 @@ def all_windows(texts, items):
     ]
 
 
-@pytest.mark.parametrize("block_bytes", [80, 1 << 20])
-def test_overlaps_are_those_of_all_windows(spark, block_bytes):
+@pytest.mark.parametrize("sieve_words", [1, 1 << 20])
+def test_overlaps_are_those_of_all_windows(spark, as_on_a_cluster, sieve_words):
     chance = random.Random(1)
-    items = [" ".join(chance.choices("ab", k=size)) for size in (3, 7, 8, 12, 13, 14, 30)]
+    items = [" ".join(chance.choices("ab", k=size)) for size in (*range(1, 15), 30, 75)]
     texts = [" ".join(chance.choices("ab", k=size)) for size in range(60)]
     docs, benchmark = corpus(spark, texts), benchmark_of(spark, items)
     expected = all_windows(texts, items)
     assert len(expected) > 100
-    found = benchmark_overlaps(docs, benchmark, block_bytes=block_bytes)
+    found = benchmark_overlaps(docs, benchmark, sieve_words=sieve_words)
     assert_same_rows(rows_of(found), expected)
 
 
@@ -59,6 +59,28 @@ def test_any_two_substitutions_are_seen_through_but_not_three(spark):
     assert sorted(row["doc_id"] for row in rows_of(found)) == list(range(78))
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    items = [prose(7, seed=1), prose(12, seed=2), "中国的首都是哪座城市？请简要回答。"]
+    altered = [" ".join(["x", *item.split()[1:]]) for item in items[:2]]
+    texts = [f"Q: {items[0]}?", altered[1], f"问题{items[2]}答案", altered[0], "中国的城市"]
+    found = rows_of(benchmark_overlaps(corpus(spark, texts), benchmark_of(spark, items)))
+    assert sorted((row["doc_id"], row["item_id"]) for row in found) == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_a_repetitive_text_overlaps_at_every_alignment(spark):
+    found = benchmark_overlaps(corpus(spark, ["0 " * 20_000]), benchmark_of(spark, ["0 " * 200]))
+    lengths = sorted(row["matched_words"] for row in rows_of(found))
+    assert lengths == sorted([*range(13, 200)] * 2 + [200] * 19_801)
+
+
+def test_a_stem_that_many_items_share_is_no_overlap(spark):
+    stem = "which one of the following statements is true"
+    items = [f"{stem} {' '.join(f'w{n}x{k}' for k in range(9))}" for n in range(5000)]
+    texts = [items[77], *(f"{stem} {prose(20, seed)}" for seed in range(200))]
+    [found] = rows_of(benchmark_overlaps(corpus(spark, texts), benchmark_of(spark, items)))
+    assert (found["doc_id"], found["item_id"], found["matched_words"]) == (0, 77, 17)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss a window"):
         SeedFamily(masks=("11111111",))
