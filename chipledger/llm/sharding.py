@@ -1,12 +1,13 @@
 """Split a corpus into shards that are even in bytes, tokens and rows at once.
 
 Equal texts form a group that stays together, and a group's demand is a vector of those three.
-Largest first, each group goes to the shard where the dot product of its demand with the
-remaining capacity is highest (Panigrahy et al., "Heuristics for Vector Bin Packing", 2011).
+Largest first, each group goes to the shard, among those with room for its bytes, where the dot
+product of its demand with the remaining capacity is highest (Panigrahy et al., "Heuristics for
+Vector Bin Packing", 2011).
 
 Only a bounded number of groups can be *heavy*, and they are placed first. All others are dealt
-by hash into *lanes* of bounded size, and the lanes are packed in parallel, each into its share
-of the capacity that is left. Only digests and sizes are shuffled.
+by hash into *lanes* of bounded size, and the lanes are packed in parallel by the same rule, each
+into its share of the capacity that is left. Only digests and sizes are shuffled.
 """
 
 import math
@@ -27,6 +28,7 @@ from chipledger.sources.tables import read_table
 _DIMENSIONS = ["bytes", "tokens", "rows"]
 # Bytes weigh most, as they decide how long a shard takes to read.
 _WEIGHTS = np.array([4.0, 1.0, 1.0])
+BYTES_TOLERANCE = 0.015
 # A group is heavy if it needs more than one part in this many of a shard, in any dimension.
 _HEAVY_PARTS = 256
 
@@ -75,11 +77,20 @@ def assign_shards(
 
 
 def place_by_dot_product(demands: np.ndarray, capacity: np.ndarray) -> np.ndarray:
-    """The bin of each row of `demands`, given a row of `capacity` per bin, which is used up."""
+    """The bin of each row of `demands`, given a row of `capacity` per bin, which is used up.
+
+    Bytes are kept within a tolerance of even wherever their sizes allow it: no bin is filled beyond
+    that, and the last bytes are saved for the bins that would stay below it, such as one whose rows
+    were used up by a much copied text. A dimension that is used up counts as zero.
+    """
     bins = np.empty(len(demands), np.int32)
     weighted = demands * _WEIGHTS
+    room, slack = capacity[:, 0], BYTES_TOLERANCE * demands[:, 0].sum() / len(capacity)
     for item in np.argsort(-(weighted * demands).sum(axis=1), kind="stable"):
-        bins[item] = best = (capacity @ weighted[item]).argmax()
+        size = demands[item, 0]
+        is_saved = np.maximum(room - slack, 0).sum() > room.sum() - size
+        fits = room >= min(slack if is_saved else size - slack, room.max())
+        bins[item] = best = np.where(fits, np.maximum(capacity, 0) @ weighted[item], -1).argmax()
         capacity[best] -= demands[item]
     return bins
 
@@ -94,9 +105,8 @@ def _place_groups(groups: DataFrame, shards: int, groups_per_lane: int) -> DataF
     # Fewer than _HEAVY_PARTS groups per shard and dimension can be heavy.
     capacity = np.ones((shards, len(unit)))
     heavy = _packed(groups.where(is_heavy).toArrow().sort_by("digest"), unit, capacity)
-    shares = _shares(np.maximum(capacity, 1e-12))
-    # A shard that is out of rows or tokens still needs some to fill up its bytes.
-    shares = _shares(np.maximum(shares, 0.75 * shares[:, :1]))
+    room = np.maximum(capacity, 1e-12)
+    shares = room / room.sum(axis=0)
 
     def pack_lane(members: pa.Table) -> pa.Table:
         members = members.sort_by("digest")
@@ -108,10 +118,6 @@ def _place_groups(groups: DataFrame, shards: int, groups_per_lane: int) -> DataF
     return light.unionByName(groups.sparkSession.createDataFrame(heavy))
 
 
-def _shares(room: np.ndarray) -> np.ndarray:
-    return room / room.sum(axis=0)
-
-
 def _demands(groups: pa.Table, unit: np.ndarray) -> np.ndarray:
     return np.column_stack([groups[name].to_numpy() for name in _DIMENSIONS]) / unit
 

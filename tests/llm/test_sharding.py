@@ -5,8 +5,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from chipledger.llm.sharding import (
+    BYTES_TOLERANCE,
     assign_shards,
     place_by_dot_product,
     shard_documents,
@@ -49,6 +51,33 @@ def test_a_group_goes_where_its_kind_of_room_is():
     assert np.allclose(capacity, 0.1)
 
 
+def test_placement_equals_a_plain_greedy_loop():
+    def dot(demand, room):
+        return sum(w * need * max(left, 0) for w, need, left in zip((4, 1, 1), demand, room))
+
+    chance = random.Random(1)
+    demands = [[1, 0, 9000], *([chance.randrange(1, 60) for _ in range(3)] for _ in range(400))]
+    rooms = [[sum(needs) // 7 for needs in zip(*demands)] for _ in range(7)]
+    found = place_by_dot_product(np.array(demands, float), np.array(rooms, float))
+    slack = BYTES_TOLERANCE * sum(demand[0] for demand in demands) / 7
+    for item, demand in sorted(enumerate(demands), key=lambda each: -dot(each[1], each[1])):
+        free = [room[0] for room in rooms]
+        owed = sum(left - slack for left in free if left > slack)
+        needed = slack if owed > sum(free) - demand[0] else demand[0] - slack
+        fitting = [n for n, left in enumerate(free) if left >= needed or left == max(free)]
+        best = max(fitting, key=lambda n: dot(demand, rooms[n]))
+        rooms[best] = [left - need for left, need in zip(rooms[best], demand)]
+        assert found[item] == best
+
+
+@pytest.mark.parametrize("nulls", [100, 300, 5000])
+def test_many_null_texts_leave_the_bytes_even(spark, medium_dir, nulls):
+    texts = [row["text"] for row in load_rows(medium_dir, "documents")] + [None] * nulls
+    shards = assign_shards(corpus(spark, texts)).groupBy("shard").sum("size").collect()
+    sizes = np.array([size for _, size in shards])
+    assert len(sizes) == 16 and np.abs(sizes / sizes.mean() - 1).max() < 0.02
+
+
 def test_many_lanes_are_even_in_all_dimensions_and_repeat(spark, as_on_a_cluster):
     texts = mixed_texts(6000)
     placed = by_id(assign_shards(corpus(spark, texts), 4, groups_per_lane=500))
