@@ -3,18 +3,21 @@
 The others become users who keep their names, and the loss mask covers only what the assistant
 says. A dialogue of n parties thus yields n training examples.
 
-The turns are shuffled once, by conversation and part, so a conversation of any length is spread
-over many tasks. Only built-in functions are used.
+The turns are shuffled once, by conversation. An example is one value, so a task holds no more than
+its own result; dialogues too long for that can be cut into parts. Only built-in functions are used.
 """
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from chipledger.llm.corpus import CONVERSATIONS, or_empty
-from chipledger.operators.grouping import join_spread
-from chipledger.sources.tables import read_table
+from chipledger.operators.grouping import with_group_facts
+from chipledger.operators.ordering import numbered_in_groups
+from chipledger.sources.tables import read_verified
 
 
 class ChatTemplate(NamedTuple):
@@ -30,44 +33,59 @@ def rotate_perspectives(
     turns: DataFrame,
     speaker: str = "role",
     template: ChatTemplate = ChatTemplate(),
-    turns_per_part: int = 1024,
+    turns_per_part: int | None = None,
 ) -> DataFrame:
     """From (`conv_id`, `turn`, `role`, `text`): an example per `conv_id`, `participant` and `part`.
 
     The participants are the values of the column `speaker`. Turns with the role `system` belong
     to nobody and are shown to all. An example has its rendered `text`, `n_turns`, and the mask:
     `loss_spans` from `start` up to `stop`, in code points from 0, which cover the participant's
-    words with their closing mark, `loss_chars` in all. Words are rendered as they stand.
+    words with their closing mark, `loss_chars` in all. Words are rendered as they stand, but a
+    mark of the template within them gets `_` for its first character, so no text can forge a turn.
 
-    `turn` counts the turns of a conversation, and each `turns_per_part` numbers make a part. The
-    parts of a participant, in order, are the whole dialogue.
+    A dialogue is rendered whole, as part 0, unless it is to be cut after every `turns_per_part`
+    turns. A part repeats the system turns before it, and is rendered for those who speak in it.
 
     A null text is empty, and a null speaker is called `unknown`. Turns without a number come
     first, ties go by speaker and text, and a repeated row counts once. A row without `conv_id` is
     left out. A conversation of system turns alone, like an empty table, gives no rows.
     """
-    if turns_per_part < 1:
-        raise ValueError("turns_per_part must be positive")
     named = F.coalesce(F.col(speaker).cast("string"), F.lit("unknown"))
     spoken = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.expr(f"greatest(turn, 0) DIV {turns_per_part}").alias("part"),
         "turn",
         F.when(~F.col("role").eqNullSafe("system"), named).alias("speaker"),
         or_empty("text").alias("text"),
     )
-    participants = spoken.select("conv_id", F.col("speaker").alias("participant")).dropna()
-    parts = spoken.select("conv_id", "part").distinct()
-    viewpoints = join_spread(parts, participants.distinct(), ["conv_id"], ["part"])
-    seen = spoken.repartition("conv_id", "part").distinct().join(viewpoints, ["conv_id", "part"])
+    if turns_per_part is None:
+        parts = spoken.repartition("conv_id").distinct().withColumn("part", F.lit(0).cast("bigint"))
+    else:
+        parts = _in_parts(spoken, turns_per_part)
+    speakers = F.collect_set("speaker").over(Window.partitionBy("conv_id", "part"))
+    seen = parts.withColumn("speakers", speakers).withColumn("participant", F.explode("speakers"))
     return _examples(_rendered(seen, template))
 
 
+def _in_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Each different turn with its `part`, and a system turn again with every later one."""
+    if size < 1:
+        raise ValueError("turns_per_part must be positive")
+    ranked = numbered_in_groups(turns, "rank", ["conv_id"], ["turn", "speaker", "text"])
+    placed = ranked.withColumn("part", F.expr(f"(rank - 1) DIV {size:d}"))
+    shown_in = F.expr("sequence(part, if(speaker IS NULL, last_part, part))")
+    with_last = with_group_facts(placed, ["conv_id"], {"last_part": F.max("part")}, ["part"])
+    return with_last.withColumn("part", F.explode(shown_in))
+
+
 def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """Add each turn's `header` and `body` as its `participant` sees them."""
     own = F.col("speaker").eqNullSafe(F.col("participant"))
     # A name must not be able to end its header or to forge a mark.
     name = F.regexp_replace("speaker", r"[^\p{L}\p{M}\p{N}.@-]", "_")
+    marks = [re.escape(mark.strip()) for mark in (template.opening, template.closing)]
+    words = F.col("text")
+    if any(marks):
+        words = F.regexp_replace(words, f"(?={'|'.join(filter(None, marks))}).", "_")
     role = (
         F.when(own, "assistant")
         .when(F.col("speaker").isNull(), "system")
@@ -77,7 +95,7 @@ def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
         {
             "own": own,
             "header": F.concat(F.lit(template.opening), role, F.lit(template.separator)),
-            "body": F.concat("text", F.lit(template.closing)),
+            "body": F.concat(words, F.lit(template.closing)),
         }
     )
 
@@ -103,6 +121,13 @@ def _examples(turns: DataFrame) -> DataFrame:
     )
 
 
-def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every conversation into one masked training example for each of its speakers."""
-    return rotate_perspectives(read_table(spark, data_dir, CONVERSATIONS))
+def format_conversations(
+    spark: SparkSession, data_dir: str, speaker: str = "role", turns_per_part: int | None = None
+) -> DataFrame:
+    """Turn every conversation into one masked training example for each of its speakers.
+
+    `speaker` may name a further text column of the table, which tells who is talking.
+    """
+    more = {} if speaker in CONVERSATIONS.columns else {speaker: StringType()}
+    turns = read_verified(spark, data_dir, CONVERSATIONS.extended(**more))
+    return rotate_perspectives(turns, speaker, turns_per_part=turns_per_part)
