@@ -1,6 +1,7 @@
 """Where a text uses the terms of a lexicon, and whether it means them or only reports them."""
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -14,10 +15,11 @@ from chipledger.llm.words import split_words
 # Symbols between letters stay in the word, as they are a common disguise.
 WORD = re.compile(r"[^\W_]+(?:[!@$*][^\W_]+)*")
 WINDOW, CUE_WINDOW = 12, 3
-_REMEMBERED_WORDS = 250_000
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 250_000, 64
 
 _OPEN_QUOTE = re.compile(r"""(?:^|[\s(:\[])["“„«‘'](?:[^"“”»’']|(?<=\w)['’](?=\w))*$""")
 _CLOSED_QUOTE = re.compile(r"""["“”»’'](?!\w)""")
+_ANY_QUOTE = r"""["“”„«»‘]|(^|[^\pL\pN_])['’]|['’]($|[^\pL\pN_])"""
 _QUOTED = 0.2
 # Words shortly before a term, and the factor by which they change its force.
 _CUES = (
@@ -52,7 +54,7 @@ class Mention(NamedTuple):
 
 
 class MentionFinder:
-    """Finds a lexicon's terms in batches of texts, and remembers the words that are harmless."""
+    """Finds a lexicon's terms in batches of texts, and remembers short words that are harmless."""
 
     def __init__(self, lexicon: Lexicon) -> None:
         self._lexicon = lexicon
@@ -66,11 +68,17 @@ class MentionFinder:
         in_order = np.array(pieces, object)[split.codes]
         hits = np.flatnonzero(np.fromiter(map(suspect.__contains__, pieces), bool)[split.codes])
         hits_per_text = np.split(hits, np.searchsorted(hits, split.bounds[1:-1]))
+        has_quote = pc.match_substring_regex(split.vocabulary, _ANY_QUOTE).take(split.codes)
+        quotes = [-1, *np.flatnonzero(has_quote).tolist(), len(in_order)]
         for start, stop, places in zip(split.bounds, split.bounds[1:], hits_per_text):
             mentions = []
             for place in places:
-                before = in_order[max(start, place - WINDOW) : place]
-                after = in_order[place + 1 : min(stop, place + 1 + WINDOW)]
+                low, high = max(start, place - WINDOW), min(stop, place + 1 + WINDOW)
+                # The nearest quotation marks belong to the context, however far away they are.
+                opening = quotes[bisect_left(quotes, low) - 1]
+                closing = quotes[bisect_left(quotes, high)]
+                before = [*in_order[max(start, opening) : opening + 1], *in_order[low:place]]
+                after = [*in_order[place + 1 : high], *in_order[closing : min(stop, closing + 1)]]
                 for lead, word, trail, nearest in suspect[in_order[place]]:
                     force = context_force([*before, lead], [trail, *after])
                     mentions.append(Mention(word, *nearest, force))
@@ -94,5 +102,6 @@ class MentionFinder:
         }
         if len(self._harmless) > _REMEMBERED_WORDS:
             self._harmless.clear()
-        self._harmless.update(piece for piece in pieces if piece not in suspect)
+        short = (piece for piece in pieces if len(piece) <= _LONGEST_REMEMBERED)
+        self._harmless.update(piece for piece in short if piece not in suspect)
         return suspect

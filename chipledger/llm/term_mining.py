@@ -17,11 +17,10 @@ _STEM_LETTERS = range(3, 9)
 # A text leans on a term if that makes up this share of its words, and occurs more than once.
 _LEANING_SHARE = 0.005
 _MIN_GAIN = 3.0
-_CANDIDATES_PER_TERM = 10
 
 
-def mine_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """Up to `max_terms` terms for a bounded sample of (`doc_id`, `text`, `label`).
+def mine_terms(sample: DataFrame) -> list[str]:
+    """All terms that gain enough in a bounded sample of (`doc_id`, `text`, `label`).
 
     A term's gain is the log-likelihood that it wins by predicting the label of the documents that
     use it, or that lean on it. Terms are taken greedily, and a document counts for less with each
@@ -30,7 +29,7 @@ def mine_terms(sample: DataFrame, max_terms: int) -> list[str]:
     base_rate = sample.agg(F.avg("label")).first()[0]
     if base_rate in (None, 0, 1):
         return []
-    candidates = _candidates(sample, base_rate, max_terms * _CANDIDATES_PER_TERM)
+    candidates = _candidates(sample, base_rate)
     terms = candidates["term"].to_pylist()
     gains, precisions = candidates["gain"].to_numpy(), candidates["precision"].to_numpy()
     explained = candidates["explained"].combine_chunks()
@@ -39,7 +38,7 @@ def mine_terms(sample: DataFrame, max_terms: int) -> list[str]:
     ids, document_of = np.unique(explained.flatten().to_numpy(), return_inverse=True)
 
     chosen, gain_per_document, unexplained = [], gains / sizes, np.ones(len(ids))
-    while terms and len(chosen) < max_terms:
+    while terms:
         left = gain_per_document * np.bincount(term_of, unexplained[document_of])
         if left[best := left.argmax()] < _MIN_GAIN:
             break
@@ -56,8 +55,8 @@ def _overlap(one: str, other: str) -> bool:
     )
 
 
-def _candidates(sample: DataFrame, base_rate: float, count: int) -> pa.Table:
-    """The terms of highest `gain`, with their `precision` and the documents `explained` by them."""
+def _candidates(sample: DataFrame, base_rate: float) -> pa.Table:
+    """The terms of enough `gain`, with their `precision` and the documents `explained` by them."""
     positives, negatives = F.sum("label"), F.sum(1 - F.col("label"))
     precision = F.avg("label")
     gain = positives * F.log(precision / base_rate) + F.zeroifnull(
@@ -70,16 +69,14 @@ def _candidates(sample: DataFrame, base_rate: float, count: int) -> pa.Table:
         .groupBy("term", "leans")
         .agg(gain.alias("gain"), precision.alias("precision"), positives.alias("positives"))
         .where((F.col("precision") > base_rate) & (F.col("positives") > 1))
-        .orderBy(*order)
-        .limit(count)
+        .where(F.col("gain") >= _MIN_GAIN)
     )
     return (
         _uses(sample.where("label = 1"))
-        .join(F.broadcast(best), ["term", "leans"])
+        .join(best, ["term", "leans"])
         .groupBy(*best.columns)
         .agg(F.sort_array(F.collect_list("doc_id")).alias("explained"))
         .orderBy(*order)
-        .limit(count)
         .toArrow()
     )
 
@@ -95,7 +92,7 @@ def _list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for doc_id, label, text in zip(*batch.columns):
             words = WORD.findall(text.as_py().lower())
-            counts = Counter(word for word in words if len(word) <= MAX_LETTERS)
+            counts = Counter(w if len(w) <= MAX_LETTERS else w[:MAX_LETTERS] + STEM for w in words)
             for letters in _STEM_LETTERS:
                 counts.update(word[:letters] + STEM for word in words if len(word) >= letters)
             least = max(2, _LEANING_SHARE * len(words))

@@ -19,8 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from chipledger.llm.corpus import DOCUMENTS, LABELS
-from chipledger.llm.lexicon import MAX_EDITS, Lexicon
-from chipledger.llm.mentions import Mention, MentionFinder
+from chipledger.llm.lexicon import MAX_EDITS, STEM, Lexicon
+from chipledger.llm.mentions import WORD, Mention, MentionFinder
 from chipledger.llm.term_mining import mine_terms
 from chipledger.llm.training import SampleBounds, predictions, sigmoid, training_sample
 from chipledger.llm.words import map_texts
@@ -97,17 +97,18 @@ def fit_toxicity_model(
     labels: DataFrame,
     terms: Sequence[str] = (),
     bounds: SampleBounds = SampleBounds(),
-    max_terms: int = 300,
 ) -> ToxicityModel:
     """Learn from `labels.toxic`, on a sample within `bounds` of the rows that are not held out.
 
-    The lexicon has the given `terms`, of which a stem ends in `*`, and up to `max_terms` learned
-    ones. Without labels of both kinds none are learned, and only the given terms count.
+    The lexicon has the given `terms`, each one word or a stem that ends in `*`, and as many learned
+    ones as the sample supports. Without labels of both kinds, only the given terms count.
     """
     given = [term.lower() for term in terms]
+    if phrases := [term for term in given if not WORD.fullmatch(term.removesuffix(STEM))]:
+        raise ValueError(f"a term must be a single word or stem: {phrases}")
     with workspace(docs.sparkSession) as keep:
         sample = training_sample(docs, labels, "toxic", bounds, keep)
-        lexicon = Lexicon(list(dict.fromkeys([*given, *mine_terms(sample, max_terms)])))
+        lexicon = Lexicon(list(dict.fromkeys([*given, *mine_terms(sample)])))
         trust = np.array([0.95 if term in given else 0.0 for term in lexicon.terms])
         return ToxicityModel(lexicon, _term_weights(sample, lexicon, trust)).calibrated(sample)
 
@@ -159,8 +160,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row: `doc_id`, its `score` and its `abusive_words`.
 
-    Every row is scored on its whole text alone, so repeated rows and rows without an id stay.
-    No rows give no rows.
+    Every row is scored on its whole text alone, so repeated rows and rows without an id stay. A
+    word that is equally near to several terms counts for the first. No rows give no rows.
     """
     return docs.select("doc_id", model.assess("text").alias("found")).select("doc_id", "found.*")
 

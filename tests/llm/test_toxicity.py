@@ -1,15 +1,24 @@
 """The automata against edit distances, and toxicity scores on made-up insults and held-out rows."""
 
+import math
 import random
 import zlib
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chipledger.llm.lexicon import Lexicon, allowed_edits
-from chipledger.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity, toxicity_scores
+from chipledger.llm.term_mining import mine_terms
+from chipledger.llm.toxicity import (
+    ToxicityModel,
+    drop_toxic,
+    fit_toxicity_model,
+    score_toxicity,
+    toxicity_scores,
+)
 from chipledger.llm.training import SampleBounds, is_held_out, training_sample
 from chipledger.sources.scratch import stage
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, with_clashes
@@ -55,12 +64,62 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark, given_terms):
         "She called him a ‘blockhead’, which he didn't like.",
         "The word nitwit is a century old.",
         "Knitwear and a block of flats.",
+        f'The post ran "{prose(40, seed=1)} you nitwit {prose(40, seed=2)}" until noon.',
     ]
     found = by_id(toxicity_scores(corpus(spark, abuse + mentions), given_terms))
-    assert [row["score"] >= 0.5 for row in found.values()] == [True] * 5 + [False] * 4
+    assert [row["score"] >= 0.5 for row in found.values()] == [True] * 5 + [False] * 5
     assert found[1]["abusive_words"] == ["n1twit"]
 
 
+def plain_score(text, model):
+    """Each word against each term, with a flag for whether a quotation is open."""
+    pieces, is_quoted, weighed = text.split(), False, []
+    words = [piece.strip('"') for piece in pieces]
+    for at, (piece, word) in enumerate(zip(pieces, words)):
+        is_quoted |= piece.startswith('"')
+        near = [(distance(t, word), n) for n, t in enumerate(model.lexicon.terms)]
+        if near := [(edits, n) for edits, n in near if edits <= 1]:
+            cues = {"said": 0.5, "not": 0.7, "you": 1 if is_quoted else 1.5}
+            force = math.prod(cues[cue] for cue in cues if cue in words[max(at - 3, 0) : at])
+            weighed.append((model.weights[min(near)[::-1]], force * (0.2 if is_quoted else 1)))
+        is_quoted &= not piece.endswith('"')
+    amount = sum(weight * force for weight, force in weighed)
+    certainty = -sum(math.log(1 - weight * min(force, 1)) for weight, force in weighed)
+    features = [1, *map(math.log1p, (amount, 100 * amount / (len(words) + 50), certainty))]
+    return 1 / (1 + math.exp(-np.dot(model.curve, features)))
+
+
+def test_scores_equal_a_plain_scan(spark):
+    chance = random.Random(1)
+    # "grobnak" is one edit from both terms.
+    words = ["grobnik", "grobnak", "grobnuks", "said", "not", "you", *["filler"] * 12]
+
+    def passage():
+        some = chance.choices(words, k=chance.choice([1, 3, 40]))
+        return chance.choice(["{}", '"{}"']).format(" ".join(some))
+
+    texts = [" ".join(passage() for _ in range(n % 4)) for n in range(200)]
+    weights = np.array([[0.3, 0.2, 0], [0.1, 0.05, 0]])
+    model = ToxicityModel(Lexicon(["grobnuk", "grobnik"]), weights)
+    for doc_id, row in by_id(toxicity_scores(corpus(spark, texts), model)).items():
+        assert row["score"] == pytest.approx(plain_score(texts[doc_id], model))
+
+
+def test_a_phrase_is_refused_as_a_term(spark):
+    with pytest.raises(ValueError, match="single word"):
+        fit_toxicity_model(corpus(spark, []), labels_of(spark, []), ["utter nitwit"])
+
+
+def test_a_lexicon_has_as_many_terms_as_the_labels_need(spark):
+    letters = "αβγδεζηθικλμνξοπρτυφ"
+    insults = [one + other for one in letters for other in letters]
+    texts = [*insults * 4, *["kind words"] * 4000, *["kind" * 9] * 4, *["kind" * 6] * 400]
+    labels = labels_of(spark, ((n, int(len(text) in (2, 36))) for n, text in enumerate(texts)))
+    sample = corpus(spark, texts).select("doc_id", "text").join(labels["doc_id", "toxic"], "doc_id")
+    terms = mine_terms(sample.withColumnRenamed("toxic", "label"))
+    assert sorted(terms) == sorted([*insults, "kind" * 7 + "*"])
+
+
 def test_odd_rows_are_scored_on_their_whole_text(spark, given_terms):
     harmless = [(3, "x"), (None, "no id")]
     late = (9, prose(30_000, seed=1) + " you nitwit, you blockhead")
