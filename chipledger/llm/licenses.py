@@ -3,8 +3,8 @@
 The hash of every run of k words is joined to the places where a template has that run. Each
 match votes for its *diagonal*, the position in the document minus that in the template. A copy
 of a template puts all its votes on one diagonal, and inserted or dropped words move the rest to
-a neighbouring one, so neighbours are merged. The votes of a merged band are then verified as an
-alignment: its words must be equal, in the same order on both sides, and cover enough.
+a neighbouring one, so neighbours are merged. The votes of a merged band are then verified as local
+alignments: their words must be equal, in the same order on both sides, and cover enough.
 
 Only votes are shuffled, once, and never texts. Only built-in functions are used.
 """
@@ -23,6 +23,8 @@ from chipledger.sources.tables import read_table
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Words per run: names vote with pairs, and longer wordings with runs that prose rarely has.
 _NAME_WIDTH, _NOTICE_WIDTH = 2, 4
+_CHAIN = "struct<aligned int, first int, last struct<at int, template_at int>>"
+_SPAN = "struct<first_word long, last_word long, label string, base boolean, similarity double>"
 
 
 def _words(text: str) -> Column:
@@ -41,11 +43,12 @@ def license_spans(
     lower-cased. A template needs two words. Unless it must match exactly, up to `max_drift`
     words may be inserted or dropped at any one place.
 
-    A null or empty text has no words and no spans. A row without an id is left out, and repeated
-    rows count once. No rows give no rows.
+    A null or empty text has no words and no spans, and a text of any length is scanned whole. Of
+    alignments that overlap, the most similar counts, and of those the first. A row without an id is
+    left out, and repeated rows count once. No rows give no rows.
     """
     votes = _votes(identified(docs), _template_runs(docs.sparkSession, templates))
-    spans = _verified(_bands(votes.repartition("doc_id"), max_drift))
+    spans = _verified(_bands(votes.repartition("doc_id"), max_drift), max_drift)
     return spans.groupBy("doc_id").agg(
         F.max("n_words").cast("bigint").alias("n_words"),
         F.array_sort(F.collect_list("span")).alias("spans"),
@@ -110,6 +113,10 @@ def _votes(texts: DataFrame, template_runs: DataFrame) -> DataFrame:
     )
 
 
+def _drift(max_drift: int) -> Column:
+    return F.when(F.col("template.min_similarity") < 1, max_drift).otherwise(0)
+
+
 def _bands(votes: DataFrame, max_drift: int) -> DataFrame:
     """Gather the votes by diagonal, and merge diagonals that lie within the drift allowed."""
     keys = ["doc_id", "n_words", "template"]
@@ -117,7 +124,7 @@ def _bands(votes: DataFrame, max_drift: int) -> DataFrame:
         F.collect_set(F.struct("at", "template_at")).alias("votes")
     )
     in_order = Window.partitionBy(*keys).orderBy("diagonal")
-    drift = F.when(F.col("template.min_similarity") < 1, max_drift).otherwise(0)
+    drift = _drift(max_drift)
     return (
         diagonals.withColumn("apart", F.col("diagonal") - F.lag("diagonal").over(in_order) > drift)
         .withColumn("band", F.count_if("apart").over(in_order))
@@ -126,31 +133,48 @@ def _bands(votes: DataFrame, max_drift: int) -> DataFrame:
     )
 
 
-def _verified(bands: DataFrame) -> DataFrame:
-    """Add each band's `span`, which is null unless its votes align enough of the template."""
-    width, first = F.col("template.width"), F.col("votes")[0]["at"]
-
-    def progress(aligned: Column, at: Column, template_at: Column) -> Column:
-        return F.struct(aligned.alias("aligned"), at.alias("at"), template_at.alias("template_at"))
+def _verified(bands: DataFrame, max_drift: int) -> DataFrame:
+    """A row for each `span` of a band that aligns enough of the template, or one with null.
 
-    def extended(so_far: Column, vote: Column) -> Column:
-        # A vote adds the words that lie beyond the last one on both sides.
-        gain = F.least(width, vote.at - so_far.at, vote.template_at - so_far.template_at)
-        further = progress(so_far.aligned + gain, vote.at, vote.template_at)
-        return F.when(gain > 0, further).otherwise(so_far)
-
-    last_word = F.col("chain.at") + width - 1
-    similarity = F.col("chain.aligned") / F.greatest("template.length", last_word - first + 1)
-    span = F.struct(
-        first.cast("bigint").alias("first_word"),
-        last_word.cast("bigint").alias("last_word"),
-        "template.label",
-        "template.base",
-        similarity.alias("similarity"),
-    )
-    return bands.withColumn(
-        "chain", F.aggregate("votes", progress(F.lit(0), -width, -width), extended)
-    ).withColumn("span", F.when(similarity >= F.col("template.min_similarity"), span))
+    Each vote ends a *chain*: the best that it can continue, or a new one. Only the chains within a
+    template's length can still grow, so the work is linear in a band of any size.
+    """
+    width, length, drift = F.col("template.width"), F.col("template.length"), _drift(max_drift)
+
+    def chain_to(vote: Column, growing: Column) -> Column:
+        def chain(aligned: Column, first: Column) -> Column:
+            return F.struct(aligned.alias("aligned"), first.alias("first"), vote.alias("last"))
+
+        def continued(earlier: Column) -> Column:
+            ours, theirs = vote.at - earlier.last.at, vote.template_at - earlier.last.template_at
+            # A vote adds the words that lie beyond the last one on both sides.
+            gain = F.least(width, ours, theirs)
+            follows = (gain > 0) & (F.abs(ours - theirs) <= drift)
+            return F.when(follows, chain(earlier.aligned + gain, earlier.first))
+
+        return F.greatest(F.array_max(F.transform(growing, continued)), chain(width, vote.at))
+
+    def with_span(spans: Column, chain: Column) -> Column:
+        last_word, rival = chain.last.at + width - 1, F.try_element_at(spans, F.lit(-1))
+        similarity = chain.aligned / F.greatest(length, last_word - chain.first + 1)
+        span = F.struct(chain.first, last_word, "template.label", "template.base", similarity)
+        overlaps = F.coalesce(rival.last_word >= chain.first, F.lit(False))
+        is_better = ~overlaps | (similarity > rival.similarity)
+        others = F.slice(spans, 1, F.size(spans) - overlaps.cast("int"))
+        counts = (similarity >= F.col("template.min_similarity")) & is_better
+        return F.when(counts, F.array_append(others, span.cast(_SPAN))).otherwise(spans)
+
+    def step(state: Column, vote: Column) -> Column:
+        def following(chain: Column) -> Column:
+            near = F.filter(state.growing, lambda old: vote.at - old.last.at <= length + drift)
+            spans = with_span(state.spans, chain)
+            return F.struct(F.array_append(near, chain).alias("growing"), spans.alias("spans"))
+
+        return F.transform(F.array(chain_to(vote, state.growing)), following)[0]
+
+    start = F.struct(F.array(), F.array())
+    start = start.cast(f"struct<growing array<{_CHAIN}>, spans array<{_SPAN}>>")
+    return bands.withColumn("span", F.explode_outer(F.aggregate("votes", start, step).spans))
 
 
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,55 @@ def test_edits_are_bridged_but_scraps_and_disorder_are_not(spark):
         assert [span["similarity"] for span in found[doc_id]["spans"]] == similarities, name
 
 
+def test_a_verbatim_notice_is_found_whatever_surrounds_it(spark):
+    chance, texts, expected = random.Random(1), [], []
+
+    def scraps(words):
+        starts = chance.choices([0, 0, 1, 7, len(words) - 5], k=chance.choice([0, 2, 6, 300]))
+        return [word for start in starts for word in words[start : start + chance.randint(4, 7)]]
+
+    for notice in NOTICES * 8:
+        words = re.findall("[0-9a-z]+", notice.wording.lower())
+        before = scraps(words)
+        texts.append(" ".join(before + words + scraps(words)))
+        expected.append((len(before), len(before) + len(words) - 1, notice.label, False, 1))
+    for doc_id, row in by_id(license_spans(corpus(spark, texts), NOTICES)).items():
+        assert expected[doc_id] in [tuple(span.values()) for span in row["spans"]]
+
+
+def best_local_alignment(words, template):
+    """The highest similarity of any chain of shared four-word runs, each tried after each."""
+    chains = {}
+    for at in range(len(words) - 3):
+        for place in range(len(template) - 3):
+            if words[at : at + 4] == template[place : place + 4]:
+                longer = [
+                    (aligned + min(4, at - a, place - p), first)
+                    for (a, p), (aligned, first) in chains.items()
+                    if a < at and p < place and abs(at - a - place + p) <= 8
+                ]
+                chains[at, place] = max([(4, at), *longer])
+    shares = (n / max(len(template), at + 4 - first) for (at, _), (n, first) in chains.items())
+    return max((share for share in shares if share >= 0.5), default=0)
+
+
+def test_spans_are_the_best_local_alignments(spark):
+    chance, template = random.Random(1), [f"w{n % 31}" for n in range(40)]
+
+    def edited():
+        words = template * 2
+        for _ in range(chance.randrange(25)):
+            at, source = chance.randrange(len(words)), chance.randrange(40)
+            words[at : at + chance.randrange(4)] = template[source : source + chance.randrange(7)]
+        return words
+
+    texts = [edited() for _ in range(150)]
+    docs = corpus(spark, [" ".join(words) for words in texts])
+    for doc_id, row in by_id(license_spans(docs, [Template("x", " ".join(template), 0.5)])).items():
+        best = max((span["similarity"] for span in row["spans"]), default=0)
+        assert best == best_local_alignment(texts[doc_id], template)
+
+
 def test_repeated_rows_and_no_rows(spark):
     docs = corpus(spark, ["MIT License"], (0, "MIT License"), (None, "MIT License"))
     assert [len(row["spans"]) for row in rows_of(license_spans(docs))] == [1]
