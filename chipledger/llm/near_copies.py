@@ -9,15 +9,19 @@
    and a `SkippingIndex` then finds the links among them.
 4. A tile returns link counts and a spanning forest, never pairs. The forests are then connected.
 
-The texts are shuffled once, to fetch those that some tile needs. Shingles are compared by hash.
+At first a block meets only the next one, which already connects a family of near copies of any
+size. The members of a neighbourhood's largest component are then *settled*: a second pass takes
+all remaining tiles but those of two settled blocks, whose links could change no component.
+
+Only the texts that some tile needs are shuffled. Shingles are compared by hash.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -27,24 +31,35 @@ from chipledger.llm.tiles import Tile, parity_bitmap
 from chipledger.llm.words import bounds_of, send_small_batches, slices
 from chipledger.operators.components import connected_components
 from chipledger.operators.grouping import join_spread, with_group_facts
+from chipledger.operators.screening import possibly_among
 from chipledger.operators.tasks import portable
 from chipledger.sources.scratch import Stage, stage, workspace
 from chipledger.sources.tables import read_table
 
 _TILE = ("anchor", "low", "high")
+# The time for a tile grows with the square of its members, however short their texts are.
+_MEMBERS_PER_BLOCK = 2000
+# Gives seats their `block` and the `others` that it meets, for blocks of so many shingles.
+_Schedule = Callable[[DataFrame, int], DataFrame]
 
 
 def similarity_groups(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_shingles: int = 400_000
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    block_shingles: int = 400_000,
+    count_links: bool = False,
 ) -> DataFrame:
-    """For each document: `doc_id`, `n_shingles`, its `component_id` and its `n_links`.
+    """For each document: `doc_id`, `n_shingles`, its `component_id` and, if asked, its `n_links`.
 
     Two documents link if their sets of `width`-word shingles have a Jaccard similarity of at
     least `threshold`, taken to four decimals and compared exactly. A component is all that links
     connect, named by its lowest id. `block_shingles` bounds a task's memory and changes no row.
+    Counting links takes every tile, and so time quadratic in a family of different near copies.
 
-    A text of fewer words has one shingle. A null or blank text has none and links with nothing. A
-    row without an id is left out, and repeated rows count once. No rows give no rows.
+    A text of fewer words has one shingle, and one of any length is compared whole. A null or blank
+    text has none and links with nothing. A row without an id is left out, and repeated rows count
+    once. No rows give no rows.
     """
     similarity = Fraction(threshold).limit_denominator(10_000)
     if width < 1 or not 0 < similarity <= 1:
@@ -58,15 +73,28 @@ def similarity_groups(
         prefixes = profiles.join(leaders, "doc_id", "left_semi")
         seats = keep(_neighbourhoods(prefixes, similarity, keep))
         bitmaps = profiles.select("doc_id", "bitmap")
-        seats = keep(_screened(_tiles(bitmaps, seats, leaders, block_shingles), similarity))
-        forests = keep(_searched(_tiles(texts, seats, leaders, block_shingles), width, similarity))
-        linked = join_spread(members, keep(_linked(forests)), ["leader"], ["doc_id"], "left")
+
+        def searched(chosen: DataFrame, schedule: _Schedule) -> DataFrame:
+            def tiles(payload: DataFrame, taken: DataFrame) -> DataFrame:
+                scheduled = schedule(taken.join(leaders, "doc_id"), block_shingles)
+                return _tiles(possibly_among(payload, taken, "doc_id"), scheduled)
+
+            hopeful = keep(_screened(tiles(bitmaps, chosen), similarity))
+            return keep(_searched(tiles(texts, hopeful), width, similarity))
+
+        unsettled = seats.withColumn("settled", F.lit(False))
+        forests = searched(unsettled, _all_unsettled if count_links else _next_block_only)
+        linked = keep(_linked(forests))
+        crowded = keep(_crowded(seats.join(leaders, "doc_id"), block_shingles))
+        if not (count_links or crowded.isEmpty()):
+            rest = searched(keep(_with_settled(crowded, linked, keep)), _all_unsettled)
+            linked = keep(_linked(forests.union(rest)))
         return stage(
-            linked.selectExpr(
+            join_spread(members, linked, ["leader"], ["doc_id"], "left").selectExpr(
                 "doc_id",
                 "n_shingles",
                 "coalesce(component_id, leader) AS component_id",
-                "copies - 1 + zeroifnull(links) AS n_links",
+                *["copies - 1 + zeroifnull(links) AS n_links"] * count_links,
             )
         )
 
@@ -123,25 +151,69 @@ def _neighbourhoods(prefixes: DataFrame, similarity: Fraction, keep: Stage) -> D
     return listed.select("anchor", "doc_id").distinct()
 
 
-def _tiles(payload: DataFrame, seats: DataFrame, leaders: DataFrame, block_size: int) -> DataFrame:
+def _blocks_for(block_size: int, counted: str = "true") -> Column:
+    """The number of blocks for the `counted` seats, within both the shingles and the members."""
+    weight = F.greatest("n_shingles", F.lit(block_size // _MEMBERS_PER_BLOCK))
+    return F.ceil(F.sum(F.when(F.expr(counted), weight).otherwise(0)) / block_size)
+
+
+def _next_block_only(seats: DataFrame, block_size: int) -> DataFrame:
+    """The blocks of a neighbourhood in a ring. A single block meets itself, and so is complete."""
+    beside = "array_distinct(array(pmod(block - 1, blocks), pmod(block + 1, blocks)))"
+    return (
+        with_group_facts(seats, ["anchor"], {"blocks": _blocks_for(block_size)}, ["doc_id"])
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+        .withColumn("others", F.expr(beside))
+    )
+
+
+def _all_unsettled(seats: DataFrame, block_size: int) -> DataFrame:
+    """Unsettled blocks come first and meet all blocks. Settled ones meet only those."""
+    counts = {
+        "open": _blocks_for(block_size, "NOT settled"),
+        "closed": _blocks_for(block_size, "settled"),
+    }
+    block = "if(settled, open + pmod(xxhash64(doc_id), closed), pmod(xxhash64(doc_id), open))"
+    return (
+        with_group_facts(seats, ["anchor"], counts, ["doc_id"], lambda all_: all_.where("open > 0"))
+        .withColumn("block", F.expr(block))
+        .withColumn("others", F.expr("sequence(0, open + if(settled, 0, closed) - 1)"))
+    )
+
+
+def _crowded(seats: DataFrame, block_size: int) -> DataFrame:
+    """The seats of the neighbourhoods that need several blocks."""
+    sized = with_group_facts(seats, ["anchor"], {"blocks": _blocks_for(block_size)}, ["doc_id"])
+    return sized.where("blocks > 1").select("anchor", "doc_id")
+
+
+def _with_settled(seats: DataFrame, linked: DataFrame, keep: Stage) -> DataFrame:
+    """Add whether a seat's document is in the largest component of that neighbourhood so far."""
+    components = linked.selectExpr("leader AS doc_id", "component_id")
+    known = keep(seats.join(components, "doc_id", "left"))
+    sizes = known.dropna().groupBy("anchor", "component_id").count()
+    largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "component_id")).alias("largest"))
+    return join_spread(known, largest, ["anchor"], ["doc_id"], "left").selectExpr(
+        "anchor", "doc_id", "(component_id = largest.component_id) IS TRUE AS settled"
+    )
+
+
+def _tiles(payload: DataFrame, seats: DataFrame) -> DataFrame:
     """A document's `payload` once for each tile (`anchor`, `low`, `high`) that its block is in."""
-    blocks = {"blocks": F.ceil(F.sum("n_shingles") / block_size)}
-    by_document = (
-        with_group_facts(seats.join(leaders, "doc_id"), ["anchor"], blocks, spread_by=["doc_id"])
-        .groupBy("doc_id", "n_shingles", "copies")
-        .agg(F.sort_array(F.collect_set(F.struct("anchor", "blocks"))).alias("seats"))
+    seat = F.struct("anchor", "block", "others", "settled")
+    by_document = seats.groupBy("doc_id", "n_shingles", "copies").agg(
+        F.sort_array(F.collect_list(seat)).alias("seats")
     )
     return (
         payload.join(by_document, "doc_id")
         .select("*", F.posexplode("seats").alias("rank", "seat"))
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "seat.blocks"))
-        .withColumn("other", F.explode(F.expr("sequence(0, seat.blocks - 1)")))
+        .withColumn("other", F.explode("seat.others"))
         .selectExpr(
             "seat.anchor",
-            "least(block, other) AS low",
-            "greatest(block, other) AS high",
+            "least(seat.block, other) AS low",
+            "greatest(seat.block, other) AS high",
             "slice(seats.anchor, 1, rank) AS lower_anchors",
-            *("block", "n_shingles", "copies", *payload.columns),
+            *("seat.block", "seat.settled", "n_shingles", "copies", *payload.columns),
         )
     )
 
@@ -153,7 +225,8 @@ def _screened(tiles: DataFrame, similarity: Fraction) -> DataFrame:
     # Bitmaps are few bytes and much work, so adaptive execution would merge them into long tasks.
     tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_tile = tiles.repartition(tasks, *_TILE).groupBy(*_TILE)
-    return by_tile.applyInArrow(portable(screen), "anchor bigint, doc_id bigint").distinct()
+    seats = by_tile.applyInArrow(portable(screen), "anchor bigint, doc_id bigint, settled boolean")
+    return seats.distinct()
 
 
 def _searched(tiles: DataFrame, width: int, similarity: Fraction) -> DataFrame:

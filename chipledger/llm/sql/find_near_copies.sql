@@ -34,6 +34,5 @@ reach(doc_id, reached) AS (
     SELECT doc_id, b FROM reach JOIN links ON a = reached
 )
 SELECT doc_id, n_shingles,
-       (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+       (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id
 FROM sizes

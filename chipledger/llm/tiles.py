@@ -56,7 +56,7 @@ class Tile:
         return marks
 
     def plausible(self, similarity: Fraction) -> pa.Table:
-        """The `anchor` and `doc_id` of the members whose size and `bitmap` allow a link here."""
+        """The seats of the members whose size and `bitmap` allow a link here."""
         part, whole = similarity.as_integer_ratio()
         sizes = self._rows["n_shingles"].to_numpy()
         bitmaps = [np.frombuffer(bitmap, np.uint64) for bitmap in self._rows["bitmap"].to_pylist()]
@@ -72,7 +72,7 @@ class Tile:
                 near = apart * (whole + part) <= (sizes[rivals] + sizes[member]) * (whole - part)
                 if (partners := rivals[near & self._opposite(member)[rivals]]).size:
                     hopeful[partners] = hopeful[member] = True
-        return self._rows.select(["anchor", "doc_id"]).filter(hopeful)
+        return self._rows.select(["anchor", "doc_id", "settled"]).filter(hopeful)
 
     def forest(self, width: int, similarity: Fraction) -> pa.Table:
         """For each `leader` with links here: their number, and the `root` they connect it to.

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from chipledger.llm import near_copies
 from chipledger.llm.near_copies import drop_near_copies, find_near_copies, similarity_groups
 from chipledger.llm.skipping_index import SkippingIndex
 from tests.llm.support import ODD_TEXTS, assert_matches_sql, by_id, corpus, invented_words, prose
@@ -88,8 +89,27 @@ def test_groups_and_links_are_those_of_all_pairs(spark, width, threshold, block_
     long = prose(20_000, seed=3)
     texts = [*drifting_copies(width), *ODD_TEXTS, *ODD_TEXTS, "A b", "a  B", "É", "é"]
     texts += [long, long + " more"]
-    found = similarity_groups(corpus(spark, texts), width, float(threshold), block_shingles)
-    assert_same_rows(rows_of(found), all_pairs(texts, width, Fraction(threshold)))
+    arguments = corpus(spark, texts), width, float(threshold), block_shingles
+    expected = all_pairs(texts, width, Fraction(threshold))
+    assert_same_rows(rows_of(similarity_groups(*arguments, count_links=True)), expected)
+    for row in expected:
+        del row["n_links"]
+    assert_same_rows(rows_of(similarity_groups(*arguments)), expected)
+
+
+def test_a_family_of_near_copies_takes_linear_work(spark, monkeypatch):
+    seated, searched = [], near_copies._searched
+
+    def counted(tiles, *arguments):
+        seated.append(tiles.count())
+        return searched(tiles, *arguments)
+
+    monkeypatch.setattr(near_copies, "_searched", counted)
+    text = prose(40, seed=1)
+    docs = corpus(spark, [f"{text} end{n}" for n in range(3000)])
+    found = by_id(similarity_groups(docs, 3, 0.9, block_shingles=2000))
+    assert len(found) == 3000 and {row["component_id"] for row in found.values()} == {0}
+    assert sum(seated) <= 2 * 3000
 
 
 def test_a_similarity_at_the_threshold_links(spark, as_on_a_cluster):
