@@ -86,7 +86,7 @@ def _part(shard: list[_Conversation]) -> pa.RecordBatch:
 def _visited(
     trie: DoubleArray, shard: list[_Conversation], paths: list[list[int]]
 ) -> dict[int, _Node]:
-    """The nodes by state, parents first, with their members. A shard goes by its first `conv_id`."""
+    """The nodes by state, parents first, with their members. A shard goes by its first id."""
     nodes = {}
     for (conv_id, _, tokens), path in zip(shard, paths):
         for depth, state in enumerate(trie.walk(path)):

@@ -61,7 +61,7 @@ def fibonacci_words(count):
 def test_runs_are_those_of_every_period_and_place(spark, rule):
     chance = random.Random(rule.min_length)
     texts = [*(nested_loops(chance) for _ in range(150)), fibonacci_words(1500), *ODD_TEXTS]
-    texts += ["a " * 23, "a " * 24, "a\n\tA  " * 12, "é é " * 30, *["x y " * 8] * 3]
+    texts += ["a " * 23, "a " * 24, "a\n\tA  " * 12, "é\xa0é " * 30, *["x y " * 8] * 3]
     found = summarize_runs(periodic_runs(corpus(spark, texts).repartition(3), rule))
     assert_same_rows(rows_of(found), [summary_of(*doc, rule) for doc in enumerate(texts)])
 

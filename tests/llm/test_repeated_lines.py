@@ -32,7 +32,7 @@ def made_up_texts(count, seed):
     chance = random.Random(seed)
     lines = [prose(3, n) for n in range(2 * count)]
     lines += ["", "nine char", "ten chars.", "ÉÉÉÉÉ line", "ééééé LINE", "🙂" * 9, "🙂" * 10] * 9
-    dress = [str, str.upper, " \t{}\r".format, "\v{}\f".format, " {}".format]
+    dress = [str, str.upper, " \t{}\r".format, "\v{}\f".format, "\xa0{}".format]
     return [
         "\n".join(chance.choice(dress)(line) for line in chance.choices(lines, k=1 + n % 7))
         + "\nall rights reserved" * (n % 3 == 0)
