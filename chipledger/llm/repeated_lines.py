@@ -4,8 +4,8 @@ Lines are compared by their *key*: the line without the ASCII white space at its
 to Z in lower case. A key stands in a `LineIndex` as the first 128 bits of its SHA-256.
 
 A common line is reduced to one row per task before the shuffle, and is then looked up together
-with its document, so it crowds no task. Texts move at most once, to meet the numbers of the lines
-that they lose. Only built-in functions are used.
+with its document, so it crowds no task. Texts move once, to meet the numbers of the lines that
+they lose. Only built-in functions are used.
 """
 
 from itertools import pairwise
@@ -88,14 +88,15 @@ def _id_ranges(lines: DataFrame, count: int) -> list[Column]:
 
 def _lost_lines(lines: DataFrame, owners: DataFrame) -> DataFrame:
     """Per `doc_id`, the numbers of the lines `lost` because another document owns their key."""
-    lost = lines.join(owners, ["line_hash", "doc_id"], "anti")
+    lost = lines.join(owners.hint("merge"), ["line_hash", "doc_id"], "anti")
     return lost.groupBy("doc_id").agg(F.collect_list("line_no").alias("lost"))
 
 
 def _without(texts: DataFrame, losses: DataFrame) -> DataFrame:
+    """The losses grow with the corpus and are never broadcast. Hashing them spares a sort."""
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)
     return (
-        texts.join(losses, "doc_id", "left")
+        texts.join(losses.hint("shuffle_hash"), "doc_id", "left")
         .withColumn("lines", F.split("text", "\n"))
         .withColumn("kept", F.array_except(numbers, F.coalesce("lost", F.array())))
         .select(
