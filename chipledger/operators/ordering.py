@@ -43,7 +43,7 @@ def numbered(
 ) -> DataFrame:
     """Number all rows from `after` + 1 without gaps: by `order`, or unshuffled as they come."""
     sliced = _sliced(rows, order)
-    number = _in_earlier_slices(sliced, plus=after + 1) + F.col(_PLACE)
+    number = _of_slice(_rows_before(sliced)) + F.col(_PLACE) + (after + 1)
     return sliced.select(*rows.columns, number.alias(name))
 
 
@@ -57,23 +57,27 @@ def numbered_and_ranked(
     sliced = _sliced(rows.withColumn(_GROUP, key), [_GROUP, *order])
     last_slices = sliced.groupBy(_GROUP).agg(F.max(_SLICE).alias(_SLICE))
     in_slice = F.dense_rank().over(Window.partitionBy(_SLICE).orderBy(_GROUP))
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_before = _rows_before(sliced)
     return (
-        sliced.repartitionById(slices, _SLICE)
+        sliced.repartitionById(len(rows_before), _SLICE)
         .select(
-            (_in_earlier_slices(sliced, plus=1) + F.col(_PLACE)).alias(number),
-            (_in_earlier_slices(last_slices) + in_slice).alias(rank),
+            (_of_slice(rows_before) + F.col(_PLACE) + 1).alias(number),
+            (_of_slice(_rows_before(last_slices)) + in_slice).alias(rank),
             *rows.columns,
         )
         .sortWithinPartitions(number)
     )
 
 
-def _in_earlier_slices(counted: DataFrame, plus: int = 0) -> Column:
-    """How many of the `counted` rows lie before a row's slice. It takes one count per partition."""
+def _rows_before(counted: DataFrame) -> list[int]:
+    """For each slice, how many rows the earlier ones have: one count per partition at most."""
     sizes = dict(counted.groupBy(_SLICE).count().collect())
     counts = (sizes.get(slice_no, 0) for slice_no in range(max(sizes, default=0)))
-    return F.get(literal(list(accumulate(counts, initial=plus)), "array<bigint>"), _SLICE)
+    return list(accumulate(counts, initial=0))
+
+
+def _of_slice(numbers: list[int]) -> Column:
+    return F.get(literal(numbers, "array<bigint>"), _SLICE)
 
 
 def numbered_in_groups(

@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting whenever the measured partitions are small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Merge sorted buckets as they lie, without sorting them again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Noting the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Adaptive execution describes the whole plan again after every stage.

@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -12,6 +13,7 @@ from chipledger.sources import files
 
 _SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock = threading.Lock()
 
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -68,14 +70,23 @@ def workspace(spark: SparkSession) -> Iterator[Stage]:
         yield lambda rows: _written(rows, folder)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Of several threads, only the one that turned the setting on turns it off again."""
+    with _cleanup_lock:
+        was_off = spark.conf.get(_SHUFFLE_CLEANUP) == "false"
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            if was_off:
+                spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     """Write a new table in `folder`, and free the shuffle files that led to it at once."""
-    spark = rows.sparkSession
     path = f"{folder}/rows-{uuid4().hex}"
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

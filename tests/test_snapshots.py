@@ -1,13 +1,15 @@
 """Versions of a registry folder, and the shared folder for intermediate results."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from chipledger.schema import BIGINT
 from chipledger.sources.manifests import ConcurrentChange
-from chipledger.sources.scratch import shared_folder
+from chipledger.sources.scratch import shared_folder, stage_and_measure
 from chipledger.sources.snapshots import MOST_WRITES_BEFORE_COMPACTION, Snapshot
 from chipledger.sources.tables import SchemaMismatch, Table, columns, journal, read_tables
 from tests.support import rows_of
@@ -96,6 +98,18 @@ def test_a_namespace_of_another_folder_is_refused(spark, target):
         Snapshot.open(spark, f"{target}-2").create(LEFT).publish(LEFT, namespace=namespace)
 
 
+def test_measures_need_no_job_and_leave_the_settings_alone(spark):
+    def measured(size):
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", "measures")
+        return stage_and_measure(spark.range(size), F.count("*"))[1]
+
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with ThreadPoolExecutor(4) as pool:
+        assert list(pool.map(measured, range(12))) == list(range(12))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("measures")) == 12
+    assert spark.conf.get(setting) == "false"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
