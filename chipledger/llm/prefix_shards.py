@@ -1,12 +1,15 @@
-"""The part of a conversation trie that one *shard*, a bounded range of the sorted paths, holds.
+"""The part of a conversation trie that one *shard*, a bounded range of the sorted legs, holds.
 
-Only the nodes on a shard's first and last path can have members in other shards. These *upper*
-nodes get partial figures, and the digest of their prefix to be merged by. All others are complete.
+Only the nodes on a shard's first and last leg can have members or descendants in other shards.
+These *upper* nodes get partial figures, and the digest of their prefix to be merged by. All others
+are complete. A leg that may be continued fills its shard, and so is always the last one.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
+from itertools import groupby, pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,8 +20,8 @@ from chipledger.llm.double_array import ROOT, DoubleArray
 FIRST_SIDE, LAST_SIDE = 1, 2
 
 _NUMBERS = (
-    *("shard", "state", "parent", "depth", "tokens", "conv_id", "parent_conv_id", "sides"),
-    *("n_convs", "n_children", "n_leaves", "saved_tokens"),
+    *("shard", "leg", "state", "parent", "depth", "tokens", "conv_id", "parent_conv_id"),
+    *("sides", "runner", "n_convs", "n_children", "n_leaves", "saved_tokens"),
 )
 PART_SCHEMA = pa.schema(
     dict.fromkeys(_NUMBERS, pa.int64())
@@ -26,24 +29,37 @@ PART_SCHEMA = pa.schema(
 )
 
 
-class _Conversation(NamedTuple):
+class Leg(NamedTuple):
+    """Consecutive turns of a conversation. In a long one, digests name its first and last node."""
+
     conv_id: int
+    leg: int
+    origin: bytes | None
+    end: bytes | None
+    goes_on: bool | None
     path: list[bytes]
     tokens: list[int]
 
 
 @dataclass(slots=True)
 class _Node:
-    """A row of `PART_SCHEMA`. An upper node's sums leave out itself and its upper children."""
+    """A row of `PART_SCHEMA`. An upper node's sums leave out itself and its upper children.
+
+    A shard goes by the `conv_id` and the number of its first leg. The last node of a full leg names
+    that conversation as its `runner`. The root of a later leg has no members, as those are counted
+    where the leg before it ends.
+    """
 
     shard: int
+    leg: int
     state: int
     parent: int
     depth: int
     tokens: int
-    conv_id: int
+    conv_id: int | None
     parent_conv_id: int | None = None
     sides: int = 0
+    runner: int | None = None
     n_convs: int = 0
     n_children: int = 0
     n_leaves: int = 0
@@ -53,59 +69,64 @@ class _Node:
     conv_ids: list[int] = field(default_factory=list)
 
 
-def shard_parts(
-    batches: Iterator[pa.RecordBatch], turns_per_shard: int
-) -> Iterator[pa.RecordBatch]:
-    """Cut rows (`conv_id`, `path`, `tokens`) in path order into shards, and give their nodes."""
-    shard, turns = [], 0
-    for batch in batches:
-        for conversation in map(_Conversation, *(column.to_pylist() for column in batch.columns)):
-            shard.append(conversation)
-            turns += max(len(conversation.path), 1)
-            if turns >= turns_per_shard:
-                yield _part(shard)
+def shard_parts(batches: Iterator[pa.RecordBatch], full_leg: int) -> Iterator[pa.RecordBatch]:
+    """Cut sorted rows of `Leg` into shards of one origin and about `full_leg` turns, as nodes."""
+    legs = (leg for batch in batches for leg in map(Leg, *batch.to_pydict().values()))
+    for _, siblings in groupby(legs, key=attrgetter("origin")):
+        shard, turns = [], 0
+        for leg in siblings:
+            shard.append(leg)
+            turns += max(len(leg.path), 1)
+            if turns >= full_leg:
+                yield _part(shard, full_leg)
                 shard, turns = [], 0
-    if shard:
-        yield _part(shard)
+        if shard:
+            yield _part(shard, full_leg)
 
 
-def _part(shard: list[_Conversation]) -> pa.RecordBatch:
+def _part(shard: list[Leg], full_leg: int) -> pa.RecordBatch:
     turn_ids = {}
-    paths = [[turn_ids.setdefault(turn, len(turn_ids)) for turn in each.path] for each in shard]
+    paths = [[turn_ids.setdefault(turn, len(turn_ids)) for turn in leg.path] for leg in shard]
     trie = DoubleArray(paths)
-    nodes = _visited(trie, shard, paths)
+    nodes = _visited(trie, shard, paths, root_depth=shard[0].leg * full_leg)
     for side, outer in ((FIRST_SIDE, 0), (LAST_SIDE, -1)):
-        _mark_upper([nodes[state] for state in trie.walk(paths[outer])], shard[outer].path, side)
+        lineage = [nodes[state] for state in trie.walk(paths[outer])]
+        _mark_upper(lineage, shard[outer], side)
+        if len(paths[outer]) == full_leg:
+            lineage[-1].prefix, lineage[-1].runner = shard[outer].end, shard[outer].conv_id
     for node in reversed(nodes.values()):
         if not node.sides:
             _complete(node, nodes[node.parent])
+    if shard[0].leg:
+        nodes[ROOT].conv_id, nodes[ROOT].n_convs = None, 0
     values = {name: [getattr(node, name) for node in nodes.values()] for name in PART_SCHEMA.names}
     return pa.record_batch(values, schema=PART_SCHEMA)
 
 
 def _visited(
-    trie: DoubleArray, shard: list[_Conversation], paths: list[list[int]]
+    trie: DoubleArray, shard: list[Leg], paths: list[list[int]], root_depth: int
 ) -> dict[int, _Node]:
-    """The nodes by state, parents first, with their members. A shard goes by its first id."""
-    nodes = {}
-    for (conv_id, _, tokens), path in zip(shard, paths):
-        for depth, state in enumerate(trie.walk(path)):
+    """The nodes by state, parents first, with their members."""
+    nodes, name = {}, (shard[0].conv_id, shard[0].leg)
+    for leg, path in zip(shard, paths):
+        for depth, (state, size) in enumerate(zip(trie.walk(path), [0, *leg.tokens]), root_depth):
             if state not in nodes:
-                size, parent = 0 if state == ROOT else tokens[depth - 1], trie.check[state]
-                nodes[state] = _Node(shard[0].conv_id, state, parent, depth, size, conv_id)
+                nodes[state] = _Node(*name, state, trie.check[state], depth, size, leg.conv_id)
             node = nodes[state]
-            node.conv_id = min(node.conv_id, conv_id)
+            node.conv_id = min(node.conv_id, leg.conv_id)
             node.n_convs += 1
-        node.conv_ids.append(conv_id)
+        if not leg.goes_on:
+            node.conv_ids.append(leg.conv_id)
     return nodes
 
 
-def _mark_upper(lineage: list[_Node], turns: list[bytes], side: int) -> None:
-    prefix = None
-    for node, turn in zip(lineage, [b"", *turns]):
+def _mark_upper(lineage: list[_Node], leg: Leg, side: int) -> None:
+    lineage[0].prefix = leg.origin or b""
+    for (parent, node), turn in zip(pairwise(lineage), leg.path):
+        node.parent_prefix = parent.prefix
+        node.prefix = blake2b(parent.prefix + turn, digest_size=16).digest()
+    for node in lineage:
         node.sides |= side
-        node.parent_prefix = prefix
-        node.prefix = prefix = blake2b((prefix or b"") + turn, digest_size=16).digest()
 
 
 def _complete(node: _Node, parent: _Node) -> None:

@@ -1,9 +1,10 @@
 """The trie of all conversations' turns, which shows what training on shared prefixes would save.
 
-A conversation becomes a *path* of 128-bit turn digests, so no text is shuffled. The paths are
-sorted and cut into shards of bounded size, which spreads even a very common opening or a much
-copied conversation over many tasks. Each shard is packed into a double-array trie and traversed.
-The upper nodes, which shards may share, are two paths per shard, and are merged by aggregates.
+A conversation becomes a path of 128-bit turn digests, so no text is shuffled, and a very long path
+is cut into *legs*. The legs are sorted and cut into shards of bounded size, which spreads a common
+opening, a much copied conversation or an endless one over many tasks. Each shard is packed into a
+double-array trie and traversed. The upper nodes, which shards may share, are two legs per shard,
+and are merged by aggregates.
 """
 
 import hashlib
@@ -18,14 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chipledger.llm.corpus import CONVERSATIONS, or_empty
-from chipledger.llm.prefix_shards import FIRST_SIDE, LAST_SIDE, PART_SCHEMA, shard_parts
+from chipledger.llm.prefix_shards import FIRST_SIDE, LAST_SIDE, PART_SCHEMA, Leg, shard_parts
 from chipledger.operators.grouping import with_group_facts
+from chipledger.operators.ordering import numbered_in_groups
 from chipledger.operators.tasks import portable
-from chipledger.sources.scratch import stage
+from chipledger.sources.scratch import Stage, stage, workspace
 from chipledger.sources.tables import read_table
 
 _NODE = ["conv_id", "depth"]
-_FIGURES = ["parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+_SHARD = ["shard", "leg"]
+_SUMS = ["n_leaves", "saved_tokens"]
+_FIGURES = ["parent_conv_id", "n_convs", "n_children", *_SUMS]
 
 
 class PrefixTrie(NamedTuple):
@@ -53,22 +57,24 @@ def prefix_trie(
 
     `conversations` may list more values of `conv_id`; those without a turn end at the root.
     `tokens` measures a text, by default in code points. A task holds one shard at a time, which
-    has about `turns_per_shard` turns or one conversation's digests; that doesn't change the result.
+    has under twice `turns_per_shard` turns. That is also the length of a leg, and changes no node.
 
     A null role or text is empty, and texts of any length are compared whole. Turns without a
     number come first, ties go by digest, and a repeated row is one more turn. A row without
     `conv_id` is left out. Without conversations there is no node, not even the root.
     """
-    ordered = _paths(turns, conversations, tokens).repartitionByRange("path", "conv_id")
-    traverse = portable(partial(shard_parts, turns_per_shard=turns_per_shard))
-    in_order = ordered.sortWithinPartitions("path", "conv_id")
-    parts = stage(in_order.mapInArrow(traverse, from_arrow_schema(PART_SCHEMA)))
+    traverse = portable(partial(shard_parts, full_leg=turns_per_shard))
+    with workspace(turns.sparkSession) as keep:
+        legs = _legs(keep(_digested(turns, tokens)), conversations, turns_per_shard, keep)
+        order = ["origin", "path", "conv_id"]
+        in_order = legs.select(*Leg._fields).repartitionByRange(*order).sortWithinPartitions(*order)
+        parts = stage(in_order.mapInArrow(traverse, from_arrow_schema(PART_SCHEMA)))
 
     upper = stage(_with_whole_node(parts.where("sides > 0")))
-    parents = upper.selectExpr("shard", "state AS parent", "smallest AS upper_parent")
+    parents = upper.selectExpr(*_SHARD, "state AS parent", "smallest AS upper_parent")
 
     def with_parent(nodes: DataFrame) -> DataFrame:
-        joined = nodes.join(parents, ["shard", "parent"], "left")
+        joined = nodes.join(parents, [*_SHARD, "parent"], "left")
         return joined.withColumn("parent_conv_id", F.coalesce("upper_parent", "parent_conv_id"))
 
     lower = parts.where("sides = 0")
@@ -77,31 +83,53 @@ def prefix_trie(
     return PrefixTrie(nodes, endings.where(F.size("conv_ids") > 0))
 
 
-def _paths(
-    turns: DataFrame, conversations: DataFrame | None, tokens: Callable[[Column], Column]
-) -> DataFrame:
-    """Per `conv_id`: the `path` of its turns' digests, and their `tokens`."""
+def _digested(turns: DataFrame, tokens: Callable[[Column], Column]) -> DataFrame:
+    """Each turn's `digest` and `tokens`, with a number that keeps a repeated `row` apart."""
     role, text = or_empty("role"), or_empty("text")
     digest = F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)
-    step = F.struct(
+    return turns.where("conv_id IS NOT NULL").select(
+        F.col("conv_id").cast("bigint"),
         "turn",
         F.unhex(digest.substr(1, 32)).alias("digest"),
         F.zeroifnull(tokens(text)).cast("bigint").alias("tokens"),
+        F.monotonically_increasing_id().alias("row"),
     )
-    steps = turns.select("conv_id", step.alias("step"))
+
+
+def _legs(turns: DataFrame, conversations: DataFrame | None, size: int, keep: Stage) -> DataFrame:
+    """A row of `Leg` for every `size` turns of a conversation, and an empty one if it has none."""
+    ranked = numbered_in_groups(turns, "rank", ["conv_id"], ["turn", "digest", "row"])
+    step = "struct(rank, digest, tokens) AS step"
+    steps = ranked.selectExpr("conv_id", f"(rank - 1) DIV {size:d} AS leg", step)
     if conversations is not None:
-        steps = steps.unionByName(conversations.select("conv_id"), allowMissingColumns=True)
-    return (
-        steps.where("conv_id IS NOT NULL")
-        .groupBy("conv_id")
+        listed = conversations.where("conv_id IS NOT NULL").selectExpr("conv_id", "0 AS leg")
+        steps = steps.unionByName(listed, allowMissingColumns=True)
+    legs = keep(
+        steps.groupBy("conv_id", "leg")
         .agg(F.sort_array(F.collect_list("step")).alias("steps"))
-        .selectExpr("bigint(conv_id) AS conv_id", "steps.digest AS path", "steps.tokens AS tokens")
+        .selectExpr("conv_id", "leg", "steps.digest AS path", "steps.tokens AS tokens")
     )
 
+    along = Window.partitionBy("conv_id").orderBy("leg")
+
+    def digest_up_to(last: int) -> Column:
+        """The hashes of a conversation's legs so far, merged. Each of them includes its number."""
+        so_far = along.rowsBetween(Window.unboundedPreceding, last)
+        halves = (F.hex(F.bit_xor(half).over(so_far)) for half in ("high", "low"))
+        return F.unhex(F.concat(*(F.lpad(half, 16, "0") for half in halves)))
+
+    is_long = (F.col("leg") > 0) | (F.size("path") == size)
+    hashes = ("xxhash64(0, leg, path) AS high", "xxhash64(1, leg, path) AS low")
+    hashed = legs.where(is_long).selectExpr("conv_id", "leg", *hashes)
+    ends = {"origin": digest_up_to(-1), "end": digest_up_to(0)}
+    marks = hashed.withColumns({**ends, "goes_on": F.lead("leg").over(along).isNotNull()})
+    long_legs = legs.where(is_long).join(marks, ["conv_id", "leg"])
+    return long_legs.unionByName(legs.where(~is_long), allowMissingColumns=True)
+
 
 def _with_whole_node(upper: DataFrame) -> DataFrame:
     """Add to each shard's part of a node the node's `smallest` member, `members` and `children`."""
-    edges = upper.where("depth > 0").select("parent_prefix", "prefix").distinct()
+    edges = upper.select("parent_prefix", "prefix").dropna().distinct()
     branching = edges.groupBy(F.col("parent_prefix").alias("prefix")).count()
 
     def with_upper_children(nodes: DataFrame) -> DataFrame:
@@ -119,26 +147,39 @@ def _with_whole_node(upper: DataFrame) -> DataFrame:
 def _merged(upper: DataFrame) -> DataFrame:
     """One row per upper node. What a node adds itself is counted where its smallest member lies."""
 
-    def in_subtree(amount: str) -> Column:
+    def in_subtree(name: str) -> Column:
         """A shard's upper nodes form a stem that forks once, into its first and its last side."""
         in_shard, on_side = (
-            F.sum(F.expr(amount)).over(Window.partitionBy(*keys).orderBy(F.desc("depth")))
-            for keys in (["shard"], ["shard", "sides"])
+            F.sum(name).over(Window.partitionBy(*keys).orderBy(F.desc("depth")))
+            for keys in (_SHARD, [*_SHARD, "sides"])
         )
         return F.when(F.col("sides") == FIRST_SIDE | LAST_SIDE, in_shard).otherwise(on_side)
 
-    sums = {
-        "n_leaves": "n_leaves + int(conv_id = smallest AND children = 0)",
-        "saved_tokens": "saved_tokens + if(conv_id = smallest, (members - 1) * tokens, 0)",
+    own = {
+        "n_leaves": F.expr("n_leaves + if(conv_id = smallest AND children = 0, 1, 0)"),
+        "saved_tokens": F.expr("saved_tokens + if(conv_id = smallest, (members - 1) * tokens, 0)"),
     }
     return (
-        upper.withColumns({name: in_subtree(amount) for name, amount in sums.items()})
+        _with_later_legs(upper.withColumns(own))
+        .withColumns({name: in_subtree(name) for name in _SUMS})
+        .where("n_convs > 0")
         .groupBy("smallest", "depth", "parent_conv_id", "members", "children")
-        .agg(*map(F.sum, sums))
+        .agg(*map(F.sum, _SUMS))
         .toDF(*_NODE, *_FIGURES)
     )
 
 
+def _with_later_legs(upper: DataFrame) -> DataFrame:
+    """Add the sums of each shard to the ends of the earlier legs of its first conversation."""
+    handover = [F.col("shard").alias("runner"), (F.col("leg") - 1).alias("leg")]
+    totals = [F.sum(name).alias(f"later_{name}") for name in _SUMS]
+    later = upper.where("leg > 0").groupBy(*handover).agg(*totals)
+    onwards = Window.partitionBy("runner").orderBy(F.desc("leg"))
+    sums = {n: F.col(n) + F.zeroifnull(F.sum(f"later_{n}").over(onwards)) for n in _SUMS}
+    ends = upper.where("runner IS NOT NULL").join(later, ["runner", "leg"], "left")
+    return upper.where("runner IS NULL").union(ends.withColumns(sums).select(upper.columns))
+
+
 def describe_nodes(trie: PrefixTrie) -> DataFrame:
     """The nodes with `ends_sha256`, the SHA-256 of the ids that end there, joined by commas.
 

@@ -64,7 +64,7 @@ def test_a_double_array_is_packed_densely():
     assert len(DoubleArray(paths).check) < 2 * len(nodes)
 
 
-@pytest.mark.parametrize("turns_per_shard", [1, 17, 50_000])
+@pytest.mark.parametrize("turns_per_shard", [1, 3, 17, 50_000])
 def test_nodes_do_not_depend_on_the_shards(spark, as_on_a_cluster, turns_per_shard):
     chance = random.Random(turns_per_shard)
     said = [("user", "hi"), ("use", "rhi"), ("user", "Hi"), (None, "né🙂"), ("", "né🙂")]
@@ -78,9 +78,11 @@ def test_nodes_do_not_depend_on_the_shards(spark, as_on_a_cluster, turns_per_sha
     assert max(len(row["conv_ids"]) for row in rows_of(trie.endings)) <= turns_per_shard
 
 
-def test_a_very_long_conversation_is_followed_to_its_end(spark):
+@pytest.mark.parametrize("turns_per_shard", [1000, 50_000])
+def test_a_very_long_conversation_is_followed_to_its_end(spark, turns_per_shard):
     long = [("user", f"{n:05}") for n in range(20_000)]
-    nodes = prefix_trie(turns_of(spark, {1: long, 2: [*long, ("user", "bye")], 3: long[:5]})).nodes
+    turns = turns_of(spark, {1: long, 2: [*long, ("user", "bye")], 3: long[:5]})
+    nodes = prefix_trie(turns, turns_per_shard=turns_per_shard).nodes
     [root], [last] = (rows_of(nodes.where(nodes.depth == depth)) for depth in (0, 20_001))
     assert (root["n_leaves"], root["saved_tokens"]) == (1, 5 * 20_005)
     assert (last["conv_id"], last["parent_conv_id"], last["n_convs"]) == (2, 1, 1)
