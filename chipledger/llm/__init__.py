@@ -2,5 +2,6 @@
 
 They take DataFrames with a bigint `doc_id` and a `text`. Other columns are never read, whatever
 their names, and filters return them unchanged. An id names one document, so rows that share it
-are taken for repeats of one row. Nothing else in the library needs this package.
+are taken for repeats of one row, and each operator says whether those count once or again. Nothing
+else in the library needs this package.
 """

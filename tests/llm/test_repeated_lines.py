@@ -82,7 +82,7 @@ def test_a_batch_merges_with_the_runs_where_they_lie(spark):
         index, _ = index.add(batch, lines.where(lines.doc_id % 3 == batch))
     plan = plan_of(index.unseen(lines))
     assert len(re.findall("SortMergeJoin .*LeftAnti", plan)) == 2
-    assert plan.count("Exchange") == 1
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
     assert index.unseen(lines).count() == 30
 
 
