@@ -4,7 +4,9 @@ Every stage is a function of the session, the documents that the stage before it
 data folder. All but the last return whole rows of `documents`, unchanged.
 
 A null text is empty throughout, and all empty texts are copies of one another. Rows without an id
-and repeats of a row leave at the first deduplication. No documents give no sequences.
+and repeats of a row leave at the first deduplication. Every stage reads a text of any length whole,
+and packing cuts a long one over several sequences. Of exact copies the longest stays and of near
+copies the first, with ties going to the lowest id. No documents give no sequences.
 """
 
 from pyspark.sql import DataFrame, SparkSession
