@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chipledger.operators.grouping import join_spread
+from chipledger.operators.grouping import join_spread, union_all
+from chipledger.operators.keys import possible_holders
 from chipledger.operators.links import decide_links
 from chipledger.operators.ordering import numbered
 from chipledger.operators.screening import narrowed
@@ -32,6 +33,15 @@ def judge_link_changes(pets: DataFrame, chips: DataFrame, requests: DataFrame) -
     )
 
 
+def _concerned(pets: DataFrame, requests: DataFrame) -> DataFrame:
+    """The links of the pets that a request names, or that hold a chip which one asks for."""
+    screened = (
+        possible_holders(pets, column, requests.select(F.col(asked).alias("value")))
+        for column, asked in (("id", "pet_id"), ("chip_id", "new_chip_id"))
+    )
+    return stage(union_all(screened).select("id", "chip_id").distinct())
+
+
 def _with_links(state: Snapshot, links: DataFrame) -> Rewrite:
     """The pets after each `id` in `links` has got its `new_chip_id`."""
     pets = narrowed(state.read_keyed(PETS), "id", links.select("id")).join(links, "id")
@@ -43,7 +53,8 @@ def commit_link_changes(state: Snapshot, requests: DataFrame) -> tuple[Snapshot,
     """Apply the requests that are new; return the state, and the pets with what befell them."""
     requests = state.unrecorded(requests, _SEEN_LINK_CHANGES)
     chips = narrowed(state.read_keyed(CHIPS), "id", requests.select("new_chip_id"))
-    judged = stage(judge_link_changes(state.read(PETS), chips, requests))
+    concerned = _concerned(state.read_keyed(PETS), requests)
+    judged = stage(judge_link_changes(concerned, chips, requests))
     is_accepted = F.isnull("rule")
     outcomes = judged.groupBy(F.col("pet_id").alias("id")).agg(
         F.count_if(is_accepted).alias("accepted"),
