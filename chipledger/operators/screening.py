@@ -12,6 +12,7 @@ from chipledger.sources.arrangement import id_range, is_arranged
 
 # With more values than this, few row groups would fail to hold one of them or seem to.
 MOST_LISTED_VALUES = 1000
+_SIEVE_WORDS = 1 << 21
 
 
 def near(stored: DataFrame, column: str, ids: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def has_prefix(stored: DataFrame, column: str, prefix: str) -> Column:
 
 
 def possibly_among(
-    rows: DataFrame, wanted: DataFrame, column: str, words: int = 1 << 21
+    rows: DataFrame, wanted: DataFrame, column: str, words: int = _SIEVE_WORDS
 ) -> DataFrame:
     """The rows whose `column` has a value that it also has in `wanted`, and a few others.
 
@@ -61,11 +62,33 @@ def possibly_among(
     Only those numbers are broadcast, 32 MB by default, and `rows` is not shuffled. More values
     let more rows through, but never lose one. The column must have one type on both sides.
     """
+    sieve, is_marked = _sieve(wanted, column, words)
+    return rows.join(sieve, is_marked).drop(sieve["_word"], sieve["_bits"])
+
+
+def surely_not_among(
+    rows: DataFrame, wanted: DataFrame, column: str, words: int = _SIEVE_WORDS
+) -> DataFrame:
+    """Exactly the rows that `possibly_among` leaves out."""
+    return rows.join(*_sieve(wanted, column, words), "left_anti")
+
+
+def flagged_if_among(
+    rows: DataFrame, wanted: DataFrame, column: str, flag: str, words: int = _SIEVE_WORDS
+) -> DataFrame:
+    """All rows, with a `flag` that is true for those that `possibly_among` keeps."""
+    sieve, is_marked = _sieve(wanted, column, words)
+    flagged = rows.join(sieve, is_marked, "left").withColumn(flag, F.isnotnull(sieve["_word"]))
+    return flagged.drop(sieve["_word"], sieve["_bits"])
+
+
+def _sieve(wanted: DataFrame, column: str, words: int) -> tuple[DataFrame, Column]:
+    """The words of the Bloom filter, and the join condition under which a row passes it."""
     hashed = f"xxhash64(`{column}`)"
     word = F.expr(f"pmod(shiftright({hashed}, 18), {words:d})")
     bits = F.expr(
         " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12))
     )
     sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_marked = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(sieve), is_marked).select(rows.columns)
+    is_marked = (word == sieve["_word"]) & (bits.bitwiseAND(sieve["_bits"]) == bits)
+    return F.broadcast(sieve), is_marked

@@ -3,6 +3,7 @@
 import re
 import unicodedata
 from collections import Counter
+from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
@@ -143,27 +144,43 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def scanned(rows: DataFrame, table: Table) -> Counter:
-    """Fetch the rows, and count the `files` of a table that were opened and the `rows` decoded."""
+def _steps_run(rows: DataFrame) -> Iterator:
+    """Fetch the rows, and go through the nodes of the plan that ran."""
 
-    def under(node) -> Counter:
+    def under(node) -> Iterator:
         if node.nodeName() == "AdaptiveSparkPlan":
-            return under(node.executedPlan())
-        if node.nodeName().endswith("QueryStage"):
-            return under(node.plan())
-        if node.nodeName().startswith("Scan parquet"):
-            if f"/{table.name}" not in node.relation().location().rootPaths().head().toString():
-                return Counter()
-            names = {"files": "numFiles", "rows": "numOutputRows"}
-            return Counter({key: node.metrics().apply(name).value() for key, name in names.items()})
-        children = node.children()
-        return sum((under(children.apply(n)) for n in range(children.size())), Counter())
+            yield from under(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from under(node.plan())
+        else:
+            yield node
+            children = node.children()
+            for n in range(children.size()):
+                yield from under(children.apply(n))
 
     fresh = rows.select("*")
     fresh.collect()
     return under(fresh._jdf.queryExecution().executedPlan())
 
 
+def scanned(rows: DataFrame, table: Table) -> Counter:
+    """Fetch the rows, and count the `files` of a table that were opened and the `rows` decoded."""
+    counts, names = Counter(), {"files": "numFiles", "rows": "numOutputRows"}
+    for scan in (node for node in _steps_run(rows) if node.nodeName().startswith("Scan parquet")):
+        if f"/{table.name}" in scan.relation().location().rootPaths().head().toString():
+            counts += {key: scan.metrics().apply(name).value() for key, name in names.items()}
+    return counts
+
+
+def shuffled(rows: DataFrame, column: str) -> int:
+    """Fetch the rows, and count those that were written to a shuffle with the given column."""
+    return sum(
+        node.metrics().apply("shuffleRecordsWritten").value()
+        for node in _steps_run(rows)
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames())
+    )
+
+
 def assert_scalable(rows: DataFrame) -> None:
     """No join without keys, no row-at-a-time Python, and no window over all rows but a top-k."""
     plan = plan_of(rows)
