@@ -1,5 +1,6 @@
 """Per-group counts, facts and rankings that never gather a whole group in one task."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from chipledger.functions.text import plain
 
-# One salt per bit of a bigint, so that a group can note the salts it uses in a single number.
-_SALTS = 64
+# A group notes the salts that it uses as the bits of a few bigints, which aggregate unsorted.
+_SALTS_PER_MASK, _MOST_MASKS = 64, 64
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -63,8 +64,8 @@ def with_group_facts(
 
     A window sends a group to one task. Here the facts are pre-aggregated and joined back on a
     salt taken from `spread_by`, columns that vary within a group. A group's facts are copied
-    only to the salts that its rows have, so small groups cost nothing extra, and adaptive
-    execution can split the join further.
+    only to the salts that its rows have, so small groups cost nothing extra. There are about as
+    many salts as shuffle partitions, from 64 to 4,096, and adaptive execution can split further.
 
     `refine` may extend or filter the one-row-per-group frame before the join. Rows of groups
     that it drops are dropped with them, as are rows with a null key.
@@ -95,17 +96,26 @@ def _join_by_salt(
     refine: Callable[[DataFrame], DataFrame],
     how: str,
 ) -> DataFrame:
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)).cast("int"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    masks = min(math.ceil(partitions / _SALTS_PER_MASK), _MOST_MASKS)
+    salt = F.pmod(F.xxhash64(*spread_by), F.lit(masks * _SALTS_PER_MASK)).cast("int")
+    salted = rows.withColumn("_salt", salt)
+    bit = f"shiftleft(1L, _salt % {_SALTS_PER_MASK})"
+    used = (f"bit_or(if(_salt DIV {_SALTS_PER_MASK} = {mask}, {bit}, 0))" for mask in range(masks))
     groups = salted.groupBy(*keys).agg(
-        F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_salts"),
+        F.array(*map(F.expr, used)).alias("_masks"),
         *(fact.alias(name) for name, fact in facts.items()),
     )
     copies = (
         refine(groups)
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        .where(F.bit_get("_salts", "_salt") == 1)
+        .select("*", F.posexplode("_masks").alias("_mask_no", "_mask"))
+        .where("_mask != 0")
+        .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(_SALTS_PER_MASK - 1))))
+        .where(F.bit_get("_mask", "_bit") == 1)
+        .withColumn("_salt", F.col("_mask_no") * _SALTS_PER_MASK + F.col("_bit"))
+        .drop("_masks", "_mask_no", "_mask", "_bit")
     )
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt", "_salts")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def first_per_group(
