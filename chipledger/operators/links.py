@@ -1,7 +1,7 @@
 """Decide requests that change a one-to-one link, exactly as if they ran one by one.
 
 Unlike a claim, such a request doesn't name what it gives up: that is whatever the child is
-linked to by then.
+linked to by then. A request without a rival, the usual kind, is decided by an expression.
 """
 
 from collections.abc import Iterator
@@ -16,6 +16,12 @@ from chipledger.sources.scratch import stage
 
 _WANTED = ("parent", "parent_children", "parent_first_change")
 _CURRENT = ("current", "current_children", "current_first_change")
+# The verdict on a request if no other one concerns its child or either of the two parents.
+_UNRIVALLED = f"""CASE
+    WHEN greatest(child_requests, parent_mentions, current_mentions) > 1 THEN NULL
+    WHEN parent IS NULL OR (`exists` AND parent_children = 0) THEN {GRANTED}
+    ELSE {REFUSED}
+END"""
 
 
 def decide_links(
@@ -43,7 +49,9 @@ def _outlook(requests: DataFrame, links: DataFrame) -> DataFrame:
     A parent's state is its number of children and the first request that could change that: one
     of those children's, or for a free parent any that asks for it.
     """
-    firsts = requests.groupBy("child").agg(F.min("request").alias("child_first"))
+    firsts = requests.groupBy("child").agg(
+        F.min("request").alias("child_first"), F.count("*").alias("child_requests")
+    )
     children = links.join(firsts, "child", "left")
     first_change = "if(sum(held) > 0, min(request) FILTER (WHERE held = 1), min(request))"
     parents = stage(
@@ -53,14 +61,15 @@ def _outlook(requests: DataFrame, links: DataFrame) -> DataFrame:
         .groupBy("parent")
         .agg(F.sum("held"), F.expr(first_change), F.count("request").alias("mentions"))
         .where("mentions > 0")
-        .drop("mentions")
-        .toDF(*_WANTED)
+        .toDF(*_WANTED, "parent_mentions")
     )
     askers = children.where("child_first IS NOT NULL").withColumnRenamed("parent", "current")
-    standing = join_spread(askers, parents.toDF(*_CURRENT), ["current"], ["child"], "left")
+    currents = parents.toDF(*_CURRENT, "current_mentions")
+    standing = join_spread(askers, currents, ["current"], ["child"], "left")
     wishes = stage(join_spread(requests, parents, ["parent"], ["request"], "left"))
+    verdict = F.expr(_UNRIVALLED).alias("verdict")
     return join_spread(wishes, standing, ["child"], ["request"]).select(
-        "group", "request", "child", "child_first", "exists", *_WANTED, *_CURRENT
+        "group", "request", "child", "child_first", "exists", *_WANTED, *_CURRENT, verdict
     )
 
 
