@@ -8,17 +8,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chipledger.operators import cascades
+from chipledger.operators import cascades, contests
 from chipledger.operators.chains import follow_chains
 from chipledger.operators.claims import decide_in_order
 from chipledger.operators.components import connected_components
 from chipledger.operators.contests import Contest
-from chipledger.operators.grouping import with_group_facts
+from chipledger.operators.grouping import join_spread, with_group_facts
 from chipledger.operators.inequality import dominated_pairs
 from chipledger.operators.links import decide_links
 from chipledger.operators.medians import exact_median
 from chipledger.operators.ordering import SortedGroups, numbered, numbered_in_groups
-from chipledger.operators.screening import possibly_among
+from chipledger.operators.screening import flagged_if_among, possibly_among, surely_not_among
 from chipledger.operators.typos import one_edit_links
 from tests import one_by_one
 from tests.support import assert_same_rows, frame_of, plan_of, rows_of, values_of
@@ -102,6 +102,19 @@ def test_one_group_is_spread_over_many_tasks(spark, with_settings):
             assert largest_partition(rows.where(F.col("n") > 0)) < 5_000
 
 
+def test_more_partitions_bring_more_salts(spark, with_settings):
+    rows = spark.range(0, 6_000, 1, 2).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
+    table = spark.range(-1, 3_000, 1, 1).selectExpr("id AS key", "2 * id AS twice")
+    with with_settings({"spark.sql.shuffle.partitions": "150"}):
+        joined = join_spread(rows, table, ["key"], ["id"], "left")
+        found = rows_of(joined.withColumn("task", F.spark_partition_id()))
+    assert len({row["task"] for row in found if row["key"] == -1}) > 90
+    assert_same_rows(
+        [{name: row[name] for name in joined.columns} for row in found],
+        rows_of(rows.join(table, "key", "left")),
+    )
+
+
 @pytest.mark.parametrize("different_values", [2, 7, 2_000])
 def test_exact_median(skewed, different_values):
     numbers = skewed.withColumn("id", F.col("id") % different_values)
@@ -169,7 +182,7 @@ def test_the_work_on_one_long_chain_grows_in_proportion(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("rows_per_block", [90, 10_000])
-@pytest.mark.parametrize("children", [6, 60])
+@pytest.mark.parametrize("children", [6, 60, 900])
 def test_links_are_granted_as_if_one_by_one(spark, children, rows_per_block):
     random, parents = Random(children), range(children)
     choices = [None, -1, *parents]
@@ -185,6 +198,24 @@ def test_links_are_granted_as_if_one_by_one(spark, children, rows_per_block):
     assert values_of(verdicts, "request", "granted") == expected
 
 
+def test_only_rival_link_requests_enter_a_block(spark, monkeypatch):
+    def recording(rows, *arguments):
+        entered.update(row["request"] for row in rows_of(rows))
+        return map_blocks(rows, *arguments)
+
+    entered, map_blocks = set(), contests.map_blocks
+    monkeypatch.setattr(contests, "map_blocks", recording)
+    links = {1: None, 2: 20, 3: 30, 4: None, 5: None, 6: None, 7: None, 8: 80}
+    wishes = {1: 10, 2: None, 3: 80, 4: -1, 5: 50, 6: 50, 7: None}
+    requests = [(child, child, parent, parent != -1 or None) for child, parent in wishes.items()]
+    verdicts = decide_links(
+        frame_of(spark, "request long, child long, parent long, exists boolean", requests),
+        frame_of(spark, "child long, parent long", list(links.items())),
+    )
+    assert values_of(verdicts, "request", "granted") == {n: n not in (3, 4, 6) for n in wishes}
+    assert entered == {5, 6}
+
+
 def groups_of(labels: dict) -> set[frozenset]:
     return {frozenset(n for n in labels if labels[n] == label) for label in set(labels.values())}
 
@@ -241,6 +272,16 @@ def test_screening_loses_no_match_however_full_the_filter(spark, words, most_kep
     assert len(kept) <= most_kept
 
 
+def test_the_screens_agree_and_leave_other_columns_alone(spark):
+    rows = spark.range(2_000).selectExpr("id", "'own' AS _word", "'own' AS _bits")
+    screen = (rows, rows.where("id % 10 = 0"), "id")
+    flagged = flagged_if_among(*screen, "passes", words=8)
+    for side, flag in ((possibly_among, "passes"), (surely_not_among, "NOT passes")):
+        found = rows_of(side(*screen, words=8))
+        assert found and list(found[0]) == rows.columns
+        assert_same_rows(found, rows_of(flagged.where(flag).drop("passes")))
+
+
 def test_long_and_merging_chains(spark):
     long_chain = [(n, n + 1 if n < 300 else None, f"step {n}") for n in range(1, 301)]
     steps = [*long_chain, (1_000, 299, "joins"), (2_000, None, "alone")]
