@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from chipledger.llm.words import split_words
+from chipledger.llm.words import LONGEST_REMEMBERED, split_words
 
 ID_TYPE = np.dtype("<u4")
 
@@ -26,7 +26,7 @@ def _packed(ids: list[int]) -> bytes:
 
 
 class _WordIds(dict):
-    """The ids of the words met so far. A plain Latin word goes straight to the model."""
+    """The ids of the short words met so far. A plain Latin word goes straight to the model."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer, self._model = tokenizer, tokenizer.model
@@ -46,7 +46,9 @@ class _WordIds(dict):
             ids = encoding.ids
         else:
             ids = [token.id for token in self._model.tokenize(word.translate(self._spelling))]
-        self[word] = packed = _packed(ids)
+        packed = _packed(ids)
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = packed
         return packed
 
     def of(self, words: pa.Array) -> pa.Array:

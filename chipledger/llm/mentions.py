@@ -10,12 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from chipledger.llm.lexicon import Lexicon
-from chipledger.llm.words import split_words
+from chipledger.llm.words import LONGEST_REMEMBERED, split_words
 
 # Symbols between letters stay in the word, as they are a common disguise.
 WORD = re.compile(r"[^\W_]+(?:[!@$*][^\W_]+)*")
 WINDOW, CUE_WINDOW = 12, 3
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 250_000, 64
+_REMEMBERED_WORDS = 250_000
 
 _OPEN_QUOTE = re.compile(r"""(?:^|[\s(:\[])["“„«‘'](?:[^"“”»’']|(?<=\w)['’](?=\w))*$""")
 _CLOSED_QUOTE = re.compile(r"""["“”»’'](?!\w)""")
@@ -102,6 +102,6 @@ class MentionFinder:
         }
         if len(self._harmless) > _REMEMBERED_WORDS:
             self._harmless.clear()
-        short = (piece for piece in pieces if len(piece) <= _LONGEST_REMEMBERED)
+        short = (piece for piece in pieces if len(piece) <= LONGEST_REMEMBERED)
         self._harmless.update(piece for piece in short if piece not in suspect)
         return suspect

@@ -8,7 +8,6 @@ way (Song et al., "Fast WordPiece Tokenization", 2021). Nothing is shuffled.
 
 from collections import deque
 from collections.abc import Callable, Iterable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
 from chipledger.llm.corpus import DOCUMENTS, tokenizer_file
-from chipledger.llm.words import map_texts, split_words, sums_between
+from chipledger.llm.words import LONGEST_REMEMBERED, map_texts, split_words, sums_between
 from chipledger.sources.tables import read_table
 
 CONTINUATION = "##"
@@ -98,7 +97,7 @@ def word_piece_counts(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     """For each row: `doc_id`, `n_words`, `n_tokens`, and the `n_unknown` words among them.
 
     Words end at white space, and each punctuation mark is a word. A word that the vocabulary
-    cannot spell is one token. Words and texts may have any length.
+    cannot spell is one token. Words and texts may have any length; a task caches only short words.
 
     A null or empty text has three zeros. Every row is counted on its own, so repeated rows and
     rows without an id stay. No rows give no rows.
@@ -109,16 +108,29 @@ def word_piece_counts(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     return docs.select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")
 
 
-def _counter(automaton: PieceAutomaton) -> Callable[[pa.Array], pa.Array]:
-    @lru_cache(_REMEMBERED_WORDS)
-    def count_unspaced(text: str) -> tuple[int, int, int]:
-        lengths = [*map(automaton.count, [text] if text.isalnum() else _WORD.findall(text))]
+class _WordCounts(dict):
+    """The words, tokens and unknown words in each short run without spaces that was met so far."""
+
+    def __init__(self, automaton: PieceAutomaton) -> None:
+        self._pieces = automaton.count
+
+    def __missing__(self, text: str) -> tuple[int, int, int]:
+        lengths = [*map(self._pieces, [text] if text.isalnum() else _WORD.findall(text))]
         unknown = lengths.count(0)
-        return len(lengths), sum(lengths) + unknown, unknown
+        counts = len(lengths), sum(lengths) + unknown, unknown
+        if len(text) <= LONGEST_REMEMBERED:
+            self[text] = counts
+        return counts
+
+
+def _counter(automaton: PieceAutomaton) -> Callable[[pa.Array], pa.Array]:
+    remembered = _WordCounts(automaton)
 
     def count(texts: pa.Array) -> pa.Array:
+        if len(remembered) > _REMEMBERED_WORDS:
+            remembered.clear()
         words = split_words(texts)
-        known = np.fromiter(map(count_unspaced, words.vocabulary.to_pylist()), (np.int64, 3))
+        known = np.fromiter(map(remembered.__getitem__, words.vocabulary.tolist()), (np.int64, 3))
         totals = [sums_between(column[words.codes], words.bounds) for column in known.T]
         return pa.StructArray.from_arrays(totals, _COUNTS)
 

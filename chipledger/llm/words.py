@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from chipledger.llm.corpus import or_empty
 from chipledger.operators.tasks import portable
 
+# A cache of words keeps none with more code points than this, which bounds it in bytes too.
+LONGEST_REMEMBERED = 64
 _SLICE_BYTES = 2 << 20
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from chipledger.llm.corpus import tokenizer_file
 from chipledger.llm.encoding import Encoder
 from chipledger.llm.packing import PackingRules, best_cuts, pack_documents, pack_sequences
+from chipledger.llm.words import LONGEST_REMEMBERED
 from tests.llm.support import ODD_TEXTS, corpus, prose
 from tests.support import assert_same_rows, load_rows, rows_of
 
@@ -107,3 +108,12 @@ def test_the_job_covers_every_token_with_little_padding(spark, medium_dir, token
         left[piece["doc_id"]] = ids[size:]
     assert not any(left.values())
     assert tokens / (4096 * len(sequences)) > 0.99
+
+
+def test_long_words_are_encoded_but_not_remembered(tokenizer):
+    encoder, text = Encoder(tokenizer.to_str()), "short " + "ab" * 2_000
+    [ids] = encoder.encode([text.encode()])
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(ids, "<u4").tolist() == expected
+    assert "short" in encoder._word_ids
+    assert max(map(len, encoder._word_ids)) <= LONGEST_REMEMBERED
