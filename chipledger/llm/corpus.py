@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
+from chipledger.operators.screening import possibly_among, surely_not_among
+from chipledger.sources.scratch import stage
 from chipledger.sources.tables import Table, columns
 
 _ID, _TEXT, _LABEL = LongType(), StringType(), IntegerType()
@@ -33,9 +35,30 @@ def identified(docs: DataFrame) -> DataFrame:
 
 
 def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One whole row of `docs` for each `doc_id` in `chosen`."""
-    kept = docs.join(chosen.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.to(docs.schema)
+    """One whole row of `docs` for each `doc_id` in `chosen`.
+
+    The ids that lose a row, being unchosen or repeated, are found from the ids alone. Only rows
+    that may have one of them are shuffled, and all others go straight from the scan to the result.
+    """
+    rows = docs.where(F.col("doc_id").isNotNull())
+    chosen_id = F.col("doc_id").cast(docs.schema["doc_id"].dataType)
+    losing = stage(
+        rows.selectExpr("doc_id", "false AS is_choice")
+        .union(chosen.select(chosen_id, F.lit(True)))
+        .groupBy("doc_id")
+        .agg(F.max("is_choice").alias("is_chosen"), F.expr("count_if(NOT is_choice) AS copies"))
+        .where("copies > int(is_chosen)")
+    )
+    fates = losing.selectExpr("doc_id", "is_chosen AS stays")
+    # Spark would move an anti join ahead of the screen, and so shuffle every text after all.
+    spared = (
+        possibly_among(rows, losing, "doc_id")
+        .join(fates, "doc_id", "left")
+        .where(F.coalesce(fates["stays"], F.lit(True)))
+        .drop(fates["stays"])
+        .dropDuplicates(["doc_id"])
+    )
+    return surely_not_among(rows, losing, "doc_id").unionByName(spared).to(docs.schema)
 
 
 def tokenizer_file(name: str) -> str:

@@ -4,9 +4,10 @@ Texts of one length start as one group. Each pass splits every open group by its
 bytes, and a group is settled once it has a single member or its texts have ended. Texts are
 thus equal only if all their bytes were compared; no digest takes part.
 
-The runs grow from pass to pass, so long texts need few passes, and only what is left of the
-texts in open groups moves on. Groups are counted by partial aggregation and joined back on a
-salt, so that any number of copies can be in one.
+Most texts are alone after the first run, so that run is shuffled by itself, and those texts are
+settled in the scan. The runs then grow from pass to pass, so long texts need few passes, and only
+what is left of the texts in open groups moves on. Groups are counted by partial aggregation and
+joined back on a salt, so that any number of copies can be in one.
 """
 
 from collections.abc import Callable, Mapping
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from chipledger.llm.corpus import DOCUMENTS, identified, only
 from chipledger.operators.grouping import union_all, with_group_facts
+from chipledger.operators.screening import flagged_if_among
 from chipledger.sources.scratch import Stage, stage, workspace
 from chipledger.sources.tables import read_table
 
@@ -50,7 +52,7 @@ def copy_groups(
     describe = describe or {}
     normal = F.col("normal")
     details = [function(normal).alias(name) for name, function in describe.items()]
-    unsettled = (
+    texts = (
         identified(docs)
         .withColumn("normal", normalize(F.col("text")))
         .select(
@@ -61,12 +63,13 @@ def copy_groups(
         )
     )
     with workspace(docs.sparkSession) as keep:
-        settled, width = [], first_width
-        while not settled or not unsettled.isEmpty():
+        alone, unsettled = _set_apart(texts, first_width, keep)
+        settled, width = [alone], first_width
+        while not unsettled.isEmpty():
+            width = min(width * _GROWTH, _MAX_WIDTH)
             split = keep(_split(unsettled, width, keep))
             settled.append(split.where("settled").select("row", "keep_id", "group_size"))
             unsettled = split.where("NOT settled").select(unsettled.columns)
-            width = min(width * _GROWTH, _MAX_WIDTH)
         groups = stage(union_all(settled))
     return groups.select(
         "row.doc_id",
@@ -77,6 +80,23 @@ def copy_groups(
     )
 
 
+def _set_apart(rows: DataFrame, width: int, keep: Stage) -> tuple[DataFrame, DataFrame]:
+    """The results of rows that are alone after the first `width` bytes, and the other rows.
+
+    The shared groups reach the scan as a Bloom filter of bounded size. It may send a lone text on
+    to the next pass, but it cannot part two copies or join two texts.
+    """
+    opened = rows.withColumn("opening", F.struct("group", F.substring("rest", 1, width)))
+    shared = opened.groupBy("opening").count().where("count > 1")
+    flagged = flagged_if_among(opened, shared, "opening", "is_open").drop("opening")
+    marked = keep(flagged.withColumn("rest", F.when(F.col("is_open"), F.col("rest"))))
+    alone = marked.where("NOT is_open")
+    return (
+        alone.selectExpr("row", "row.doc_id AS keep_id", "1L AS group_size"),
+        marked.where("is_open").select(rows.columns),
+    )
+
+
 def _split(rows: DataFrame, width: int, keep: Stage) -> DataFrame:
     """Split each `group` by the first `width` bytes of `rest`, and drop those bytes."""
     digits = rows.withColumns(

@@ -14,6 +14,7 @@ CLASHING = (
     *("words", "score", "found", "counts", "row", "group", "rest", "digest", "leader", "anchor"),
     *("at", "seed", "span", "size", "bytes", "run", "shard", "label", "part", "speaker", "_salt"),
     *("line", "lines", "kept", "lost", "runs", "collapsed", "best", "path", "tokens", "depth"),
+    *("opening", "is_open", "is_choice", "is_chosen", "copies", "stays", "_word", "_bits"),
 )
 
 

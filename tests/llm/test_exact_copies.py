@@ -3,12 +3,16 @@
 import random
 import re
 from collections import defaultdict
+from functools import partial
 
 import pytest
 
+from chipledger.llm import exact_copies
+from chipledger.llm.corpus import only
 from chipledger.llm.exact_copies import copy_groups, drop_exact_copies, find_exact_copies
+from chipledger.operators import screening
 from tests.llm.support import ODD_TEXTS, assert_matches_sql, corpus, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, shuffled
 
 
 def grouped_by_text(texts):
@@ -44,6 +48,39 @@ def test_repeated_rows_leave_once_and_columns_stay(spark):
     assert_same_rows(rows_of(kept), rows_of(corpus(spark, ["one", "two"])))
 
 
+def test_lone_texts_are_never_shuffled(spark, as_on_a_cluster, monkeypatch):
+    def counted(rows, *arguments):
+        sizes.append(rows.count())
+        return split(rows, *arguments)
+
+    sizes, split = [], exact_copies._split
+    monkeypatch.setattr(exact_copies, "_split", counted)
+    texts = [prose(60, seed) for seed in range(200)]
+    kept = drop_exact_copies(corpus(spark, texts + texts[:3]))
+    assert sizes == [6]
+    assert shuffled(kept, "text") == 3
+    assert sorted(row["doc_id"] for row in rows_of(kept)) == list(range(200))
+
+
+def test_full_bloom_filters_change_no_result(spark, monkeypatch):
+    for module, screen in (
+        ("exact_copies", screening.flagged_if_among),
+        ("corpus", screening.possibly_among),
+        ("corpus", screening.surely_not_among),
+    ):
+        monkeypatch.setattr(f"chipledger.llm.{module}.{screen.__name__}", partial(screen, words=1))
+    texts = [prose(40, seed % 150) for seed in range(190)]
+    kept = rows_of(drop_exact_copies(corpus(spark, texts)))
+    assert_same_rows(kept, rows_of(corpus(spark, texts[:150])))
+
+
+def test_chosen_ids_may_repeat_or_be_unknown_or_of_a_wider_type(spark):
+    docs = corpus(spark, ["a", "b", "c"], (0, "a"), (1, "b"), (None, "d"))
+    narrow = docs.withColumn("doc_id", docs["doc_id"].cast("int"))
+    chosen = corpus(spark, [], *((doc_id, "") for doc_id in (0, 2, 2, 9, None)))
+    assert sorted(row["text"] for row in rows_of(only(narrow, chosen))) == ["a", "c"]
+
+
 def test_no_documents(spark):
     assert rows_of(drop_exact_copies(corpus(spark, []))) == []
 
