@@ -11,6 +11,7 @@ joined back on a salt, so that any number of copies can be in one.
 """
 
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ _TextFunction = Callable[[Column], Column]
 
 def without_white_space(text: Column) -> Column:
     """A text without its spaces, tabs, line breaks and form feeds."""
-    return F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")
+    # Six passes over the bytes take half the time of one regular expression, which decodes them.
+    return reduce(F.replace, map(F.lit, " \t\n\v\f\r"), text)
 
 
 def copy_groups(
