@@ -2,34 +2,31 @@
 
 import re
 from collections.abc import Sequence
+from operator import attrgetter
 from string import ascii_letters, punctuation
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from chipledger.llm.words import LONGEST_REMEMBERED, split_words
+from chipledger.llm.word_memo import WordMemo
+from chipledger.llm.words import split_words
 
 ID_TYPE = np.dtype("<u4")
 
 _LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _SENTENCE_END = re.compile(r"""([.!?]["')\]]*(</w>)?|[\nĊ])$""")
-_REMEMBERED_WORDS = 300_000
+_ID_OF_TOKEN = attrgetter("id")
 # Shows whether a tokenizer ignores case and spacing, and parts words from the marks after them.
 _PROBE = f"It's 2024:  the ÉTÉ of\tStraße,\nnaïve... (really)?! The end; {_LETTERS}{punctuation}"
 
 
-def _packed(ids: list[int]) -> bytes:
-    return pack(f"<{len(ids)}I", *ids)
-
-
-class _WordIds(dict):
-    """The ids of the short words met so far. A plain Latin word goes straight to the model."""
+class _WordEncoder:
+    """Encodes single words. A plain Latin one in lower case goes straight to the model."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._tokenizer = tokenizer
         self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
 
     def _as_the_model_sees(self, text: str) -> str:
@@ -40,24 +37,18 @@ class _WordIds(dict):
             text = "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
         return text
 
-    def __missing__(self, word: str) -> bytes:
-        if word.strip(_LETTERS):
-            [encoding] = self._tokenizer.encode_batch_fast([word], add_special_tokens=False)
-            ids = encoding.ids
-        else:
-            ids = [token.id for token in self._model.tokenize(word.translate(self._spelling))]
-        packed = _packed(ids)
-        if len(word) <= LONGEST_REMEMBERED:
-            self[word] = packed
-        return packed
-
-    def of(self, words: pa.Array) -> pa.Array:
-        """The ids of each word, with every different one looked up once."""
-        if len(self) > _REMEMBERED_WORDS:
-            self.clear()
-        encoded = words.dictionary_encode()
-        ids = [*map(self.__getitem__, encoded.dictionary.to_numpy(zero_copy_only=False))]
-        return pa.array(ids, pa.binary()).take(encoded.indices)
+    def __call__(self, words: pa.Array) -> pa.Array:
+        tokenize, ids, bounds = self._tokenizer.model.tokenize, [], [0]
+        for word in words.to_numpy(zero_copy_only=False).tolist():
+            if word.isascii() and word.isalpha():
+                ids += map(_ID_OF_TOKEN, tokenize(word))
+            elif not word.strip(_LETTERS):
+                ids += map(_ID_OF_TOKEN, tokenize(word.translate(self._spelling)))
+            else:
+                ids += self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+            bounds.append(len(ids))
+        buffers = np.array(bounds, np.int32) * ID_TYPE.itemsize, np.array(ids, ID_TYPE)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, buffers)])
 
 
 class Encoder:
@@ -71,7 +62,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_ids = _WordIds(self._tokenizer)
+        self._word_ids = WordMemo(_WordEncoder(self._tokenizer))
         self.by_word = self._word_by_word([_PROBE.encode()]) == self._whole([_PROBE.encode()])
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
@@ -92,7 +83,8 @@ class Encoder:
 
     def _whole(self, texts: Sequence[bytes]) -> list[bytes]:
         encode = self._tokenizer.encode
-        return [_packed(encode(text.decode(), add_special_tokens=False).ids) for text in texts]
+        encodings = (encode(text.decode(), add_special_tokens=False) for text in texts)
+        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
 
 def sentence_end_ids(definition: str) -> np.ndarray:

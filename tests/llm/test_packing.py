@@ -115,5 +115,6 @@ def test_long_words_are_encoded_but_not_remembered(tokenizer):
     [ids] = encoder.encode([text.encode()])
     expected = tokenizer.encode(text, add_special_tokens=False).ids
     assert np.frombuffer(ids, "<u4").tolist() == expected
-    assert "short" in encoder._word_ids
-    assert max(map(len, encoder._word_ids)) <= LONGEST_REMEMBERED
+    remembered = encoder._word_ids.words.to_pylist()
+    assert "short" in remembered
+    assert max(map(len, remembered)) <= LONGEST_REMEMBERED
