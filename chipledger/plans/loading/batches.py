@@ -33,12 +33,15 @@ def verdicts_of(intake: Table) -> Table:
 
 
 def _with_breaches(rows: DataFrame, violations: DataFrame) -> DataFrame:
-    # A row breaks each rule at most once, which bounds these lists.
-    per_row = violations.groupBy("row_id").agg(
-        F.sort_array(F.collect_list(F.struct("rule", "column_name", "bad_value"))).alias("breaches")
-    )
-    return rows.join(per_row, "row_id", "left").withColumn(
-        "breaches", F.coalesce("breaches", F.array())
+    """One shuffle gathers each row with its violations, of which there is one per rule at most."""
+    breaches = violations.selectExpr("row_id", "struct(rule, column_name, bad_value) AS breach")
+    listed = F.sort_array(F.collect_set("breach")).alias("breaches")
+    return (
+        rows.selectExpr("row_id", "struct(*) AS offer")
+        .unionByName(breaches, allowMissingColumns=True)
+        .groupBy("row_id")
+        .agg(F.first("offer", ignorenulls=True).alias("offer"), listed)
+        .select("offer.*", "breaches")
     )
 
 

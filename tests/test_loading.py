@@ -169,6 +169,21 @@ def test_a_rejected_batch_blocks_no_later_one(spark, data_of, target):
     assert quarantined(spark, target, CHIP_INTAKE) == {2: ["unique"], 3: [], 5: ["flag", "unique"]}
 
 
+@pytest.mark.parametrize("in_first_run", [1, 6])
+def test_reasons_do_not_depend_on_how_runs_split_the_feed(spark, data_of, target, in_first_run):
+    offers = [
+        offered_chip(1, 1, "A"),
+        *(offered_chip(2, 2, "a"), offered_chip(3, 2, "A "), offered_chip(4, 2, "B", deleted=2)),
+        offered_chip(5, 3, "á", deleted=2),
+        offered_chip(6, 4, "B"),
+    ]
+    for arrived in sorted({in_first_run, len(offers)}):
+        data_dir = data_of(chips=[chip(9)], chip_intake=offers[:arrived])
+        batches.load_chip_batches(spark, data_dir, target)
+    expected = {2: ["unique"], 3: ["unique"], 4: ["flag"], 5: ["flag", "unique"]}
+    assert quarantined(spark, target, CHIP_INTAKE) == expected
+
+
 def test_pets_need_a_free_chip_or_none(spark, data_of, target):
     links = {1: [None, None], 2: [1], 3: [99], 4: [2, 2], 5: [2]}
     offers = [
