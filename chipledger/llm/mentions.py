@@ -3,6 +3,9 @@
 import re
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import pairwise
+from string import punctuation
 from typing import NamedTuple
 
 import numpy as np
@@ -10,12 +13,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from chipledger.llm.lexicon import Lexicon
-from chipledger.llm.words import LONGEST_REMEMBERED, split_words
+from chipledger.llm.word_memo import WordMemo
+from chipledger.llm.words import split_words
 
 # Symbols between letters stay in the word, as they are a common disguise.
 WORD = re.compile(r"[^\W_]+(?:[!@$*][^\W_]+)*")
 WINDOW, CUE_WINDOW = 12, 3
-_REMEMBERED_WORDS = 250_000
 
 _OPEN_QUOTE = re.compile(r"""(?:^|[\s(:\[])["“„«‘'](?:[^"“”»’']|(?<=\w)['’](?=\w))*$""")
 _CLOSED_QUOTE = re.compile(r"""["“”»’'](?!\w)""")
@@ -54,54 +57,69 @@ class Mention(NamedTuple):
 
 
 class MentionFinder:
-    """Finds a lexicon's terms in batches of texts, and remembers short words that are harmless."""
+    """Finds a lexicon's terms in batches of texts, and remembers which short words have none."""
 
     def __init__(self, lexicon: Lexicon) -> None:
         self._lexicon = lexicon
-        self._harmless: set[str] = set()
+        self._is_suspect = WordMemo(partial(_hold_a_term, lexicon))
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, list[Mention]]]:
         """For each text: its number of words, and all its mentions."""
-        split = split_words(pc.utf8_lower(texts))
-        pieces = split.vocabulary.to_pylist()
-        suspect = self._look_up([piece for piece in pieces if piece not in self._harmless])
-        in_order = np.array(pieces, object)[split.codes]
-        hits = np.flatnonzero(np.fromiter(map(suspect.__contains__, pieces), bool)[split.codes])
-        hits_per_text = np.split(hits, np.searchsorted(hits, split.bounds[1:-1]))
-        has_quote = pc.match_substring_regex(split.vocabulary, _ANY_QUOTE).take(split.codes)
-        quotes = [-1, *np.flatnonzero(has_quote).tolist(), len(in_order)]
-        for start, stop, places in zip(split.bounds, split.bounds[1:], hits_per_text):
+        pieces, codes, bounds = split_words(pc.utf8_lower(texts))
+        is_suspect = self._is_suspect.of(pc.ascii_trim(pieces, punctuation))
+        suspect = self._look_up(pieces.filter(is_suspect).to_pylist())
+        hits = np.flatnonzero(is_suspect.to_numpy(zero_copy_only=False)[codes])
+        hits_per_text = np.split(hits, np.searchsorted(hits, bounds[1:-1]))
+        in_order = pieces.to_numpy(zero_copy_only=False)[codes].tolist()
+        quotes = [-1, *np.flatnonzero(_have_a_quote(pieces)[codes]).tolist(), len(in_order)]
+        for (start, stop), places in zip(pairwise(bounds.tolist()), hits_per_text):
             mentions = []
-            for place in places:
+            for place in places.tolist():
                 low, high = max(start, place - WINDOW), min(stop, place + 1 + WINDOW)
                 # The nearest quotation marks belong to the context, however far away they are.
                 opening = quotes[bisect_left(quotes, low) - 1]
                 closing = quotes[bisect_left(quotes, high)]
-                before = [*in_order[max(start, opening) : opening + 1], *in_order[low:place]]
-                after = [*in_order[place + 1 : high], *in_order[closing : min(stop, closing + 1)]]
+                before = in_order[max(start, opening) : opening + 1] + in_order[low:place]
+                after = in_order[place + 1 : high] + in_order[closing : min(stop, closing + 1)]
                 for lead, word, trail, nearest in suspect[in_order[place]]:
                     force = context_force([*before, lead], [trail, *after])
                     mentions.append(Mention(word, *nearest, force))
-            yield int(stop - start), mentions
+            yield stop - start, mentions
 
     def _look_up(self, pieces: list[str]) -> dict[str, list[tuple]]:
-        """The matching words of each piece that has any, with the characters around them."""
-        words_of = [[piece] if piece.isalnum() else WORD.findall(piece) for piece in pieces]
-        words = list({word for words in words_of for word in words} - self._harmless)
-        found = [(edits, term, words[word]) for word, term, edits in self._lexicon.matches(words)]
-        nearest = {word: (edits, term) for edits, term, word in sorted(found, reverse=True)}
-
-        suspect = {
+        """The matching words of each piece, with the characters around them."""
+        nearest = _nearest_terms(self._lexicon, list({*WORD.findall(" ".join(pieces))}))
+        return {
             piece: [
                 (piece[max(a - WINDOW, 0) : a], piece[a:b], piece[b : b + WINDOW], match)
                 for a, b in map(re.Match.span, WORD.finditer(piece))
                 if (match := nearest.get(piece[a:b]))
             ]
-            for piece, words in zip(pieces, words_of)
-            if not nearest.keys().isdisjoint(words)
+            for piece in pieces
         }
-        if len(self._harmless) > _REMEMBERED_WORDS:
-            self._harmless.clear()
-        short = (piece for piece in pieces if len(piece) <= LONGEST_REMEMBERED)
-        self._harmless.update(piece for piece in short if piece not in suspect)
-        return suspect
+
+
+def _nearest_terms(lexicon: Lexicon, words: list[str]) -> dict[str, tuple[int, int]]:
+    """For each word that matches: the fewest edits, and the first term that needs no more."""
+    found = [(edits, term, words[word]) for word, term, edits in lexicon.matches(words)]
+    return {word: (edits, term) for edits, term, word in sorted(found, reverse=True)}
+
+
+def _hold_a_term(lexicon: Lexicon, pieces: pa.Array) -> pa.Array:
+    """Whether any word of each piece matches. Most pieces are one word and need no splitting."""
+    spelled = pieces.to_numpy(zero_copy_only=False)
+    is_word = np.fromiter(map(str.isalnum, spelled), bool)
+    words, owners = spelled[is_word].tolist(), np.flatnonzero(is_word).tolist()
+    for piece in np.flatnonzero(~is_word).tolist():
+        words += WORD.findall(spelled[piece])
+        owners += [piece] * (len(words) - len(owners))
+    holds = np.zeros(len(pieces), bool)
+    holds[[owners[match.word] for match in lexicon.matches(words)]] = True
+    return pa.array(holds)
+
+
+def _have_a_quote(pieces: pa.Array) -> np.ndarray:
+    """Whether each piece has a quotation mark, which those of only letters and digits cannot."""
+    has = ~pc.utf8_is_alnum(pc.ascii_rtrim(pieces, ".,")).to_numpy(zero_copy_only=False)
+    has[has] = pc.match_substring_regex(pieces.filter(has), _ANY_QUOTE)
+    return has
