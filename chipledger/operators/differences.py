@@ -1,24 +1,50 @@
 """What differs between two states of a table, without joining the parts that are the same.
 
-Each *block* of consecutive ids is first reduced to a digest that doesn't depend on the order of
-its rows. Digests are merged in the tasks that read the rows, so only the blocks whose digests
-differ are ever shuffled. A changed block goes unnoticed with a chance of one in 2**64.
+Rows are first compared by a *mark* of two bytes, which finds nearly all that differ. The others
+are reduced to one digest per *block* of consecutive ids, which shows where the marks missed one.
+Marks and digests are merged in the tasks that read the rows, so only the rows and blocks found are
+ever shuffled. A changed block goes unnoticed with a chance of one in 2**64.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chipledger.sources.scratch import stage
+from chipledger.operators.grouping import labelled
+from chipledger.operators.id_sets import IdSet
+
+
+def _digest(columns: list[str]) -> Column:
+    """A hash passes over nulls, so it has to be told where they are."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
+def _differently_marked(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each `id` whose marks differ. Those of 32 consecutive ids travel as eight bigints."""
+    rows = labelled(dict(enumerate((before, after))), "_side")
+    marks = rows.select("id", "_side", _digest(before.columns).alias("digest")).selectExpr(
+        "id & -32 AS start",
+        "int(id & 31) DIV 4 AS word",
+        "shiftleft(digest & 65535, int(id & 3) * 16) AS mark",
+        "shiftleft(1L, int(id & 31) + 32 * _side) AS seat",
+    )
+    words = F.array(*(F.expr(f"bit_xor(if(word = {n}, mark, 0))") for n in range(8)))
+    # The marks of a row that is stored twice would cancel out.
+    has_repeats = F.expr("count(*) > bit_count(bit_or(seat)) AS has_repeats")
+    return (
+        marks.groupBy("start")
+        .agg(words.alias("words"), has_repeats)
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(31))))
+        .where("has_repeats OR (shiftright(words[at >> 2], at % 4 * 16) & 65535) != 0")
+        .selectExpr("start + at AS id")
+    )
 
 
 def differing_blocks(before: DataFrame, after: DataFrame, block_bits: int = 10) -> DataFrame:
     """Each `block`, an id without its last `block_bits`, in which the two states differ."""
-    # A hash passes over nulls, so it has to be told where they are.
-    digest = F.xxhash64(*before.columns, *map(F.isnull, before.columns))
     return (
         before.unionByName(after)
         .groupBy(F.shiftright("id", block_bits).alias("block"))
-        .agg(F.bit_xor(digest).alias("difference"))
+        .agg(F.bit_xor(_digest(before.columns)).alias("difference"))
         .where("difference != 0")
         .select("block")
     )
@@ -30,12 +56,15 @@ def differences(before: DataFrame, after: DataFrame, block_bits: int = 10) -> Da
     Ids are unique in each state, and an absent row counts as all nulls. `outcome` says whether the
     row was inserted, removed or changed. Text is compared exactly, and null equals only null.
     """
-    blocks = stage(differing_blocks(before, after, block_bits))
+    ids = IdSet.of(_differently_marked(before, after))
+    others = (ids.outside(rows, "id") for rows in (before, after))
+    blocks = IdSet.of(differing_blocks(*others, block_bits))
     compared = [column for column in before.columns if column != "id"]
 
     def suspects(rows: DataFrame, side: str) -> DataFrame:
-        packed = rows.select("id", F.struct(*compared).alias(side))
-        return packed.join(blocks, F.shiftright("id", block_bits) == F.col("block"), "left_semi")
+        placed = rows.withColumn("_block", F.shiftright("id", block_bits))
+        flagged = ids.flagged(blocks.flagged(placed, "_block", "_by_block"), "id", "_by_mark")
+        return flagged.where("_by_mark OR _by_block").select("id", F.struct(*compared).alias(side))
 
     def comparison(column: str) -> Column:
         old, new = (F.col(side)[column].cast("string") for side in ("old", "new"))

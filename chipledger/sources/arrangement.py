@@ -24,6 +24,8 @@ _ARRANGED_PATH = re.compile(rf"(.*)/{WRITE}=[^/]+(/\w+_range=-?\d+(/[^/]+)?)?")
 # A range has 2**16 ids at least, and beyond that 2**7 ranges share each doubling of the ids.
 _NARROWEST, _PER_DOUBLING = 16, 7
 _ROWS_PER_GROUP, _GROUPS_PER_FILE = 1 << 20, 8
+# Every version of a table is kept, so small files matter more than the time to compress them.
+COMPRESSION = "zstd"
 
 
 def id_range(column: str) -> Column:
@@ -42,6 +44,15 @@ def is_arranged(rows: DataFrame) -> bool:
     return WRITE in rows.columns
 
 
+def gathered(rows: DataFrame, folder: Column) -> DataFrame:
+    """The rows, shuffled by the `folder` that they are written to.
+
+    A crowded folder, such as that of the pets without a chip, is cut into tasks of even size, and
+    small folders share one.
+    """
+    return rows.withColumn("_folder", folder).hint("rebalance", "_folder").drop("_folder")
+
+
 def by_table_folder(paths: Sequence[str]) -> dict[str, list[str]]:
     """Arranged paths by the folder of their table, and after them all other paths under ""."""
     groups = {}
@@ -73,20 +84,20 @@ class Arrangement:
     def _names(self) -> tuple[str, str]:
         return f"plain_{self.text}", f"{self.ranged_by}_range"
 
+    @property
+    def folder(self) -> Column:
+        """The range that a row is filed under."""
+        return id_range(self.ranged_by)
+
     def with_keys(self, rows: DataFrame) -> DataFrame:
         """The rows with their derived keys."""
         plain_text, folder = self._names
-        return rows.withColumns({plain_text: plain(self.text), folder: id_range(self.ranged_by)})
+        return rows.withColumns({plain_text: plain(self.text), folder: self.folder})
 
     def write(self, rows: DataFrame, path: str, is_ordered: bool = False) -> None:
-        """Write a new folder. Rows that come in the order of their ranges are not shuffled.
-
-        Others are rebalanced, which cuts a crowded range, such as the pets without a chip, into
-        tasks of even size and lets small ranges share one.
-        """
+        """Write a new folder. Rows are `gathered` unless those of a range already lie together."""
         _, folder = self._names
-        keyed = self.with_keys(rows)
-        gathered = keyed if is_ordered else keyed.hint("rebalance", folder)
+        keyed = self.with_keys(rows if is_ordered else gathered(rows, self.folder))
         options = {
             "maxRecordsPerFile": _ROWS_PER_GROUP * _GROUPS_PER_FILE,
             "parquet.block.row.count.limit": _ROWS_PER_GROUP,
@@ -98,5 +109,5 @@ class Arrangement:
             "parquet.bloom.filter.max.bytes": 4 * _ROWS_PER_GROUP,
             f"parquet.bloom.filter.candidates.number#{self.sought}": 8,
         }
-        writer = gathered.sortWithinPartitions(folder, *self.order).write.options(**options)
-        writer.parquet(path, partitionBy=folder)
+        writer = keyed.sortWithinPartitions(folder, *self.order).write.options(**options)
+        writer.parquet(path, partitionBy=folder, compression=COMPRESSION)

@@ -67,9 +67,11 @@ def publish_table(
         spark.catalog.createTable(name, _covering_path(folders), "parquet", schema, **options)
 
 
-def write_buckets(rows: DataFrame, draft: str, folder: str, key: str, buckets: int) -> None:
+def write_buckets(
+    rows: DataFrame, draft: str, folder: str, key: str, buckets: int, **options: str | int
+) -> None:
     """Write one sorted file per bucket. Spark does that only for a table, here named `draft`."""
-    writer = rows.repartition(buckets, key).write.format("parquet")
+    writer = rows.repartition(buckets, key).write.format("parquet").options(**options)
     writer.bucketBy(buckets, key).sortBy(key).saveAsTable(draft, path=folder)
     _forget_table(rows.sparkSession, draft)
 

@@ -5,12 +5,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chipledger.operators.id_sets import IdSet
 from chipledger.sources import files
 from chipledger.sources.arrangement import by_table_folder
+from chipledger.sources.regrouping import regrouped
 from chipledger.sources.scratch import stage_and_measure
 from chipledger.sources.snapshots import Rewrite, Snapshot
 from chipledger.sources.tables import PLACE, Table
 
+# With fewer changes per touched file, files of their own for the changed rows would be tiny.
+_MANY_CHANGES_PER_FILE = 256
+
 
 class Edit(NamedTuple):
     """What to commit in place of a table, and the `changed` rows, which are computed only once."""
@@ -25,20 +30,30 @@ def edit(state: Snapshot, table: Table, changed: DataFrame, added: DataFrame | N
     `changed` has rows of `state.read_keyed(table)`, each once, with new values and any further
     columns. A row whose `id` has become null is removed. Only the names of the touched files
     reach this process, and they are noted while the changed rows are staged.
+
+    Many changed rows get files of their own, so that the others need no shuffle. Few are merged
+    with the others, so that small edits don't multiply the files.
     """
     spark, paths = state.spark, state.folders_of(table)
     unkeyed = changed.drop(*table.arrangement.key_types)
-    changed, touched = stage_and_measure(unkeyed, F.collect_set(f"{PLACE}.file"))
+    extent = F.struct(F.collect_set(f"{PLACE}.file"), F.count("*"))
+    changed, (touched, changes) = stage_and_measure(unkeyed, extent)
     if "" in touched:
         touched = [*filter(None, touched), *by_table_folder(paths)[""]]
     if not touched:
         return Edit(Rewrite(paths, added), changed)
 
-    rows = table.read_keyed(spark, touched).join(changed.select(f"{PLACE}.id"), "id", "left_anti")
-    for new in (changed.where(F.isnotnull("id")), added):
-        if new is not None:
-            rows = rows.unionByName(new, allowMissingColumns=True)
-    return Edit(Rewrite(files.without(spark, paths, touched), rows), changed)
+    stored, kept = table.marked, files.without(spark, paths, touched)
+    new = stored.empty(spark)
+    for rows in (changed.where(F.isnotnull("id")), added):
+        if rows is not None:
+            new = new.unionByName(rows, allowMissingColumns=True).select(stored.columns)
+    replaced = IdSet.of(changed.select(f"{PLACE}.id"))
+    others = replaced.outside(stored.read_in_stretches(spark, touched), "id")
+    if replaced.is_bitmap and changes >= _MANY_CHANGES_PER_FILE * len(touched):
+        rows = regrouped(others, table.arrangement.folder, new)
+        return Edit(Rewrite(kept, rows, is_ordered=True), changed)
+    return Edit(Rewrite(kept, others.select(stored.columns).union(new)), changed)
 
 
 def removed(rows: DataFrame) -> DataFrame:

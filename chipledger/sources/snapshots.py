@@ -19,20 +19,27 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from chipledger.sources import catalog, files, manifests
-from chipledger.sources.arrangement import WRITE, by_table_folder
+from chipledger.sources.arrangement import COMPRESSION, WRITE, by_table_folder
+from chipledger.sources.regrouping import regrouped
 from chipledger.sources.scratch import output_folder, stage
-from chipledger.sources.tables import Table, locate, read_verified
+from chipledger.sources.tables import Table, verified_paths
+from chipledger.sources.task_sizes import small_scans
 
 log = logging.getLogger(__name__)
 
 MOST_WRITES_BEFORE_COMPACTION = 16
+_PAGES_PER_GROUP = 16
 
 
 class Rewrite(NamedTuple):
-    """A table's next state: the paths that are `kept` as they are, and any `rows` to write."""
+    """A table's next state: the paths that are `kept` as they are, and any `rows` to write.
+
+    `is_ordered` says that the rows of each range of an arranged table already lie together.
+    """
 
     kept: list[str]
     rows: DataFrame | None
+    is_ordered: bool = False
 
 
 @dataclasses.dataclass(frozen=True)
@@ -113,13 +120,12 @@ class Snapshot:
         for table, original in originals.items():
             if self.folders_of(table):
                 continue
-            rows = read_verified(self.spark, data_dir, original)
+            paths = verified_paths(self.spark, data_dir, original)
             if self.is_trial:
-                [paths] = locate(self.spark, data_dir, original)
                 folders[table.name] = [files.qualified(self.spark, path) for path in paths]
             else:
                 copy = dataclasses.replace(table, schema=original.schema)
-                folders[table.name] = [self._write(copy, rows, label="start")]
+                folders[table.name] = [self._copy(copy, paths)]
         return self._next_version(folders) if folders else self
 
     def create(self, *tables: Table) -> Snapshot:
@@ -151,10 +157,13 @@ class Snapshot:
                 rewrites[table] = Rewrite(self.folders_of(table), rows)
 
         def paths_of(table: Table) -> list[str]:
-            kept, rows = rewrites[table]
-            return kept if rows is None else [*kept, self._write(table, rows, is_ordered)]
+            kept, rows, is_grouped = rewrites[table]
+            if rows is None:
+                return kept
+            return [*kept, self._write(table, rows, is_ordered or is_grouped)]
 
-        with ThreadPoolExecutor(len(rewrites) or 1) as pool:
+        # Rows that aren't shuffled are sorted by the task that reads them.
+        with small_scans(self.spark), ThreadPoolExecutor(len(rewrites) or 1) as pool:
             writes = {
                 table.name: pool.submit(inheritable_thread_target(self.spark)(paths_of), table)
                 for table in rewrites
@@ -181,6 +190,13 @@ class Snapshot:
     def _is_fragmented(self, table: Table) -> bool:
         return table.is_journal and len(self.folders_of(table)) >= MOST_WRITES_BEFORE_COMPACTION
 
+    def _copy(self, table: Table, paths: list[str]) -> str:
+        if not table.arrangement:
+            return self._write(table, table.read(self.spark, paths), label="start")
+        rows = regrouped(table.read_in_stretches(self.spark, paths), table.arrangement.folder)
+        with small_scans(self.spark):
+            return self._write(table, rows, is_ordered=True, label="start")
+
     def _write(
         self, table: Table, rows: DataFrame, is_ordered: bool = False, label: str | None = None
     ) -> str:
@@ -193,11 +209,16 @@ class Snapshot:
             return folder
         folder = f"{self.root}/{table.name}/{name}"
         rows = table.conform(rows).distinct() if table.is_set else table.conform(rows)
+        options = {"compression": COMPRESSION}
+        if table.rows_per_group:
+            options["parquet.block.row.count.limit"] = table.rows_per_group
+            options["parquet.page.row.count.limit"] = table.rows_per_group // _PAGES_PER_GROUP
         if table.buckets:
             draft = f"{self.manifest.namespace}.{table.name}_{run}"
-            catalog.write_buckets(rows, draft, folder, *table.buckets)
+            catalog.write_buckets(rows, draft, folder, *table.buckets, **options)
         else:
-            rows.write.parquet(folder, partitionBy=list(table.partition_by) or None)
+            writer = rows.write.options(**options)
+            writer.parquet(folder, partitionBy=list(table.partition_by) or None)
         return folder
 
     def _next_version(self, folders: dict[str, list[str]], **changes: Any) -> Snapshot:

@@ -18,6 +18,8 @@ from chipledger.sources.arrangement import WRITE, Arrangement, by_table_folder
 
 # Where a row is stored: its `id`, and its `file`, which is "" for all files that aren't arranged.
 PLACE = "place"
+# A number that up to 2**20 consecutive rows of one file share, however a scan splits that file.
+STRETCH = "stretch"
 
 
 class SchemaMismatch(ValueError):
@@ -43,7 +45,8 @@ class Table:
     `unique` names a column whose values must differ. Repeated rows of a set are written once.
     `buckets` is the column by whose hash the rows are filed, and the number of files. The writes
     of a journal are never read apart, and so may be merged. Beside each `updatable` value, a
-    registry stores the change that has set it.
+    registry stores the change that has set it. `rows_per_group` bounds Parquet's row groups and
+    pages, of which a filter on sorted rows skips whole ones.
     """
 
     name: str
@@ -58,6 +61,7 @@ class Table:
     is_journal: bool = False
     updatable: tuple[str, ...] = ()
     arrangement: Arrangement | None = None
+    rows_per_group: int | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -111,11 +115,19 @@ class Table:
 
     def read(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         """The rows at the given Parquet paths, read with the declared schema."""
-        parts = [
+        return union_all(self._scans(spark, paths) or [self.empty(spark)])
+
+    def read_in_stretches(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """Like `read`, with the `STRETCH` of every row."""
+        stretch = F.xxhash64("_metadata.file_path", F.shiftright("_metadata.row_index", 20))
+        parts = [scan.withColumn(STRETCH, stretch) for scan in self._scans(spark, paths)]
+        return union_all(parts or [self.extended(**{STRETCH: LongType()}).empty(spark)])
+
+    def _scans(self, spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+        return [
             spark.read.schema(self.schema).parquet(*some, recursiveFileLookup=bool(folder))
             for folder, some in by_table_folder(paths).items()
         ]
-        return union_all(parts) if parts else self.empty(spark)
 
     def read_keyed(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         """The `marked` rows with their `PLACE`, and with their keys if any file is arranged."""
@@ -179,12 +191,17 @@ def read_keyed(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataF
     return [table.read_keyed(spark, paths) for table, paths in located]
 
 
-def read_verified(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a table for a job that stores it: a missing column must fail, not read as null."""
+def verified_paths(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
+    """Locate a table for a job that stores it: a missing column must fail, not read as null."""
     [paths] = locate(spark, data_dir, table)
     if foreign := by_table_folder(paths).get(""):
         table.conform(spark.read.parquet(*foreign))
-    return table.read(spark, paths)
+    return paths
+
+
+def read_verified(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Read a table from its `verified_paths`."""
+    return table.read(spark, verified_paths(spark, data_dir, table))
 
 
 def read_stream(
