@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chipledger.functions.dates import whole_seconds
+from chipledger.operators.id_sets import without_copies
 from chipledger.operators.ordering import with_new_ids
 from chipledger.schema import AUDIT_LOG, INT, TAG_ATTEMPTS
 from chipledger.sources.snapshots import Snapshot
@@ -64,7 +65,7 @@ def log_additions(state: Snapshot, attempts: DataFrame) -> dict[Table, DataFrame
     """What to append so that the log holds each of the attempts, and none of them twice."""
     unlogged = state.unrecorded(attempts, LOGGED_ATTEMPTS)
     return {
-        AUDIT_LOG: log_rows(unlogged.distinct(), state.read(AUDIT_LOG)),
+        AUDIT_LOG: log_rows(without_copies(unlogged, "attempt_id"), state.read(AUDIT_LOG)),
         LOGGED_ATTEMPTS: unlogged,
     }
 

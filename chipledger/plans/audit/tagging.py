@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chipledger.operators.grouping import first_per_group, with_group_facts
-from chipledger.operators.screening import narrowed
+from chipledger.operators.id_sets import with_ids
 from chipledger.plans.audit.log import log_additions
 from chipledger.schema import AUDIT_LOG, CHIPS, NOTES_LENGTH, TAG_ATTEMPTS
 from chipledger.sources.edits import edit
@@ -52,7 +52,7 @@ def _prepend(notes: Column, tag: Column) -> Column:
 def tagged_chips(chips: DataFrame, attempts: DataFrame) -> DataFrame:
     """The chips whose notes change, with the newest tag first. One that doesn't fit is skipped."""
     notes = F.aggregate("tags", "notes", _prepend)
-    named = narrowed(chips, "id", attempts.select("chip_id"))
+    named = with_ids(chips, "id", attempts.select("chip_id"))
     tagged = named.join(_tags_that_may_fit(attempts), "id").where(~notes.eqNullSafe(F.col("notes")))
     return tagged.withColumn("notes", notes).drop("tags")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chipledger.defaults import YOUNGEST_IMPLANT_AGE
 from chipledger.functions.dates import days_before
+from chipledger.operators.id_sets import IdSet
 from chipledger.schema import CHIPS, PETS
 from chipledger.sources.tables import read_tables
 
@@ -50,9 +51,8 @@ def full_listing(pets: DataFrame, chips: DataFrame) -> DataFrame:
     pets = pets.withColumnsRenamed({"id": "pet_id", "deleted": "pet_deleted", "chip_id": "link"})
     chips = chips.withColumnsRenamed({"id": "chip_id", "deleted": "chip_deleted"})
     linked = F.col("link") == F.col("chip_id")
-    # Spark infers this filter for one join only; stating it lets both share one shuffle.
     chips = chips.where("chip_id IS NOT NULL")
-    spare = chips.join(pets.select("link").distinct(), linked, "left_anti")
+    spare = IdSet.of(pets.select("link")).outside(chips, "chip_id")
     return (
         pets.where("link IS NOT NULL")
         .join(chips, linked, "left")
