@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chipledger.defaults import AS_OF
 from chipledger.operators.grouping import labelled
-from chipledger.operators.screening import narrowed
+from chipledger.operators.id_sets import with_ids
 from chipledger.operators.updates import KeyedUpdate
 from chipledger.plans.changes import feed
 from chipledger.schema import BIGINT, CHIPS, PETS, REGISTRY_CHANGES, STRING
@@ -32,7 +32,7 @@ def commit_update(
 ) -> tuple[Snapshot, DataFrame]:
     """Store the pending updates; return the state, and the table with `applied` and `changed`."""
     new = feed.pending(state, changes, *update.ops)
-    named = narrowed(state.read_keyed(table), "id", new.select(update.key))
+    named = with_ids(state.read_keyed(table), "id", new.select(update.key))
     rewrite, updated = edit(state, table, update.merge(named, update.patches(new)).where("applied"))
     records = {feed.HANDLED_CHANGES: new, refusals_of(table): update.refused(new)}
     state, flags = state.commit({table: rewrite}, append=records), ["applied", "changed"]

@@ -17,10 +17,13 @@ from chipledger.operators.grouping import labelled
 from chipledger.plans.implants import join_implants
 from chipledger.schema import CHIPS, INT, PETS, STRING
 from chipledger.sources.catalog import publish_buckets
+from chipledger.sources.regrouping import regrouped
 from chipledger.sources.snapshots import Snapshot
-from chipledger.sources.tables import Table, fingerprint, locate, read_verified
+from chipledger.sources.tables import Table, fingerprint, locate, read_verified, verified_paths
 
 _ROWS_PER_BUCKET = 4_000_000
+# A clustered file may hold every text, so a search for one skips row groups and pages within it.
+_ROWS_PER_GROUP = 1 << 15
 
 _BUCKETED_PETS = Table("pets_bucketed", PETS.schema)
 _BUCKETED_CHIPS = Table("chips_bucketed", CHIPS.schema)
@@ -31,7 +34,7 @@ _BUCKETING = "bucketing"
 
 @dataclass(frozen=True)
 class Clustering:
-    """A layout for filters on a text and a date: a folder per year, sorted by text, then date.
+    """A layout for filters on a text and a date: a folder per year, files sorted by text and date.
 
     The text's plain form is stored beside it, because file statistics can only answer a filter
     on a stored column. The text itself never names a folder, which would turn empty into null.
@@ -45,13 +48,15 @@ class Clustering:
     def table(self) -> Table:
         """The copy, as it is stored."""
         schema = self.source.extended(plain_text=STRING, year=INT).schema
-        return Table(f"{self.source.name}_clustered", schema, partition_by=("year",))
+        name = f"{self.source.name}_clustered"
+        return Table(name, schema, partition_by=("year",), rows_per_group=_ROWS_PER_GROUP)
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows in writing order. The id lets a crowded day spread over several files."""
-        order = ["year", "plain_text", self.day, "id"]
-        keyed = rows.withColumns({"plain_text": plain(self.text), "year": F.year(self.day)})
-        return keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+    def arrange(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """A folder's rows in writing order. Those of a year that lie together aren't shuffled."""
+        stored = self.source.read_in_stretches(spark, verified_paths(spark, data_dir, self.source))
+        keys = {"year": F.year(self.day), "plain_text": plain(self.text)}
+        keyed = regrouped(stored, keys["year"]).withColumns(keys)
+        return keyed.sortWithinPartitions(*keys, self.day, "id")
 
     def search(
         self,
@@ -60,7 +65,7 @@ class Clustering:
         since: date | Column | None = None,
         until: date | Column | None = None,
     ) -> DataFrame:
-        """Read matching rows from the copy, skipping other years' folders and most files."""
+        """Read matching rows from the copy, skipping other years and most row groups."""
         rows = state.read(self.table)
         if text is not None:
             rows = rows.where(F.col("plain_text") == plain_value(text))
@@ -104,7 +109,7 @@ def _origin(state: Snapshot, folder: str, *tables: Table) -> list[str]:
 
 def _commit_clustered(state: Snapshot, folder: str, layouts: Sequence[Clustering]) -> Snapshot:
     origins = {c.table.name: _origin(state, folder, c.source) for c in layouts}
-    copies = {c.table: c.arrange(read_verified(state.spark, folder, c.source)) for c in layouts}
+    copies = {c.table: c.arrange(state.spark, folder) for c in layouts}
     return state.commit(copies, progress=origins)
 
 
