@@ -7,6 +7,7 @@ dangling stays as it is.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chipledger.operators.id_sets import with_ids
 from chipledger.operators.screening import narrowed
 from chipledger.sources.scratch import stage
 
@@ -31,7 +32,7 @@ def relinked(children: DataFrame, link: str, mapping: DataFrame) -> DataFrame:
 def moved(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     """Only the rows that `redirected` would change, with the new id in `column`."""
     return (
-        narrowed(rows, column, mapping.select("old_id"))
+        with_ids(rows, column, mapping.select("old_id"))
         .join(mapping.select("old_id", "new_id"), F.col(column) == F.col("old_id"))
         .withColumn(column, F.col("new_id"))
         .drop("old_id", "new_id")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chipledger.operators.claims import decide_in_order
-from chipledger.operators.grouping import join_spread, with_group_facts
+from chipledger.operators.grouping import with_group_facts
+from chipledger.operators.id_sets import IdSet
 from chipledger.operators.ordering import SortedGroups
 from chipledger.sources.scratch import stage
 
@@ -55,13 +56,13 @@ class Handovers:
         """Replace the id in `column` by the stored id of the row that has it just before `order`.
 
         An id that has been left becomes null, and one that no row has reached yet stays. Only
-        the rows that name an id which is ever handed over need sorting.
+        the rows that name an id which is ever handed over need sorting, and lose their copies.
         """
-        handed_over = self.destinations.selectExpr(f"old_id AS {column}", "true AS _handed_over")
-        marked = stage(join_spread(rows, handed_over, [column], [order], "left"))
+        handed_over = IdSet.of(self.destinations.select("old_id"))
+        marked = handed_over.inside(rows, column).distinct().withColumn("_handed_over", F.lit(True))
         occupant = "struct(if(arrives, row, NULL) AS row)"
         occupants = self.events.selectExpr("id", "request", occupant).toDF(column, order, "_new")
-        timeline = marked.where("_handed_over").unionByName(occupants, allowMissingColumns=True)
+        timeline = marked.unionByName(occupants, allowMissingColumns=True)
         readdressed = (
             SortedGroups.of(timeline, [column], [order, "_new"])
             .with_previous("_occupant", F.col("_new"))
@@ -69,5 +70,4 @@ class Handovers:
             .rows()
             .withColumn(column, F.expr(f"if(_occupant IS NULL, {column}, _occupant.row)"))
         )
-        direct = marked.where("_handed_over IS NULL")
-        return direct.select(rows.columns).union(readdressed.select(rows.columns))
+        return handed_over.outside(rows, column).union(readdressed.select(rows.columns))

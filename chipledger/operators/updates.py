@@ -99,10 +99,11 @@ class KeyedUpdate:
         winners = [F.max(self.change_to(name)).alias(patch_of(name)) for name in self.columns]
         return self.accepted(changes).groupBy(F.col(self.key).alias("id")).agg(*winners)
 
-    def merge(self, rows: DataFrame, patches: DataFrame) -> DataFrame:
+    def merge(self, rows: DataFrame, patches: DataFrame, how: str = "inner") -> DataFrame:
         """The rows that have a patch, after those of its changes that are newer than `set_by`.
 
         `applied` says whether there was such a change, and `changed` whether a value differs.
+        If `how` is left, the rows without a patch are kept too.
         """
         merged, applied, changed = {}, [], []
         for name in self.columns:
@@ -113,5 +114,5 @@ class KeyedUpdate:
             applied.append(wins)
             changed.append(wins & ~patch["value"].eqNullSafe(F.col(name)))
         flags = {"applied": reduce(operator.or_, applied), "changed": reduce(operator.or_, changed)}
-        patched = rows.join(patches, "id").withColumns(merged | flags)
+        patched = rows.join(patches, "id", how).withColumns(merged | flags)
         return patched.drop(*map(patch_of, self.columns))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chipledger.defaults import AS_OF
 from chipledger.operators.cascades import moved
 from chipledger.operators.handovers import Handovers
-from chipledger.operators.screening import narrowed
+from chipledger.operators.id_sets import with_ids
 from chipledger.operators.updates import KeyedUpdate
 from chipledger.plans.changes import feed
 from chipledger.plans.ids import id_note
@@ -25,7 +25,8 @@ from chipledger.sources.snapshots import Rewrite, Snapshot
 from chipledger.sources.tables import Table, fingerprint, read_verified
 
 # The changes of each replay, kept whole so that they can be run again around a late one.
-REPLAYED_CHANGES = Table("replayed_changes", REGISTRY_CHANGES.schema, is_set=True)
+# As in the feed, a change may have copies.
+REPLAYED_CHANGES = Table("replayed_changes", REGISTRY_CHANGES.schema)
 # For each replay: the version that it started from, the one it made, and its highest change.
 _REPLAYS = "replays"
 
@@ -37,7 +38,7 @@ def chip_handovers(chips: DataFrame, changes: DataFrame) -> Handovers:
         deletes.select("change_id", "chip_id").distinct(), allowMissingColumns=True
     )
     named = moves.select(F.explode(F.array("chip_id", "new_chip_id")))
-    return Handovers.decide(narrowed(chips, "id", named), moves.toDF("request", "old_id", "new_id"))
+    return Handovers.decide(with_ids(chips, "id", named), moves.toDF("request", "old_id", "new_id"))
 
 
 def _replayed(
@@ -48,15 +49,16 @@ def _replayed(
     def rewrite(table: Table, link: str, update: KeyedUpdate, updates: DataFrame) -> Rewrite:
         stored = base.read_keyed(table)
         moves = moved(stored.withColumn("row", F.col("id")), link, handovers.destinations)
-        moves = moves.selectExpr("row AS id", f"{link} AS new_id", "true AS moves")
-        patches = stage(update.patches(updates).join(moves, "id", "full"))
-        patched = update.merge(narrowed(stored, "id", patches.select("id")), patches)
+        moves = stage(moves.selectExpr("row AS id", f"{link} AS new_id", "true AS moves"))
+        ids = moves.select("id").union(update.accepted(updates).select(update.key))
+        named = with_ids(stored, "id", ids).join(moves, "id", "left")
+        patched = update.merge(named, update.patches(updates), "left")
         relinked = patched.withColumn(link, F.expr(f"if(moves, new_id, {link})"))
         return edit(base, table, relinked.where("applied OR moves")).rewrite
 
     chip_update = feed.any_chip_update()
     needed = ("chip_id", "change_id", "op", "new_text", "new_date", "stamp")
-    updates = chip_update.accepted(feed.with_stamps(changes)).select(*needed).distinct()
+    updates = chip_update.accepted(feed.with_stamps(changes)).select(*needed)
     updates = handovers.to_stored_ids(updates, "chip_id", "change_id")
     return {
         CHIPS: rewrite(CHIPS, "id", chip_update, updates),
