@@ -3,14 +3,22 @@
 Two texts differ by a replacement exactly when dropping the same position from both leaves the
 same rest, and by an insertion exactly when dropping a position from one leaves the other. All
 texts that share such a rest are connected, so each is linked to just one of them, the *hub*.
+
+Most texts have no link. So what they might share is first counted as hashes, and a text itself is
+shuffled only where a hash of it has turned up twice.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chipledger.sources.scratch import stage
+from chipledger.operators.screening import possibly_among
+from chipledger.sources.scratch import stage, stage_and_measure
+from chipledger.sources.task_sizes import small_tasks
 
 _SEGMENTS = 4
+_HASHES_PER_TASK = 1_000_000
 
 
 def one_edit_links(texts: DataFrame, min_length: int) -> DataFrame:
@@ -18,12 +26,21 @@ def one_edit_links(texts: DataFrame, min_length: int) -> DataFrame:
 
     `texts` has a unique bigint `id` and a unique `text`. Texts under `min_length` have no links.
     """
+    positions = F.expr("zeroifnull(sum(stop - start + 1))")
+    segments, size = stage_and_measure(_suspect_segments(texts, min_length), positions)
+    rests = _rests(segments).withColumn("digest", F.xxhash64("rest", "replaced_at"))
+    shared = possibly_among(rests, _repeated(rests, "digest", size), "digest")
     # A rest is shared by at most one text per character and position, however many rows there
     # are. The hash in front only makes the sort faster.
-    sharing = Window.partitionBy(F.xxhash64("rest"), "rest", "replaced_at")
+    sharing = Window.partitionBy("digest", "rest", "replaced_at")
     hub = F.min(F.when(F.col("may_be_hub"), F.col("id"))).over(sharing)
-    rests = _rests(_suspect_segments(texts, min_length))
-    return rests.select(hub, "id").toDF("a", "b").where("a != b")
+    return shared.select(hub, "id").toDF("a", "b").where("a != b")
+
+
+def _repeated(rows: DataFrame, column: str, size: int) -> DataFrame:
+    """The values of a column of hashes that several of the rows, at most `size` in all, have."""
+    with small_tasks(rows.sparkSession, math.ceil(size / _HASHES_PER_TASK)):
+        return stage(rows.groupBy(column).count().where("count > 1").select(column))
 
 
 def _suspect_segments(texts: DataFrame, min_length: int) -> DataFrame:
@@ -50,8 +67,10 @@ def _suspect_segments(texts: DataFrame, min_length: int) -> DataFrame:
             F.expr("xxhash64(size, segment, left(text, start), right(text, size - stop))"),
         )
     )
-    shared = outlines.groupBy("outline").count().where("count > 1").select("outline")
-    return outlines.join(stage(shared), "outline", "left_semi")
+    shared = _repeated(outlines, "outline", 2 * _SEGMENTS * texts.count())
+    # Spark would move a semi join ahead of the screen.
+    suspects = possibly_among(outlines, shared, "outline").join(shared, "outline")
+    return suspects.select("id", "text", "is_longer", "start", "stop")
 
 
 def _rests(segments: DataFrame) -> DataFrame:
@@ -61,8 +80,11 @@ def _rests(segments: DataFrame) -> DataFrame:
     only through the text that equals it, so none of them may be the hub.
     """
     positions = F.explode(F.expr("sequence(start + int(is_longer), stop + int(is_longer))"))
+    # Dropping either of two equal neighbours leaves the same rest, which must not count twice.
+    is_repeat = "is_longer AND at > start + 1 AND substr(text, at, 1) = substr(text, at - 1, 1)"
+    dropped = segments.withColumn("at", positions).where(~F.expr(is_repeat))
     # Position `start` lies before the segment, and stands for dropping nothing.
-    return segments.withColumn("at", positions).selectExpr(
+    return dropped.selectExpr(
         "id",
         "if(at = start, text, overlay(text, '', at, 1)) AS rest",
         "if(at = start OR is_longer, 0, at) AS replaced_at",

@@ -18,7 +18,7 @@ def cluster_owners(pets: DataFrame, min_length: int) -> DataFrame:
     Forms one edit apart are linked, and a cluster is all that links connect. The search runs on
     the forms, each known by its lowest pet id, so a shelter counts once there like anyone else.
     """
-    owned = pin(
+    owned = stage(
         with_group_facts(
             pets.select("id", plain("owner").alias("text")),
             ["text"],
