@@ -9,6 +9,7 @@ Rows that tie in the order stay in one slice, so the order should tell nearly al
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 from chipledger.functions.literals import literal
 from chipledger.sources.scratch import pin
 
+ROWS_PER_TASK = 250_000
+_BUCKETS_PER_TASK = 32
+
 _GROUP, _SLICE, _PLACE, _CARRY, _SIZE = "_group", "_slice", "_place", "_carry", "_size"
 # monotonically_increasing_id counts the rows of a partition in its lowest 33 bits.
 _PLACE_MASK = (1 << 33) - 1
@@ -87,24 +91,45 @@ def numbered_in_groups(
 
     Meant for many small groups, which are shuffled once, for a plain window. Only a group with
     over half a task's share of the rows is sliced, and fewer than two per task can be so large.
+    There are enough tasks for a share to stay within `ROWS_PER_TASK`.
     """
+    spark, group, size = rows.sparkSession, F.struct(*keys), rows.count()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(math.ceil(size / ROWS_PER_TASK), partitions)
+    # Unless it is given a number, Spark merges partitions, down to one per core.
+    may_merge = size <= ROWS_PER_TASK * min(partitions, spark.sparkContext.defaultParallelism)
 
     def windowed(small: DataFrame) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        return small.repartition(*keys).distinct().withColumn(name, position.cast("bigint"))
+        dealt = small.repartition(*keys) if may_merge else small.repartition(tasks, *keys)
+        return dealt.distinct().withColumn(name, position.cast("bigint"))
 
-    spark, group = rows.sparkSession, F.struct(*keys)
-    most_rows = rows.count() / (2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias(_SIZE))
-    crowded_keys = sizes.where(F.col(_SIZE) > most_rows).toArrow()
-    if not crowded_keys.num_rows:
+    crowded_keys = _crowded_keys(rows, keys, size / (2 * tasks), _BUCKETS_PER_TASK * tasks)
+    if crowded_keys is None:
         return windowed(rows)
-    crowded = F.broadcast(spark.createDataFrame(crowded_keys).select(group.alias(_GROUP)))
+    crowded = F.broadcast(crowded_keys.select(group.alias(_GROUP)))
     small, large = (rows.join(crowded, group == F.col(_GROUP), how) for how in ("anti", "semi"))
     sliced = SortedGroups.of(large.distinct(), keys, order).with_number(name)
     return windowed(small).unionByName(sliced.rows())
 
 
+def _crowded_keys(
+    rows: DataFrame, keys: Sequence[str], most_rows: float, buckets: int
+) -> DataFrame | None:
+    """The keys that have more than `most_rows`, if there are any.
+
+    Rows are first counted per hash bucket, so that no task has to hold a count for each of its
+    keys. Only the keys of overfull buckets are then counted one by one.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    size, is_over = F.count("*").alias(_SIZE), F.col(_SIZE) > most_rows
+    overfull = [number for number, _ in rows.groupBy(bucket).agg(size).where(is_over).collect()]
+    if not overfull:
+        return None
+    crowded = rows.where(bucket.isin(overfull)).groupBy(*keys).agg(size).where(is_over).toArrow()
+    return rows.sparkSession.createDataFrame(crowded) if crowded.num_rows else None
+
+
 def highest_id(stored: DataFrame) -> int:
     """The largest `id` of a table, or 0 if it is empty."""
     top = stored.select("id").orderBy(F.desc("id")).first()
