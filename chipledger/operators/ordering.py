@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from chipledger.functions.literals import literal
 from chipledger.sources.scratch import pin
+from chipledger.sources.task_sizes import small_tasks
 
 ROWS_PER_TASK = 250_000
 _BUCKETS_PER_TASK = 32
@@ -31,15 +32,17 @@ _Aggregate = Callable[[Column], Column]
 _Direction = Callable[[str], Column]
 
 
-def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _sliced(rows: DataFrame, order: Sequence[Column | str], size: int = 0) -> DataFrame:
     """Fix every row's slice and its place in it, counted from 0.
 
-    Range bounds come from a sample and differ between evaluations, hence the checkpoint.
+    Range bounds come from a sample and differ between evaluations, hence the checkpoint. Slices
+    are kept small; given the number of rows as `size`, they may outnumber the shuffle partitions.
     """
-    if order:
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    return pin(rows.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place}))
+    with small_tasks(rows.sparkSession, math.ceil(size / ROWS_PER_TASK)):
+        if order:
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        return pin(rows.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place}))
 
 
 def numbered(
@@ -58,7 +61,7 @@ def numbered_and_ranked(
 
     Equal keys share a rank, and no rank is skipped. A key may have any share of the rows.
     """
-    sliced = _sliced(rows.withColumn(_GROUP, key), [_GROUP, *order])
+    sliced = _sliced(rows.withColumn(_GROUP, key), [_GROUP, *order], rows.count())
     last_slices = sliced.groupBy(_GROUP).agg(F.max(_SLICE).alias(_SLICE))
     in_slice = F.dense_rank().over(Window.partitionBy(_SLICE).orderBy(_GROUP))
     rows_before = _rows_before(sliced)
